@@ -75,3 +75,23 @@ def bot_traffic_sources(events: DataFrame, rule: BotRule = DEFAULT_RULE) -> Data
         )
         .where("bot_sessions > 0")
     )
+
+
+def bot_threshold_sweep(events: DataFrame, rule: BotRule = DEFAULT_RULE) -> DataFrame:
+    """How many sessions and rows each threshold would flag, to choose one from evidence.
+
+    Every row counts, as in the live job. There is one line per peak window count that some session has,
+    since only at those thresholds does the outcome change; the final windows run over these few lines.
+    """
+    higher = "OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        measure_sessions(events, rule, threshold=("count(*)", "max"), events=("count(*)", "sum"))
+        .groupBy("threshold")
+        .agg(*named(sessions="count(*)", events="sum(events)"))
+        .selectExpr(
+            "threshold",
+            f"coalesce(sum(sessions) {higher}, 0) AS flagged_sessions",
+            f"coalesce(sum(events) {higher}, 0) AS flagged_events",
+            f"coalesce(sum(sessions) {higher}, 0) / sum(sessions) OVER () AS session_share",
+        )
+    )

@@ -18,6 +18,7 @@ OPTIONAL_KEYS = {
     "quantity": ("add_to_cart", "checkout"),
 }
 CLICK_COLUMNS = tuple("event_time" if key == "timestamp" else key for key in MESSAGE_KEYS)
+CLOCK_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 INSTANT_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
 # Reading quantity as a variant keeps a word in its place from condemning the whole message.
@@ -31,14 +32,14 @@ _STRICT_JSON = {
 }
 
 
+def belongs_to_type(key: str) -> str:
+    """Whether an optional key applies to the row's event type."""
+    return f"event_type IN ({', '.join(map(literal, OPTIONAL_KEYS[key]))})"
+
+
 def shape_events(events: DataFrame) -> DataFrame:
     """Blank the optional fields of click records wherever they do not belong to the event type."""
-    return events.withColumns(
-        {
-            key: F.expr(f"IF(event_type IN ({', '.join(map(literal, types))}), {key}, NULL)")
-            for key, types in OPTIONAL_KEYS.items()
-        }
-    )
+    return events.withColumns({key: F.expr(f"IF({belongs_to_type(key)}, {key}, NULL)") for key in OPTIONAL_KEYS})
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def encode_events(events: DataFrame) -> DataFrame:
 
     The time is ISO 8601 in UTC, with six fraction digits except on a whole second.
     """
-    clock = f"date_format({utc_clock('event_time')}, {literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")})"
+    clock = f"date_format({utc_clock('event_time')}, {literal(CLOCK_FORMAT)})"
     return (
         shape_events(events)
         .selectExpr("*", f"replace({clock}, '.000000', '') || '+00:00' AS timestamp")

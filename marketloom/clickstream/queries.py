@@ -60,6 +60,11 @@ def bot_traffic_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return bots.bot_traffic_sources(Dataset(spark, data_dir).click_events())
 
 
+def bot_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many sessions and clicks each possible bot threshold would flag."""
+    return bots.bot_threshold_sweep(Dataset(spark, data_dir).click_events())
+
+
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day the sessions that go from page view to cart to checkout, bots apart."""
     return shopping.conversion_funnel(Dataset(spark, data_dir).click_events())
@@ -93,6 +98,11 @@ def check_event_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.check_event_references(data.click_events(), data.typed("customers"), data.typed("products"))
 
 
+def check_event_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the clicks whose optional fields don't fit their event type."""
+    return traffic.check_event_shapes(Dataset(spark, data_dir).click_events())
+
+
 def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct sessions, accounts and addresses per day, and accounts over the trailing week."""
     return traffic.approx_daily_visitors(Dataset(spark, data_dir).click_events())

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions import named
+from marketloom.clickstream.messages import OPTIONAL_KEYS, belongs_to_type
+from marketloom.functions import literal, named
 from marketloom.functions.sketches import distinct_estimate, distinct_sketch
 from marketloom.functions.times import MICROS_PER_SECOND, MINUTE, utc_date
 from marketloom.operators.joins import flag_unknown
@@ -18,6 +19,29 @@ def check_event_references(events: DataFrame, customers: DataFrame, products: Da
     return marked.select("event_id", "customer_id", "product_id", "unknown_customer", "unknown_product")
 
 
+def check_event_shapes(events: DataFrame) -> DataFrame:
+    """Per event type and optional field: rows that lack it where it belongs, or have it where it doesn't.
+
+    Publishing silently drops the latter, so this shows what the topic's consumers never see.
+    """
+    fields = ", ".join(
+        f"struct({literal(key)} AS field, {belongs_to_type(key)} AS belongs, count({key}) AS filled)"
+        for key in OPTIONAL_KEYS
+    )
+    return (
+        events.groupBy("event_type")
+        .agg(*named(row_count="count(*)", fields=f"array({fields})"))
+        .selectExpr("event_type", "row_count", "inline(fields)")
+        .selectExpr(
+            "event_type",
+            "field",
+            "row_count",
+            "IF(belongs, row_count - filled, 0) AS missing_rows",
+            "IF(belongs, 0, filled) AS stray_rows",
+        )
+    )
+
+
 def approx_daily_visitors(events: DataFrame) -> DataFrame:
     """Estimated sessions, accounts and addresses per UTC date, and accounts over the trailing week.
 

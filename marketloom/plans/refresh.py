@@ -12,15 +12,15 @@ from marketloom.sources.catalog import register_lake
 from marketloom.sources.lake import Lake, TableStore
 
 
-def refresh(spark: SparkSession, input_folder: str, source: TableStore, lake_root: str) -> DataFrame:
-    """Load the order files into ``source``, extract them to the lake, catalog, stage and test them.
+def refresh(spark: SparkSession, files: str, source: TableStore, lake_root: str, multiline: bool = True) -> DataFrame:
+    """Load the folder ``files`` into ``source``, extract that to the lake, catalog, stage and test it.
 
     Each stage reads what the one before produced and replaces its own output, so a failure stops the
     run and a restart needs no cleanup. Bad lines go to ``<lake_root>/quarantine``. Returns one row per
     table with its row count in every layer and how many of its data tests ran and failed.
     """
     bronze = bronze_layer(spark, lake_root)
-    loaded = load(read_order_files(spark, input_folder), source, Lake(spark, f"{lake_root}/quarantine"))
+    loaded = load(read_order_files(spark, files, multiline), source, Lake(spark, f"{lake_root}/quarantine"))
     extracted = extract_tables(source.read, bronze)
     register_lake(bronze)
     views = publish_staging_views(spark)

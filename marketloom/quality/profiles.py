@@ -1,12 +1,12 @@
 """Cheap summaries of whole tables, to compare one load or layer with another."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from marketloom.functions import identifier, literal, named
 from marketloom.functions.sketches import distinct_estimate, distinct_sketch
-from marketloom.operators.reports import report_rows, row_counts, union_all
+from marketloom.operators.reports import report_rows, union_all
 
 Tables = Mapping[str, DataFrame]
 
@@ -38,9 +38,35 @@ def column_profile(tables: Tables) -> DataFrame:
 
 
 def reconcile_counts(source: Tables, lake: Tables) -> DataFrame:
-    """Row counts of both sides per table; a count is null where that side lacks the table."""
-    return (
-        row_counts(source, "source_rows")
-        .join(row_counts(lake, "lake_rows"), "table_name", "full")
-        .selectExpr("*", "source_rows <=> lake_rows AS matches")
+    """Row counts of both sides per table, and whether they match; null where a side lacks the table."""
+    return _reconcile(source, lake, lambda rows: "count(*)")
+
+
+def reconcile_contents(source: Tables, lake: Tables) -> DataFrame:
+    """Like ``reconcile_counts``, but a table matches only if both sides hold the same rows.
+
+    Counts miss a row that was updated in place. The sum of the rows' hashes does not, and needs neither a
+    join nor an order.
+    """
+
+    def checksum(rows: DataFrame) -> str:
+        # A null leaves a hash as it is, so each value goes in together with whether it is null.
+        values = ", ".join(f"{column} IS NULL, {column}" for column in map(identifier, sorted(rows.columns)))
+        return f"coalesce(sum(CAST(xxhash64({values}) AS decimal(28,0))), 0)"
+
+    return _reconcile(source, lake, checksum)
+
+
+def _reconcile(source: Tables, lake: Tables, measure: Callable[[DataFrame], str]) -> DataFrame:
+    measured = union_all(
+        rows.select(*named(table_name=literal(name), side=literal(side), size="count(*)", measure=measure(rows)))
+        for side, tables in (("source", source), ("lake", lake))
+        for name, rows in tables.items()
+    )
+    return measured.groupBy("table_name").agg(
+        *named(
+            source_rows="max(size) FILTER (WHERE side = 'source')",
+            lake_rows="max(size) FILTER (WHERE side = 'lake')",
+            matches="count(*) = 2 AND min(measure) = max(measure)",
+        )
     )
