@@ -1,0 +1,49 @@
+"""The Spark session and the data folders that tests share."""
+
+import os
+
+import pytest
+
+from marketloom.session import build_session
+from tests.odd_data import odd_tables, write_tables
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A session in a zone with daylight saving time, so that any reliance on the session zone shows."""
+    home = tmp_path_factory.mktemp("spark")
+    session = build_session(
+        "tests",
+        {
+            "spark.master": "local[4]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "OFF",
+        },
+    )
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def small_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
