@@ -85,9 +85,9 @@ def bot_threshold_sweep(events: DataFrame, rule: BotRule = DEFAULT_RULE) -> Data
     """
     higher = "OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        measure_sessions(events, rule, threshold=("count(*)", "max"), events=("count(*)", "sum"))
+        measure_sessions(events, rule, threshold=("count(*)", "max"), clicks=("count(*)", "sum"))
         .groupBy("threshold")
-        .agg(*named(sessions="count(*)", events="sum(events)"))
+        .agg(*named(sessions="count(*)", events="sum(clicks)"))
         .selectExpr(
             "threshold",
             f"coalesce(sum(sessions) {higher}, 0) AS flagged_sessions",
