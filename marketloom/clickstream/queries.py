@@ -110,7 +110,7 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few addresses that send a large share of all click traffic."""
-    return traffic.heavy_addresses(Dataset(spark, data_dir).click_events())
+    return traffic.approx_heavy_addresses(Dataset(spark, data_dir).click_events())
 
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ TYPE_COUNTS = {
 
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """The id and the given columns of each event, once. Only those columns are shuffled."""
-    return events.selectExpr("event_id", *columns).distinct()
+    # Every click has a session. Saying so lets both sides of a join on it share this shuffle.
+    return events.where("session_id IS NOT NULL").selectExpr("event_id", *columns).distinct()
 
 
 def measure_sessions(events: DataFrame, rule: BotRule, **measures: tuple[str, str]) -> DataFrame:
@@ -85,7 +86,7 @@ def customer_visits(events: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFr
         .selectExpr("customer_id", "slot", f"CAST(sum(starts) OVER ({by_slot} ROWS UNBOUNDED PRECEDING) AS int) AS visit_no")
     )
     return (
-        lookup(session_slots, visit_numbers, ["customer_id", "slot"], "inner")
+        lookup(session_slots, visit_numbers, ["customer_id", "slot"])
         .groupBy("customer_id", "visit_no")
         .agg(*spans, *named(event_count="sum(events)", session_count="count(DISTINCT session_id)"))
     )

@@ -1,6 +1,6 @@
 """What visitors search for, put in their carts and go on to buy. Copies of an event count once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from marketloom.clickstream.bots import with_bot_flag
 from marketloom.clickstream.sessions import distinct_events, measure_sessions
@@ -9,6 +9,15 @@ from marketloom.functions import named
 from marketloom.functions.times import DAY, MICROS_PER_SECOND, utc_date, utc_instant
 from marketloom.operators.joins import as_of_join, lookup
 from marketloom.operators.ranking import top_per_key
+from marketloom.warehouse.facts import PURCHASE_DATE
+
+ENGAGEMENT_COUNTS = {
+    "page_views": "count_if(event_type = 'page_view' AND NOT bot_like)",
+    "cart_adds": "count_if(event_type = 'add_to_cart' AND NOT bot_like)",
+    "checkouts": "count_if(event_type = 'checkout' AND NOT bot_like)",
+    "bot_views": "count_if(event_type = 'page_view' AND bot_like)",
+    "units_sold": "count(is_sale)",
+}
 
 
 def conversion_funnel(events: DataFrame, rule: BotRule = DEFAULT_RULE) -> DataFrame:
@@ -74,28 +83,32 @@ def product_engagement(
     events: DataFrame, products: DataFrame, items: DataFrame, orders: DataFrame, rule: BotRule = DEFAULT_RULE
 ) -> DataFrame:
     """Each product's human views, cart adds and checkouts, its bot views, and its sales on the days with clicks."""
-    counts = {
-        "page_views": "count_if(event_type = 'page_view' AND NOT bot_like)",
-        "cart_adds": "count_if(event_type = 'add_to_cart' AND NOT bot_like)",
-        "checkouts": "count_if(event_type = 'checkout' AND NOT bot_like)",
-        "bot_views": "count_if(event_type = 'page_view' AND bot_like)",
-    }
-    once = distinct_events(events, "session_id", "event_time", "event_type", "product_id")
-    activity = with_bot_flag(once, once, rule).groupBy("product_id").agg(*named(**counts))
-
-    period = events.selectExpr(f"struct({utc_date('min(event_time)')} AS first, {utc_date('max(event_time)')} AS last)")
-    recent = orders.withColumn("period", period.scalar()).where(
-        "CAST(order_purchase_timestamp AS date) BETWEEN period.first AND period.last"
+    clicks = distinct_events(events, "session_id", "event_time", "event_type", "product_id")
+    recent = orders.withColumn("period", _click_period(events)).where(
+        f"{PURCHASE_DATE} BETWEEN {utc_date('period.first')} AND {utc_date('period.last')}"
     )
-    sold = lookup(items, recent, "order_id", "left_semi").groupBy("product_id").agg(*named(units_sold="count(*)"))
+    sold = lookup(items, recent, "order_id", "left_semi").selectExpr("product_id", "true AS is_sale")
+    listed = products.selectExpr("product_id", "product_category_name", "true AS is_listed")
     return (
-        products.select("product_id", "product_category_name")
-        .join(activity, "product_id", "left")
-        .join(sold, "product_id", "left")
-        .fillna(0, [*counts, "units_sold"])
+        with_bot_flag(clicks, clicks, rule)
+        .unionByName(sold, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(*named(**ENGAGEMENT_COUNTS))
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("product_id")
+        .agg(
+            *named(product_category_name="max(product_category_name)", is_listed="max(is_listed)"),
+            *named(**{name: f"coalesce(max({name}), 0)" for name in ENGAGEMENT_COUNTS}),
+        )
+        .where("is_listed")
+        .drop("is_listed")
     )
 
 
+def _click_period(events: DataFrame) -> Column:
+    return events.selectExpr("struct(min(event_time) AS first, max(event_time) AS last)").scalar()
+
+
 def top_search_queries(events: DataFrame, count: int = 10) -> DataFrame:
     """Each day's queries, ignoring case and outer spaces, ranked by sessions so that a scraper counts once."""
     usage = (
@@ -114,10 +127,15 @@ def top_search_queries(events: DataFrame, count: int = 10) -> DataFrame:
 
 def order_attribution(orders: DataFrame, events: DataFrame, within_seconds: int = DAY) -> DataFrame:
     """Tie each order to its account's latest checkout click shortly before it. Order times are taken as UTC."""
-    purchases = orders.selectExpr("order_id", "customer_id", f"{utc_instant('order_purchase_timestamp')} AS bought_at")
+    purchases = (
+        orders.selectExpr("order_id", "customer_id", f"{utc_instant('order_purchase_timestamp')} AS bought_at")
+        .withColumn("period", _click_period(events))
+        .where("customer_id IS NOT NULL AND bought_at >= period.first")
+        .drop("period")
+    )
     checkouts = events.where("event_type = 'checkout' AND customer_id IS NOT NULL")
     matched = as_of_join(
-        purchases.dropna(),
+        purchases,
         checkouts.select("customer_id", "event_time", "event_id", "session_id").distinct(),
         key=["customer_id"],
         row_time="bought_at",

@@ -1,10 +1,13 @@
 """The size and health of click traffic."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketloom.clickstream.messages import OPTIONAL_KEYS, belongs_to_type
 from marketloom.functions import literal, named
-from marketloom.functions.sketches import distinct_estimate, distinct_sketch
+from marketloom.functions.sketches import MERGE_GROUP, distinct_estimate, distinct_sketch
 from marketloom.functions.times import MICROS_PER_SECOND, MINUTE, utc_date
 from marketloom.operators.joins import flag_unknown
 from marketloom.operators.running import fold_earlier, with_even_slices
@@ -64,13 +67,27 @@ def approx_daily_visitors(events: DataFrame) -> DataFrame:
     )
 
 
-def heavy_addresses(events: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The addresses that send at least ``min_share`` of the rows with an address, and their row counts."""
-    traffic = events.where("ip_address IS NOT NULL").groupBy("ip_address").agg(*named(event_estimate="count(*)"))
+def approx_heavy_addresses(events: DataFrame, share: float = 0.002) -> DataFrame:
+    """Every address that sends ``share`` of the rows with an address, and none that sends under half of that.
+
+    A frequent-items sketch replaces counting every address. It is sized so that an estimate is off by less
+    than a fifth of ``share``.
+    """
+    tracked, candidates = math.ceil(20 / share), math.ceil(2 / share)
+    sketches = (
+        events.where("ip_address IS NOT NULL")
+        .selectExpr("ip_address", f"{MERGE_GROUP} AS merge_group")
+        .groupBy("merge_group")
+        .agg(*named(traffic="count(*)", sketch=f"approx_top_k_accumulate(ip_address, {tracked})"))
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
+    # Grouping by a constant gives no row for no input, where combining no sketches would fail.
     return (
-        traffic.withColumn("everything", traffic.selectExpr("sum(event_estimate)").scalar())
-        .where(f"event_estimate >= {min_share} * everything")
-        .drop("everything")
+        sketches.groupBy(F.lit("all"))
+        .agg(*named(traffic="sum(traffic)", leaders=leaders))
+        .selectExpr("traffic", "inline(leaders) AS (ip_address, event_estimate)")
+        .where(f"event_estimate >= {0.75 * share} * traffic")
+        .drop("traffic")
     )
 
 

@@ -1,7 +1,9 @@
-"""Mergeable estimates of distinct counts."""
+"""Mergeable summaries that stand in for exact counts."""
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
 LOG2_REGISTERS = 14
+# Sketches are merged per group first, so that no task receives one from every input split.
+MERGE_GROUP = "spark_partition_id() % 256"
 
 
 def distinct_sketch(column: str) -> str:

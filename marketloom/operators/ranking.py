@@ -1,26 +1,20 @@
-"""Keeping the first rows of each key."""
+"""Keeping the first rows of each key.
+
+Spark applies a limit on a row number before the shuffle as well as after it. So however often a key
+repeats, each task sends on only as many of its rows as are to be kept.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketloom.functions import named
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
-    """Keep, per key, the row with the lowest ``position``, which must be unique within a key.
-
-    Unlike ``dropDuplicates`` the choice does not depend on storage order. It is an aggregation, so a
-    repeated key is reduced before the shuffle and unused columns are never read.
-    """
-    others = {column: f"min_by({column}, {position})" for column in rows.columns if column not in key}
-    return rows.groupBy(*key).agg(*named(**others)).selectExpr(*rows.columns)
-
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
-    """Keep the first ``count`` rows of each key by ``order``, numbered from 1 in the column ``rank``.
-
-    Spark applies the limit on the map side too, so each task sends at most ``count`` rows per key.
-    """
+    """Keep the first ``count`` rows of each key by ``order``, numbered from 1 in the column ``rank``."""
     number = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS {rank}"
     return rows.selectExpr("*", number).where(f"{rank} <= {count}")
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Keep each key's first row by ``order``. Unlike ``dropDuplicates``, storage order plays no part."""
+    return top_per_key(rows, key, order, 1, "_rank").drop("_rank")

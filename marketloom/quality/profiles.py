@@ -5,14 +5,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from marketloom.functions import identifier, literal, named
-from marketloom.functions.sketches import distinct_estimate, distinct_sketch
+from marketloom.functions.sketches import MERGE_GROUP, distinct_estimate, distinct_sketch
 from marketloom.operators.reports import report_rows, union_all
 
 Tables = Mapping[str, DataFrame]
 
-# Sketches are merged in this many groups first, so that no task receives one from every input split.
-MERGE_GROUPS = 256
-
 
 def column_profile(tables: Tables) -> DataFrame:
     """Per column: exact row and null counts and an estimate of its distinct values, in one scan per table."""
@@ -31,7 +28,7 @@ def column_profile(tables: Tables) -> DataFrame:
                     "distinct_estimate": distinct_estimate(f"sketch_{index}"),
                 }
             )
-        grouped = rows.selectExpr("*", f"spark_partition_id() % {MERGE_GROUPS} AS _group").groupBy("_group")
+        grouped = rows.selectExpr("*", f"{MERGE_GROUP} AS _group").groupBy("_group")
         return report_rows(grouped.agg(*named(**measures)), lines)
 
     return union_all(profile(name, rows) for name, rows in tables.items())

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions import identifier, named
 from marketloom.functions.fields import read_text
-from marketloom.operators.joins import lookup
 from marketloom.sources.scratch import materialize
 
+MAX_BROADCAST_BLOCKS = 1_000_000
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -59,11 +60,16 @@ def _line_ending(spark: SparkSession, paths: list[str]) -> str:
 
 
 def _numbered(located: DataFrame) -> DataFrame:
-    """Number records without sorting them: ``row`` counts up within a block, and only blocks are ordered."""
-    records_before = "sum(records) OVER (ORDER BY file, block) - records"
-    blocks = (
-        located.groupBy("file", "block")
-        .agg(*named(records="count(*)", first_row="min(row)"))
-        .selectExpr("file", "block", f"{records_before} - first_row + 1 AS shift")
+    """Number records without sorting them: ``row`` counts up within a block, and only blocks are ordered.
+
+    There is one block per input split, a list that Spark holds anyway to plan the scan.
+    """
+    counted = located.groupBy("file", "block").agg(*named(records="count(*)", first_row="min(row)"))
+    blocks = counted.toArrow().sort_by([("file", "ascending"), ("block", "ascending")])
+    records, first_row = blocks["records"].to_numpy(), blocks["first_row"].to_numpy()
+    shifts = located.sparkSession.createDataFrame(
+        blocks.select(["file", "block"]).append_column("shift", [records.cumsum() - records - first_row + 1])
     )
-    return lookup(located, blocks, ["file", "block"]).selectExpr("*", "row + shift AS position")
+    if blocks.num_rows <= MAX_BROADCAST_BLOCKS:
+        shifts = shifts.hint("broadcast")
+    return located.join(shifts, ["file", "block"], "left").selectExpr("*", "row + shift AS position")

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.errors import MarketloomError
 from marketloom.schema import LOAD_WAVES
 from marketloom.session import in_parallel
 from marketloom.sources.storage import Location
@@ -29,6 +30,8 @@ class Lake:
     root: str
 
     def path(self, name: str) -> str:
+        if not name.strip(".") or "/" in name:
+            raise MarketloomError(f"{name!r} is not a table name")
         return f"{self.root}/{name}"
 
     def table_names(self) -> list[str]:

@@ -3,17 +3,22 @@
 Results and checkpoints go under ``output``; without one they go to scratch space.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.clickstream.summaries import decode_summaries, flatten_summaries
 from marketloom.schema import CLICK_EVENT_SCHEMA, CLICK_MESSAGE_SCHEMA
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.scratch import scratch_folder
+from marketloom.sources.storage import Location
 from marketloom.sources.topics import ParquetFolder
 from marketloom.streaming import ingest, sessions, shopping
 from marketloom.streaming.run import StreamRun, Until
 from marketloom.streaming.sinks import read_batch_folders
 
+BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
+
 _SCHEMAS = {"click_events": CLICK_EVENT_SCHEMA, "click_messages": CLICK_MESSAGE_SCHEMA}
 
 
@@ -27,6 +32,10 @@ def session_summary_stream(spark: SparkSession, data_dir: str, output: str | Non
 def session_summary_wall_clock(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarise each session per 30 seconds of the job's own clock, and flag bot-like activity."""
     run, output = _replay(spark, data_dir, "click_messages", output)
+    # One file per core at a time, so that a window holds what was read in it and not the whole table.
+    cores = spark.sparkContext.defaultParallelism
+    if len(run.source.read().inputFiles()) > cores:
+        run = replace(run, source=replace(run.source, batch_limit=cores))
     sessions.summarise_by_wall_clock(run, f"{output}/summaries", f"{output}/quarantine")
     return _read_summaries(spark, output)
 
@@ -99,10 +108,15 @@ def trending_products_stream(spark: SparkSession, data_dir: str, output: str | N
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, output: str | None) -> tuple[StreamRun, str]:
-    """A run over a whole table. Its files are in no promised order, so they are taken all at once."""
+    """A run over a whole table. Its files are in no promised order, so they are taken all at once.
+
+    Adaptive execution cannot resize state, so its partitions are set from the table's size.
+    """
     output = output or scratch_folder(spark, "stream")
     source = ParquetFolder(spark, Dataset(spark, data_dir).path(table), _SCHEMAS[table])
-    return StreamRun(source, f"{output}/checkpoint", Until.DRAINED), output
+    by_size = Location(spark, source.path).size() // BYTES_PER_STATE_PARTITION
+    partitions = max(spark.sparkContext.defaultParallelism, by_size)
+    return StreamRun(source, f"{output}/checkpoint", Until.DRAINED, state_partitions=partitions), output
 
 
 def _read_summaries(spark: SparkSession, output: str) -> DataFrame:

@@ -38,12 +38,17 @@ class Until(Enum):
 
 @dataclass(frozen=True)
 class StreamRun:
-    """One job's source and checkpoint folder. ``interval`` is the pause between a live run's batches."""
+    """One job's source and checkpoint folder.
+
+    ``interval`` is the pause between a live run's batches. ``state_partitions`` overrides the session's
+    shuffle partitions, and is fixed for good by a checkpoint's first batch.
+    """
 
     source: StreamSource
     checkpoint: str
     until: Until = Until.STOPPED
     interval: str = "5 seconds"
+    state_partitions: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -72,11 +77,14 @@ class StreamRun:
 
         Rows that a watermark turned away are logged by a live run, and fail a finite one.
         """
+        settings = dict(settings or {})
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         if self.until is Until.DRAINED and self._end_folder().exists():
             if self.source.batch_limit:
-                self._execute(outputs, settings or {})
+                self._execute(outputs, settings | NO_EMPTY_BATCHES)
             self.spark.sql("SELECT 'end'").write.mode("append").text(self._end_folder().path)
-        self._execute(outputs, settings or {})
+        self._execute(outputs, settings)
 
     def _execute(self, outputs: Mapping[str, DataStreamWriter], settings: Mapping[str, str]) -> None:
         live = self.until is Until.STOPPED

@@ -2,9 +2,11 @@
 
 import re
 
+import pytest
+
 from marketloom.clickstream import queries as clickstream
 from marketloom.operators.joins import lookup
-from marketloom.operators.ranking import first_per_key, top_per_key
+from marketloom.operators.ranking import first_per_key
 from marketloom.quality import queries as quality
 from marketloom.session import configured
 from marketloom.warehouse import queries as warehouse
@@ -30,9 +32,23 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
     assert "skew=true" in plan_of(totals)
 
 
-def test_top_rows_are_limited_before_the_shuffle(spark):
-    ranked = top_per_key(spark.range(100).selectExpr("id % 2 AS k", "id"), ["k"], "id", 3, "place")
-    assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan_of(ranked), re.DOTALL)
+@pytest.mark.parametrize(
+    "query",
+    [warehouse.top_products_by_category, warehouse.seller_scorecard, clickstream.product_engagement],
+)
+def test_every_ranking_is_limited_before_its_shuffle(spark, odd_data, query):
+    plan = plan_of(query(spark, odd_data))
+    assert len(re.findall(r"WindowGroupLimit.*Partial", plan)) == plan.count("Window [row_number()") > 0
+
+
+@pytest.mark.parametrize(
+    "query", [clickstream.customer_visits, clickstream.bot_traffic_sources, clickstream.product_engagement]
+)
+def test_clicks_that_are_used_twice_are_shuffled_once(spark, odd_data, query):
+    result = query(spark, odd_data)
+    result.collect()
+    final_plan = plan_of(result).split("\n+- == Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*event_id", final_plan)) == 1
 
 
 def test_a_session_summary_takes_one_shuffle_and_four_columns(spark, odd_data):
