@@ -10,7 +10,7 @@ from marketloom.plans.extract import bronze_layer
 from marketloom.plans.order_changes import open_orders_table
 from marketloom.schema import CLICK_EVENT_SCHEMA, ORDER_EXPORT_SCHEMA
 from marketloom.sources.topics import ParquetFolder
-from marketloom.streaming import ingest, sessions, shopping
+from marketloom.streaming import alerts, ingest, sessions, shopping
 from marketloom.streaming.run import StreamRun, Until
 
 SUMMARY_JOBS = {
@@ -41,7 +41,7 @@ def track_sessions(spark: SparkSession, output: str, threshold: int, window: int
 
 def alert_bots(spark: SparkSession, output: str, threshold: int, window: int, **run) -> None:
     """Raise one alert per session when it first crosses the bot threshold."""
-    sessions.raise_bot_alerts(_run(spark, **run), output, BotRule(threshold, window))
+    alerts.raise_bot_alerts(_run(spark, **run), output, BotRule(threshold, window))
 
 
 def land_clicks(spark: SparkSession, output: str, quarantine: str, **run) -> None:

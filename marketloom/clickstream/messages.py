@@ -63,9 +63,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     # Exploding a one-element array keeps later filters from being pushed down as further parses.
     parsed = messages.select("*", F.explode(F.array(F.from_json("payload", _WIRE_SCHEMA, _STRICT_JSON))).alias("_json"))
+    is_integer = "schema_of_variant(_json.quantity) = 'BIGINT'"
+    is_instant = f"_json.timestamp RLIKE {literal(INSTANT_PATTERN)}"
     fields = {key: f"_json.{key}" for key in MESSAGE_KEYS} | {
-        "quantity": "IF(schema_of_variant(_json.quantity) = 'BIGINT', try_variant_get(_json.quantity, '$', 'int'), NULL)",
-        "event_time": f"IF(_json.timestamp RLIKE {literal(INSTANT_PATTERN)}, try_cast(_json.timestamp AS timestamp_ltz), NULL)",
+        "quantity": f"IF({is_integer}, try_variant_get(_json.quantity, '$', 'int'), NULL)",
+        "event_time": f"IF({is_instant}, try_cast(_json.timestamp AS timestamp_ltz), NULL)",
         "reason": """CASE WHEN payload IS NULL OR payload = '' THEN 'empty'
                           WHEN _json IS NULL OR _json._malformed IS NOT NULL THEN 'not_object'
                           WHEN _json.session_id IS NULL THEN 'no_session_id'

@@ -83,7 +83,7 @@ def customer_visits(events: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFr
         session_slots.groupBy("customer_id", "slot")
         .agg(*spans)
         .selectExpr("*", f"IF({pause} <= {gap_seconds * MICROS_PER_SECOND}, 0, 1) AS starts")
-        .selectExpr("customer_id", "slot", f"CAST(sum(starts) OVER ({by_slot} ROWS UNBOUNDED PRECEDING) AS int) AS visit_no")
+        .selectExpr("customer_id", "slot", f"CAST(sum(starts) OVER ({by_slot}) AS int) AS visit_no")
     )
     return (
         lookup(session_slots, visit_numbers, ["customer_id", "slot"])

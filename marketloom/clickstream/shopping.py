@@ -6,10 +6,10 @@ from marketloom.clickstream.bots import with_bot_flag
 from marketloom.clickstream.sessions import distinct_events, measure_sessions
 from marketloom.clickstream.summaries import DEFAULT_RULE, BotRule
 from marketloom.functions import named
+from marketloom.functions.orders import PURCHASE_DATE
 from marketloom.functions.times import DAY, MICROS_PER_SECOND, utc_date, utc_instant
 from marketloom.operators.joins import as_of_join, lookup
 from marketloom.operators.ranking import top_per_key
-from marketloom.warehouse.facts import PURCHASE_DATE
 
 ENGAGEMENT_COUNTS = {
     "page_views": "count_if(event_type = 'page_view' AND NOT bot_like)",
@@ -33,9 +33,10 @@ def conversion_funnel(events: DataFrame, rule: BotRule = DEFAULT_RULE) -> DataFr
         first_view=("min(IF(event_type = 'page_view', event_time, NULL))", "min"),
         last_checkout=("max(IF(event_type = 'checkout', event_time, NULL))", "max"),
     )
-    first_views = events.where("event_type = 'page_view'").groupBy("session_id").agg(*named(viewed_at="min(event_time)"))
+    views, adds = events.where("event_type = 'page_view'"), events.where("event_type = 'add_to_cart'")
+    first_views = views.groupBy("session_id").agg(*named(viewed_at="min(event_time)"))
     first_carts = (
-        lookup(events.where("event_type = 'add_to_cart'"), first_views, "session_id", "inner")
+        lookup(adds, first_views, "session_id", "inner")
         .where("event_time > viewed_at")
         .groupBy("session_id")
         .agg(*named(first_cart="min(event_time)"))

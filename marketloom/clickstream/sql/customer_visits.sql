@@ -1,6 +1,7 @@
 -- A visit starts at an account's first event and after every pause of more than 30 minutes.
 WITH marked AS (
-    SELECT *, coalesce(epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY customer_id ORDER BY event_time)
+    SELECT *, coalesce(epoch_us(event_time)
+                       - lag(epoch_us(event_time)) OVER (PARTITION BY customer_id ORDER BY event_time)
                        > 1800000000, true) AS starts_visit
     FROM distinct_clicks WHERE customer_id IS NOT NULL
 ), numbered AS (

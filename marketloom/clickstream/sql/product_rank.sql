@@ -1,9 +1,11 @@
 -- Twenty iterations of weighted PageRank over the steps between product pages.
 WITH RECURSIVE views AS (
-    SELECT session_id, product_id, lag(product_id) OVER (PARTITION BY session_id ORDER BY event_time, event_id) AS origin
+    SELECT session_id, product_id,
+           lag(product_id) OVER (PARTITION BY session_id ORDER BY event_time, event_id) AS origin
     FROM distinct_clicks WHERE event_type = 'page_view' AND product_id IS NOT NULL
 ), links AS (
-    SELECT origin, product_id, count(DISTINCT session_id) AS weight, weight / sum(weight) OVER (PARTITION BY origin) AS part
+    SELECT origin, product_id, count(DISTINCT session_id) AS weight,
+           weight / sum(weight) OVER (PARTITION BY origin) AS part
     FROM views WHERE origin <> product_id GROUP BY origin, product_id
 ), nodes AS (
     SELECT product_id, count(*) OVER () AS n, product_id NOT IN (SELECT origin FROM links) AS dead_end
@@ -14,7 +16,8 @@ WITH RECURSIVE views AS (
     SELECT iteration + 1, product_id, n, dead_end,
            0.15 / n + 0.85 * (coalesce(received, 0) + sum(IF(dead_end, score, 0)) OVER () / n)
     FROM ranks LEFT JOIN (
-        SELECT l.product_id, sum(r.score * part) AS received FROM ranks r JOIN links l ON origin = r.product_id GROUP BY 1
+        SELECT l.product_id, sum(r.score * part) AS received
+        FROM ranks r JOIN links l ON origin = r.product_id GROUP BY 1
     ) USING (product_id)
     WHERE iteration < 20
 )

@@ -5,7 +5,8 @@ WITH shaped AS (
                || IF(epoch_us(event_time) % 1000000 = 0, '', strftime(timezone('UTC', event_time), '.%f'))
                || '+00:00' AS "timestamp",
            user_agent, ip_address,
-           IF(event_type IN ('page_view', 'add_to_cart', 'remove_from_cart', 'checkout'), product_id, NULL) AS product_id,
+           IF(event_type IN ('page_view', 'add_to_cart', 'remove_from_cart', 'checkout'), product_id, NULL)
+               AS product_id,
            IF(event_type = 'search', search_query, NULL) AS search_query,
            IF(event_type IN ('add_to_cart', 'checkout'), quantity, NULL) AS quantity
     FROM click_events

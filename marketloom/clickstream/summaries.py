@@ -74,6 +74,5 @@ def decode_summaries(encoded: DataFrame) -> DataFrame:
 
 def flatten_summaries(summaries: DataFrame) -> DataFrame:
     """Summaries as flat report rows, with the event types joined by commas."""
-    return summaries.selectExpr(
-        "session_id", "window_start", "window_end", "event_count", "array_join(event_types, ',') AS event_types", "status"
-    )
+    event_types = "array_join(event_types, ',') AS event_types"
+    return summaries.selectExpr("session_id", "window_start", "window_end", "event_count", event_types, "status")

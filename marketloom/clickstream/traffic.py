@@ -50,19 +50,16 @@ def approx_daily_visitors(events: DataFrame) -> DataFrame:
 
     The clicks are scanned once and only sketches are shuffled; a week is the union of its days' sketches.
     """
-    days = events.groupBy(*named(day=utc_date("event_time"))).agg(
-        *named(
-            row_count="count(*)",
-            sessions=distinct_sketch("session_id"),
-            customers=distinct_sketch("customer_id"),
-            addresses=distinct_sketch("ip_address"),
-        )
-    )
-    of_the_day = {name: distinct_estimate(f"IF(age = 0, {name}, NULL)") for name in ("sessions", "customers", "addresses")}
+    visitors = {"sessions": "session_id", "customers": "customer_id", "addresses": "ip_address"}
+    sketches = {name: distinct_sketch(column) for name, column in visitors.items()}
+    of_the_day = {name: distinct_estimate(f"IF(age = 0, {name}, NULL)") for name in visitors}
+    of_the_week = distinct_estimate("customers")
     return (
-        days.selectExpr("*", "explode(sequence(0, 6)) AS age")
+        events.groupBy(*named(day=utc_date("event_time")))
+        .agg(*named(row_count="count(*)", **sketches))
+        .selectExpr("*", "explode(sequence(0, 6)) AS age")
         .groupBy(*named(event_date="date_add(day, age)"))
-        .agg(*named(row_count="sum(IF(age = 0, row_count, 0))", **of_the_day, customers_7d=distinct_estimate("customers")))
+        .agg(*named(row_count="sum(IF(age = 0, row_count, 0))", **of_the_day, customers_7d=of_the_week))
         .where("row_count > 0")
     )
 

@@ -43,8 +43,3 @@ def seconds_between(start: str, end: str) -> str:
 def days_between(start: str, end: str) -> str:
     """Calendar days from the date of one clock reading to the date of another."""
     return f"datediff(CAST({end} AS date), CAST({start} AS date))"
-
-
-def month_start(clock: str) -> str:
-    """The first day of the clock reading's month."""
-    return f"trunc(CAST({clock} AS date), 'month')"

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions import named
 from marketloom.functions.money import total
+from marketloom.functions.orders import PURCHASE_DATE
 from marketloom.models.classifier import learn_and_score, with_features
 from marketloom.operators.joins import lookup
 from marketloom.session import in_parallel
 from marketloom.sources.scratch import materialize
-from marketloom.warehouse.facts import PURCHASE_DATE, with_paid_total
+from marketloom.warehouse.facts import with_paid_total
 
 CHURN_FEATURES = {
     "recency": "ln(days_since_last)",

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from marketloom.functions import named
+from marketloom.functions.orders import DAYS_LATE, DELIVERY_DAYS
 from marketloom.functions.times import days_between
 from marketloom.models.classifier import learn_and_score, with_features
 from marketloom.operators.joins import lookup
 from marketloom.sources.scratch import materialize
-from marketloom.warehouse.facts import DAYS_LATE, DELIVERY_DAYS
 
 # The groups whose past delivery times say how slow an order will be.
 PACE_GROUPS = ("seller_id", "route", "customer_state")
@@ -43,7 +43,8 @@ def late_delivery_risk(
         f"{DAYS_LATE} > 0 AS is_late",
     ).where("promised_days IS NOT NULL AND (is_settled OR NOT is_example)")
     origins = lookup(items.select("order_id", "seller_id").distinct(), sellers, "seller_id")
-    destinations = materialize(lookup(relevant, customers.select("customer_id", "customer_state"), "customer_id"), "orders")
+    states = customers.select("customer_id", "customer_state")
+    destinations = materialize(lookup(relevant, states, "customer_id"), "orders")
     shipments = materialize(
         lookup(origins, destinations, "order_id", "inner").selectExpr(
             "order_id",

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from marketloom.functions import named
+from marketloom.functions.orders import PURCHASE_DATE
 from marketloom.operators.joins import lookup
 from marketloom.sources.scratch import materialize
-from marketloom.warehouse.facts import PURCHASE_DATE
 
 WEEKS_PER_YEAR = 52
 TREND_WEEKS = 2 * WEEKS_PER_YEAR
@@ -39,15 +39,18 @@ _MARKET_FORECAST = f"""
 """
 
 
-def demand_forecast(items: DataFrame, orders: DataFrame, products: DataFrame, cutoff: date, weeks: int = 12) -> DataFrame:
+def demand_forecast(
+    items: DataFrame, orders: DataFrame, products: DataFrame, cutoff: date, weeks: int = 12
+) -> DataFrame:
     """Forecast each category's units for the ``weeks`` that start at ``cutoff``, beside the units sold.
 
     Most categories sell too little to show a trend of their own. So the whole market is forecast, as a
     linear trend with last year's peaks on top, and shared out by each category's recent share of it.
     """
     category = "product_category_name"
-    order_weeks = orders.selectExpr("order_id", f"CAST(floor(datediff({PURCHASE_DATE}, DATE '{cutoff}') / 7) AS int) AS week")
-    units = lookup(items, order_weeks.where(f"week < {weeks}"), "order_id", "inner")
+    week = f"CAST(floor(datediff({PURCHASE_DATE}, DATE '{cutoff}') / 7) AS int)"
+    order_weeks = orders.selectExpr("order_id", f"{week} AS week").where(f"week < {weeks}")
+    units = lookup(items, order_weeks, "order_id", "inner")
     weekly = materialize(
         lookup(units, products.where(f"{category} IS NOT NULL"), "product_id", "inner")
         .groupBy(category, "week")

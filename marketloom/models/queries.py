@@ -8,7 +8,9 @@ from marketloom.models import bot_scores, buyers, delivery, demand, recommendati
 from marketloom.sources.dataset import Dataset
 
 
-def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), horizon_days: int = 184) -> DataFrame:
+def churn_scores(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1), horizon_days: int = 184
+) -> DataFrame:
     """Learn from order history which buyers are likely to buy nothing in the next half year."""
     return buyers.churn_scores(_purchases(spark, data_dir), cutoff, horizon_days)
 

@@ -49,10 +49,10 @@ def product_recommendations(events: DataFrame, cutoff: date, count: int = 10) ->
     candidates = lookup(places, _rank_shelves(products), ["shelf", "place"], "inner").withColumn(
         "shop_accounts", products.selectExpr("sum(accounts)").scalar()
     )
-    affinity = f"IF(shelf = '{_WHOLE_SHOP}', 0, picks / (shelf_accounts + {SHELF_PRIOR})) + {SHOP_WEIGHT} / shop_accounts"
+    affinity = f"IF(shelf = '{_WHOLE_SHOP}', 0, picks / (shelf_accounts + {SHELF_PRIOR}))"
     scores = (
         candidates.groupBy("customer_id", "product_id")
-        .agg(*named(score=f"max(accounts * ({affinity}))"))
+        .agg(*named(score=f"max(accounts * ({affinity} + {SHOP_WEIGHT} / shop_accounts))"))
         .join(seen, ["customer_id", "product_id"], "left_anti")
     )
     ranked = top_per_key(scores, ["customer_id"], "score DESC, product_id", count, "item_rank")

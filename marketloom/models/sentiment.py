@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 
+from marketloom.functions.orders import LOW_SCORE, VALID_SCORE
 from marketloom.models.classifier import learn_and_score
 from marketloom.sources.scratch import materialize
-from marketloom.warehouse.fulfilment import VALID_SCORE
 
 # A run of letters and digits, or one symbol such as an emoji.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
@@ -25,7 +25,7 @@ def review_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
         .selectExpr(
             "review_id",
             "review_comment_message AS message",
-            "review_score <= 2 AS is_negative",
+            f"{LOW_SCORE} AS is_negative",
             f"CAST(review_creation_date AS date) < DATE '{cutoff}' AS is_example",
         )
         .dropna(),

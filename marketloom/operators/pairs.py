@@ -82,7 +82,8 @@ def _count_with_giants(ordinary: DataFrame, giant: DataFrame) -> DataFrame:
         .agg(*named(listed="sum(listed)"))
     )
     probed = lookup(lookup(candidates, holders.toDF("a", "giants_a"), "a"), holders.toDF("b", "giants_b"), "b")
-    return probed.selectExpr("a", "b", "listed + coalesce(array_size(array_intersect(giants_a, giants_b)), 0) AS together")
+    shared_giants = "coalesce(array_size(array_intersect(giants_a, giants_b)), 0)"
+    return probed.selectExpr("a", "b", f"listed + {shared_giants} AS together")
 
 
 def _overlap_pairs(holders: DataFrame) -> DataFrame:

@@ -35,9 +35,12 @@ def compact_lake(lake: Lake, names: Iterable[str] | None = None, target_bytes: i
 
 
 def compact_table(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
-    """Rewrite one unpartitioned folder under its own path, unless its files are few enough already."""
+    """Rewrite one unpartitioned folder under its own path, unless its files are few enough already.
+
+    To compact a partitioned table, pass its folder to ``compact_lake`` as a lake of its own.
+    """
     if not _is_flat(lake, name):
-        raise MarketloomError(f"{lake.path(name)} is partitioned; compact it as a lake of its own")
+        raise MarketloomError(f"{lake.path(name)} is partitioned or belongs to a stream")
     _finish_interrupted_rewrite(lake, name, target_bytes)
     stored = lake.spark.read.option("mergeSchema", True).parquet(lake.path(name))
     rows, files = stored.count(), len(stored.inputFiles())
@@ -85,7 +88,10 @@ def _file_count(size: int, target_bytes: int) -> int:
 
 
 def _is_flat(lake: Lake, name: str) -> bool:
-    return not Location(lake.spark, lake.path(name)).folder_names()
+    """Whether the folder is just files: not partitioned, and not tracked by the log of a stream's sink."""
+    folder = Location(lake.spark, lake.path(name))
+    logs = (folder / "_spark_metadata", Location(lake.spark, f"{lake.root}/_spark_metadata"))
+    return not (folder.folder_names() or any(log.exists() for log in logs))
 
 
 def _copies_root(lake: Lake) -> str:

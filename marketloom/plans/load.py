@@ -34,7 +34,7 @@ OTHER_FILE_NAMES = {CATEGORY_TRANSLATION.name: ("product_category_name_translati
 Lines = Mapping[str, DataFrame]
 
 
-def read_order_files(spark: SparkSession, folder: str, multiline: bool = True) -> dict[str, DataFrame]:
+def read_order_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The lines of all order files in ``folder``, with their headers checked against the declarations."""
     entries = Location(spark, folder).names()
 
@@ -43,7 +43,7 @@ def read_order_files(spark: SparkSession, folder: str, multiline: bool = True) -
         paths = [f"{folder}/{entry}" for entry in entries if any(fnmatchcase(entry, each) for each in patterns)]
         if not paths:
             raise UnknownSource(f"{folder} has no file for the table {name}")
-        return conform_columns(read_csv(spark, paths, multiline=multiline, null_tokens=False), TABLES[name])
+        return conform_columns(read_csv(spark, paths, null_tokens=False), TABLES[name])
 
     return in_parallel(spark, read, TABLES)
 

@@ -65,7 +65,8 @@ def upsert_orders(table: KeyedTable, exports: DataFrame, set_aside: str) -> Data
     action = f"""CASE WHEN _before IS NULL THEN 'inserted'
                       WHEN _before <=> struct({", ".join(ORDERS.columns)}) THEN 'unchanged'
                       ELSE 'updated' END"""
-    return table.read().join(before, "order_id", "left").selectExpr(*ORDERS.columns, "export_date", f"{action} AS action")
+    merged = table.read().join(before, "order_id", "left")
+    return merged.selectExpr(*ORDERS.columns, "export_date", f"{action} AS action")
 
 
 def status_history(orders: DataFrame, exports: DataFrame) -> DataFrame:

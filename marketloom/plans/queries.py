@@ -3,14 +3,14 @@
 Jobs that write take an ``output`` folder; without one they write to scratch space.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.plans import load, order_changes
 from marketloom.plans.constraints import loaded_rows
 from marketloom.plans.extract import bronze_layer, extract_tables, measure_tables
-from marketloom.plans.staging import publish_staging_views, view_name
+from marketloom.plans.staging import describe_staging_views, publish_staging_views
 from marketloom.schema import TABLES
 from marketloom.sources import catalog
 from marketloom.sources.dataset import Dataset
@@ -62,8 +62,8 @@ def source_query(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def build_staging_views(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish all staging views over the loaded rows, and list each with its columns and row count."""
-    views = [view_name(name) for name in _stage(spark, data_dir, output, TABLES)]
-    return catalog.describe_tables(spark, catalog.ANALYTICS, views).withColumnRenamed("table_name", "view_name")
+    _stage(spark, data_dir, output, TABLES)
+    return describe_staging_views(spark)
 
 
 def stg_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ def _bronze(spark: SparkSession, output: str | None) -> Lake:
     return bronze_layer(spark, output or scratch_folder(spark, "lake"))
 
 
-def _stage(spark: SparkSession, data_dir: str, output: str | None, names: Iterable[str]) -> dict[str, DataFrame]:
+def _stage(spark: SparkSession, data_dir: str, output: str | None, names: Collection[str]) -> dict[str, DataFrame]:
     data, bronze = Dataset(spark, data_dir), _bronze(spark, output)
     extract_tables(lambda name: loaded_rows(data.lines, name), bronze, names)
     catalog.register_lake(bronze)

@@ -6,13 +6,13 @@ from marketloom.functions import named
 from marketloom.operators.reports import row_counts, settled
 from marketloom.plans.extract import bronze_layer, extract_tables
 from marketloom.plans.load import load, read_order_files
-from marketloom.plans.staging import publish_staging_views, view_name
+from marketloom.plans.staging import publish_staging_views
 from marketloom.quality.data_tests import run_tests
 from marketloom.sources.catalog import register_lake
 from marketloom.sources.lake import Lake, TableStore
 
 
-def refresh(spark: SparkSession, files: str, source: TableStore, lake_root: str, multiline: bool = True) -> DataFrame:
+def refresh(spark: SparkSession, files: str, source: TableStore, lake_root: str) -> DataFrame:
     """Load the folder ``files`` into ``source``, extract that to the lake, catalog, stage and test it.
 
     Each stage reads what the one before produced and replaces its own output, so a failure stops the
@@ -20,13 +20,13 @@ def refresh(spark: SparkSession, files: str, source: TableStore, lake_root: str,
     table with its row count in every layer and how many of its data tests ran and failed.
     """
     bronze = bronze_layer(spark, lake_root)
-    loaded = load(read_order_files(spark, files, multiline), source, Lake(spark, f"{lake_root}/quarantine"))
+    loaded = load(read_order_files(spark, files), source, Lake(spark, f"{lake_root}/quarantine"))
     extracted = extract_tables(source.read, bronze)
     register_lake(bronze)
     views = publish_staging_views(spark)
     tested = (
         run_tests(views)
-        .groupBy(*named(table_name=f"substring(model, {len(view_name('')) + 1})"))
+        .groupBy(*named(table_name="regexp_replace(model, '^stg_', '')"))
         .agg(*named(tests_run="count(*)", tests_failed="count_if(failures > 0)"))
     )
     return settled(

@@ -7,11 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.errors import SchemaMismatch, UnknownSource
 from marketloom.functions import identifier
 from marketloom.schema import TABLES
-from marketloom.sources.catalog import ANALYTICS, CURATED, ensure_namespace
-
-
-def view_name(table: str) -> str:
-    return f"stg_{table}"
+from marketloom.sources.catalog import ANALYTICS, CURATED, describe_tables, ensure_namespace
 
 
 def publish_staging_views(spark: SparkSession, names: Iterable[str] = tuple(TABLES)) -> dict[str, DataFrame]:
@@ -31,7 +27,7 @@ def publish_staging_views(spark: SparkSession, names: Iterable[str] = tuple(TABL
     ensure_namespace(spark, ANALYTICS)
     for name in names:
         spark.sql(
-            f"CREATE OR REPLACE VIEW {identifier(ANALYTICS, view_name(name))} AS "
+            f"CREATE OR REPLACE VIEW {identifier(ANALYTICS, TABLES[name].view)} AS "
             f"SELECT {', '.join(TABLES[name].columns)} FROM {identifier(CURATED, name)}"
         )
     return staging_views(spark, names)
@@ -39,4 +35,10 @@ def publish_staging_views(spark: SparkSession, names: Iterable[str] = tuple(TABL
 
 def staging_views(spark: SparkSession, names: Iterable[str] = tuple(TABLES)) -> dict[str, DataFrame]:
     """The published views, by table name."""
-    return {name: spark.table(identifier(ANALYTICS, view_name(name))) for name in names}
+    return {name: spark.table(identifier(ANALYTICS, TABLES[name].view)) for name in names}
+
+
+def describe_staging_views(spark: SparkSession) -> DataFrame:
+    """One row per view, read through it: its name, its columns joined by commas, and its number of rows."""
+    views = [table.view for table in TABLES.values()]
+    return describe_tables(spark, ANALYTICS, views).withColumnRenamed("table_name", "view_name")

@@ -105,14 +105,14 @@ def payment_reconciliation(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Each order whose payments differ from its items' price and freight, or that lacks either side."""
     due = items.selectExpr("order_id", "coalesce(price, 0) + coalesce(freight_value, 0) AS due")
     paid = payments.selectExpr("order_id", "coalesce(payment_value, 0) AS paid")
-    finding = """CASE WHEN item_rows = 0 THEN 'no_items'
-                      WHEN payment_rows = 0 THEN 'no_payments'
+    finding = """CASE WHEN items = 0 THEN 'no_items'
+                      WHEN payments = 0 THEN 'no_payments'
                       WHEN amount_paid > amount_due THEN 'overpaid'
                       WHEN amount_paid < amount_due THEN 'underpaid' END"""
     return (
         due.unionByName(paid, allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(*named(amount_due=total("due"), amount_paid=total("paid"), item_rows="count(due)", payment_rows="count(paid)"))
+        .agg(*named(amount_due=total("due"), amount_paid=total("paid"), items="count(due)", payments="count(paid)"))
         .select(
             "order_id",
             "amount_due",

@@ -9,8 +9,8 @@ from marketloom.errors import ChecksFailed
 from marketloom.functions import literal, named
 from marketloom.operators.joins import lookup
 from marketloom.operators.reports import report_rows, union_all
-from marketloom.plans.staging import view_name
 from marketloom.quality.key_census import KeyCensus, KeyColumn, related_columns
+from marketloom.schema import TABLES
 
 UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
 
@@ -74,7 +74,7 @@ def run_tests(tables: Tables, tests: Sequence[DataTest] = STAGING_TESTS) -> Data
     }
     lines = [
         {
-            "model": literal(view_name(test.table)),
+            "model": literal(TABLES[test.table].view),
             "column_name": literal(test.column),
             "test": literal(test.kind),
             "failures": count_failures[test.kind](test),

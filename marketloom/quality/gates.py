@@ -68,12 +68,13 @@ def column_rule_gate(lines: Tables) -> DataFrame:
     """Per declared column of the files' lines: missing required values, over-long text and bad numbers."""
 
     def check(name: str, field: Field) -> dict[str, str]:
-        rules = field_rules(field)
-        counts = {count: f"count_if({rules[fault]})" if fault in rules else "0L" for count, fault in _RULE_COUNTS.items()}
-        return {"table_name": literal(name), "column_name": literal(field.name), **counts}
+        line, rules = {"table_name": literal(name), "column_name": literal(field.name)}, field_rules(field)
+        for count, fault in _RULE_COUNTS.items():
+            line[count] = f"count_if({rules[fault]})" if fault in rules else "0L"
+        return line
 
-    report = union_all(report_rows(lines[name], [check(name, field) for field in TABLES[name].fields]) for name in lines)
-    return report.selectExpr("*", f"{' + '.join(_RULE_COUNTS)} = 0 AS passed")
+    reports = (report_rows(lines[name], [check(name, field) for field in TABLES[name].fields]) for name in lines)
+    return union_all(reports).selectExpr("*", f"{' + '.join(_RULE_COUNTS)} = 0 AS passed")
 
 
 def require_passed(gate: DataFrame) -> None:

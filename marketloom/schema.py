@@ -52,6 +52,11 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def view(self) -> str:
+        """The name of the table's staging view."""
+        return f"stg_{self.name}"
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

@@ -61,10 +61,11 @@ def register_database(database: Database, namespace: str = RAW) -> list[str]:
 
 def publish_table(rows: DataFrame, name: str, root: str, namespace: str = ANALYTICS) -> DataFrame:
     """Write ``rows`` to ``<root>/<name>`` as the table ``namespace.name``, replacing earlier contents."""
-    table = identifier(namespace, name)
-    ensure_namespace(rows.sparkSession, namespace)
-    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=Location(rows.sparkSession, f"{root}/{name}").uri())
-    return rows.sparkSession.table(table)
+    spark, table = rows.sparkSession, identifier(namespace, name)
+    ensure_namespace(spark, namespace)
+    folder = Location(spark, Lake(spark, root).path(name))
+    rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=folder.uri())
+    return spark.table(table)
 
 
 def query_sources(spark: SparkSession, sql: str, namespace: str = CURATED) -> DataFrame:
@@ -87,7 +88,9 @@ def describe_tables(spark: SparkSession, namespace: str, names: list[str]) -> Da
     tables = {name: spark.table(identifier(namespace, name)) for name in names}
     return union_all(
         rows.selectExpr(
-            f"{literal(name)} AS table_name", f"{literal(','.join(rows.columns))} AS column_list", "count(*) AS row_count"
+            f"{literal(name)} AS table_name",
+            f"{literal(','.join(rows.columns))} AS column_list",
+            "count(*) AS row_count",
         )
         for name, rows in tables.items()
     )

@@ -3,60 +3,99 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketloom.functions import identifier, named
+from marketloom.functions import identifier, literal, named
 from marketloom.functions.fields import read_text
+from marketloom.operators.running import fold_earlier
 from marketloom.sources.scratch import materialize
 
+# The largest file that one task parses from start to end.
+WHOLE_FILE_BYTES = 512 * 1024 * 1024
 MAX_BROADCAST_BLOCKS = 1_000_000
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+_STRICT = {**_DIALECT, "mode": "FAILFAST"}
+_ORIGIN = ("_metadata.file_path AS file", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS row")
+_QUOTES = """(octet_length(value) - octet_length(replace(value, '"')))"""
+_FINAL_RETURN = r"\r\z"
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
 
 
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
     position: str = "line_no",
-    multiline: bool = True,
     null_tokens: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read CSV files as text columns named by their header; with ``null_tokens``, ``N/A`` etc. are null.
 
     ``position`` numbers the records from 1 across the files in path order. The files must share one
     header and one kind of line ending; a record with too many or too few fields fails the read.
 
-    A file that may hold quoted line breaks cannot be split, so large inputs should come as many files.
-    Pass ``multiline=False`` for files known to hold none, and Spark splits each one as well.
+    Spark's parser either honours quoted line breaks or splits a file among tasks, never both. So files
+    are parsed whole up to ``whole_file_bytes``. Larger ones are split, and if they do hold quoted line
+    breaks, their lines are first joined into records again.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    records = spark.read.csv(
-        paths, multiLine=multiline, lineSep=_line_ending(spark, paths), enforceSchema=False, mode="FAILFAST", **_DIALECT
-    )
-    fields = {
-        f"field_{index}": read_text(column) if null_tokens else column
-        for index, column in enumerate(map(identifier, records.columns))
-    }
-    located = records.select(
-        *named(file="_metadata.file_path", block="_metadata.file_block_start", row="monotonically_increasing_id()"),
-        *named(**fields),
-    )
-    return _numbered(materialize(located, "csv")).select("position", *fields).toDF(position, *records.columns)
+    lines = spark.read.text(paths, lineSep="\n")
+    # Left to detect the line ending, the parser would also rewrite the line breaks inside fields.
+    header = lines.first()
+    ending = "\r\n" if header and header.value.endswith("\r") else "\n"
+    whole = lines.where(f"_metadata.file_size > {whole_file_bytes}").isEmpty()
+    records = spark.read.csv(paths, header=True, enforceSchema=False, multiLine=whole, lineSep=ending, **_STRICT)
+
+    headers = {f"field_{index}": column for index, column in enumerate(records.columns)}
+    if whole or lines.where(f"{_QUOTES} % 2 = 1").isEmpty():
+        located = records.selectExpr(*_ORIGIN, *(f"{identifier(name)} AS {field}" for field, name in headers.items()))
+    else:
+        located = _parse_records(_join_lines(lines, ending), headers)
+    values = [read_text(field) if null_tokens else field for field in headers]
+    return _numbered(materialize(located, "csv")).selectExpr("position", *values).toDF(position, *records.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to a new folder of files that ``read_csv`` reads back unchanged and in order."""
-    rows.write.csv(path, lineSep="\n", **_DIALECT)
+    rows.write.csv(path, header=True, lineSep="\n", **_DIALECT)
+
+
+def _join_lines(lines: DataFrame, ending: str) -> DataFrame:
+    """Join lines into each file's numbered records: a line after an odd number of quotes continues one."""
+    in_file_order = {"key": ["file"], "order": "row", "slice_by": "block"}
+    lines = materialize(lines.selectExpr(*_ORIGIN, "value"), "lines")
+    marked = materialize(
+        fold_earlier(lines, "sum", _QUOTES, **in_file_order, name="quotes")
+        .selectExpr(*lines.columns, "1 - quotes % 2 AS starts")
+        .where(f"starts = 0 OR value <> {literal(ending[:-1])}"),
+        "lines",
+    )
+    text = "array_join(sort_array(collect_list(struct(block, row, value))).value, '\\n')"
+    if ending == "\r\n":
+        text = f"regexp_replace({text}, {literal(_FINAL_RETURN)}, '')"
+    return (
+        fold_earlier(marked, "sum", "starts", **in_file_order, name="started")
+        .groupBy("file", *named(record="started + starts"))
+        .agg(*named(text=text))
+    )
 
 
-def _line_ending(spark: SparkSession, paths: list[str]) -> str:
-    """The header's line ending. Left to detect it, the parser also rewrites line breaks inside fields."""
-    header = spark.read.text(paths, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+def _parse_records(records: DataFrame, headers: dict[str, str]) -> DataFrame:
+    """Split joined records into fields, failing on a foreign header or on a quote that misled the joining."""
+    fields = F.from_csv("text", ", ".join(f"{field} string" for field in headers), _STRICT)
+    same_header = " AND ".join(f"{field} <=> {literal(name)}" for field, name in headers.items())
+    stray_quote = f"""contains(regexp_replace(text, {literal(_QUOTED_FIELD)}, ''), '"')"""
+    return (
+        records.where(f"IF({stray_quote}, raise_error('Quote outside a quoted field in ' || file), true)")
+        .select("file", "record", F.inline(F.array(fields)))
+        .where(f"IF(record > 1 OR {same_header}, record > 1, raise_error('CSV header does not conform in ' || file))")
+        .selectExpr("file", "0L AS block", "record AS row", *headers)
+    )
 
 
 def _numbered(located: DataFrame) -> DataFrame:

@@ -1,67 +1,74 @@
-"""A Parquet table with one row per key that can be updated in place of being reloaded."""
+"""A Parquet table with one row per key that can be updated instead of being reloaded."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.errors import UnknownSource
 from marketloom.operators.ranking import first_per_key
 from marketloom.operators.reports import union_all
+from marketloom.sources.scratch import OwnFolder
 from marketloom.sources.storage import Location
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
-@dataclass(frozen=True)
 class KeyedTable:
     """Numbered version folders under ``root``: a ``full`` copy and the ``changes`` written since.
 
-    A version counts once Spark has committed it, and committed versions are never touched, so a write
-    that stops halfway leaves the table as it was. An upsert writes only the changed rows; after
-    ``max_changes`` of them the next one writes a full copy again. Folders before the last full copy are
-    no longer read and may be expired by the storage's retention rules. There is one writer at a time.
+    A version counts once Spark has committed it and is never altered, so a write that stops halfway
+    leaves the table as it was. An upsert writes only the changed rows; after ``max_changes`` of them the
+    next one writes a full copy again. There is one writer at a time. It removes the versions that it
+    wrote itself once two full copies have superseded them, and leaves those of earlier runs alone.
     """
 
-    spark: SparkSession
-    root: str
-    key: tuple[str, ...]
-    max_changes: int = 20
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], max_changes: int = 20):
+        self.spark = spark
+        self.root = root
+        self.key = list(key)
+        self.max_changes = max_changes
+        self._written: dict[int, OwnFolder] = {}
 
     def exists(self) -> bool:
         return bool(self._live_versions())
 
     def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not alter the returned frame."""
-        versions = self._live_versions()
-        if not versions:
+        """The table as it stands now; the next upserts do not alter the returned frame."""
+        paths = list(self._live_versions().values())
+        if not paths:
             raise UnknownSource(f"No table has been written to {self.root}")
-        full = self.spark.read.parquet(f"{self.root}/{versions[0]}")
-        if len(versions) == 1:
+        full = self.spark.read.parquet(paths.pop())
+        if not paths:
             return full
         changes = union_all(
-            self.spark.read.schema(full.schema).parquet(f"{self.root}/{version}").selectExpr("*", f"{age} AS _age")
-            for age, version in enumerate(reversed(versions[1:]))
+            self.spark.read.schema(full.schema).parquet(path).selectExpr("*", f"{age} AS _age")
+            for age, path in enumerate(paths)
         )
         return self._overlay(full, first_per_key(changes, self.key, "_age").drop("_age"))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which have distinct non-null keys, replacing the stored rows with those keys."""
-        versions = self._live_versions()
-        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-        kind = "changes" if versions else "full"
-        if len(versions) > self.max_changes:
+        live = self._live_versions()
+        number, kind = max(live, default=-1) + 1, "changes" if live else "full"
+        if len(live) > self.max_changes:
             rows, kind = self._overlay(self.read(), rows), "full"
-        folder = f"{self.root}/{number:010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, "overwrite")
+        version = OwnFolder(self.spark, self.root, f"{number:010d}-{kind}")
+        rows.write.options(**_MARK_SUCCESS).parquet(version.path, "append")
+        self._written[number] = version
+        if kind == "full" and live:
+            for superseded in [written for written in self._written if written < min(live)]:
+                self._written.pop(superseded).remove()
 
     def _overlay(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.join(rows, list(self.key), "left_anti").select(*stored.columns).unionByName(rows)
+        return stored.join(rows, self.key, "left_anti").select(*stored.columns).unionByName(rows)
 
-    def _live_versions(self) -> list[str]:
-        """The last committed full copy and the committed changes after it, oldest first."""
-        root = Location(self.spark, self.root)
-        live: list[str] = []
-        for version in reversed(root.folder_names()):
-            if (root / f"{version}/_SUCCESS").exists():
-                live.insert(0, version)
-                if version.endswith("-full"):
+    def _live_versions(self) -> dict[int, str]:
+        """The path of each committed version by its number, newest first, back to the last full copy."""
+        root, live = Location(self.spark, self.root), {}
+        for name in reversed(root.folder_names()):
+            if (root / f"{name}/_SUCCESS").exists():
+                number, kind, _ = name.split("-")
+                live[int(number)] = f"{self.root}/{name}"
+                if kind == "full":
                     break
         return live

@@ -179,7 +179,9 @@ typed_order_reviews AS (
            v['review_answer_timestamp']::TIMESTAMP AS review_answer_timestamp
     FROM lines WHERE table_name = 'order_reviews'
 ),
-keyed_order_reviews AS (SELECT * EXCLUDE repeated FROM typed_order_reviews WHERE review_id IS NOT NULL AND NOT repeated),
+keyed_order_reviews AS (
+    SELECT * EXCLUDE repeated FROM typed_order_reviews WHERE review_id IS NOT NULL AND NOT repeated
+),
 product_categories AS (
     SELECT product_id, coalesce(product_category_name_english, product_category_name) AS category
     FROM keyed_products LEFT JOIN keyed_category_translation USING (product_category_name)
@@ -192,7 +194,8 @@ patched_categories AS (
     EXCEPT SELECT id FROM sound_keys WHERE table_name = 'category_translation'
 ),
 loaded_parent_keys AS (
-    SELECT table_name, id FROM sound_keys WHERE table_name IN ('category_translation', 'customers', 'sellers', 'products')
+    SELECT table_name, id FROM sound_keys
+    WHERE table_name IN ('category_translation', 'customers', 'sellers', 'products')
     UNION ALL SELECT 'category_translation', name FROM patched_categories
     UNION ALL SELECT table_name, id FROM sound_keys
     WHERE table_name = 'orders' AND v['customer_id'] IN (SELECT id FROM sound_keys WHERE table_name = 'customers')

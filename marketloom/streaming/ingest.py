@@ -76,7 +76,9 @@ def drop_resent_clicks(run: StreamRun, folder: str, memory_seconds: int = 48 * H
     run.execute({"clicks": to_batch_folders(both, folder, first_sends).outputMode("update")}, NO_EMPTY_BATCHES)
 
 
-def enrich_clicks(run: StreamRun, folder: str, customers: DataFrame, products: DataFrame, categories: DataFrame) -> None:
+def enrich_clicks(
+    run: StreamRun, folder: str, customers: DataFrame, products: DataFrame, categories: DataFrame
+) -> None:
     """Append each click with its ``customer_state`` and English ``category``, and mark unknown ids.
 
     The three tables have one row per key. They are reduced to what is needed once, when the run starts,

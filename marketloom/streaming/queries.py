@@ -13,7 +13,7 @@ from marketloom.sources.dataset import Dataset
 from marketloom.sources.scratch import scratch_folder
 from marketloom.sources.storage import Location
 from marketloom.sources.topics import ParquetFolder
-from marketloom.streaming import ingest, sessions, shopping
+from marketloom.streaming import alerts, ingest, sessions, shopping
 from marketloom.streaming.run import StreamRun, Until
 from marketloom.streaming.sinks import read_batch_folders
 
@@ -56,7 +56,7 @@ def session_status_stream(spark: SparkSession, data_dir: str, output: str | None
 def bot_alert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert per session at the moment it first crosses the bot threshold."""
     run, output = _replay(spark, data_dir, "click_messages", output)
-    sessions.raise_bot_alerts(run, f"{output}/alerts")
+    alerts.raise_bot_alerts(run, f"{output}/alerts")
     return read_batch_folders(spark, f"{output}/alerts")
 
 

@@ -1,6 +1,4 @@
-"""Live session summaries, totals and bot alerts."""
-
-import math
+"""Live session summaries, totals and stretches of activity."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +9,9 @@ from marketloom.clickstream.summaries import DEFAULT_RULE, BotRule, encode_summa
 from marketloom.functions import named
 from marketloom.functions.times import HOUR, MICROS_PER_SECOND, MINUTE
 from marketloom.operators.joins import lookup
-from marketloom.operators.ranking import first_per_key, top_per_key
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.streaming.run import NO_EMPTY_BATCHES, StreamRun, Until
-from marketloom.streaming.sinks import BATCH, to_batch_folders, to_console, to_folder
+from marketloom.streaming.sinks import BATCH, to_console, to_folder
 
 # How far arrival times may run backwards, as when one partition of the topic is read behind another.
 ARRIVAL_SKEW_SECONDS = 10
@@ -144,42 +141,6 @@ def track_session_status(
     return sessions
 
 
-def raise_bot_alerts(run: StreamRun, folder: str, rule: BotRule = DEFAULT_RULE, delay_seconds: int = HOUR) -> None:
-    """Append one alert per session, in the batch that holds the message which first crosses the threshold.
-
-    Only a window's first few messages can cross it. Those are picked before the shuffle and handed on to
-    the next batch while their window is recent, so a flood costs no more state than a trickle.
-    """
-    crossing = rule.threshold + 1
-    recent_windows = math.ceil(delay_seconds / rule.seconds)
-
-    def new_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        # Two folders take turns, so a replayed batch still finds what the batch before it handed on.
-        handed_on, received = (f"{run.checkpoint}/leading_{number % 2}" for number in (batch_id, batch_id - 1))
-        if batch_id > 0:
-            earlier = spark.read.schema(batch.schema).parquet(received)
-            oldest = earlier.selectExpr(f"max(window_no) - {recent_windows}").scalar()
-            batch = batch.unionByName(earlier.where(F.col("window_no") >= oldest))
-        leading = top_per_key(batch, ["session_id", "window_no"], "message_offset", crossing, "place")
-        leading.write.parquet(handed_on, "overwrite")
-        crossed = spark.read.schema(leading.schema).parquet(handed_on).where(f"place = {crossing}")
-        alerts = first_per_key(crossed.drop("window_no", "place"), ["session_id"], "message_offset")
-        if batch_id > 0:
-            alerts = alerts.join(spark.read.parquet(folder).where(f"{BATCH} < {batch_id}"), "session_id", "left_anti")
-        return alerts
-
-    clicks = valid_clicks(run.read()).selectExpr(
-        "session_id",
-        "message_offset",
-        "arrived_at AS alerted_at",
-        "customer_id",
-        "ip_address",
-        f"{rule.window_number('arrived_at')} AS window_no",
-    )
-    run.execute({"alerts": to_batch_folders(clicks, folder, new_alerts)})
-
-
 def close_idle_sessions(
     run: StreamRun, folder: str, gap_seconds: int = 30 * MINUTE, delay_seconds: int = STORAGE_DELAY_SECONDS
 ) -> None:

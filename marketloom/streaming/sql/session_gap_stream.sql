@@ -1,6 +1,7 @@
 -- A stretch starts at a session's first event and after every pause of more than 30 minutes.
 WITH marked AS (
-    SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY session_id ORDER BY event_time) AS pause
+    SELECT *,
+           epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY session_id ORDER BY event_time) AS pause
     FROM click_events
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY session_id ORDER BY event_time) AS stretch

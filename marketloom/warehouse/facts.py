@@ -1,19 +1,15 @@
 """The warehouse's fact tables: one row per order, per unit sold, and per person."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketloom.functions import named
 from marketloom.functions.money import or_zero, total
+from marketloom.functions.orders import DAYS_LATE, DELIVERY_DAYS, PURCHASE_DATE
 from marketloom.functions.times import days_between
 from marketloom.operators.joins import lookup
 from marketloom.operators.running import fold_earlier, with_even_slices
 from marketloom.sources.scratch import materialize
 
-PURCHASE_DATE = "CAST(order_purchase_timestamp AS date)"
-DELIVERY_DAYS = days_between("order_purchase_timestamp", "order_delivered_customer_date")
-DAYS_LATE = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
-
 
 def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each product's ``category``: its English name, or the original one where there is no translation."""
@@ -138,6 +134,6 @@ def _quintiles(rows: DataFrame, column: str) -> DataFrame:
     """The exact quintile of each distinct value, without sorting all values in one task."""
     values = with_even_slices(rows, column, "band").groupBy("band", column).agg(*named(holders="count(*)"))
     ranked = fold_earlier(values, "sum", "holders", key=[], order=column, slice_by="band", name="below")
-    return ranked.withColumn("everyone", rows.select(F.count("*")).scalar()).selectExpr(
+    return ranked.withColumn("everyone", rows.selectExpr("count(*)").scalar()).selectExpr(
         column, "CAST(1 + 5 * below div everyone AS int) AS quintile"
     )

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions import named
 from marketloom.functions.money import or_zero
+from marketloom.functions.orders import DAYS_LATE, DELIVERY_DAYS, LOW_SCORE, VALID_SCORE
 from marketloom.functions.times import seconds_between
 from marketloom.operators.joins import lookup
-from marketloom.warehouse.facts import DAYS_LATE, DELIVERY_DAYS
 
-VALID_SCORE = "review_score BETWEEN 1 AND 5"
 # A quantile is off by at most one part in this many of its group's orders.
 QUANTILE_ACCURACY = 2_000
 
@@ -111,7 +110,7 @@ def review_score_by_delay(reviews: DataFrame, orders: DataFrame) -> DataFrame:
             *named(
                 review_count="count(*)",
                 mean_score="avg(review_score)",
-                low_reviews="count_if(review_score <= 2)",
+                low_reviews=f"count_if({LOW_SCORE})",
                 commented_reviews="count_if(commented)",
             )
         )

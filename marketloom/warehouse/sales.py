@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame
 
 from marketloom.functions import named
 from marketloom.functions.money import or_zero, share, total
-from marketloom.functions.times import month_start
+from marketloom.functions.orders import PURCHASE_DATE, PURCHASE_MONTH
 from marketloom.operators.joins import lookup
 from marketloom.operators.pairs import repeated_pairs
 from marketloom.operators.ranking import top_per_key
-from marketloom.warehouse.facts import PURCHASE_DATE, product_categories
-
-PURCHASE_MONTH = month_start("order_purchase_timestamp")
+from marketloom.warehouse.facts import product_categories
 
 
 def _order_months(orders: DataFrame) -> DataFrame:
@@ -98,8 +96,9 @@ def daily_sales_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def top_products_by_category(items: DataFrame, products: DataFrame, count: int = 5) -> DataFrame:
     """The products with the highest revenue in each original category; ties go by product id."""
-    sold = items.groupBy("product_id").agg(*named(units="count(*)", revenue=total("price"))).join(products, "product_id")
-    ranked = top_per_key(sold, ["product_category_name"], "revenue DESC, product_id", count, "sales_rank")
+    sold = items.groupBy("product_id").agg(*named(units="count(*)", revenue=total("price")))
+    known = sold.join(products, "product_id")
+    ranked = top_per_key(known, ["product_category_name"], "revenue DESC, product_id", count, "sales_rank")
     return ranked.select("product_category_name", "sales_rank", "product_id", "units", "revenue")
 
 
@@ -131,7 +130,7 @@ def payment_mix_monthly(payments: DataFrame, orders: DataFrame) -> DataFrame:
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """For the persons who first bought in one month, the share who buy in each later month.
 
-    Orders are reduced to one row per person and month first, which bounds every window.
+    Orders are reduced to one row per person and month first, so the calendar bounds a person's list.
     """
     account_months = orders.selectExpr("customer_id", f"{PURCHASE_MONTH} AS month").dropna().distinct()
     return (

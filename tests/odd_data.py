@@ -38,7 +38,9 @@ AWKWARD_TEXT = [
     "lone\rreturn", "\n", "ends\r", "tab\t", "#hash", "it's", "ação 🎁", "🎁🎁", "Null", "x" * 101,
 ]
 ODD_VALUES = {
-    INT: ["40.0", " 7 ", "12.5", "-2.5", "+3", "01", "five", "1e3", "5.", ".5", "2147483647.5", "-2147483648", "7\n", "٣"],
+    INT: [
+        "40.0", " 7 ", "12.5", "-2.5", "+3", "01", "five", "1e3", "5.", ".5", "2147483647.5", "-2147483648", "7\n", "٣",
+    ],
     MONEY: ["1.005", "-1.005", "0", "12,90", "$5", "99999999.994", "99999999.995", "100000000"],
     TIME: [
         "2024-02-30 00:00:00", "2024-01-02", "2024-01-02T03:04:05", "1677-12-31 23:59:59", "9999-12-31 23:59:59",
@@ -50,6 +52,7 @@ ID_COUNTS = {
     "product_category_name": 8,
 }
 LINE_COUNTS = {"category_translation": 6, "order_items": 400, "order_payments": 200}
+SEARCHES = [None, "", "  ", "Ação", " AÇÃO ", "a  b", "\tlamp", "lamp", "NA", "🎁"]
 INVALID_PAYLOADS = [
     None, "", " ", "timed out", "[]", "null", "5", "{}", '{"session_id": "s1"', "{'session_id': 's1'}",
     '[{"session_id": "s1", "event_type": "search"}]', '{"session_id": "s1", "event_type": null}',
@@ -161,7 +164,7 @@ def _clicks(pick: random.Random) -> list[dict]:
                     "user_agent": pick.choice([None, "", "Browser", "Browser", 'Craw"ler\\']),
                     "ip_address": pick.choice([f"10.0.{session // 2}.1"] * 150 + [None] * 9 + ["1.2.3", "1.2.3.4\n"]),
                     "product_id": pick.choice([_id(pick, "product_id")] * 9 + [None]),
-                    "search_query": pick.choice([None, "", "  ", "Ação", " AÇÃO ", "a  b", "\tlamp", "lamp", "NA", "🎁"]),
+                    "search_query": pick.choice(SEARCHES),
                     "quantity": pick.choice([None, 1, 2, 0, -1, 2**31 - 1]),
                 }
             )
@@ -188,7 +191,8 @@ def _messages(pick: random.Random) -> list[dict]:
                 ]
             )
         delay = pick.choice([0] * 12 + [30, 31, 600, 601, -600, -601, 90_000])
-        arrivals.append((moment + timedelta(seconds=delay), json.dumps(dict(pick.sample(list(body.items()), len(body))))))
+        payload = json.dumps(dict(pick.sample(list(body.items()), len(body))))
+        arrivals.append((moment + timedelta(seconds=delay), payload))
     return [
         {"message_offset": 1_000 * number, "arrived_at": moment, "payload": payload}
         for number, (moment, payload) in enumerate(sorted(arrivals, key=lambda arrival: arrival[0]))

@@ -16,7 +16,8 @@ def lake(spark, tmp_path):
 
 
 def sellers(spark, count):
-    return spark.range(count).selectExpr("id AS extra", *(f"string(id) AS {name}" for name in reversed(SELLERS.columns)))
+    declared = [f"string(id) AS {name}" for name in reversed(SELLERS.columns)]
+    return spark.range(count).selectExpr("id AS extra", *declared)
 
 
 def test_registering_again_follows_new_contents_and_keeps_the_files(spark, lake):
@@ -26,7 +27,8 @@ def test_registering_again_follows_new_contents_and_keeps_the_files(spark, lake)
     assert catalog.register_lake(lake, "discovered") == ["daily", "found"]
     lake.write("found", spark.range(2).selectExpr("string(id) AS renamed"))
     catalog.register_lake(lake, "discovered")
-    described = catalog.describe_tables(spark, "discovered", [table.name for table in spark.catalog.listTables("discovered")])
+    names = [table.name for table in spark.catalog.listTables("discovered")]
+    described = catalog.describe_tables(spark, "discovered", names)
     assert rows_of(described) == [("daily", "id,day", 4), ("found", "renamed", 2)]
 
 

@@ -16,7 +16,7 @@ from tests.odd_data import AWKWARD_TEXT, write_csv_file
 
 def awkward_records() -> list[tuple]:
     pick = random.Random(1)
-    noise = ["".join(pick.choices('a ,"\\\n\r\t#é', k=pick.randint(1, 6))) for _ in range(300)]
+    noise = ["".join(pick.choices('a ,"\\\n\r\t#é\0\x85\u2028\ufeff', k=pick.randint(1, 6))) for _ in range(300)]
     values = [*AWKWARD_TEXT, *noise, "y" * 40_000, None]
     return [*((value, pick.choice(values), value) for value in values), ("a", "b", "c"), (None, None, None)]
 
@@ -25,44 +25,55 @@ def numbered(records: list[tuple]) -> list[tuple]:
     return [(number, *record) for number, record in enumerate(records, start=1)]
 
 
+@pytest.fixture(params=["whole", "split"])
+def read(spark, request):
+    """Read files either whole, or as if they were large, in blocks of 500 bytes."""
+    if request.param == "whole":
+        yield lambda path: read_csv(spark, str(path))
+    else:
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.maxPartitionNum": "7"}):
+            yield lambda path: read_csv(spark, str(path), whole_file_bytes=0)
+
+
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
-def test_files_from_another_writer_are_read_exactly_and_in_order(spark, tmp_path, line_ending):
+def test_files_from_another_writer_are_read_exactly_and_in_order(read, tmp_path, line_ending):
     records = awkward_records()
     for part in range(4):
         write_csv_file(tmp_path / f"part{part}.csv", ["a", "b", "c"], records[100 * part :][:100], line_ending)
-    assert rows_of(read_csv(spark, str(tmp_path))) == numbered(records)
+    (tmp_path / "part4.csv").write_bytes(f"a,b,c{line_ending * 2}no,final,ending".encode())
+    assert rows_of(read(tmp_path)) == numbered([*records, ("no", "final", "ending")])
 
 
-def test_written_files_are_read_back_unchanged(spark, tmp_path):
+def test_written_files_are_read_back_unchanged(spark, read, tmp_path):
     records = awkward_records()
     write_csv(frame(spark, "a string, b string, c string", records), str(tmp_path / "out"))
-    assert rows_of(read_csv(spark, str(tmp_path / "out"))) == numbered(records)
+    assert rows_of(read(tmp_path / "out")) == numbered(records)
 
 
-def test_null_tokens_are_null_quoted_or_not_and_zeros_stay(spark, tmp_path):
-    (tmp_path / "f.csv").write_text('﻿zip,city\n01037,NA\n"","N/A"\n NA,null', encoding="utf-8")
-    records = read_csv(spark, str(tmp_path))
+def test_null_tokens_are_null_quoted_or_not_and_zeros_stay(read, tmp_path):
+    (tmp_path / "f.csv").write_text('zip,city\n01037,NA\n"","N/A"\n NA,"\n"', encoding="utf-8-sig")
+    records = read(tmp_path)
     assert records.columns == ["line_no", "zip", "city"]
-    assert rows_of(records) == [(1, "01037", None), (2, None, None), (3, " NA", None)]
+    assert rows_of(records) == [(1, "01037", None), (2, None, None), (3, " NA", "\n")]
 
 
-def test_a_split_file_keeps_its_order(spark, tmp_path):
-    records = [(str(number), "x" * 20) for number in range(2_000)]
+def test_a_file_without_line_breaks_in_fields_keeps_its_order(read, tmp_path):
+    records = [(str(number), 'say "hi", twice') for number in range(500)]
     write_csv_file(tmp_path / "f.csv", ["n", "text"], records)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        assert rows_of(read_csv(spark, str(tmp_path), multiline=False)) == numbered(records)
+    assert rows_of(read(tmp_path)) == numbered(records)
 
 
-@pytest.mark.parametrize("second_file", ["b,a\n1,2\n", "a,b\n1,2,3\n"])
-def test_misaligned_fields_fail_the_read(spark, tmp_path, second_file):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+@pytest.mark.parametrize("second_file", ["b,a\n1,2\n", "a,b\n1,2,3\n", 'a,b\n1"\n2,3"\n'])
+def test_misaligned_fields_fail_the_read(read, tmp_path, second_file):
+    (tmp_path / "1.csv").write_text('a,b\n1,"two\nlines of text"\n')
     (tmp_path / "2.csv").write_text(second_file)
-    with pytest.raises(Exception, match="header does not conform|MALFORMED"):
-        read_csv(spark, str(tmp_path)).collect()
+    with pytest.raises(Exception, match="header does not conform|MALFORMED|Quote outside"):
+        read(tmp_path).collect()
 
 
 def test_columns_match_by_name_and_absent_optional_ones_are_null(spark):
-    lines = conform_columns(frame(spark, "product_name_lenght string, line_no long, product_id string", [("7", 1, "p")]), PRODUCTS)
+    records = frame(spark, "product_name_lenght string, line_no long, product_id string", [("7", 1, "p")])
+    lines = conform_columns(records, PRODUCTS)
     assert lines.columns == ["line_no", *PRODUCTS.columns]
     assert rows_of(lines) == [(1, "p", None, "7", *[None] * 6)]
 

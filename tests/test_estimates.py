@@ -40,7 +40,8 @@ def test_daily_visitors(spark, data_dir):
 
 def test_delivery_quantiles(spark, data_dir):
     exact = """
-        SELECT customer_state, list_sort(list(date_diff('second', order_purchase_timestamp, order_delivered_customer_date)))
+        SELECT customer_state,
+               list_sort(list(date_diff('second', order_purchase_timestamp, order_delivered_customer_date)))
         FROM keyed_orders JOIN keyed_customers USING (customer_id)
         WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS NOT NULL GROUP BY ALL"""
     durations, found = dict(ask(exact, data_dir)), rows_of(approx_delivery_quantiles(spark, data_dir))
@@ -53,7 +54,8 @@ def test_delivery_quantiles(spark, data_dir):
 
 
 def test_heavy_addresses(spark, data_dir):
-    exact = dict(ask("SELECT ip_address, count(*) FROM click_events WHERE ip_address IS NOT NULL GROUP BY ALL", data_dir))
+    traffic = "SELECT ip_address, count(*) FROM click_events WHERE ip_address IS NOT NULL GROUP BY ALL"
+    exact = dict(ask(traffic, data_dir))
     found, rows = dict(rows_of(approx_heavy_addresses(spark, data_dir))), sum(exact.values())
     assert {address for address, count in exact.items() if count >= 0.002 * rows} <= found.keys()
     for address, estimate in found.items():

@@ -73,10 +73,13 @@ def test_compaction_keeps_rows_and_schema_and_meets_the_target_size(spark, lake)
 
 
 @pytest.mark.parametrize("replaced_meanwhile", [False, True])
-def test_compaction_that_stops_while_rewriting_is_finished_by_the_next_run(spark, lake, monkeypatch, replaced_meanwhile):
+def test_the_next_run_finishes_a_compaction_that_stopped_halfway(spark, lake, monkeypatch, replaced_meanwhile):
+    def stop_while_writing(self, name, _rows, write=Lake.write):
+        write(self, name, failing(scattered(spark)))
+
     expected = rows_of(lake.write("t", scattered(spark)))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Lake, "write", lambda self, name, rows, write=Lake.write: write(self, name, failing(scattered(spark))))
+        patch.setattr(Lake, "write", stop_while_writing)
         compact_table(lake, "t")
     assert not list(Path(lake.path("t")).glob("*.parquet"))
     if replaced_meanwhile:
@@ -102,7 +105,16 @@ def test_a_keyed_table_follows_upserts_and_ignores_a_failed_one(spark, tmp_path)
         table.upsert(rows)
         expected |= {0: step, step + 1: None}
         assert rows_of(table.read().select("k", "v")) == sorted(expected.items())
-    assert [name.split("-")[1] for name in sorted(os.listdir(tmp_path))].count("full") == 2
+
+
+def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1))
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_changes=1)
+    for step in range(1, 5):
+        table.upsert(spark.range(step, step + 1))
+    versions = [name.split("-")[:2] for name in sorted(os.listdir(tmp_path))]
+    assert {int(number): kind for number, kind in versions} == {0: "full", 2: "full", 3: "changes", 4: "full"}
+    assert rows_of(table.read()) == rows_of(spark.range(5))
 
 
 def test_merging_the_same_exports_again_alters_no_order(spark, odd_data, tmp_path):
@@ -118,7 +130,8 @@ def test_contents_reveal_what_equal_counts_hide(spark):
 
     source = {"same": table(("x", "y"), ("z", None)), "shifted": table(("x", None)), "new": table()}
     copies = {"same": table(("z", None), ("x", "y")).select("b", "a"), "shifted": table((None, "x"))}
-    assert rows_of(reconcile_counts(source, copies)) == [("new", 0, None, False), ("same", 2, 2, True), ("shifted", 1, 1, True)]
+    counts = rows_of(reconcile_counts(source, copies))
+    assert counts == [("new", 0, None, False), ("same", 2, 2, True), ("shifted", 1, 1, True)]
     assert [row[-1] for row in rows_of(reconcile_contents(source, copies))] == [False, True, False]
 
 

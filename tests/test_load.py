@@ -33,7 +33,8 @@ def test_a_rerun_over_leftovers_loads_or_quarantines_every_line(spark, odd_data,
     assert rows_of(report) == ask("FROM load_counts", odd_data)
     for name in ("orders", "order_items", "order_reviews"):
         is_loaded = f"line_no IN (SELECT line_no FROM loaded_lines WHERE table_name = '{name}')"
-        assert rows_of(target.read(name)) == ask(f"SELECT * EXCLUDE line_no FROM keyed_{name} WHERE {is_loaded}", odd_data)
+        loaded = ask(f"SELECT * EXCLUDE line_no FROM keyed_{name} WHERE {is_loaded}", odd_data)
+        assert rows_of(target.read(name)) == loaded
         for row in quarantine.read(name).collect():
             original = tables[f"raw_{name}"][row.line_no - 1]
             assert all(row[column] == (original[column] or None) for column in TABLES[name].columns)

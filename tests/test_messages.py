@@ -48,14 +48,16 @@ def test_kafka_is_read_from_the_start_with_offsets_unique_across_partitions(spar
     }
     assert topic.write_options()["kafka.acks"] == "all"
     records = [(0, 8, START, b"third"), (1, 7, START, "ação".encode()), (0, 7, START, None)]
-    messages = from_kafka_records(frame(spark, "partition int, offset long, timestamp timestamp, value binary", records))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    messages = from_kafka_records(frame(spark, schema, records))
     assert [payload for *_, payload in rows_of(messages)] == [None, "ação", "third"]
 
 
 def test_only_a_sixth_event_in_one_window_is_bot_like(spark):
     seconds = {"five": range(5), "six": range(6), "split": range(27, 33)}
     clicks = [(name, START + timedelta(seconds=s), f"t{s}") for name, span in seconds.items() for s in reversed(span)]
-    summaries = summarise_windows(frame(spark, "session_id string, at timestamp, event_type string", clicks), "at", ["at"])
+    events = frame(spark, "session_id string, at timestamp, event_type string", clicks)
+    summaries = summarise_windows(events, "at", ["at"])
     assert [list(json.loads(text).values()) for *_, text in rows_of(encode_summaries(summaries))] == [
         ["five", 5, ["t0", "t1", "t2", "t3", "t4"], "normal"],
         ["six", 6, ["t0", "t1", "t2", "t3", "t4", "t5"], "SUSPICIOUS (bot-like)"],

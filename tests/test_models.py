@@ -14,7 +14,8 @@ from tests.odd_data import odd_tables, write_tables
 
 PURCHASES = """(
     SELECT customer_unique_id, order_id, order_purchase_timestamp::DATE AS bought
-    FROM keyed_orders JOIN keyed_customers USING (customer_id) WHERE customer_unique_id IS NOT NULL AND bought IS NOT NULL)"""
+    FROM keyed_orders JOIN keyed_customers USING (customer_id)
+    WHERE customer_unique_id IS NOT NULL AND bought IS NOT NULL)"""
 # Accuracy is only asked of results with at least this many rows.
 ENOUGH = 1_000
 
@@ -79,7 +80,8 @@ def test_demand(spark, data_dir):
     for category, week, count in sold:
         history += Counter({category: count * (week < weeks[0])})
     rows = rows_of(queries.demand_forecast(spark, data_dir))
-    assert [row[:3] for row in rows] == [(name, week, units.get((name, week), 0)) for name in sorted(history) for week in weeks]
+    actuals = [(name, week, units.get((name, week), 0)) for name in sorted(history) for week in weeks]
+    assert [row[:3] for row in rows] == actuals
     assert all(0 <= row[3] < math.inf for row in rows)
     if sum(row[2] for row in rows) >= 2 * ENOUGH:
         past_weeks = (weeks[0] - min(week for _, week in units)).days / 7
@@ -126,7 +128,10 @@ def test_recommendations(spark, data_dir):
     wanted = {account: new for account, known in seen.items() if (new := later[account] - known)}
     if len(wanted) >= ENOUGH:
         chart = sorted(popularity, key=lambda product: (-popularity[product], product))
-        chart_hits = sum(not new.isdisjoint(islice((p for p in chart if p not in seen[a]), 10)) for a, new in wanted.items())
+        chart_hits = sum(
+            not new.isdisjoint(islice((product for product in chart if product not in seen[account]), 10))
+            for account, new in wanted.items()
+        )
         hits = sum(any(product in new for _, product, _ in offers[account]) for account, new in wanted.items())
         assert hits >= 1.2 * chart_hits
 
@@ -149,13 +154,15 @@ def test_bot_scores_find_self_declared_crawlers_better_than_the_count_rule(spark
 def other_future(tmp_path_factory):
     """The odd tables with different outcomes after every model's cutoff."""
     tables = odd_tables()
-    late_orders = set()
+    late_orders, early_orders = set(), set()
     for order in tables["raw_orders"]:
         order["order_status"] = "canceled"
         if (order["order_purchase_timestamp"] or "").startswith("2024-12"):
             late_orders.add(order["order_id"])
             order["order_delivered_customer_date"] = "2025-06-01 00:00:00"
-    late_orders -= {o["order_id"] for o in tables["raw_orders"] if not (o["order_purchase_timestamp"] or "").startswith("2024-12")}
+        else:
+            early_orders.add(order["order_id"])
+    late_orders -= early_orders
     for item in tables["raw_order_items"]:
         item |= {"shipping_limit_date": None, **({"product_id": "p1"} if item["order_id"] in late_orders else {})}
     for payment in tables["raw_order_payments"]:

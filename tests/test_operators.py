@@ -56,7 +56,7 @@ def test_as_of_join_equals_searching_all_events(spark, forward):
 
     def search(key, asked):
         sign, best = (1, min) if forward else (-1, max)
-        reachable = [(seen, n) for k, seen, n in events if k == key and 0 <= sign * (seen - asked).total_seconds() <= 100]
+        reachable = [(at, n) for k, at, n in events if k == key and 0 <= sign * (at - asked).total_seconds() <= 100]
         return best(reachable)[1] if reachable else None
 
     assert rows_of(joined.select("id", "match.event")) == [(n, search(k, asked)) for k, asked, n in rows]

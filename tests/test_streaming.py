@@ -17,12 +17,14 @@ from marketloom.plans.queries import upsert_orders
 from marketloom.schema import CLICK_EVENT_SCHEMA, CLICK_MESSAGE_SCHEMA, ORDER_EXPORT_SCHEMA
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.topics import FolderTopic, ParquetFolder
-from marketloom.streaming import ingest, queries, sessions, shopping
+from marketloom.streaming import alerts, ingest, queries, sessions, shopping
 from marketloom.streaming.run import StreamRun, Until
 from marketloom.streaming.sinks import read_batch_folders
 from tests.comparison import ask, assert_matches_sql, rows_of
 from tests.odd_data import START, odd_tables, write_table
 
+# Long enough for the clicks that are delivered late, and short enough that windows close between deliveries.
+DELAY = 6 * 3600
 SCHEMAS = {
     "click_messages": CLICK_MESSAGE_SCHEMA,
     "click_events": CLICK_EVENT_SCHEMA,
@@ -34,7 +36,8 @@ def parts_of(table: str) -> list[list[dict]]:
     """Three deliveries: clicks hours out of order, messages cut inside their two busiest windows."""
     rows = odd_tables()[table]
     if table == "click_messages":
-        windows = [list(group) for _, group in groupby(range(len(rows)), lambda n: rows[n]["arrived_at"].timestamp() // 30)]
+        by_window = groupby(range(len(rows)), lambda index: rows[index]["arrived_at"].timestamp() // 30)
+        windows = [list(indexes) for _, indexes in by_window]
         first, second = sorted(window[3] for window in sorted(windows, key=len)[-2:])
         return [rows[:first], rows[first:second], rows[second:]]
     if table == "click_events":
@@ -69,7 +72,8 @@ def deliver(spark, tmp_path):
         source = ParquetFolder(spark, str(tmp_path / "in"), SCHEMAS[table])
         for number, part in enumerate(parts_of(table)):
             write_table(tmp_path / "in" / f"{number}.parquet", table, part)
-            result = job(StreamRun(source, str(tmp_path / "checkpoint"), Until.DRAINED if number == 2 else Until.CAUGHT_UP))
+            until = Until.DRAINED if number == 2 else Until.CAUGHT_UP
+            result = job(StreamRun(source, str(tmp_path / "checkpoint"), until))
             if number == 1:
                 after_second()
                 forget_last_commit(tmp_path / "checkpoint")
@@ -112,15 +116,24 @@ def test_session_status(odd_data, deliver, out):
 
 
 def test_bot_alerts(spark, odd_data, deliver, out):
-    deliver("click_messages", lambda run: sessions.raise_bot_alerts(run, out))
+    deliver("click_messages", lambda run: alerts.raise_bot_alerts(run, out))
     assert_matches_sql(read_batch_folders(spark, out), queries.bot_alert_stream, odd_data)
 
 
+def test_an_alert_is_raised_at_once_and_never_again(spark, tmp_path, out):
+    run = StreamRun(FolderTopic(spark, str(tmp_path / "in")), str(tmp_path / "checkpoint"), Until.CAUGHT_UP)
+    deliveries = [range(4), range(4, 5), range(5, 8), [90_000], range(180_000, 180_010)]
+    for number, seconds in enumerate(deliveries):
+        write_table(tmp_path / "in" / f"{number}.parquet", "click_messages", [message(at, at) for at in seconds])
+        alerts.raise_bot_alerts(run, out)
+        assert rows_of(read_batch_folders(spark, out).select("message_offset")) == ([(5,)] if number >= 2 else [])
+
+
 def test_idle_sessions(spark, odd_data, deliver, out):
     def some_are_out():
         assert spark.read.parquet(out).count() > 0
 
-    deliver("click_events", lambda run: sessions.close_idle_sessions(run, out, delay_seconds=6 * 3600), some_are_out)
+    deliver("click_events", lambda run: sessions.close_idle_sessions(run, out, delay_seconds=DELAY), some_are_out)
     assert_matches_sql(spark.read.parquet(out), queries.session_gap_stream, odd_data)
 
 
@@ -147,12 +160,12 @@ def test_carts(spark, odd_data, deliver, out):
     def some_are_out():
         assert read_batch_folders(spark, out).count() > 0
 
-    deliver("click_events", lambda run: shopping.match_carts_to_checkouts(run, out, delay_seconds=6 * 3600), some_are_out)
+    deliver("click_events", lambda run: shopping.match_carts_to_checkouts(run, out, delay_seconds=DELAY), some_are_out)
     assert_matches_sql(read_batch_folders(spark, out), queries.cart_checkout_stream, odd_data)
 
 
 def test_trending_products(odd_data, deliver, out):
-    table = deliver("click_events", lambda run: shopping.rank_trending_products(run, out, delay_seconds=6 * 3600))
+    table = deliver("click_events", lambda run: shopping.rank_trending_products(run, out, delay_seconds=DELAY))
     assert_matches_sql(table.read(), queries.trending_products_stream, odd_data)
 
 
@@ -165,7 +178,8 @@ def test_order_exports(spark, odd_data, deliver, out, aside):
 
 
 def test_without_a_quarantine_the_first_invalid_message_stops_the_job(spark, odd_data, tmp_path, out):
-    run = StreamRun(FolderTopic(spark, f"{odd_data}/click_messages.parquet"), str(tmp_path / "checkpoint"), Until.DRAINED)
+    topic = FolderTopic(spark, f"{odd_data}/click_messages.parquet")
+    run = StreamRun(topic, str(tmp_path / "checkpoint"), Until.DRAINED)
     with pytest.raises(StreamingQueryException, match="Invalid click message at offset"):
         sessions.summarise_by_arrival(run, out)
     assert spark.streams.active == []
@@ -174,7 +188,8 @@ def test_without_a_quarantine_the_first_invalid_message_stops_the_job(spark, odd
 def test_a_paced_source_is_read_to_its_end_before_windows_are_drained(spark, tmp_path, out):
     for number in range(3):
         write_table(tmp_path / "in" / f"{number}.parquet", "click_messages", [message(number, number)])
-    run = StreamRun(FolderTopic(spark, str(tmp_path / "in"), batch_limit=1), str(tmp_path / "checkpoint"), Until.DRAINED)
+    topic = FolderTopic(spark, str(tmp_path / "in"), batch_limit=1)
+    run = StreamRun(topic, str(tmp_path / "checkpoint"), Until.DRAINED)
     sessions.summarise_by_arrival(run, out)
     assert [row.event_count for row in summaries_in(spark, out).collect()] == [3]
 
