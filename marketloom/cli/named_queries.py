@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.cli.batch import SAVE
+from marketloom.cli.batch import DATA, SAVE
 from marketloom.cli.options import Command, deliver, option
 from marketloom.clickstream import queries as clickstream
 from marketloom.errors import MarketloomError
@@ -43,7 +43,7 @@ COMMANDS = (
     Command(
         query,
         option("name", "one of those that the command 'queries' lists", choices=list(QUERIES), metavar="NAME"),
-        option("--data", "folder of landed Parquet tables"),
+        DATA,
         option("--output", "folder for the tables that the query writes; scratch space otherwise", default=None),
         option("--cutoff", "first date that a model may not learn from", type=date.fromisoformat, default=None),
         SAVE,

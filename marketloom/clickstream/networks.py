@@ -17,9 +17,9 @@ def linked_accounts(events: DataFrame) -> DataFrame:
     Each account is tied to its address's smallest account only, so a busy gateway adds one edge per
     account instead of one per pair. A group is named after its smallest account.
     """
-    uses = materialize(events.select("customer_id", "ip_address").dropna().distinct(), "addresses")
+    uses = events.select("customer_id", "ip_address").where("customer_id IS NOT NULL AND ip_address IS NOT NULL")
     owners = uses.groupBy("ip_address").agg(*named(owner="min(customer_id)"))
-    owned = materialize(lookup(uses, owners, "ip_address").select("customer_id", "owner"), "owners")
+    owned = materialize(lookup(uses.distinct(), owners, "ip_address").select("customer_id", "owner"), "owners")
     components = connected_components(owned.toDF("a", "b")).toDF("customer_id", "component")
     accounts = materialize(
         owned.groupBy("customer_id")

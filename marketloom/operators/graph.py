@@ -8,7 +8,7 @@ from marketloom.functions import named
 from marketloom.operators.joins import lookup
 from marketloom.sources.scratch import materialize
 
-POINTER_JUMPS = 2
+WALK_STEPS = 3
 ITERATIONS_PER_CHECKPOINT = 5
 _POOL = -1
 
@@ -33,28 +33,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = edges.selectExpr("group_a AS a", "group_b AS b")
     labels = merges.pop()
     while merges:
-        labels = _follow(merges.pop(), labels)
+        labels = lookup(merges.pop(), labels.toDF("component", "merged_into"), "component")
+        labels = labels.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the lowest-hashing one among itself and its neighbours, and follow the pointers."""
-    lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    pointers = (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS lower_end")
-        .groupBy("node")
-        .agg(*named(component=f"min_by(lower_end, struct(xxhash64({seed}, lower_end), lower_end))"))
-    )
-    merged = pointers
-    for _ in range(POINTER_JUMPS):
-        merged = _follow(merged, pointers)
-    return merged
+    """From each node, step to the lowest-hashing neighbour a few times, and merge into where that leads.
 
+    Such a walk ends up going back and forth between two nodes, so the lower of its last two stops is
+    taken. A star of any size collapses in one go.
+    """
 
-def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
-    return lookup(labels, onward.toDF("component", "onward"), "component").selectExpr(
-        "node", "coalesce(onward, component) AS component"
+    def priority(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS hash, {node} AS node)"
+
+    pointers = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(*named(stop=f"min({priority('neighbour')}).node"))
     )
+    walks = pointers
+    for _ in range(WALK_STEPS - 1):
+        walks = lookup(walks, pointers.toDF("stop", "next_stop"), "stop")
+        walks = walks.selectExpr("node", "stop AS stop_before", "next_stop AS stop")
+    return walks.selectExpr("node", f"least({priority('stop_before')}, {priority('stop')}).node AS component")
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -63,10 +67,9 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     ``nodes`` lists the nodes, in its only column, and ``links`` has one row per ``(source, target,
     weight)``. A node without outgoing links passes its score evenly to all nodes, so scores add up to 1.
     """
-    ends = links.selectExpr("inline(array(struct(source, weight, 0), struct(target AS source, 0 AS weight, 1)))")
+    ends = links.selectExpr("stack(2, source, weight, 0, target, 0 * weight, 1) AS (node, out_weight, in_links)")
     numbered = materialize(
-        ends.toDF("node", "out_weight", "in_links")
-        .unionByName(nodes.toDF("node").selectExpr("node", "0 AS out_weight", "0 AS in_links"))
+        ends.unionByName(nodes.toDF("node").selectExpr("node", "0 AS out_weight", "0 AS in_links"))
         .groupBy("node")
         .agg(*named(out_weight="sum(out_weight)", in_links="sum(in_links)"))
         .selectExpr("*", "monotonically_increasing_id() AS id"),

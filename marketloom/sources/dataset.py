@@ -48,5 +48,10 @@ class Dataset:
     def click_messages(self) -> DataFrame:
         return self._read("click_messages", CLICK_MESSAGE_SCHEMA)
 
+    def land(self, name: str, lines: DataFrame) -> None:
+        """Store the lines of an order file, replacing those stored before."""
+        headers = {field.name: field.header for field in TABLES[name].fields}
+        lines.withColumnsRenamed(headers).write.parquet(self.path(f"raw_{name}"), "overwrite")
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

@@ -14,7 +14,7 @@ from marketloom.streaming.sessions import STORAGE_DELAY_SECONDS
 from marketloom.streaming.sinks import to_batch_folders
 
 # Repeats of one view are first reduced in this many groups, so that no task has to take them all.
-VIEW_SALTS = 64
+VIEW_SALTS = 1_024
 
 
 def match_carts_to_checkouts(

@@ -1,5 +1,7 @@
 """The warehouse's fact tables: one row per order, per unit sold, and per person."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from marketloom.functions import named
@@ -8,6 +10,7 @@ from marketloom.functions.orders import DAYS_LATE, DELIVERY_DAYS, PURCHASE_DATE
 from marketloom.functions.times import days_between
 from marketloom.operators.joins import lookup
 from marketloom.operators.running import fold_earlier, with_even_slices
+from marketloom.sources.catalog import publish_table
 from marketloom.sources.scratch import materialize
 
 
@@ -137,3 +140,20 @@ def _quintiles(rows: DataFrame, column: str) -> DataFrame:
     return ranked.withColumn("everyone", rows.selectExpr("count(*)").scalar()).selectExpr(
         column, "CAST(1 + 5 * below div everyone AS int) AS quintile"
     )
+
+
+# Each fact table's builder, and the order tables that it takes.
+FACT_TABLES = {
+    "order_facts": (order_facts, ("orders", "customers", "order_items", "order_payments", "order_reviews")),
+    "order_item_facts": (
+        order_item_facts,
+        ("order_items", "orders", "customers", "products", "category_translation", "sellers"),
+    ),
+    "customer_facts": (customer_facts, ("customers", "orders", "order_payments")),
+}
+
+
+def publish_fact_table(name: str, read: Callable[[str], DataFrame], root: str) -> DataFrame:
+    """Build a fact table from the order tables that ``read`` gives, and publish it as ``analytics.<name>``."""
+    build, inputs = FACT_TABLES[name]
+    return publish_table(build(*map(read, inputs)), name, root)

@@ -5,7 +5,6 @@ Fact tables are written under ``output``; without one they go to scratch space.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.sources.catalog import publish_table
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.scratch import scratch_folder
 from marketloom.warehouse import facts, fulfilment, sales
@@ -13,21 +12,17 @@ from marketloom.warehouse import facts, fulfilment, sales
 
 def order_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``analytics.order_facts``: customer, items, payments, review and delivery per order."""
-    tables = _keyed(spark, data_dir, "orders", "customers", "order_items", "order_payments", "order_reviews")
-    return publish_table(facts.order_facts(*tables), "order_facts", output or scratch_folder(spark, "warehouse"))
+    return _publish(spark, data_dir, output, "order_facts")
 
 
 def order_item_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``analytics.order_item_facts``: order, category and both states on each unit sold."""
-    names = ("order_items", "orders", "customers", "products", "category_translation", "sellers")
-    rows = facts.order_item_facts(*_keyed(spark, data_dir, *names))
-    return publish_table(rows, "order_item_facts", output or scratch_folder(spark, "warehouse"))
+    return _publish(spark, data_dir, output, "order_item_facts")
 
 
 def customer_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish ``analytics.customer_facts``: recency, frequency and spend per person."""
-    rows = facts.customer_facts(*_keyed(spark, data_dir, "customers", "orders", "order_payments"))
-    return publish_table(rows, "customer_facts", output or scratch_folder(spark, "warehouse"))
+    return _publish(spark, data_dir, output, "customer_facts")
 
 
 def category_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +81,9 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.review_score_by_delay(*_keyed(spark, data_dir, "order_reviews", "orders"))
 
 
+def _publish(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:
+    return facts.publish_fact_table(name, Dataset(spark, data_dir).keyed, output or scratch_folder(spark, "warehouse"))
+
+
 def _keyed(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [Dataset(spark, data_dir).keyed(name) for name in names]
