@@ -13,12 +13,6 @@ from marketloom.sources.topics import ParquetFolder
 from marketloom.streaming import alerts, ingest, sessions, shopping
 from marketloom.streaming.run import StreamRun, Until
 
-SUMMARY_JOBS = {
-    "arrival": sessions.summarise_by_arrival,
-    "event": sessions.summarise_by_event_time,
-    "wall": sessions.summarise_by_wall_clock,
-}
-
 
 def publish(spark: SparkSession, events: str, topic: str) -> None:
     """Publish stored click records to the topic as JSON messages."""
@@ -26,12 +20,25 @@ def publish(spark: SparkSession, events: str, topic: str) -> None:
 
 
 def summarise(
-    spark: SparkSession, clock: str, output: str | None, quarantine: str | None, threshold: int, window: int, **run
+    spark: SparkSession,
+    clock: str,
+    output: str | None,
+    quarantine: str | None,
+    threshold: int,
+    window: int,
+    delay: int,
+    **run,
 ) -> None:
     """Summarise each session per window and flag bot-like activity."""
-    if clock == "event" and not quarantine:
+    stream, rule = _run(spark, **run), BotRule(threshold, window)
+    if clock == "wall":
+        sessions.summarise_by_wall_clock(stream, output, quarantine, rule)
+    elif clock == "arrival":
+        sessions.summarise_by_arrival(stream, output, quarantine, rule, delay_seconds=delay)
+    elif quarantine:
+        sessions.summarise_by_event_time(stream, output, quarantine, rule, delay_seconds=delay)
+    else:
         raise MarketloomError("Event time needs --quarantine for the messages that come too late")
-    SUMMARY_JOBS[clock](_run(spark, **run), output, quarantine, BotRule(threshold, window))
 
 
 def track_sessions(spark: SparkSession, output: str, threshold: int, window: int, **run) -> None:
@@ -119,7 +126,8 @@ COMMANDS = (
         summarise,
         *FROM_TOPIC,
         *RULE,
-        option("--clock", "the time that windows follow", choices=list(SUMMARY_JOBS), default="arrival"),
+        option("--clock", "the time that windows follow", choices=["arrival", "event", "wall"], default="arrival"),
+        option("--delay", "seconds that arrivals may run backwards", type=int, default=sessions.ARRIVAL_SKEW_SECONDS),
         option("--output", "folder for the summaries; without it they are printed", default=None),
         option("--quarantine", "folder for invalid messages; without it the first stops the job", default=None),
     ),

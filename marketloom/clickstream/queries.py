@@ -31,7 +31,8 @@ def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside the click messages that cannot be summarised, with their text and the reason."""
     quarantine = Lake(spark, output or scratch_folder(spark, "quarantine"))
-    return quarantine.write("click_messages", messages.invalid_messages(Dataset(spark, data_dir).click_messages()))
+    invalid = messages.invalid_messages(Dataset(spark, data_dir).click_messages())
+    return quarantine.write("click_messages", invalid.hint("rebalance"))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

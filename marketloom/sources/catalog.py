@@ -40,8 +40,11 @@ def register_lake(lake: Lake, namespace: str = CURATED) -> list[str]:
         if any("=" in partition for partition in folder.folder_names()):
             spark.catalog.recoverPartitions(table)
 
+    if not (names := lake.table_names()):
+        raise UnknownSource(f"{lake.root} holds no table folders")
     ensure_namespace(spark, namespace)
-    return list(in_parallel(spark, register, lake.table_names()))
+    in_parallel(spark, register, names)
+    return names
 
 
 def register_database(database: Database, namespace: str = RAW) -> list[str]:
@@ -51,8 +54,9 @@ def register_database(database: Database, namespace: str = RAW) -> list[str]:
     ``database.attach()``.
     """
     spark = database.spark
+    if not (sources := database.attach()):
+        raise UnknownSource("The database holds no tables")
     ensure_namespace(spark, namespace)
-    sources = database.attach()
     for name, source in sources.items():
         columns = (f"{identifier(column)} AS {identifier(column.lower())}" for column in spark.table(source).columns)
         spark.sql(f"CREATE OR REPLACE VIEW {identifier(namespace, name)} AS SELECT {', '.join(columns)} FROM {source}")

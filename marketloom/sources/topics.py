@@ -30,7 +30,7 @@ class Topic(StreamSource, Protocol):
     """A stream of messages that can also be written to."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the ``payload`` of each row as an unkeyed message; return once all are delivered."""
+        """Send the ``payload`` of each row as a message; return once all are delivered."""
 
 
 @dataclass(frozen=True)
@@ -77,14 +77,15 @@ class FolderTopic(ParquetFolder):
 class KafkaTopic:
     """A Kafka topic, read from its earliest offset. Needs Spark's Kafka connector on the class path.
 
-    Offsets order the messages of one partition; across partitions they only break ties. ``arrived_at``
-    is the record's timestamp, so the topic should be set to log append time.
+    ``arrived_at`` is the record's timestamp, so the topic should be set to log append time. Offsets only
+    order the messages of one partition; publishing with ``key_by_session`` keeps a session within one.
     """
 
     spark: SparkSession
     servers: str
     name: str = CLICK_TOPIC
     batch_limit: int | None = None
+    key_by_session: bool = False
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self) -> dict[str, str]:
@@ -99,8 +100,12 @@ class KafkaTopic:
     def read_stream(self) -> DataFrame:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options()).load())
 
+    def records(self, messages: DataFrame) -> DataFrame:
+        key = ["get_json_object(payload, '$.session_id') AS key"] if self.key_by_session else []
+        return messages.selectExpr(*key, "payload AS value")
+
     def publish(self, messages: DataFrame) -> None:
-        messages.selectExpr("payload AS value").write.format("kafka").options(**self.write_options()).save()
+        self.records(messages).write.format("kafka").options(**self.write_options()).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

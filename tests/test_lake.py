@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -12,7 +13,7 @@ from marketloom.plans.extract import extract_new_rows, extract_tables
 from marketloom.quality.profiles import reconcile_contents, reconcile_counts
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.lake import Lake
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, scratch_folder
 from marketloom.sources.storage import Location
 from tests.comparison import rows_of
 from tests.frames import frame
@@ -139,3 +140,15 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(MarketloomError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
+
+
+@pytest.mark.parametrize("name", ["", "..", "../other"])
+def test_a_table_name_cannot_reach_outside_its_folder(spark, lake, name):
+    with pytest.raises(MarketloomError, match="not a table name"):
+        lake.write(name, spark.range(1))

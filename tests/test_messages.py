@@ -53,6 +53,12 @@ def test_kafka_is_read_from_the_start_with_offsets_unique_across_partitions(spar
     assert [payload for *_, payload in rows_of(messages)] == [None, "ação", "third"]
 
 
+def test_kafka_messages_have_a_key_only_on_request(spark):
+    messages = frame(spark, "payload string", [('{"session_id":"s"}',)])
+    assert KafkaTopic(spark, "broker.example:9092").records(messages).columns == ["value"]
+    assert KafkaTopic(spark, "broker.example:9092", key_by_session=True).records(messages).first().key == "s"
+
+
 def test_only_a_sixth_event_in_one_window_is_bot_like(spark):
     seconds = {"five": range(5), "six": range(6), "split": range(27, 33)}
     clicks = [(name, START + timedelta(seconds=s), f"t{s}") for name, span in seconds.items() for s in reversed(span)]
