@@ -11,7 +11,13 @@ from marketloom.operators.joins import lookup
 
 def with_bot_flag(rows: DataFrame, events: DataFrame, rule: BotRule = DEFAULT_RULE) -> DataFrame:
     """Add ``bot_like`` to rows with a ``session_id``. Only the flagged sessions, which are few, are joined."""
-    bots = measure_sessions(events, rule).where("bot_like")
+    bots = (
+        events.groupBy("session_id", *named(window_no=rule.window_number("event_time")))
+        .agg(*named(bot_like=rule.is_exceeded("count(*)")))
+        .where("bot_like")
+        .drop("window_no")
+        .distinct()
+    )
     return lookup(rows, bots, "session_id").fillna(False, ["bot_like"])
 
 

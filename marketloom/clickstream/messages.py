@@ -93,7 +93,8 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
 
 def describe_messages(messages: DataFrame) -> DataFrame:
     """What each message carries: its keys in order, the text of its time, and its optional fields."""
-    return decode_messages(messages).selectExpr(
+    carried = "event_id string, timestamp string, product_id string, search_query string, quantity int"
+    return messages.select("payload", F.inline(F.array(F.from_json("payload", carried)))).selectExpr(
         "event_id",
         "array_join(json_object_keys(payload), ',') AS key_list",
         "timestamp AS timestamp_text",

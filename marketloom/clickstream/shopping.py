@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 
 from marketloom.clickstream.bots import with_bot_flag
-from marketloom.clickstream.sessions import distinct_events, measure_sessions
+from marketloom.clickstream.sessions import distinct_events
 from marketloom.clickstream.summaries import DEFAULT_RULE, BotRule
 from marketloom.functions import named
 from marketloom.functions.orders import PURCHASE_DATE
@@ -26,12 +26,12 @@ def conversion_funnel(events: DataFrame, rule: BotRule = DEFAULT_RULE) -> DataFr
     A session completes the funnel exactly if some cart add lies between its first view and its last
     checkout, so its events never need sorting.
     """
-    sessions = measure_sessions(
-        distinct_events(events, "session_id", "event_time", "event_type"),
-        rule,
-        started_at=("min(event_time)", "min"),
-        first_view=("min(IF(event_type = 'page_view', event_time, NULL))", "min"),
-        last_checkout=("max(IF(event_type = 'checkout', event_time, NULL))", "max"),
+    sessions = events.groupBy("session_id").agg(
+        *named(
+            started_at="min(event_time)",
+            has_viewed="bool_or(event_type = 'page_view')",
+            last_checkout="max(event_time) FILTER (WHERE event_type = 'checkout')",
+        )
     )
     views, adds = events.where("event_type = 'page_view'"), events.where("event_type = 'add_to_cart'")
     first_views = views.groupBy("session_id").agg(*named(viewed_at="min(event_time)"))
@@ -41,13 +41,14 @@ def conversion_funnel(events: DataFrame, rule: BotRule = DEFAULT_RULE) -> DataFr
         .groupBy("session_id")
         .agg(*named(first_cart="min(event_time)"))
     )
+    steps = sessions.join(first_carts, "session_id", "left")
     return (
-        sessions.join(first_carts, "session_id", "left")
+        with_bot_flag(steps, distinct_events(events, "session_id", "event_time"), rule)
         .groupBy(*named(session_date=utc_date("started_at")), "bot_like")
         .agg(
             *named(
                 session_count="count(*)",
-                viewed="count(first_view)",
+                viewed="count_if(has_viewed)",
                 carted="count(first_cart)",
                 checked_out="count_if(last_checkout > first_cart)",
             )

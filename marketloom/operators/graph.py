@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is labelled by one of its nodes. A node whose only edges are loops is left out. Each
     iteration merges every node into a neighbour and keeps only the edges between the merged groups, so
     the graph shrinks geometrically and even a long chain takes a logarithmic number of iterations
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    (after Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     for iteration in count():
@@ -48,6 +48,7 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> str:
         return f"struct(xxhash64({seed}, {node}) AS hash, {node} AS node)"
 
+    # No node is null. Saying so lets every step of the walk share this one shuffle.
     pointers = (
         edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .where("node IS NOT NULL")

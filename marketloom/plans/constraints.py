@@ -13,6 +13,7 @@ from marketloom.functions.fields import line_rules, read_field
 from marketloom.operators.joins import flag_unknown, lookup
 from marketloom.schema import CATEGORY_TRANSLATION, PRODUCTS, TABLES, Field, Table
 from marketloom.sources.order_files import keyed_rows, typed_rows
+from marketloom.sources.scratch import materialize
 
 DUPLICATE = "duplicate_key"
 CATEGORY = "product_category_name"
@@ -65,7 +66,8 @@ def loaded_rows(lines_of: TableByName, name: str) -> DataFrame:
 def flag_duplicates(lines: DataFrame, table: Table) -> DataFrame:
     """Add ``_duplicate``: whether an earlier line has the same complete typed key.
 
-    Only the repeated keys are joined back, so in a mostly clean file that side is tiny.
+    The repeated keys are found at once, from the key columns alone. In a mostly clean file they are
+    few, and knowing that, Spark joins them back without shuffling the lines.
     """
     key = {f"_key_{field.name}": read_field(field) for field in table.key_fields}
     keyed = lines.select("*", *named(**key))
@@ -75,26 +77,26 @@ def flag_duplicates(lines: DataFrame, table: Table) -> DataFrame:
         .agg(*named(_first_line="min(line_no)", _lines="count(*)"))
         .where("_lines > 1")
     )
-    return lookup(keyed, repeated, list(key)).selectExpr(
+    return lookup(keyed, materialize(repeated.hint("rebalance"), "repeated"), list(key)).selectExpr(
         *lines.columns, "coalesce(line_no > _first_line, false) AS _duplicate"
     )
 
 
-def judge_lines(lines: DataFrame, table: Table, keys_of: TableByName) -> DataFrame:
-    """Add each line's first fault as ``reason`` and ``column_name``; both are null for a good line.
+def judge_lines(flagged: DataFrame, table: Table, keys_of: TableByName) -> DataFrame:
+    """Give the lines from ``flag_duplicates`` their first fault as ``reason`` and ``column_name``.
 
     Reasons, in order of precedence: ``duplicate_key``, ``bad_number``, ``too_long``, ``null_required``
-    and ``orphan``. ``keys_of`` gives a parent table's distinct keys. The fields keep their text.
+    and ``orphan``; null for a good line. ``keys_of`` gives a parent table's distinct keys. The fields
+    keep their text.
     """
     faults = [(DUPLICATE, None, "_duplicate"), *line_rules(table)]
-    judged = flag_duplicates(lines, table)
     for field in _checked_foreign_keys(table):
-        judged = flag_unknown(judged, keys_of(field.parent).toDF(field.name), field.name, f"_no_{field.parent}")
+        flagged = flag_unknown(flagged, keys_of(field.parent).toDF(field.name), field.name, f"_no_{field.parent}")
         faults.append(("orphan", field.name, f"_no_{field.parent}"))
     cases = " ".join(
         f"WHEN {condition} THEN array({literal(reason)}, {literal(column) if column else 'NULL'})"
         for reason, column, condition in faults
     )
-    return judged.selectExpr(*lines.columns, f"CASE {cases} END AS _fault").selectExpr(
-        *lines.columns, "_fault[0] AS reason", "_fault[1] AS column_name"
+    return flagged.selectExpr("*", f"CASE {cases} END AS _fault").selectExpr(
+        "line_no", *table.columns, "_fault[0] AS reason", "_fault[1] AS column_name"
     )

@@ -73,20 +73,21 @@ def load(lines: Lines, target: TableStore, quarantine: Lake) -> DataFrame:
 
 def judge_files(lines: Lines) -> dict[str, DataFrame]:
     """Give every line its fate, parents first, so that a rejected parent makes orphans of its children."""
+    flagged = _flag_all_duplicates(lines)
     judged: dict[str, DataFrame] = {}
 
     def loaded_keys(name: str) -> DataFrame:
         return judged[name].where("reason IS NULL").select(*TABLES[name].key)
 
     def judge(name: str) -> DataFrame:
-        rows = judge_lines(lines[name], TABLES[name], loaded_keys)
+        rows = judge_lines(flagged[name], TABLES[name], loaded_keys)
         if name == CATEGORY_TRANSLATION.name:
             patch = loadable_category_patch(lines[PRODUCTS.name], rows.where("reason IS NULL"))
             rows = rows.unionByName(patch, allowMissingColumns=True)
         return materialize(rows, f"judged-{name}")
 
     for wave in LOAD_WAVES:
-        judged.update(in_parallel(lines[PRODUCTS.name].sparkSession, judge, (table.name for table in wave)))
+        judged.update(in_parallel(_session_of(lines), judge, (table.name for table in wave)))
     return judged
 
 
@@ -106,7 +107,7 @@ def load_strict(lines: Lines, target: TableStore) -> DataFrame:
     Returns one row per table: ``rows_offered``, ``rows_violating``, ``accepted`` and ``rows_written``.
     A refused load leaves the target as it was.
     """
-    offered = repair_known_defects(lines)
+    offered = _repair_known_defects(_flag_all_duplicates(lines))
 
     def offered_keys(name: str) -> DataFrame:
         return _table_rows(offered[name], name).select(*TABLES[name].key).distinct()
@@ -125,16 +126,24 @@ def load_strict(lines: Lines, target: TableStore) -> DataFrame:
     return counts.selectExpr("*", f"{accepted} AS accepted", f"IF({accepted}, rows_offered, 0) AS rows_written")
 
 
-def repair_known_defects(lines: Lines) -> dict[str, DataFrame]:
+def _repair_known_defects(flagged: Lines) -> dict[str, DataFrame]:
     """Drop review lines that repeat an earlier review id, and add missing categories to the lookup."""
-    lookup_lines = lines[CATEGORY_TRANSLATION.name]
-    reviews = flag_duplicates(lines[ORDER_REVIEWS.name], ORDER_REVIEWS)
+    lookup_lines = flagged[CATEGORY_TRANSLATION.name]
+    patch = category_patch(flagged[PRODUCTS.name], lookup_lines)
     return {
-        **lines,
-        ORDER_REVIEWS.name: reviews.where("NOT _duplicate").drop("_duplicate"),
-        CATEGORY_TRANSLATION.name: lookup_lines.unionByName(category_patch(lines[PRODUCTS.name], lookup_lines)),
+        **flagged,
+        ORDER_REVIEWS.name: flagged[ORDER_REVIEWS.name].where("NOT _duplicate"),
+        CATEGORY_TRANSLATION.name: lookup_lines.unionByName(patch, allowMissingColumns=True),
     }
 
 
+def _flag_all_duplicates(lines: Lines) -> dict[str, DataFrame]:
+    return in_parallel(_session_of(lines), lambda name: flag_duplicates(lines[name], TABLES[name]), TABLES)
+
+
+def _session_of(lines: Lines) -> SparkSession:
+    return lines[PRODUCTS.name].sparkSession
+
+
 def _table_rows(lines: DataFrame, name: str) -> DataFrame:
     return typed_rows(lines.selectExpr(*TABLES[name].columns), TABLES[name])
