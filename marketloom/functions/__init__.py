@@ -1,5 +1,7 @@
 """Scalar and aggregate expressions, written as Spark SQL text so that they all run inside the JVM."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def literal(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a Spark SQL string literal, in which nothing is taken for a ``${variable}``."""
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
 def identifier(*parts: str) -> str:

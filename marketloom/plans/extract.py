@@ -8,7 +8,7 @@ from marketloom.functions import identifier, literal
 from marketloom.operators.reports import union_all
 from marketloom.schema import TABLES
 from marketloom.session import in_parallel
-from marketloom.sources.lake import Lake
+from marketloom.sources.lake import Lake, append_files
 from marketloom.sources.storage import Location
 
 
@@ -60,7 +60,7 @@ def extract_new_rows(source: DataFrame, bronze: Lake, name: str, position: str,
         landed = bronze.spark.read.schema(source.schema).parquet(bronze.path(name)).where(is_new)
         rows = rows.join(landed, position, "left_anti").select(*source.columns)
     (marks / f"{goal}.started").touch()
-    rows.hint("rebalance", partition_by).write.parquet(bronze.path(name), "append", partitionBy=partition_by)
+    append_files(rows.hint("rebalance", partition_by), bronze.path(name), partition_by)
     (marks / f"{goal}.saved").touch()
     return new_rows
 

@@ -4,8 +4,8 @@ Both loads check everything before they write anything, and both replace the tar
 so a run that stops halfway is simply run again.
 """
 
+import re
 from collections.abc import Mapping
-from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +27,9 @@ from marketloom.sources.order_files import conform_columns, typed_rows
 from marketloom.sources.scratch import materialize
 from marketloom.sources.storage import Location
 
-# Names under which a table's file, or its folder of files, is looked for.
-FILE_PATTERNS = ("{table}", "{table}.csv*", "raw_{table}", "raw_{table}.csv*", "*_{table}_dataset.csv*")
-OTHER_FILE_NAMES = {CATEGORY_TRANSLATION.name: ("product_category_name_translation.csv",)}
+# How a table's file, or its folder of files, may be named, and the names that differ from the table's.
+FILE_PATTERN = r"((raw_)?({names})|.+_({names})_dataset)(\.csv(\.gz|\.bz2)?)?"
+OTHER_NAMES = {CATEGORY_TRANSLATION.name: "product_category_name_translation"}
 
 Lines = Mapping[str, DataFrame]
 
@@ -39,8 +39,8 @@ def read_order_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     entries = Location(spark, folder).names()
 
     def read(name: str) -> DataFrame:
-        patterns = [pattern.format(table=name) for pattern in FILE_PATTERNS] + [*OTHER_FILE_NAMES.get(name, ())]
-        paths = [f"{folder}/{entry}" for entry in entries if any(fnmatchcase(entry, each) for each in patterns)]
+        pattern = FILE_PATTERN.format(names=f"{name}|{OTHER_NAMES.get(name, name)}")
+        paths = [f"{folder}/{entry}" for entry in entries if re.fullmatch(pattern, entry)]
         if not paths:
             raise UnknownSource(f"{folder} has no file for the table {name}")
         return conform_columns(read_csv(spark, paths, null_tokens=False), TABLES[name])

@@ -15,6 +15,7 @@ MAX_PARALLEL_JOBS = 8
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.executorEnv.TZ": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -30,7 +31,15 @@ SESSION_SETTINGS = {
 
 def build_session(name: str = "marketloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and cluster sizing come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    set_jvm_zone(spark, "UTC")
+    return spark
+
+
+def set_jvm_zone(spark: SparkSession, zone: str) -> None:
+    """Set this JVM's own zone. JDBC passes every time through it, and only UTC leaves them all intact."""
+    zones = spark._jvm.java.util.TimeZone
+    zones.setDefault(zones.getTimeZone(zone))
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """A layer of the lake: one Parquet folder per table under a common root."""
 
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
@@ -12,6 +13,16 @@ from marketloom.session import in_parallel
 from marketloom.sources.storage import Location
 
 
+def append_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Add ``rows`` to a Parquet folder.
+
+    Hadoop commits every finished task that it finds under the job's attempt number, including those a
+    killed job left behind. A fresh number keeps their rows out.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    rows.write.options(**attempt).parquet(folder, "append", partitionBy=partition_by)
+
+
 class TableStore(Protocol):
     """What the batch jobs need from a place that holds the order tables: a lake layer or a database."""
 
@@ -40,9 +51,9 @@ class Lake:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Write a table, by default replacing earlier contents, and return a scan of its folder."""
-        rows.write.mode(mode).parquet(self.path(name))
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table, replacing earlier contents, and return a scan of its folder."""
+        rows.write.parquet(self.path(name), "overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_order_tables(self, tables: Mapping[str, DataFrame]) -> None:

@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.schema import CLICK_MESSAGE_SCHEMA
+from marketloom.sources.lake import append_files
 from marketloom.sources.storage import Location
 
 CLICK_TOPIC = "clickstream-events"
@@ -66,11 +67,12 @@ class FolderTopic(ParquetFolder):
     def publish(self, messages: DataFrame) -> None:
         Location(self.spark, self.path).make_folder()
         next_offset = self.read().selectExpr("coalesce(max(message_offset) + 1, 0)").first()[0]
-        messages.selectExpr(
+        numbered = messages.selectExpr(
             f"{next_offset} + monotonically_increasing_id() AS message_offset",
             "current_timestamp() AS arrived_at",
             "payload",
-        ).write.parquet(self.path, "append")
+        )
+        append_files(numbered, self.path)
 
 
 @dataclass(frozen=True)

@@ -44,6 +44,10 @@ def test_literals_and_identifiers_carry_any_text(spark):
     assert row.asDict() == {text + "`": text for text in AWKWARD_TEXT}
 
 
+def test_a_literal_is_not_taken_for_a_variable(spark):
+    assert spark.range(1).selectExpr(literal("${spark.master}")).first()[0] == "${spark.master}"
+
+
 def test_times_ignore_the_session_zone(spark):
     skipped_hour, before_epoch = "TIMESTAMP_NTZ '2024-03-10 02:30:00'", "timestamp_micros(-1)"
     row = spark.range(1).selectExpr(

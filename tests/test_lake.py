@@ -62,6 +62,13 @@ def test_incremental_extract_survives_a_stop_before_the_position_is_saved(spark,
     assert rows_of(lake.read("t")) == [(number, number % 3) for number in range(-2, 15)]
 
 
+def test_incremental_extract_ignores_the_finished_tasks_of_a_killed_run(spark, lake):
+    source = spark.range(6).selectExpr("id", "id % 2 AS day")
+    source.write.parquet(f"{lake.path('t')}/_temporary/0/task_202401010000_0001_m_000000", partitionBy="day")
+    extract_new_rows(source, lake, "t", "id", "day")
+    assert rows_of(lake.read("t")) == rows_of(source)
+
+
 def test_compaction_keeps_rows_and_schema_and_meets_the_target_size(spark, lake):
     before = lake.write("t", scattered(spark))
     schema, expected = before.schema, rows_of(before)
