@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from marketloom.errors import SchemaMismatch
 from marketloom.functions.times import MICROS_PER_SECOND, MINUTE
 from marketloom.operators.running import fold_earlier
 
@@ -18,6 +19,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     as well as the key gives the join shuffles of its own, so the split always applies.
     """
     key = [on] if isinstance(on, str) else list(on)
+    types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [column for column in key if types[column] != table_types[column]]:
+        raise SchemaMismatch(f"The two sides of a lookup hold {unlike} as different types, which hash differently")
     route = f"xxhash64({', '.join(key)}) AS _route"
     return rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *key], how).drop("_route")
 

@@ -1,6 +1,7 @@
 """How a streaming job is run: from which source, with which checkpoint, and until when."""
 
 import logging
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
@@ -16,11 +17,15 @@ from marketloom.sources.topics import StreamSource
 logger = logging.getLogger(__name__)
 
 POLL_SECONDS = 5
-# For jobs that emit as data comes: an empty batch would only evict state, which the next full one does too.
-NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# Closed windows are emitted by the batch after the one that closed them, which may have no data. A job that
+# emits as data comes can do without: an empty batch would only evict state, as the next full one does too.
+EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+NO_EMPTY_BATCHES = dict.fromkeys(EMPTY_BATCHES, "false")
 
 # Later than every time with a four-digit year.
 _END_OF_TIME = "timestamp_seconds(300000000000)"
+# A query copies the session's settings as it starts, so jobs in other threads must not change them meanwhile.
+_STARTING = threading.Lock()
 
 
 class Until(Enum):
@@ -77,7 +82,7 @@ class StreamRun:
 
         Rows that a watermark turned away are logged by a live run, and fail a finite one.
         """
-        settings = dict(settings or {})
+        settings = {**EMPTY_BATCHES, **(settings or {})}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         if self.until is Until.DRAINED and self._end_folder().exists():
@@ -91,7 +96,7 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
         queries = []
         try:
-            with configured(self.spark, settings):
+            with _STARTING, configured(self.spark, settings):
                 for name, writer in outputs.items():
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}"))
             too_late = _await_all(queries)

@@ -43,8 +43,8 @@ def summarise_by_wall_clock(
     """Like ``summarise_by_arrival``, but windows follow the job's own clock, so a replay differs.
 
     A message's time is that of the batch which reads it. In a live run a heartbeat row in every batch
-    closes windows on time even when the topic falls silent. To work off a backlog, give the source a
-    batch limit, or all of it lands in one window.
+    closes windows on time even when the topic falls silent, so live and finite runs cannot share a
+    checkpoint. To work off a backlog, give the source a batch limit, or all of it lands in one window.
     """
     messages = run.read()
     clicks = valid_clicks(messages, strict=not quarantine)

@@ -1,25 +1,48 @@
 """Every named query against its plain SQL, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketloom.cli.named_queries import QUERIES
 from marketloom.plain_sql import plain_sql
+from marketloom.warehouse.facts import FACT_TABLES
 from tests.comparison import assert_matches_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def uses_the_catalog(name: str) -> bool:
+    return QUERIES[name].__module__ == "marketloom.plans.queries" or name in (*FACT_TABLES, "mask_personal_data")
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The plan and rows of each selected case, computed side by side unless they share catalog names."""
+
+    def run(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    pools = {True: ThreadPoolExecutor(1), False: ThreadPoolExecutor(3)}
+    running = {}
+    for case in cases:
+        name, data = case["name"], case["data"]
+        running[name, data] = pools[uses_the_catalog(name)].submit(run, name, request.getfixturevalue(data))
+    yield running
+    for pool in pools.values():
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_plain_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_query_matches_its_plain_sql(outcomes, request, name, data):
+    plan, rows = outcomes[name, data].result()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    rows = result.toArrow()
     assert rows.num_rows or data == "empty_data"
-    assert_matches_sql(rows, QUERIES[name], data_dir)
+    assert_matches_sql(rows, QUERIES[name], request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*WITH_SQL, "column_profile"}))

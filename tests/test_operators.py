@@ -7,8 +7,9 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from marketloom.errors import SchemaMismatch
 from marketloom.operators.graph import connected_components, page_rank
-from marketloom.operators.joins import as_of_join
+from marketloom.operators.joins import as_of_join, lookup
 from marketloom.operators.pairs import repeated_pairs
 from marketloom.operators.ranking import first_per_key
 from marketloom.operators.running import fold_earlier, with_even_slices
@@ -22,6 +23,11 @@ def test_first_per_key_keeps_the_whole_first_row_even_where_it_is_null(spark):
     assert rows_of(first_per_key(rows.repartition(3), ["k"], "n")) == [("a", None, 2), ("b", "only", 5)]
 
 
+def test_a_lookup_refuses_keys_of_different_types_instead_of_missing_them(spark):
+    with pytest.raises(SchemaMismatch):
+        lookup(frame(spark, "k int", [(1,)]), frame(spark, "k long", [(1,)]), "k")
+
+
 @pytest.mark.parametrize("fold", ["sum", "min", "max"])
 def test_fold_earlier_equals_a_scan_of_each_key(spark, fold):
     pick = random.Random(1)
