@@ -21,6 +21,14 @@ POLL_SECONDS = 5
 # emits as data comes can do without: an empty batch would only evict state, as the next full one does too.
 EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 NO_EMPTY_BATCHES = dict.fromkeys(EMPTY_BATCHES, "false")
+# Spark's default store holds all state on the heap. These apply unless the session has chosen otherwise.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # Later than every time with a four-digit year.
 _END_OF_TIME = "timestamp_seconds(300000000000)"
@@ -82,7 +90,8 @@ class StreamRun:
 
         Rows that a watermark turned away are logged by a live run, and fail a finite one.
         """
-        settings = {**EMPTY_BATCHES, **(settings or {})}
+        state_store = {name: self.spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+        settings = {**state_store, **EMPTY_BATCHES, **(settings or {})}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         if self.until is Until.DRAINED and self._end_folder().exists():

@@ -192,6 +192,7 @@ def test_a_paced_source_is_read_to_its_end_before_windows_are_drained(spark, tmp
     run = StreamRun(topic, str(tmp_path / "checkpoint"), Until.DRAINED)
     sessions.summarise_by_arrival(run, out)
     assert [row.event_count for row in summaries_in(spark, out).collect()] == [3]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/summaries/offsets/0").read_text()
 
     write_table(tmp_path / "in" / "after_the_end.parquet", "click_messages", [message(3, 100)])
     with pytest.raises(RowsLost):
