@@ -84,7 +84,11 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
 def product_engagement(
     events: DataFrame, products: DataFrame, items: DataFrame, orders: DataFrame, rule: BotRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Each product's human views, cart adds and checkouts, its bot views, and its sales on the days with clicks."""
+    """Each product's human views, cart adds and checkouts, its bot views, and its sales on the days with clicks.
+
+    The product list is stacked under the counts rather than joined to them. A join would filter the clicks
+    that are counted but not those that find the bots, and the two could no longer share one shuffle.
+    """
     clicks = distinct_events(events, "session_id", "event_time", "event_type", "product_id")
     recent = orders.withColumn("period", _click_period(events)).where(
         f"{PURCHASE_DATE} BETWEEN {utc_date('period.first')} AND {utc_date('period.last')}"

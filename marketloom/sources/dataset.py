@@ -23,14 +23,17 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def lines(self, name: str) -> DataFrame:
+        """An order file's records as text, under the declared column names."""
         table = TABLES[name]
         schema = ", ".join(["line_no bigint", *(f"{field.header} string" for field in table.fields)])
         return self._read(f"raw_{name}", schema).toDF("line_no", *table.columns)
 
     def typed(self, name: str) -> DataFrame:
+        """Every line with the declared types."""
         return typed_rows(self.lines(name), TABLES[name])
 
     def keyed(self, name: str) -> DataFrame:
+        """The first typed line of each complete primary key."""
         return keyed_rows(self.lines(name), TABLES[name])
 
     def all_lines(self) -> dict[str, DataFrame]:

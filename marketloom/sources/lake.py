@@ -26,11 +26,14 @@ def append_files(rows: DataFrame, folder: str, partition_by: str | None = None)
 class TableStore(Protocol):
     """What the batch jobs need from a place that holds the order tables: a lake layer or a database."""
 
-    def table_names(self) -> list[str]: ...
+    def table_names(self) -> list[str]:
+        """The tables found there, in order of name."""
 
-    def read(self, name: str) -> DataFrame: ...
+    def read(self, name: str) -> DataFrame:
+        """A whole table."""
 
-    def replace_order_tables(self, tables: Mapping[str, DataFrame]) -> None: ...
+    def replace_order_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the contents of all order tables, parents first."""
 
 
 @dataclass(frozen=True)

@@ -53,7 +53,7 @@ def drop_resent_clicks(run: StreamRun, folder: str, memory_seconds: int = 48 * H
     ``dropDuplicates`` would keep an arbitrary copy and send all copies to one task. Instead the state
     holds an id's lowest offset in windows that are twice as long as the memory and overlap by half, so
     that any two copies within the memory share one. A click is kept if it leads both of its windows.
-    Clicks without an id are all kept.
+    Clicks without an id are all kept. The clicks themselves travel beside the state's updates, not in it.
     """
     clicks = valid_clicks(run.read())
     leads = (

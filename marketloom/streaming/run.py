@@ -77,6 +77,7 @@ class StreamRun:
         would never close. A drained run therefore sends one row from the end of time through the
         watermark, and no further.
         """
+        # The folder's presence also tells ``execute`` that this job has windows to drain.
         self._end_folder().make_folder()
         end = self.spark.readStream.text(self._end_folder().path).selectExpr(f"{_END_OF_TIME} AS {time}")
         return (

@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from marketloom.clickstream import traffic
 from marketloom.clickstream.queries import approx_daily_visitors, approx_heavy_addresses
 from marketloom.quality.queries import column_profile
 from marketloom.warehouse.queries import approx_delivery_quantiles
@@ -54,9 +55,17 @@ def test_delivery_quantiles(spark, data_dir):
 
 
 def test_heavy_addresses(spark, data_dir):
-    traffic = "SELECT ip_address, count(*) FROM click_events WHERE ip_address IS NOT NULL GROUP BY ALL"
-    exact = dict(ask(traffic, data_dir))
+    counts = "SELECT ip_address, count(*) FROM click_events WHERE ip_address IS NOT NULL GROUP BY ALL"
+    exact = dict(ask(counts, data_dir))
     found, rows = dict(rows_of(approx_heavy_addresses(spark, data_dir))), sum(exact.values())
     assert {address for address, count in exact.items() if count >= 0.002 * rows} <= found.keys()
     for address, estimate in found.items():
         assert exact[address] >= 0.001 * rows >= abs(estimate - exact[address])
+
+
+def test_heavy_addresses_on_either_side_of_the_bounds_when_the_sketch_overflows(spark):
+    address = """CASE WHEN id % 500 = 0 THEN 'just enough'
+                      WHEN id % 1000 = 1 AND id > 1 THEN 'just too few'
+                      ELSE string(id) END"""
+    events = spark.range(0, 1_000_000, 1, 16).selectExpr(f"{address} AS ip_address")
+    assert dict(rows_of(traffic.approx_heavy_addresses(events))) == {"just enough": pytest.approx(2_000, abs=1_000)}
