@@ -49,5 +49,13 @@ class Location:
         """Create an empty marker file. Its name is its whole content, so it cannot be half written."""
         self._files.create(self._path).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def _entries(self) -> list:
         return list(self._files.listStatus(self._path)) if self.exists() else []
