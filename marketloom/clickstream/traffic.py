@@ -17,8 +17,9 @@ from marketloom.sources.scratch import materialize
 def check_event_references(events: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per event, marking a customer or product that the order tables don't know. Null ids pass."""
     marked = events.select("event_id", "customer_id", "product_id").distinct()
-    marked = flag_unknown(marked, customers.select("customer_id").distinct(), "customer_id", "unknown_customer")
-    marked = flag_unknown(marked, products.select("product_id").distinct(), "product_id", "unknown_product")
+    for kind, table in (("customer", customers), ("product", products)):
+        known = table.select(f"{kind}_id").distinct()
+        marked = flag_unknown(marked, known, f"{kind}_id", f"unknown_{kind}", row_id="event_id")
     return marked.select("event_id", "customer_id", "product_id", "unknown_customer", "unknown_product")
 
 

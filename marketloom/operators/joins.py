@@ -9,7 +9,9 @@ from marketloom.functions.times import MICROS_PER_SECOND, MINUTE
 from marketloom.operators.running import fold_earlier
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", row_id: str | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be arbitrarily frequent, to ``table``.
 
     Nothing is forced into a broadcast: Spark broadcasts ``table`` only if it finds it small. Otherwise
@@ -17,19 +19,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     shuffles and whose partitioning no later step relies on. A ``table`` that was just grouped by the
     key, or a grouping by the key afterwards, would silently switch that off. Joining on the key's hash
     as well as the key gives the join shuffles of its own, so the split always applies.
+
+    Rows with a null key match nothing. Where they are many, name a ``row_id`` to spread them over all tasks.
     """
     key = [on] if isinstance(on, str) else list(on)
     types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if unlike := [column for column in key if types[column] != table_types[column]]:
         raise SchemaMismatch(f"The two sides of a lookup hold {unlike} as different types, which hash differently")
-    route = f"xxhash64({', '.join(key)}) AS _route"
-    return rows.selectExpr("*", route).join(table.selectExpr("*", route), ["_route", *key], how).drop("_route")
+    route = row_route = f"xxhash64({', '.join(key)})"
+    if row_id:
+        row_route = f"IF({' OR '.join(f'{column} IS NULL' for column in key)}, xxhash64({row_id}), {route})"
+    rows, table = rows.selectExpr("*", f"{row_route} AS _route"), table.selectExpr("*", f"{route} AS _route")
+    return rows.join(table, ["_route", *key], how).drop("_route")
 
 
-def flag_unknown(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataFrame:
+def flag_unknown(rows: DataFrame, table: DataFrame, on: str, flag: str, row_id: str | None = None) -> DataFrame:
     """Look ``on`` up in ``table``, which has one row per key, and flag non-null values that it lacks."""
     return (
-        lookup(rows, table.selectExpr("*", "true AS _known"), on)
+        lookup(rows, table.selectExpr("*", "true AS _known"), on, row_id=row_id)
         .selectExpr("*", f"{on} IS NOT NULL AND _known IS NULL AS {flag}")
         .drop("_known")
     )

@@ -3,9 +3,9 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.functions import literal
+from marketloom.functions import literal, named
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -31,6 +31,19 @@ def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> Data
     )
 
 
+def count_table_rows(spark: SparkSession, measures: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """One row per table, with the row count of its frame under each measure, or 0; all counted in one shuffle."""
+    tables = sorted({table for frames in measures.values() for table in frames})
+    listed = spark.sql(f"SELECT explode(array({', '.join(map(literal, tables))})) AS table_name, '' AS measure")
+    labelled = (
+        rows.selectExpr(f"{literal(table)} AS table_name", f"{literal(measure)} AS measure")
+        for measure, frames in measures.items()
+        for table, rows in frames.items()
+    )
+    counts = named(**{measure: f"count_if(measure = {literal(measure)})" for measure in measures})
+    return union_all([listed, *labelled]).groupBy("table_name").agg(*counts)
+
+
 def settled(report: DataFrame) -> DataFrame:
     """Compute a report now, so that it stays true when the tables behind it are replaced.
 

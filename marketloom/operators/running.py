@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from marketloom.functions import named
 
 SLICES_PER_PARTITION = 4
+# The share of a slice by which each of its two ends may be off.
+SLICE_ERROR = 0.1
 
 _COMBINE = {
     "sum": "coalesce(_carried, 0) + coalesce(_within, 0)",
@@ -57,12 +59,14 @@ def fold_earlier(
     )
 
 
-def with_even_slices(rows: DataFrame, column: str, name: str) -> DataFrame:
+def with_even_slices(rows: DataFrame, column: str, name: str, count: int | None = None) -> DataFrame:
     """Number equally full ranges of a non-null numeric column, for an order with no natural slices.
 
-    Runs one quantile job. The number of slices follows the session's shuffle partitions.
+    Runs one quantile job. Without a ``count``, the number of slices follows the session's shuffle partitions.
     """
-    count = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.5 / count)
+    count = count or SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if count == 1:
+        return rows.selectExpr("*", f"0D AS {name}")
+    cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], SLICE_ERROR / count)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep").transform(rows)

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +44,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table and return a scan of it.
+@contextmanager
+def temporary_workspace(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under ``spark.checkpoint.dir`` that lasts for the length of a block."""
+    folder = OwnFolder(spark, _shared_root(spark), label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame, label: str, workspace: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table, in ``workspace`` if given, and return a scan of it.
 
     This cuts the lineage without depending on executors, lets later steps read only the columns they
     need, and gives the planner the table's true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, workspace, label).path if workspace else scratch_folder(spark, label)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -42,6 +42,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes in each file directly inside, by name, without those that Spark treats as hidden."""
+        sizes = ((entry.getPath().getName(), entry.getLen()) for entry in self._entries() if entry.isFile())
+        return {name: size for name, size in sizes if not name.startswith(("_", "."))}
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -49,6 +54,19 @@ class Location:
         """Create an empty marker file. Its name is its whole content, so it cannot be half written."""
         self._files.create(self._path).close()
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this to ``target``, which must not exist yet."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         stream = self._files.create(self._path, False)
