@@ -10,7 +10,7 @@ from marketloom.operators.joins import lookup
 from marketloom.sources.scratch import materialize
 
 WEEKS_PER_YEAR = 52
-TREND_WEEKS = 2 * WEEKS_PER_YEAR
+TREND_HALF_LIFE_WEEKS = WEEKS_PER_YEAR
 SHARE_HALF_LIFE_WEEKS = 26
 # A week is seasonal only as far as it strays from its neighbours by more than this many Poisson variances.
 NOISE_VARIANCES = 9
@@ -18,15 +18,22 @@ NOISE_VARIANCES = 9
 # Week 0 starts at the cutoff. Every step here runs on one row per calendar week.
 _MARKET_FORECAST = f"""
     WITH calendar AS (
-        SELECT explode(sequence(greatest(min(week), -{TREND_WEEKS}), :weeks - 1)) AS week FROM {{totals}}
+        SELECT explode(sequence(min(week), :weeks - 1)) AS week FROM {{totals}}
     ), history AS (
-        SELECT week, IF(week < 0, coalesce(units, 0), NULL) AS units FROM calendar LEFT JOIN {{totals}} USING (week)
+        SELECT week, IF(week < 0, coalesce(units, 0), NULL) AS units,
+               IF(week < 0, pow(2, week / {TREND_HALF_LIFE_WEEKS}), NULL) AS weight
+        FROM calendar LEFT JOIN {{totals}} USING (week)
+    ), centred AS (
+        SELECT *, week - sum(weight * week) OVER () / sum(weight) OVER () AS distance,
+               sum(weight * units) OVER () / sum(weight) OVER () AS level
+        FROM history
     ), fitted AS (
         SELECT week, units,
-               coalesce(regr_intercept(units, week) OVER () + regr_slope(units, week) OVER () * week,
-                        avg(units) OVER ()) AS trend,
+               level + IF(count(units) OVER () < 2, 0,
+                          distance * sum(weight * distance * units) OVER () / sum(weight * distance * distance) OVER ())
+                   AS trend,
                avg(units) OVER (ORDER BY week ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING) AS usual
-        FROM history
+        FROM centred
     ), seasonal AS (
         SELECT week, trend,
                try_divide(units - usual, usual)
@@ -46,6 +53,7 @@ def demand_forecast(
 
     Most categories sell too little to show a trend of their own. So the whole market is forecast, as a
     linear trend with last year's peaks on top, and shared out by each category's recent share of it.
+    The trend is fitted to all weeks of history, each counting half as much as the one a year later.
     """
     category = "product_category_name"
     week = f"CAST(floor(datediff({PURCHASE_DATE}, DATE '{cutoff}') / 7) AS int)"

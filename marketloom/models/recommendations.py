@@ -18,8 +18,7 @@ from marketloom.operators.running import fold_earlier
 from marketloom.sources.scratch import materialize
 
 INTERACTIONS = ("page_view", "add_to_cart", "checkout")
-# A product is linked to this many that the account came across just before it, within the same hour.
-TRAIL_LENGTH = 3
+PLACES_PER_BLOCK = 1_000
 SHELVING_PASSES = 3
 # As if every account had also picked this many products from the whole shop.
 SHOP_WEIGHT = 5
@@ -44,8 +43,7 @@ def product_recommendations(events: DataFrame, cutoff: date, count: int = 10) ->
         .groupBy("customer_id", "shelf")
         .agg(*named(picks="count(*)"))
     )
-    # An account has seen ``picks`` of a shelf's products, so its best new ones lie within that many more places.
-    places = tastes.selectExpr("*", f"explode(sequence(0, picks + {count - 1})) AS place")
+    places = shelf_places(tastes, count)
     candidates = lookup(places, _rank_shelves(products), ["shelf", "place"], "inner").withColumn(
         "shop_accounts", products.selectExpr("sum(accounts)").scalar()
     )
@@ -59,13 +57,36 @@ def product_recommendations(events: DataFrame, cutoff: date, count: int = 10) ->
     return ranked.select("customer_id", "item_rank", "product_id", "score")
 
 
+def shelf_places(tastes: DataFrame, count: int) -> DataFrame:
+    """One row for each ``place`` on a shelf where one of an account's ``count`` best new products may stand.
+
+    It has seen ``picks`` of the shelf's products, so they lie within that many more places. For a scraper that is most
+    of the catalogue, so places are dealt out in blocks before they are listed.
+    """
+    last, first = f"picks + {count - 1}", f"block * {PLACES_PER_BLOCK}"
+    places = f"explode(sequence({first}, least({last}, {first} + {PLACES_PER_BLOCK - 1}))) AS place"
+    partitions = int(tastes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        tastes.selectExpr("*", f"explode(sequence(0, ({last}) div {PLACES_PER_BLOCK})) AS block")
+        .repartition(partitions, "customer_id", "shelf", "block")
+        .selectExpr(*tastes.columns, places)
+    )
+
+
 def _trail_links(seen: DataFrame) -> DataFrame:
-    """How often two products were found close together, in both directions."""
-    trail = f"OVER (PARTITION BY customer_id, {window_number('first_seen', HOUR)} ORDER BY first_seen, product_id)"
-    earlier = ", ".join(f"lag(product_id, {steps}) {trail}" for steps in range(1, TRAIL_LENGTH + 1))
+    """How often an account found two products one after the other, however much later, in both directions."""
+    steps = fold_earlier(
+        seen,
+        "max",
+        "struct(first_seen, product_id)",
+        key=["customer_id"],
+        order="first_seen, product_id",
+        slice_by=window_number("first_seen", HOUR),
+        name="previous",
+    )
     return (
-        seen.selectExpr("product_id", f"array({earlier}) AS earlier")
-        .selectExpr("product_id", "explode(array_compact(earlier)) AS neighbour")
+        steps.where("previous IS NOT NULL")
+        .selectExpr("product_id", "previous.product_id AS neighbour")
         .selectExpr("stack(2, product_id, neighbour, neighbour, product_id) AS (product_id, neighbour)")
         .groupBy("product_id", "neighbour")
         .agg(*named(weight="count(*)"))

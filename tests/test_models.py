@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import islice
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 
 from marketloom.models import queries
+from marketloom.models.demand import demand_forecast
 from tests.comparison import ask, rows_of
 from tests.odd_data import odd_tables, write_tables
 
@@ -89,6 +91,18 @@ def test_demand(spark, data_dir):
         assert sum(abs(actual - forecast) for *_, actual, forecast in rows) <= 0.9 * flat_error
 
 
+def test_sales_of_more_than_two_years_ago_move_the_forecast(spark):
+    def forecast(selling_weeks):
+        bought = "timestamp_ntz '2024-10-01 00:00:00' - make_dt_interval(7 * int(id)) AS order_purchase_timestamp"
+        orders = spark.range(150).where(selling_weeks).selectExpr("id AS order_id", bought)
+        items = orders.selectExpr("order_id", "'p' AS product_id")
+        products = spark.sql("SELECT 'p' AS product_id, 'c' AS product_category_name")
+        return rows_of(demand_forecast(items, orders, products, date(2024, 10, 7)))[0][-1]
+
+    assert forecast("true") == pytest.approx(1)
+    assert forecast("id NOT BETWEEN 110 AND 140") > 1.01
+
+
 def test_segments(spark, data_dir):
     buyers = f"""
         SELECT customer_unique_id, max(max(bought)) OVER () - max(bought), count(DISTINCT order_id),

@@ -1,10 +1,12 @@
 """Properties of the physical plans that decide whether a job survives large, skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from marketloom.clickstream import queries as clickstream
+from marketloom.models.recommendations import shelf_places
 from marketloom.operators.joins import lookup
 from marketloom.operators.ranking import first_per_key
 from marketloom.quality import queries as quality
@@ -32,6 +34,21 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark):
     assert "skew=true" in plan_of(totals)
 
 
+def largest_share(rows) -> float:
+    sizes = Counter(rows.selectExpr("*", "spark_partition_id() AS part").toArrow()["part"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def test_null_keys_and_a_scrapers_places_are_spread_without_adaptive_help(spark):
+    with configured(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        clicks = spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, NULL, id) AS k")
+        assert largest_share(lookup(clicks, spark.range(100).toDF("k"), "k", row_id="id")) < 0.05
+        scraper = spark.sql("SELECT 'scraper' AS customer_id, 'shop' AS shelf, 400000L AS picks")
+        places = shelf_places(scraper, 10)
+        assert largest_share(places) < 0.07
+        assert set(places.selectExpr("count(*)", "count(DISTINCT place)", "max(place) + 1").first()) == {400_010}
+
+
 @pytest.mark.parametrize(
     "query",
     [warehouse.top_products_by_category, warehouse.seller_scorecard, clickstream.product_engagement],
