@@ -4,14 +4,16 @@ A line is *loaded* if it is the first with its key, breaks no column rule, and e
 is among the parent's loaded rows. A later line never takes the place of a faulty first one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from marketloom.functions import literal, named
 from marketloom.functions.fields import line_rules, read_field
 from marketloom.operators.joins import flag_unknown, lookup
+from marketloom.operators.reports import union_all
 from marketloom.schema import CATEGORY_TRANSLATION, PRODUCTS, TABLES, Field, Table
+from marketloom.sources.csv_files import OVERFULL
 from marketloom.sources.order_files import keyed_rows, typed_rows
 from marketloom.sources.scratch import materialize
 
@@ -30,6 +32,12 @@ def _is_sound(table: Table) -> str:
     return "NOT (" + " OR ".join(condition for _, _, condition in line_rules(table)) + ")"
 
 
+def _complete_key(table: Table) -> str:
+    """The typed key's parts as an array of text, or null if one is missing."""
+    parts = f"array({', '.join(f'string({read_field(field)})' for field in table.key_fields)})"
+    return f"IF({' AND '.join(f'{read_field(field)} IS NOT NULL' for field in table.key_fields)}, {parts}, NULL)"
+
+
 def category_patch(product_lines: DataFrame, lookup_rows: DataFrame) -> DataFrame:
     """A lookup line for each product category that ``lookup_rows`` lack, translated as itself.
 
@@ -63,40 +71,48 @@ def loaded_rows(lines_of: TableByName, name: str) -> DataFrame:
     return rows.selectExpr("line_no", *table.columns)
 
 
-def flag_duplicates(lines: DataFrame, table: Table) -> DataFrame:
-    """Add ``_duplicate``: whether an earlier line has the same complete typed key.
+def flag_duplicates(lines: Mapping[str, DataFrame], workspace: str | None = None) -> dict[str, DataFrame]:
+    """Add ``_duplicate`` to each table's lines: whether an earlier line has the same complete typed key.
 
-    The repeated keys are found at once, from the key columns alone. In a mostly clean file they are
-    few, and knowing that, Spark joins them back without shuffling the lines.
+    The repeated keys of all tables are found at once, from the key columns alone. In mostly clean files they
+    are few, and knowing that, Spark joins them back without shuffling the lines.
     """
-    key = {f"_key_{field.name}": read_field(field) for field in table.key_fields}
-    keyed = lines.select("*", *named(**key))
-    repeated = (
-        keyed.dropna(subset=list(key))
-        .groupBy(*key)
+    keyed = {name: rows.selectExpr("*", f"{_complete_key(TABLES[name])} AS _key") for name, rows in lines.items()}
+    repeated = materialize(
+        union_all(rows.selectExpr(f"{literal(name)} AS _table", "_key", "line_no") for name, rows in keyed.items())
+        .where("_key IS NOT NULL")
+        .groupBy("_table", "_key")
         .agg(*named(_first_line="min(line_no)", _lines="count(*)"))
-        .where("_lines > 1")
-    )
-    return lookup(keyed, materialize(repeated.hint("rebalance"), "repeated"), list(key)).selectExpr(
-        *lines.columns, "coalesce(line_no > _first_line, false) AS _duplicate"
+        .where("_lines > 1"),
+        "repeated",
+        workspace,
     )
+    return {
+        name: lookup(rows, repeated.where(f"_table = {literal(name)}"), "_key", row_id="line_no").selectExpr(
+            *lines[name].columns, "coalesce(line_no > _first_line, false) AS _duplicate"
+        )
+        for name, rows in keyed.items()
+    }
 
 
 def judge_lines(flagged: DataFrame, table: Table, keys_of: TableByName) -> DataFrame:
     """Give the lines from ``flag_duplicates`` their first fault as ``reason`` and ``column_name``.
 
-    Reasons, in order of precedence: ``duplicate_key``, ``bad_number``, ``too_long``, ``null_required``
-    and ``orphan``; null for a good line. ``keys_of`` gives a parent table's distinct keys. The fields
-    keep their text.
+    Reasons, in order of precedence: ``duplicate_key``, ``too_many_fields``, ``bad_number``, ``too_long``,
+    ``null_required`` and ``orphan``; null for a good line. ``keys_of`` gives a parent table's distinct keys. The
+    fields keep their text.
     """
-    faults = [(DUPLICATE, None, "_duplicate"), *line_rules(table)]
+    columns = [column for column in flagged.columns if column != "_duplicate"]
+    overfull = f"{OVERFULL} IS NOT NULL" if OVERFULL in columns else "false"
+    faults = [(DUPLICATE, None, "_duplicate"), ("too_many_fields", None, overfull), *line_rules(table)]
     for field in _checked_foreign_keys(table):
-        flagged = flag_unknown(flagged, keys_of(field.parent).toDF(field.name), field.name, f"_no_{field.parent}")
+        parent_keys = keys_of(field.parent).toDF(field.name)
+        flagged = flag_unknown(flagged, parent_keys, field.name, f"_no_{field.parent}", row_id="line_no")
         faults.append(("orphan", field.name, f"_no_{field.parent}"))
     cases = " ".join(
         f"WHEN {condition} THEN array({literal(reason)}, {literal(column) if column else 'NULL'})"
         for reason, column, condition in faults
     )
     return flagged.selectExpr("*", f"CASE {cases} END AS _fault").selectExpr(
-        "line_no", *table.columns, "_fault[0] AS reason", "_fault[1] AS column_name"
+        *columns, "_fault[0] AS reason", "_fault[1] AS column_name"
     )

@@ -1,6 +1,6 @@
 """Loading the eight order files into constrained tables.
 
-Both loads check everything before they write anything, and both replace the target's earlier contents,
+Both loads check everything before they touch the target, and both replace its earlier contents,
 so a run that stops halfway is simply run again.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.errors import UnknownSource
 from marketloom.functions import literal
-from marketloom.operators.reports import row_counts, settled, union_all
+from marketloom.operators.reports import count_table_rows, settled, union_all
 from marketloom.plans.constraints import (
     DUPLICATE,
     category_patch,
@@ -21,10 +21,10 @@ from marketloom.plans.constraints import (
 )
 from marketloom.schema import CATEGORY_TRANSLATION, LOAD_WAVES, ORDER_REVIEWS, PRODUCTS, TABLES
 from marketloom.session import in_parallel
-from marketloom.sources.csv_files import read_csv
+from marketloom.sources.csv_files import read_csv_tables
 from marketloom.sources.lake import Lake, TableStore
 from marketloom.sources.order_files import conform_columns, typed_rows
-from marketloom.sources.scratch import materialize
+from marketloom.sources.scratch import materialize, temporary_workspace
 from marketloom.sources.storage import Location
 
 # How a table's file, or its folder of files, may be named, and the names that differ from the table's.
@@ -34,18 +34,24 @@ OTHER_NAMES = {CATEGORY_TRANSLATION.name: "product_category_name_translation"}
 Lines = Mapping[str, DataFrame]
 
 
-def read_order_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_order_files(
+    spark: SparkSession, folder: str, keep_overfull: bool = False, workspace: str | None = None
+) -> dict[str, DataFrame]:
     """The lines of all order files in ``folder``, with their headers checked against the declarations."""
-    entries = Location(spark, folder).names()
-
-    def read(name: str) -> DataFrame:
+    entries, paths = Location(spark, folder).names(), {}
+    for name in TABLES:
         pattern = FILE_PATTERN.format(names=f"{name}|{OTHER_NAMES.get(name, name)}")
-        paths = [f"{folder}/{entry}" for entry in entries if re.fullmatch(pattern, entry)]
-        if not paths:
+        paths[name] = [f"{folder}/{entry}" for entry in entries if re.fullmatch(pattern, entry)]
+        if not paths[name]:
             raise UnknownSource(f"{folder} has no file for the table {name}")
-        return conform_columns(read_csv(spark, paths, null_tokens=False), TABLES[name])
+    records = read_csv_tables(spark, paths, keep_overfull=keep_overfull, workspace=workspace)
+    return {name: conform_columns(records[name], table) for name, table in TABLES.items()}
+
 
-    return in_parallel(spark, read, TABLES)
+def load_files(spark: SparkSession, folder: str, target: TableStore, quarantine: Lake) -> DataFrame:
+    """``load`` the order files in ``folder``. Their one parsed copy is given up as soon as the load has ended."""
+    with temporary_workspace(spark, "load") as workspace:
+        return load(read_order_files(spark, folder, keep_overfull=True, workspace=workspace), target, quarantine)
 
 
 def load(lines: Lines, target: TableStore, quarantine: Lake) -> DataFrame:
@@ -54,51 +60,50 @@ def load(lines: Lines, target: TableStore, quarantine: Lake) -> DataFrame:
     Returns one row per table: ``rows_in``, ``rows_duplicate``, ``rows_rejected``, ``rows_patched`` (added
     to the category lookup) and ``rows_out``, counted in the target.
     """
-    judged = judge_files(lines)
-    write_quarantine(judged, quarantine)
-    target.replace_order_tables({name: _table_rows(judged[name].where("reason IS NULL"), name) for name in TABLES})
-    audit = union_all(
-        rows.selectExpr(
-            f"{literal(name)} AS table_name",
-            "count(line_no) AS rows_in",
-            f"count_if(reason = '{DUPLICATE}') AS rows_duplicate",
-            f"count_if(reason <> '{DUPLICATE}') AS rows_rejected",
-            "count_if(line_no IS NULL) AS rows_patched",
-        )
-        for name, rows in judged.items()
-    )
-    written = row_counts(in_parallel(quarantine.spark, target.read, TABLES), "rows_out")
-    return settled(audit.join(written, "table_name"))
+    good, faulty = sort_out(lines, quarantine)
+    target.replace_order_tables({name: _table_rows(good[name], name) for name in TABLES})
+    counted = {
+        "rows_in": lines,
+        "rows_duplicate": {name: rows.where(f"reason = '{DUPLICATE}'") for name, rows in faulty.items()},
+        "rows_rejected": {name: rows.where(f"reason <> '{DUPLICATE}'") for name, rows in faulty.items()},
+        "rows_patched": {CATEGORY_TRANSLATION.name: good[CATEGORY_TRANSLATION.name].where("line_no IS NULL")},
+        "rows_out": in_parallel(quarantine.spark, target.read, TABLES),
+    }
+    return settled(count_table_rows(quarantine.spark, counted))
+
 
+def sort_out(lines: Lines, quarantine: Lake) -> tuple[Lines, Lines]:
+    """Write each table's faulty lines to ``quarantine`` with their reason; return the good and the faulty lines.
 
-def judge_files(lines: Lines) -> dict[str, DataFrame]:
-    """Give every line its fate, parents first, so that a rejected parent makes orphans of its children."""
-    flagged = _flag_all_duplicates(lines)
-    judged: dict[str, DataFrame] = {}
+    Parents come first, so that a rejected parent makes orphans of its children. Only the faulty lines are stored: the
+    good ones are what is left of ``lines``, with the patch of the category lookup.
+    """
+    spark, good, faulty = quarantine.spark, {}, {}
 
     def loaded_keys(name: str) -> DataFrame:
-        return judged[name].where("reason IS NULL").select(*TABLES[name].key)
+        return good[name].select(*TABLES[name].key)
 
-    def judge(name: str) -> DataFrame:
-        rows = judge_lines(flagged[name], TABLES[name], loaded_keys)
+    def judge(name: str) -> None:
+        judged = judge_lines(flagged[name], TABLES[name], loaded_keys)
+        faulty[name] = quarantine.write(name, judged.where("reason IS NOT NULL"))
+        good[name] = lines[name].join(faulty[name], "line_no", "left_anti")
         if name == CATEGORY_TRANSLATION.name:
-            patch = loadable_category_patch(lines[PRODUCTS.name], rows.where("reason IS NULL"))
-            rows = rows.unionByName(patch, allowMissingColumns=True)
-        return materialize(rows, f"judged-{name}")
+            patch = materialize(loadable_category_patch(lines[PRODUCTS.name], good[name]), "patch")
+            good[name] = good[name].unionByName(patch, allowMissingColumns=True)
 
-    for wave in LOAD_WAVES:
-        judged.update(in_parallel(_session_of(lines), judge, (table.name for table in wave)))
-    return judged
+    with temporary_workspace(spark, "duplicates") as workspace:
+        flagged = flag_duplicates(lines, workspace)
+        for wave in LOAD_WAVES:
+            in_parallel(spark, judge, (table.name for table in wave))
+    return good, faulty
 
 
-def write_quarantine(judged: Lines, quarantine: Lake) -> DataFrame:
-    """Write each table's faulty lines, with their original fields, and list them from what was written."""
-
-    def write(name: str) -> DataFrame:
-        written = quarantine.write(name, judged[name].where("reason IS NOT NULL").hint("rebalance"))
-        return written.selectExpr(f"{literal(name)} AS table_name", "line_no", "reason", "column_name")
-
-    return union_all(in_parallel(quarantine.spark, write, judged).values())
+def list_faults(faulty: Lines) -> DataFrame:
+    """One row per faulty line of any table: ``table_name``, ``line_no``, ``reason`` and ``column_name``."""
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS table_name", "line_no", "reason", "column_name")
+        for name, rows in faulty.items()
+    )
 
 
 def load_strict(lines: Lines, target: TableStore) -> DataFrame:
@@ -107,7 +112,7 @@ def load_strict(lines: Lines, target: TableStore) -> DataFrame:
     Returns one row per table: ``rows_offered``, ``rows_violating``, ``accepted`` and ``rows_written``.
     A refused load leaves the target as it was.
     """
-    offered = _repair_known_defects(_flag_all_duplicates(lines))
+    offered = _repair_known_defects(flag_duplicates(lines))
 
     def offered_keys(name: str) -> DataFrame:
         return _table_rows(offered[name], name).select(*TABLES[name].key).distinct()
@@ -137,13 +142,5 @@ def _repair_known_defects(flagged: Lines) -> dict[str, DataFrame]:
     }
 
 
-def _flag_all_duplicates(lines: Lines) -> dict[str, DataFrame]:
-    return in_parallel(_session_of(lines), lambda name: flag_duplicates(lines[name], TABLES[name]), TABLES)
-
-
-def _session_of(lines: Lines) -> SparkSession:
-    return lines[PRODUCTS.name].sparkSession
-
-
 def _table_rows(lines: DataFrame, name: str) -> DataFrame:
     return typed_rows(lines.selectExpr(*TABLES[name].columns), TABLES[name])

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions import named
-from marketloom.operators.reports import row_counts, settled
+from marketloom.operators.reports import count_table_rows, settled
 from marketloom.plans.extract import bronze_layer, extract_tables
-from marketloom.plans.load import load, read_order_files
+from marketloom.plans.load import load_files
 from marketloom.plans.staging import publish_staging_views
 from marketloom.quality.data_tests import run_tests
 from marketloom.sources.catalog import register_lake
@@ -20,7 +20,7 @@ def refresh(spark: SparkSession, files: str, source: TableStore, lake_root: str)
     table with its row count in every layer and how many of its data tests ran and failed.
     """
     bronze = bronze_layer(spark, lake_root)
-    loaded = load(read_order_files(spark, files), source, Lake(spark, f"{lake_root}/quarantine"))
+    loaded = load_files(spark, files, source, Lake(spark, f"{lake_root}/quarantine"))
     extracted = extract_tables(source.read, bronze)
     register_lake(bronze)
     views = publish_staging_views(spark)
@@ -31,7 +31,6 @@ def refresh(spark: SparkSession, files: str, source: TableStore, lake_root: str)
     )
     return settled(
         loaded.selectExpr("table_name", "rows_in AS file_rows", "rows_out AS source_rows")
-        .join(row_counts(extracted, "lake_rows"), "table_name")
-        .join(row_counts(views, "staged_rows"), "table_name")
+        .join(count_table_rows(spark, {"lake_rows": extracted, "staged_rows": views}), "table_name")
         .join(tested, "table_name")
     )

@@ -1,18 +1,25 @@
-"""Headed UTF-8 CSV files whose free text may hold commas, doubled quotes and line breaks."""
+"""Headed UTF-8 CSV files whose free text may hold commas, quotes and line breaks.
 
-from collections.abc import Sequence
+A quote opens a quoted field only at the start of a field. There, two quotes are one, and what follows the closing
+quote is kept. Anywhere else a quote is an ordinary character, as a backslash always is. Blank lines are skipped.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+Spark's own parser either honours quoted line breaks or splits a file among tasks, never both. So files of any size
+are read as lines, twice: once to learn how each input split begins, and once to cut its records into fields.
+"""
 
-from marketloom.functions import identifier, literal, named
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from marketloom.errors import SchemaMismatch
+from marketloom.functions import literal, named
 from marketloom.functions.fields import read_text
-from marketloom.operators.running import fold_earlier
+from marketloom.operators.reports import union_all
+from marketloom.session import configured, in_parallel
 from marketloom.sources.scratch import materialize
 
-# The largest file that one task parses from start to end.
-WHOLE_FILE_BYTES = 512 * 1024 * 1024
-MAX_BROADCAST_BLOCKS = 1_000_000
+# The column that holds the text of a record with more fields than the header.
+OVERFULL = "overfull_record"
 
 _DIALECT = {
     "escape": '"',
@@ -20,44 +27,63 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_STRICT = {**_DIALECT, "mode": "FAILFAST"}
-_ORIGIN = ("_metadata.file_path AS file", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS row")
-_QUOTES = """(octet_length(value) - octet_length(replace(value, '"')))"""
-_FINAL_RETURN = r"\r\z"
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?![^,])'
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
+_ENDS_INSIDE_QUOTES = literal(rf'\A(?:{_FIELD},)*+"{_QUOTED}\z')
+_QUOTED_PARTS = literal(rf'(?s)\A"({_QUOTED})"(.*)')
+_SPLIT = ["file", "block"]
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def read_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    position: str = "line_no",
-    null_tokens: bool = True,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, paths: str | Sequence[str], position: str = "line_no", quarantine: str | None = None
 ) -> DataFrame:
-    """Read CSV files as text columns named by their header; with ``null_tokens``, ``N/A`` etc. are null.
+    """Read CSV files as text columns named by their header, in which empty fields and ``N/A`` etc. are null.
 
-    ``position`` numbers the records from 1 across the files in path order. The files must share one
-    header and one kind of line ending; a record with too many or too few fields fails the read.
+    ``position`` numbers the records from 1 across the files in path order. The files must share a one-line header
+    and one kind of line ending. A short record is padded with nulls. One with too many fields fails the read, unless
+    there is a ``quarantine`` folder: then its position and text are written there, and it is marked ``quarantined``.
+    """
+    [records] = read_csv_tables(spark, {"records": paths}, position, keep_overfull=bool(quarantine)).values()
+    headers = records.columns[1 : -1 if quarantine else None]
+    fields = [f"field_{index}" for index in range(len(headers))]
+    if not quarantine:
+        return records.toDF("place", *fields).selectExpr("place", *map(read_text, fields)).toDF(position, *headers)
+    records = records.toDF("place", *fields, OVERFULL)
+    overfull = records.where(f"{OVERFULL} IS NOT NULL").select("place", OVERFULL).toDF(position, "record")
+    overfull.write.parquet(quarantine, "overwrite")
+    marked = records.selectExpr("place", *map(read_text, fields), f"{OVERFULL} IS NOT NULL")
+    return marked.toDF(position, *headers, "quarantined")
+
+
+def read_csv_tables(
+    spark: SparkSession,
+    paths: Mapping[str, str | Sequence[str]],
+    position: str = "line_no",
+    keep_overfull: bool = False,
+    workspace: str | None = None,
+) -> dict[str, DataFrame]:
+    """``read_csv`` for the files of several tables at once, each parsed into one scratch copy in ``workspace``.
 
-    Spark's parser either honours quoted line breaks or splits a file among tasks, never both. So files
-    are parsed whole up to ``whole_file_bytes``. Larger ones are split, and if they do hold quoted line
-    breaks, their lines are first joined into records again.
+    Only empty fields are null. With ``keep_overfull``, a record with too many fields has its text in ``OVERFULL``.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths, lineSep="\n")
-    # Left to detect the line ending, the parser would also rewrite the line breaks inside fields.
-    header = lines.first()
-    ending = "\r\n" if header and header.value.endswith("\r") else "\n"
-    whole = lines.where(f"_metadata.file_size > {whole_file_bytes}").isEmpty()
-    records = spark.read.csv(paths, header=True, enforceSchema=False, multiLine=whole, lineSep=ending, **_STRICT)
-
-    headers = {f"field_{index}": column for index, column in enumerate(records.columns)}
-    if whole or lines.where(f"{_QUOTES} % 2 = 1").isEmpty():
-        located = records.selectExpr(*_ORIGIN, *(f"{identifier(name)} AS {field}" for field, name in headers.items()))
-    else:
-        located = _parse_records(_join_lines(lines, ending), headers)
-    values = [read_text(field) if null_tokens else field for field in headers]
-    return _numbered(materialize(located, "csv")).selectExpr("position", *values).toDF(position, *records.columns)
+    lines = {name: _lines(spark, files) for name, files in paths.items()}
+    labelled = union_all(rows.selectExpr("*", f"{literal(name)} AS name") for name, rows in lines.items())
+
+    def parse(name: str) -> DataFrame:
+        if name not in layouts:
+            raise SchemaMismatch(f"No CSV header in {paths[name]}")
+        own = splits.where(f"name = {literal(name)}").select(*_SPLIT, "first_row", "entry", "earlier_files")
+        records = _records(lines[name].join(own, _SPLIT), layouts[name].uneven)
+        parsed, headers = _split_fields(records, layouts[name], keep_overfull)
+        return materialize(parsed, "csv", workspace).toDF(position, *headers)
+
+    # Both scans must cut the files alike, even if executors come or go between them.
+    with configured(spark, {_MIN_SPLITS: spark.conf.get(_MIN_SPLITS, str(spark.sparkContext.defaultParallelism))}):
+        splits = materialize(_place_splits(_summarise_splits(labelled)), "csv-splits", workspace)
+        found = splits.groupBy("name").agg(*named(text="min_by(header, file)", uneven="bool_or(uneven)"))
+        layouts = {row.name: row for row in found.selectExpr("*", f"{_fields('text')} AS headers").collect()}
+        return in_parallel(spark, parse, paths)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -65,50 +91,125 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, header=True, lineSep="\n", **_DIALECT)
 
 
-def _join_lines(lines: DataFrame, ending: str) -> DataFrame:
-    """Join lines into each file's numbered records: a line after an odd number of quotes continues one."""
-    in_file_order = {"key": ["file"], "order": "row", "slice_by": "block"}
-    lines = materialize(lines.selectExpr(*_ORIGIN, "value"), "lines")
-    marked = materialize(
-        fold_earlier(lines, "sum", _QUOTES, **in_file_order, name="quotes")
-        .selectExpr(*lines.columns, "1 - quotes % 2 AS starts")
-        .where(f"starts = 0 OR value <> {literal(ending[:-1])}"),
-        "lines",
+def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each line with its place, and whether it ends inside quotes if it begins outside (``opens``) or inside them."""
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n")
+    return lines.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        # The low bits count a task's rows, and so are the same in every scan of the same splits.
+        f"monotonically_increasing_id() % {2**33} AS row",
+        "value",
+        r"value IN ('', '\r') AS blank",
+        f"""contains(value, '"') AND value RLIKE {_ENDS_INSIDE_QUOTES} AS opens""",
+        f"""NOT contains(value, '"') OR '"' || value RLIKE {_ENDS_INSIDE_QUOTES} AS stays_open""",
     )
-    text = "array_join(sort_array(collect_list(struct(block, row, value))).value, '\\n')"
-    if ending == "\r\n":
-        text = f"regexp_replace({text}, {literal(_FINAL_RETURN)}, '')"
+
+
+def _summarise_splits(lines: DataFrame) -> DataFrame:
+    """Per input split, for either way it may begin: how many ``records`` start in it and whether it ends ``open``.
+
+    Only the lines that are blank or can change the state are gathered. The others are one record each, or none.
+    """
+
+    def walk(begins_open: str) -> str:
+        return f"""aggregate(
+            marks, struct({begins_open} AS open, first_row AS next_row, 0L AS records),
+            (state, mark) -> struct(IF(state.open, mark.stays_open, mark.opens), mark.row + 1,
+                                    state.records + IF(state.open, 0, mark.row - state.next_row + int(NOT mark.blank))),
+            state -> struct(state.open, state.records + IF(state.open, 0, last_row + 1 - state.next_row) AS records))"""
+
+    mark = "IF(blank OR opens OR NOT stays_open, struct(row, blank, opens, stays_open), NULL)"
     return (
-        fold_earlier(marked, "sum", "starts", **in_file_order, name="started")
-        .groupBy("file", *named(record="started + starts"))
-        .agg(*named(text=text))
+        lines.groupBy("name", *_SPLIT)
+        .agg(
+            *named(
+                first_row="min(row)",
+                last_row="max(row)",
+                first_line="min_by(value, row) FILTER (WHERE NOT blank)",
+                uneven="bool_or(blank OR opens)",
+                marks=f"sort_array(collect_list({mark}))",
+            )
+        )
+        .selectExpr("* EXCEPT (marks)", f"{walk('false')} AS if_closed", f"{walk('true')} AS if_open")
     )
 
 
-def _parse_records(records: DataFrame, headers: dict[str, str]) -> DataFrame:
-    """Split joined records into fields, failing on a foreign header or on a quote that misled the joining."""
-    fields = F.from_csv("text", ", ".join(f"{field} string" for field in headers), _STRICT)
-    same_header = " AND ".join(f"{field} <=> {literal(name)}" for field, name in headers.items())
-    stray_quote = f"""contains(regexp_replace(text, {literal(_QUOTED_FIELD)}, ''), '"')"""
+def _place_splits(summaries: DataFrame) -> DataFrame:
+    """Give each split its ``entry``, the state of its file before it, and the count of records in ``earlier_files``."""
+    latest = "element_at(entries, -1)"
+    outcome, records = f"IF({latest}.open, part.if_open, part.if_closed)", f"({latest}.records - 1)"
+    entries = f"""aggregate(parts, array(struct(false AS open, 0L AS records)), (entries, part) -> array_append(
+                      entries, struct({outcome}.open AS open, {latest}.records + {outcome}.records AS records)))"""
+    placed = "struct(part.block AS block, part.first_row AS first_row, entries[place] AS entry)"
     return (
-        records.where(f"IF({stray_quote}, raise_error('Quote outside a quoted field in ' || file), true)")
-        .select("file", "record", F.inline(F.array(fields)))
-        .where(f"IF(record > 1 OR {same_header}, record > 1, raise_error('CSV header does not conform in ' || file))")
-        .selectExpr("file", "0L AS block", "record AS row", *headers)
+        summaries.groupBy("name", "file")
+        .agg(
+            *named(
+                header="min_by(first_line, block) FILTER (WHERE first_line IS NOT NULL)",
+                uneven="bool_or(uneven)",
+                parts="sort_array(collect_list(struct(block, first_row, if_closed, if_open)))",
+            )
+        )
+        .where("header IS NOT NULL")
+        .selectExpr("*", f"{entries} AS entries")
+        .where(f"IF({latest}.open, raise_error('A quoted field is never closed in ' || file), true)")
+        .selectExpr("*", f"sum({records}) OVER (PARTITION BY name ORDER BY file) - {records} AS earlier_files")
+        .selectExpr("* EXCEPT (parts, entries)", f"inline(transform(parts, (part, place) -> {placed}))")
     )
 
 
-def _numbered(located: DataFrame) -> DataFrame:
-    """Number records without sorting them: ``row`` counts up within a block, and only blocks are ordered.
+def _records(lines: DataFrame, uneven: bool) -> DataFrame:
+    """Each record's ``text`` and its ``number`` in its file, the header being 0.
 
-    There is one block per input split, a list that Spark holds anyway to plan the scan.
+    Nothing is shuffled if every line is a record. Otherwise each split's lines are put in order once, and only those
+    of records that have several lines are then brought together.
     """
-    counted = located.groupBy("file", "block").agg(*named(records="count(*)", first_row="min(row)"))
-    blocks = counted.toArrow().sort_by([("file", "ascending"), ("block", "ascending")])
-    records, first_row = blocks["records"].to_numpy(), blocks["first_row"].to_numpy()
-    shifts = located.sparkSession.createDataFrame(
-        blocks.select(["file", "block"]).append_column("shift", [records.cumsum() - records - first_row + 1])
+    if not uneven:
+        return lines.selectExpr("file", "earlier_files", "entry.records + row - first_row AS number", "value AS text")
+    earlier = "OVER (PARTITION BY file, block ORDER BY row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    # A line sets the state, flips it or keeps it. So the state is the one last set, flipped by the flips since.
+    last_set = f"coalesce(last(IF(opens = stays_open, opens <> flipped, NULL), true) {earlier}, entry.open)"
+    starts = "int(NOT inside AND NOT blank)"
+    numbered = (
+        lines.selectExpr("*", f"count_if(opens AND NOT stays_open) {earlier} % 2 = 1 AS flipped")
+        .selectExpr("*", f"{last_set} <> flipped AS inside")
+        .selectExpr("*", f"entry.records + coalesce(sum({starts}) {earlier}, 0) + {starts} - 1 AS number")
+    )
+    single = numbered.where("NOT (inside OR opens OR blank)")
+    return (
+        numbered.where("inside OR opens")
+        .groupBy("file", "earlier_files", "number")
+        .agg(*named(text=r"array_join(sort_array(collect_list(struct(block, row, value))).value, '\n')"))
+        .unionByName(single.selectExpr("file", "earlier_files", "number", "value AS text"))
     )
-    if blocks.num_rows <= MAX_BROADCAST_BLOCKS:
-        shifts = shifts.hint("broadcast")
-    return located.join(shifts, ["file", "block"], "left").selectExpr("*", "row + shift AS position")
+
+
+def _split_fields(records: DataFrame, layout: Row, keep_overfull: bool) -> tuple[DataFrame, list[str]]:
+    """The records below the headers as a position and fields, and the names of those fields."""
+    headers, text = list(layout.headers), "text"
+    if layout.text.endswith("\r"):
+        headers[-1], text = headers[-1][:-1], r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
+    overfull, conforms = f"size(fields) > {len(headers)}", f"fields = array({', '.join(map(literal, headers))})"
+    parsed = (
+        records.selectExpr("* EXCEPT (text)", f"{text} AS text")
+        # Exploding a one-element array keeps the filter from being pushed down as further parses.
+        .selectExpr("*", f"explode(array({_fields('text')})) AS fields")
+        .where(
+            f"""CASE WHEN number = 0 THEN IF({conforms}, false, raise_error('CSV header does not conform in ' || file))
+                     WHEN {overfull} AND NOT {keep_overfull}
+                         THEN raise_error(format_string('Record %d has too many fields in %s', number, file))
+                     ELSE true END"""
+        )
+    )
+    columns = [f"nullif(get(fields, {index}), '') AS field_{index}" for index in range(len(headers))]
+    if keep_overfull:
+        columns, headers = [*columns, f"IF({overfull}, text, NULL) AS {OVERFULL}"], [*headers, OVERFULL]
+    return parsed.selectExpr("earlier_files + number AS position", *columns), headers
+
+
+def _fields(text: str) -> str:
+    inside, after = (f"regexp_extract(field, {_QUOTED_PARTS}, {part})" for part in (1, 2))
+    unquoted = f"""IF(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
+    fields = f"regexp_extract_all(',' || {text}, {literal(f',({_FIELD})')})"
+    return f"""IF(contains({text}, '"'), transform({fields}, field -> {unquoted}), split({text}, ','))"""

@@ -13,6 +13,7 @@ from marketloom.errors import SchemaMismatch
 from marketloom.functions.fields import read_field
 from marketloom.operators.ranking import first_per_key
 from marketloom.schema import Table
+from marketloom.sources.csv_files import OVERFULL
 
 
 def conform_columns(records: DataFrame, table: Table) -> DataFrame:
@@ -23,16 +24,15 @@ def conform_columns(records: DataFrame, table: Table) -> DataFrame:
     corrections = {field.header: field.name for field in table.fields}
     names = [corrections.get(header, header) for header in records.columns]
     problems = {
-        "unknown": [name for name in names if name not in ("line_no", *table.columns)],
+        "unknown": [name for name in names if name not in ("line_no", OVERFULL, *table.columns)],
         "repeated": [name for name in table.columns if names.count(name) > 1],
         "missing": [field.name for field in table.fields if field.required and field.name not in names],
     }
     if any(problems.values()):
         found = "; ".join(f"{kind} columns {columns}" for kind, columns in problems.items() if columns)
         raise SchemaMismatch(f"{table.name}: {found}")
-    return records.toDF(*names).selectExpr(
-        "line_no", *(name if name in names else f"CAST(NULL AS string) AS {name}" for name in table.columns)
-    )
+    fields = (name if name in names else f"CAST(NULL AS string) AS {name}" for name in table.columns)
+    return records.toDF(*names).selectExpr("line_no", *fields, *({OVERFULL} & set(names)))
 
 
 def typed_rows(lines: DataFrame, table: Table) -> DataFrame:

@@ -1,5 +1,7 @@
 """CSV files in and out. The awkward text is made up for the tests."""
 
+import csv
+import io
 import random
 
 import pytest
@@ -25,14 +27,12 @@ def numbered(records: list[tuple]) -> list[tuple]:
     return [(number, *record) for number, record in enumerate(records, start=1)]
 
 
-@pytest.fixture(params=["whole", "split"])
+@pytest.fixture(params=["128m", "500", "97"])
 def read(spark, request):
-    """Read files either whole, or as if they were large, in blocks of 500 bytes."""
-    if request.param == "whole":
-        yield lambda path: read_csv(spark, str(path))
-    else:
-        with configured(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.maxPartitionNum": "7"}):
-            yield lambda path: read_csv(spark, str(path), whole_file_bytes=0)
+    """Read files in input splits of several sizes."""
+    settings = {"spark.sql.files.maxPartitionBytes": request.param, "spark.sql.files.maxPartitionNum": "7"}
+    with configured(spark, settings):
+        yield lambda path, **options: read_csv(spark, str(path), **options)
 
 
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
@@ -63,11 +63,27 @@ def test_a_file_without_line_breaks_in_fields_keeps_its_order(read, tmp_path):
     assert rows_of(read(tmp_path)) == numbered(records)
 
 
-@pytest.mark.parametrize("second_file", ["b,a\n1,2\n", "a,b\n1,2,3\n", 'a,b\n1"\n2,3"\n'])
-def test_misaligned_fields_fail_the_read(read, tmp_path, second_file):
+def test_careless_records_are_read_as_pythons_parser_reads_them(spark, read, tmp_path):
+    pick, noncharacter = random.Random(2), chr(0xFFFF)
+    noise = "".join(pick.choices(["x", ",", '"', '""', "\n", noncharacter, "\\"], k=3_000))
+    body = f'r{noncharacter}s,a 5" screen,"closed" early\nshort\n1,2,3,\n{noise}x"\nlast,one'
+    (tmp_path / "f.csv").write_text(f"a,b,c\n{body}", encoding="utf-8")
+    records = [record for record in csv.reader(io.StringIO(body)) if record]
+    expected = [(*(field or None for field in [*record, "", ""][:3]), len(record) > 3) for record in records]
+    assert rows_of(read(tmp_path / "f.csv", quarantine=str(tmp_path / "aside"))) == numbered(expected)
+    overfull = rows_of(spark.read.parquet(str(tmp_path / "aside")))
+    assert overfull[0] == (3, "1,2,3,")
+    assert [next(csv.reader(io.StringIO(text))) for _, text in overfull] == [row for row in records if len(row) > 3]
+
+
+@pytest.mark.parametrize(
+    ("second_file", "problem"),
+    [("b,a\n1,2\n", "header does not conform"), ("a,b\n1,2,3\n", "too many fields"), ('a,b\n1,"2\n', "never closed")],
+)
+def test_misaligned_fields_fail_the_read(read, tmp_path, second_file, problem):
     (tmp_path / "1.csv").write_text('a,b\n1,"two\nlines of text"\n')
     (tmp_path / "2.csv").write_text(second_file)
-    with pytest.raises(Exception, match="header does not conform|MALFORMED|Quote outside"):
+    with pytest.raises(Exception, match=problem):
         read(tmp_path).collect()
 
 

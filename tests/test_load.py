@@ -3,9 +3,10 @@
 import pytest
 
 from marketloom.errors import ChecksFailed, UnknownSource
-from marketloom.plans.load import load, load_strict, read_order_files
+from marketloom.plans.load import load, load_files, load_strict, read_order_files
 from marketloom.quality.gates import write_if_valid
 from marketloom.schema import TABLES
+from marketloom.sources import scratch
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.lake import Lake
 from tests.comparison import ask, rows_of
@@ -40,6 +41,19 @@ def test_a_rerun_over_leftovers_loads_or_quarantines_every_line(spark, odd_data,
             assert all(row[column] == (original[column] or None) for column in TABLES[name].columns)
 
 
+def test_ragged_records_do_not_stop_a_load_and_no_parsed_copy_outlives_it(spark, target, tmp_path, monkeypatch):
+    files, quarantine = write_order_files(tmp_path / "files", clean_tables()), Lake(spark, str(tmp_path / "quarantine"))
+    with open(f"{files}/sellers.csv", "a", encoding="utf-8", newline="") as sellers:
+        sellers.write("short,01037\nlong,1,a,b,c\n")
+    monkeypatch.setattr(scratch, "_shared_root", lambda _spark: str(tmp_path / "scratch"))
+    report = load_files(spark, files, target, quarantine)
+    assert rows_of(report.where("table_name = 'sellers'")) == [("sellers", 3, 0, 1, 0, 2)]
+    assert rows_of(target.read("sellers"))[1] == ("short", "01037", None, None)
+    [rejected] = quarantine.read("sellers").collect()
+    assert (rejected.reason, rejected.overfull_record) == ("too_many_fields", "long,1,a,b,c")
+    assert [folder.name.split("-")[0] for folder in (tmp_path / "scratch").iterdir()] == ["patch"]
+
+
 def test_files_are_found_under_their_export_names(spark, tmp_path):
     write_order_files(tmp_path, clean_tables())
     (tmp_path / "orders.csv").rename(tmp_path / "shop_orders_dataset.csv")
