@@ -1,10 +1,14 @@
 """Merging the small files of a table's folder into few well-sized ones.
 
-A plain Parquet folder cannot be swapped atomically, so the rows are first copied aside and counted. Only
-then is the folder rewritten from that copy. If the job stops while rewriting, the next run finds the
-verified copy and finishes from it. Nothing else may write to a folder until its compaction has ended.
+The rows of the small files are written aside once and counted; well-sized files are left alone. The new files then
+take the place of the small ones by renaming, and if the job stops in between, the next run finishes the swap.
+Nothing else may write to a folder until its compaction has ended.
+
+The small files are not deleted, because this job did not make them. They are kept outside the table, in
+``_compaction/<table>/<run>/replaced``, from where the lake's owner can restore or remove them.
 """
 
+import json
 import math
 from collections.abc import Iterable
 
@@ -19,14 +23,13 @@ from marketloom.sources.storage import Location
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_VERIFIED, _FINISHED = "_VERIFIED", "_FINISHED"
+_SMALL_FILES, _VERIFIED, _FINISHED = "_SMALL_FILES", "_VERIFIED", "_FINISHED"
 
 
 def compact_lake(lake: Lake, names: Iterable[str] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Compact the named folders, by default all unpartitioned ones, and report rows and files per table."""
     if names is None:
-        interrupted = Location(lake.spark, _copies_root(lake)).folder_names()
-        names = [name for name in sorted({*lake.table_names(), *interrupted}) if _is_flat(lake, name)]
+        names = [name for name in lake.table_names() if _is_flat(lake, name)]
     results = in_parallel(lake.spark, lambda name: compact_table(lake, name, target_bytes), names)
     measures = ("rows_before", "rows_after", "files_before", "files_after")
     schema = pa.schema([("table_name", pa.string()), *((measure, pa.int64()) for measure in measures)])
@@ -35,46 +38,49 @@ def compact_lake(lake: Lake, names: Iterable[str] | None = None, target_bytes: i
 
 
 def compact_table(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
-    """Rewrite one unpartitioned folder under its own path, unless its files are few enough already.
+    """Merge the files below half of ``target_bytes`` in one unpartitioned folder, or all if they fit into one.
 
     To compact a partitioned table, pass its folder to ``compact_lake`` as a lake of its own.
     """
     if not _is_flat(lake, name):
         raise MarketloomError(f"{lake.path(name)} is partitioned or belongs to a stream")
-    _finish_interrupted_rewrite(lake, name, target_bytes)
-    stored = lake.spark.read.option("mergeSchema", True).parquet(lake.path(name))
-    rows, files = stored.count(), len(stored.inputFiles())
-    size = Location(lake.spark, lake.path(name)).size()
-    if files > _file_count(size, target_bytes):
-        copy = OwnFolder(lake.spark, f"{_copies_root(lake)}/{name}", "copy")
-        stored.write.parquet(f"{copy.path}/rows")
-        _require_rows(lake.spark.read.schema(stored.schema).parquet(f"{copy.path}/rows"), rows, copy.path)
-        (copy / _VERIFIED).touch()
-        stored = _rewrite(lake, name, copy, _file_count(min(size, copy.size()), target_bytes), rows)
-        copy.remove()
-    return {"rows_before": rows, "rows_after": rows, "files_before": files, "files_after": len(stored.inputFiles())}
-
-
-def _finish_interrupted_rewrite(lake: Lake, name: str, target_bytes: int) -> None:
-    """Restore the folder from a copy that a stopped run verified, unless it was completely written since."""
-    copies = Location(lake.spark, f"{_copies_root(lake)}/{name}")
-    committed = Location(lake.spark, f"{lake.path(name)}/_SUCCESS")
-    for copy in (copies / folder for folder in copies.folder_names()):
-        verified = copy / _VERIFIED
-        if not verified.exists() or (copy / _FINISHED).exists():
-            continue
-        if committed.exists() and committed.modified_at() > verified.modified_at():
-            (copy / _FINISHED).touch()
-        else:
-            rows = lake.spark.read.parquet(f"{copy.path}/rows").count()
-            _rewrite(lake, name, copy, _file_count(copy.size(), target_bytes), rows)
-
-
-def _rewrite(lake: Lake, name: str, copy: Location, files: int, rows: int) -> DataFrame:
-    written = lake.write(name, lake.spark.read.parquet(f"{copy.path}/rows").repartition(files))
-    _require_rows(written, rows, lake.path(name))
-    (copy / _FINISHED).touch()
-    return written
+    spark = lake.spark
+    table, runs = Location(spark, lake.path(name)), Location(spark, f"{lake.root}/_compaction/{name}")
+    for run in runs.folder_names():
+        _swap(table, runs / run)
+
+    stored, sizes = spark.read.option("mergeSchema", True).parquet(table.path), table.file_sizes()
+    reader, rows, fits_one = spark.read.schema(stored.schema), stored.count(), sum(sizes.values()) <= target_bytes
+    small = [file for file, size in sizes.items() if fits_one or size < target_bytes / 2]
+    files = _file_count(sum(sizes[file] for file in small), target_bytes)
+    if len(small) > files:
+        run, scattered = OwnFolder(spark, runs.path, "run"), reader.parquet(*(f"{table.path}/{file}" for file in small))
+        scattered.repartition(files).write.parquet(f"{run.path}/merged")
+        _require_rows(reader.parquet(f"{run.path}/merged"), scattered.count(), run.path)
+        (run / _SMALL_FILES).write_bytes(json.dumps(small).encode())
+        (run / _VERIFIED).touch()
+        _swap(table, run)
+    return {
+        "rows_before": rows,
+        "rows_after": reader.parquet(table.path).count(),
+        "files_before": len(sizes),
+        "files_after": len(table.file_sizes()),
+    }
+
+
+def _swap(table: Location, run: Location) -> None:
+    """Put a run's verified files in place of the small ones, unless that is done or the table was written since."""
+    verified, committed = run / _VERIFIED, table / "_SUCCESS"
+    if not verified.exists() or (run / _FINISHED).exists():
+        return
+    if not (committed.exists() and committed.modified_at() > verified.modified_at()):
+        (run / "replaced").make_folder()
+        for file in table.file_sizes().keys() & json.loads((run / _SMALL_FILES).read_bytes()):
+            (table / file).move_to(run / f"replaced/{file}")
+        for file in (run / "merged").file_sizes():
+            (run / f"merged/{file}").move_to(table / file)
+        table.spark.catalog.refreshByPath(table.path)
+    (run / _FINISHED).touch()
 
 
 def _require_rows(stored: DataFrame, expected: int, path: str) -> None:
@@ -92,7 +98,3 @@ def _is_flat(lake: Lake, name: str) -> bool:
     folder = Location(lake.spark, lake.path(name))
     logs = (folder / "_spark_metadata", Location(lake.spark, f"{lake.root}/_spark_metadata"))
     return not (folder.folder_names() or any(log.exists() for log in logs))
-
-
-def _copies_root(lake: Lake) -> str:
-    return f"{lake.root}/_compaction"

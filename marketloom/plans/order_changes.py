@@ -43,9 +43,10 @@ def _changes(exports: DataFrame) -> DataFrame:
 def merge_exports(table: KeyedTable, exports: DataFrame) -> None:
     """Insert new orders and replace those for which ``exports`` hold something newer; delete nothing.
 
-    Only the changed orders are written. Merging lines again, or in any other order, gives the same table.
+    Only the exported orders are looked up, and only the changed ones are written. Merging lines again, or in any
+    other order, gives the same table.
     """
-    stored = table.read()
+    stored = table.read_near(_changes(exports))
     table.upsert(
         first_per_key(_changes(exports), ORDERS.key, _STALENESS)
         .join(stored.selectExpr("order_id", f"{_STALENESS} AS _stored"), "order_id", "left")

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.errors import UnknownSource
 from marketloom.operators.ranking import first_per_key
@@ -10,16 +11,21 @@ from marketloom.operators.reports import union_all
 from marketloom.sources.scratch import OwnFolder
 from marketloom.sources.storage import Location
 
+# Up to this many key values are pushed into a scan one by one; more are pushed as their range.
+MAX_LISTED_KEYS = 1_000
+# The whole table is written again only once its changes are this share of its size.
+REWRITE_SHARE = 0.25
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class KeyedTable:
-    """Numbered version folders under ``root``: a ``full`` copy and the ``changes`` written since.
+    """Numbered version folders under ``root``: a ``full`` copy and the ``changes`` written since, sorted by key.
 
-    A version counts once Spark has committed it and is never altered, so a write that stops halfway
-    leaves the table as it was. An upsert writes only the changed rows; after ``max_changes`` of them the
-    next one writes a full copy again. There is one writer at a time. It removes the versions that it
-    wrote itself once two full copies have superseded them, and leaves those of earlier runs alone.
+    A version counts once Spark has committed it and is never altered, so a write that stops halfway leaves the
+    table as it was. An upsert writes only the changed rows. After ``max_changes`` of them they are ``merged`` into
+    one version, or into a full copy if they have grown large. There is one writer at a time. It removes the
+    superseded versions that it wrote itself; those of earlier runs are listed by ``superseded``.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], max_changes: int = 20):
@@ -34,41 +40,75 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now; the next upserts do not alter the returned frame."""
-        paths = list(self._live_versions().values())
-        if not paths:
-            raise UnknownSource(f"No table has been written to {self.root}")
-        full = self.spark.read.parquet(paths.pop())
-        if not paths:
-            return full
-        changes = union_all(
-            self.spark.read.schema(full.schema).parquet(path).selectExpr("*", f"{age} AS _age")
-            for age, path in enumerate(paths)
-        )
-        return self._overlay(full, first_per_key(changes, self.key, "_age").drop("_age"))
+        return self._read(list(self._live_versions().values()), F.lit(True))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, which have distinct non-null keys, replacing the stored rows with those keys."""
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that has all keys of ``rows``. Parquet skips the pages that hold none of them."""
+        leading = F.col(self.key[0])
+        values = rows.select(leading).distinct().limit(MAX_LISTED_KEYS + 1).toArrow().column(0).to_pylist()
+        if len(values) <= MAX_LISTED_KEYS:
+            wanted = leading.isin(values)
+        else:
+            bounds = rows.select(F.min(leading), F.max(leading)).toArrow()
+            wanted = leading.between(*(bound[0].as_py() for bound in bounds.columns))
+        return self._read(list(self._live_versions().values()), wanted)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert ``rows``, which have distinct non-null keys, in place of the stored ones; return a scan of them."""
         live = self._live_versions()
-        number, kind = max(live, default=-1) + 1, "changes" if live else "full"
         if len(live) > self.max_changes:
-            rows, kind = self._overlay(self.read(), rows), "full"
+            self._consolidate(live)
+            live = self._live_versions()
+        return self._write(rows, max(live, default=-1) + 1, "changes" if live else "full")
+
+    def superseded(self) -> list[str]:
+        """The version folders that a new reader no longer needs, for the owner's retention job to remove."""
+        live, names = self._live_versions(), Location(self.spark, self.root).folder_names()
+        older = (f"{self.root}/{name}" for name in names if _number(name) < max(live, default=0))
+        return [path for path in older if path not in live.values()]
+
+    def _consolidate(self, live: dict[int, str]) -> None:
+        """Readers may still be using the versions that were live until now, so those stay until the next time."""
+        *changes, full = live.values()
+        changed_bytes = sum(Location(self.spark, path).size() for path in changes)
+        rewrite = not changes or changed_bytes >= REWRITE_SHARE * Location(self.spark, full).size()
+        paths, kind = ([*changes, full], "full") if rewrite else (changes, "merged")
+        self._write(self._read(paths, F.lit(True)), max(live) + 1, kind)
+        for number in [number for number in self._written if number < max(live) and number not in live]:
+            self._written.pop(number).remove()
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
         version = OwnFolder(self.spark, self.root, f"{number:010d}-{kind}")
-        rows.write.options(**_MARK_SUCCESS).parquet(version.path, "append")
+        rows.sortWithinPartitions(*self.key).write.options(**_MARK_SUCCESS).parquet(version.path, "append")
         self._written[number] = version
-        if kind == "full" and live:
-            for superseded in [written for written in self._written if written < min(live)]:
-                self._written.pop(superseded).remove()
+        return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
 
-    def _overlay(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.join(rows, self.key, "left_anti").select(*stored.columns).unionByName(rows)
+    def _read(self, paths: list[str], wanted: Column) -> DataFrame:
+        """The ``wanted`` keys of some versions, given newest first, each as its newest version has it."""
+        if not paths:
+            raise UnknownSource(f"No table has been written to {self.root}")
+        oldest = self.spark.read.parquet(paths[-1]).where(wanted)
+        if len(paths) == 1:
+            return oldest
+        changes = union_all(
+            self.spark.read.schema(oldest.schema).parquet(path).where(wanted).selectExpr("*", f"{age} AS _age")
+            for age, path in enumerate(paths[:-1])
+        )
+        newest = first_per_key(changes, self.key, "_age").drop("_age")
+        return oldest.join(newest, self.key, "left_anti").select(*oldest.columns).unionByName(newest)
 
     def _live_versions(self) -> dict[int, str]:
-        """The path of each committed version by its number, newest first, back to the last full copy."""
-        root, live = Location(self.spark, self.root), {}
+        """The path of each version that counts by its number, newest first, back to the last full copy."""
+        root, live, merged = Location(self.spark, self.root), {}, False
         for name in reversed(root.folder_names()):
-            if (root / f"{name}/_SUCCESS").exists():
-                number, kind, _ = name.split("-")
-                live[int(number)] = f"{self.root}/{name}"
+            kind = name.split("-")[1]
+            if (kind == "full" or not merged) and (root / f"{name}/_SUCCESS").exists():
+                live[_number(name)] = f"{self.root}/{name}"
+                merged = kind == "merged"
                 if kind == "full":
                     break
         return live
+
+
+def _number(version: str) -> int:
+    return int(version.split("-")[0])

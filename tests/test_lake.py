@@ -1,6 +1,7 @@
 """Extracts, compaction, updatable tables and scratch space, including runs that stop halfway."""
 
 import os
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from marketloom.plans.compaction import compact_lake, compact_table
 from marketloom.plans.extract import extract_new_rows, extract_tables
 from marketloom.quality.profiles import reconcile_contents, reconcile_counts
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.sources.lake import Lake
+from marketloom.sources.lake import Lake, append_files
 from marketloom.sources.scratch import materialize, scratch_folder
 from marketloom.sources.storage import Location
 from tests.comparison import rows_of
@@ -77,19 +78,32 @@ def test_compaction_keeps_rows_and_schema_and_meets_the_target_size(spark, lake)
     [report] = compact_lake(lake).collect()
     assert (report.rows_before, report.rows_after, report.files_after) == (3_000, 3_000, 1)
     assert (lake.read("t").schema, rows_of(lake.read("t"))) == (schema, expected)
-    assert os.listdir(f"{lake.root}/_compaction/t") == []
+    assert {file.parent.name for file in Path(f"{lake.root}/_compaction/t").rglob("*.parquet")} == {"replaced"}
 
 
+def test_compaction_does_not_rewrite_a_well_sized_file(spark, lake):
+    [large] = lake.write("t", scattered(spark).coalesce(1)).inputFiles()
+    append_files(scattered(spark).limit(30).repartition(5), lake.path("t"))
+    report = compact_table(lake, "t", target_bytes=30_000)
+    assert report == {"rows_before": 3_030, "rows_after": 3_030, "files_before": 6, "files_after": 2}
+    assert large in lake.read("t").inputFiles()
+
+
+@pytest.mark.parametrize("stop_at", [7, 20])
 @pytest.mark.parametrize("replaced_meanwhile", [False, True])
-def test_the_next_run_finishes_a_compaction_that_stopped_halfway(spark, lake, monkeypatch, replaced_meanwhile):
-    def stop_while_writing(self, name, _rows, write=Lake.write):
-        write(self, name, failing(scattered(spark)))
+def test_the_next_run_finishes_a_compaction_that_stopped_halfway(spark, lake, monkeypatch, replaced_meanwhile, stop_at):
+    moves = count()
+
+    def stop_while_swapping(self, target, move_to=Location.move_to):
+        if next(moves) == stop_at:
+            raise Stopped
+        move_to(self, target)
 
     expected = rows_of(lake.write("t", scattered(spark)))
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Lake, "write", stop_while_writing)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_to", stop_while_swapping)
         compact_table(lake, "t")
-    assert not list(Path(lake.path("t")).glob("*.parquet"))
+    assert len(list(Path(lake.path("t")).glob("*.parquet"))) == 20 - stop_at
     if replaced_meanwhile:
         expected = rows_of(lake.write("t", spark.range(4)))
     compact_lake(lake)
@@ -120,11 +134,32 @@ def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], max_changes=1)
     for step in range(1, 5):
         table.upsert(spark.range(step, step + 1))
+    expected = {0: "full", 4: "full", 5: "changes", 6: "full", 7: "changes"}
     versions = [name.split("-")[:2] for name in sorted(os.listdir(tmp_path))]
-    assert {int(number): kind for number, kind in versions} == {0: "full", 2: "full", 3: "changes", 4: "full"}
+    assert {int(number): kind for number, kind in versions} == expected
+    assert [Path(path).name[:10] for path in table.superseded()] == [f"{number:010d}" for number in (0, 4, 5)]
     assert rows_of(table.read()) == rows_of(spark.range(5))
 
 
+def test_small_changes_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    def rows(numbers, value):
+        return numbers.selectExpr("md5(string(id)) AS key", f"{value} AS value")
+
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(rows(spark.range(0, 400_000, 1, 1), 0))
+    near = KeyedTable(spark, str(tmp_path), ["key"]).read_near(rows(spark.range(1), 0))
+    assert len(near.collect()) == 1
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 400_000 / 10
+
+    size = Location(spark, str(tmp_path)).size()
+    for step in range(1, 7):
+        table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+        table.upsert(rows(spark.range(step, step + 2), step))
+    assert Location(spark, str(tmp_path)).size() < 1.01 * size
+    assert sorted(row.value for row in table.read_near(rows(spark.range(8), 0)).collect()) == [0, 1, 2, 3, 4, 5, 6, 6]
+    assert table.read_near(rows(spark.range(2_000), 0)).join(rows(spark.range(2_000), 0), "key").count() == 2_000
+
+
 def test_merging_the_same_exports_again_alters_no_order(spark, odd_data, tmp_path):
     first, second = (queries.upsert_orders(spark, odd_data, str(tmp_path)) for _ in range(2))
     assert rows_of(second.drop("action")) == rows_of(first.drop("action"))
