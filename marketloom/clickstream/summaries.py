@@ -61,10 +61,9 @@ def summarise_windows(clicks: DataFrame, time: str, order: Sequence[str], rule:
 
 
 def encode_summaries(summaries: DataFrame) -> DataFrame:
-    """Each summary as the JSON text ``summary``, beside its window's bounds."""
-    return summaries.selectExpr(
-        "window_start", "window_end", "to_json(struct(session_id, event_count, event_types, status)) AS summary"
-    )
+    """Each summary as the JSON text ``summary``, beside its session and its window's bounds."""
+    summary = "to_json(struct(session_id, event_count, event_types, status)) AS summary"
+    return summaries.selectExpr("session_id", "window_start", "window_end", summary)
 
 
 def decode_summaries(encoded: DataFrame) -> DataFrame:

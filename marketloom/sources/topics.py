@@ -1,6 +1,6 @@
 """Inputs of the streaming jobs, and the click topic as a place to publish to.
 
-Every topic is read as ``message_offset`` (order of arrival), ``arrived_at`` and ``payload`` (the text).
+Every topic is read as a unique ``message_offset``, ``arrived_at`` and ``payload`` (the text).
 """
 
 from collections.abc import Mapping
@@ -36,19 +36,20 @@ class Topic(StreamSource, Protocol):
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """Parquet files picked up as they arrive in a folder, oldest first. ``path`` may also be one file."""
+    """Parquet files picked up as they arrive in a folder, or if ``nested`` below it. ``path`` may also be one file."""
 
     spark: SparkSession
     path: str
     schema: str
     batch_limit: int | None = None
+    nested: bool = False
 
     def read(self) -> DataFrame:
         """Everything that has arrived so far, as a batch."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=self.nested)
 
     def read_stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", self.nested)
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
         if not Location(self.spark, self.path).is_file():
@@ -79,8 +80,10 @@ class FolderTopic(ParquetFolder):
 class KafkaTopic:
     """A Kafka topic, read from its earliest offset. Needs Spark's Kafka connector on the class path.
 
-    ``arrived_at`` is the record's timestamp, so the topic should be set to log append time. Offsets only
-    order the messages of one partition; publishing with ``key_by_session`` keeps a session within one.
+    ``arrived_at`` is the consumer's clock at the batch that reads a message. The checkpoint records it, so it is the
+    same in a replayed batch, and it does not run backwards when a partition lags. Offsets order only the messages of
+    one partition, so the jobs that pick a first or last message go by batch, and by offset within it. Publishing with
+    ``key_by_session`` keeps a session in one partition. ``options`` are passed to the connector.
     """
 
     spark: SparkSession
@@ -114,6 +117,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """Turn the Kafka connector's rows into messages whose offsets are unique across partitions."""
     return records.selectExpr(
         f"`offset` * {MAX_KAFKA_PARTITIONS} + `partition` AS message_offset",
-        "`timestamp` AS arrived_at",
+        "current_timestamp() AS arrived_at",
         "CAST(value AS string) AS payload",
     )

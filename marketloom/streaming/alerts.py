@@ -1,49 +1,37 @@
 """Bot alerts that do not wait for a window to close."""
 
-import math
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketloom.clickstream.messages import valid_clicks
 from marketloom.clickstream.summaries import DEFAULT_RULE, BotRule
-from marketloom.functions.times import HOUR
 from marketloom.operators.ranking import first_per_key, top_per_key
-from marketloom.sources.lake import Lake
+from marketloom.sources.keyed_table import KeyedTable
 from marketloom.streaming.run import StreamRun
-from marketloom.streaming.sinks import to_batch_folders
+from marketloom.streaming.sinks import BATCH, cached, write_batch_folder
+from marketloom.streaming.window_counts import WINDOW, count_windows, open_window_counts
 
 
-def raise_bot_alerts(run: StreamRun, folder: str, rule: BotRule = DEFAULT_RULE, delay_seconds: int = HOUR) -> None:
+def raise_bot_alerts(run: StreamRun, folder: str, rule: BotRule = DEFAULT_RULE) -> None:
     """Append one alert per session, in the batch that holds the message which first crosses the threshold.
 
-    State kept per session would send a whole flood to one task. But only a window's first few messages
-    can cross the threshold, so those are picked before the shuffle, and handed on to the next batch for
-    as long as their window is within ``delay_seconds`` of the newest.
+    Messages count in the order in which they are read, and within a batch by offset, however old their window is.
+    Only a window's first few messages of a batch can cross the threshold, so those are picked before the shuffle
+    and a flood never meets in one task.
     """
-    clicks = valid_clicks(run.read()).selectExpr(
-        "session_id",
-        "message_offset",
-        "arrived_at AS alerted_at",
-        "customer_id",
-        "ip_address",
-        f"{rule.window_number('arrived_at')} AS window_no",
-    )
-    new_alerts = partial(_new_alerts, run.checkpoint, rule.threshold + 1, math.ceil(delay_seconds / rule.seconds))
-    run.execute({"alerts": to_batch_folders(clicks, folder, new_alerts)})
-
-
-def _new_alerts(checkpoint: str, crossing: int, recent_windows: int, batch: DataFrame, batch_id: int) -> DataFrame:
-    # Two folders take turns, so a replayed batch still finds what the batch before it handed on.
-    outgoing, incoming = (Lake(batch.sparkSession, f"{checkpoint}/turn_{(batch_id + turn) % 2}") for turn in (0, 1))
-    recent, alerted = batch.limit(0), batch.select("session_id").limit(0)
-    if batch_id > 0:
-        earlier, alerted = incoming.read("leading").drop("place"), incoming.read("alerted")
-        recent = earlier.where(F.col("window_no") >= earlier.selectExpr(f"max(window_no) - {recent_windows}").scalar())
-
-    leading = top_per_key(batch.unionByName(recent), ["session_id", "window_no"], "message_offset", crossing, "place")
-    crossed = outgoing.write("leading", leading).where(f"place = {crossing}").drop("window_no", "place")
-    alerts = first_per_key(crossed, ["session_id"], "message_offset").join(alerted, "session_id", "left_anti")
-    outgoing.write("alerted", alerted.unionByName(alerts.select("session_id")))
-    return alerts
+    alerted = KeyedTable(run.spark, f"{run.checkpoint}/alerted", ["session_id"])
+    counts, crossing = open_window_counts(run), rule.threshold + 1
+    columns = ["session_id", "message_offset", "alerted_at", "customer_id", "ip_address"]
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            leading = top_per_key(batch, WINDOW, "message_offset", crossing, "place")
+            placed = leading.join(count_windows(counts, batch, batch_id), WINDOW)
+            alerts = first_per_key(placed.where(f"earlier + place = {crossing}"), ["session_id"], "message_offset")
+            if alerted.exists():
+                alerts = alerts.join(alerted.read_near(batch).where(f"{BATCH} < {batch_id}"), "session_id", "left_anti")
+            raised = alerted.upsert(alerts.selectExpr(*columns, f"{batch_id}L AS {BATCH}"))
+        write_batch_folder(raised.drop(BATCH), folder, batch_id)
+
+    clicks = valid_clicks(run.read()).withColumnRenamed("arrived_at", "alerted_at")
+    clicks = clicks.selectExpr(*columns, f"{rule.window_number('alerted_at')} AS window_no")
+    run.execute({"alerts": clicks.writeStream.foreachBatch(alert)})

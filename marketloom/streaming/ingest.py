@@ -48,31 +48,33 @@ def landing_report(landed: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 
 def drop_resent_clicks(run: StreamRun, folder: str, memory_seconds: int = 48 * HOUR, delay_seconds: int = HOUR) -> None:
-    """Append each click at once, unless a lower offset within ``memory_seconds`` had its event id.
+    """Append each click at once, unless one read before it, within ``memory_seconds``, had its event id.
 
-    ``dropDuplicates`` would keep an arbitrary copy and send all copies to one task. Instead the state
-    holds an id's lowest offset in windows that are twice as long as the memory and overlap by half, so
-    that any two copies within the memory share one. A click is kept if it leads both of its windows.
-    Clicks without an id are all kept. The clicks themselves travel beside the state's updates, not in it.
+    ``dropDuplicates`` would keep an arbitrary copy, send all copies to one task and drop late clicks. Instead the
+    state holds an id's first send, by batch and then by offset, in windows that are twice as long as the memory and
+    overlap by half, so that any two copies within the memory share one. A click is dropped only if one of its
+    windows names another send, so none is lost for being late. Clicks without an id are all kept. The clicks
+    themselves travel beside the state's updates, not in it.
     """
     clicks = valid_clicks(run.read())
     leads = (
         clicks.where("event_id IS NOT NULL")
+        .selectExpr("event_id", "arrived_at", "struct(current_timestamp() AS read_at, message_offset) AS send")
         .withWatermark("arrived_at", f"{delay_seconds} seconds")
         .groupBy("event_id", F.window("arrived_at", f"{2 * memory_seconds} seconds", f"{memory_seconds} seconds"))
-        .agg(*named(message_offset="min(message_offset)"))
-        .select("message_offset")
+        .agg(*named(first_send="min(send)"))
+        .drop("window")
     )
 
-    def first_sends(batch: DataFrame, _batch_id: int) -> DataFrame:
+    def first_sends(batch: DataFrame) -> DataFrame:
         return (
-            batch.groupBy("message_offset")
-            .agg(*named(windows_led="count_if(click IS NULL)", click="any_value(click, true)"))
-            .where("click IS NOT NULL AND (windows_led = 2 OR click.event_id IS NULL)")
+            batch.groupBy("event_id", F.expr("IF(event_id IS NULL, click.message_offset, NULL)"))
+            .agg(*named(click="min_by(click, click.message_offset)", first_send="min(first_send)"))
+            .where("first_send IS NULL OR first_send.message_offset = click.message_offset")
             .select("click.*")
         )
 
-    both = clicks.selectExpr("message_offset", "struct(*) AS click").unionByName(leads, allowMissingColumns=True)
+    both = clicks.selectExpr("event_id", "struct(*) AS click").unionByName(leads, allowMissingColumns=True)
     run.execute({"clicks": to_batch_folders(both, folder, first_sends).outputMode("update")}, NO_EMPTY_BATCHES)
 
 
@@ -87,8 +89,8 @@ def enrich_clicks(
     states = materialize(customers.select("customer_id", "customer_state"), "states")
     named_products = materialize(product_categories(products, categories), "categories")
     clicks = valid_clicks(run.read())
-    enriched = flag_unknown(clicks, states, "customer_id", "unknown_customer")
-    enriched = flag_unknown(enriched, named_products, "product_id", "unknown_product").selectExpr(
+    enriched = flag_unknown(clicks, states, "customer_id", "unknown_customer", "message_offset")
+    enriched = flag_unknown(enriched, named_products, "product_id", "unknown_product", "message_offset").selectExpr(
         *clicks.columns, "customer_state", "category", "unknown_customer OR unknown_product AS unknown_reference"
     )
     run.execute({"clicks": to_folder(enriched, folder)})
@@ -100,7 +102,7 @@ def merge_order_exports(run: StreamRun, orders: KeyedTable, set_aside: str) -> N
     A late export never overwrites a newer one, and a replayed batch changes nothing.
     """
 
-    def merge(batch: DataFrame, _batch_id: int) -> DataFrame:
+    def merge(batch: DataFrame) -> DataFrame:
         merge_exports(orders, batch)
         return unusable_exports(batch)
 

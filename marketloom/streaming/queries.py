@@ -3,92 +3,101 @@
 Results and checkpoints go under ``output``; without one they go to scratch space.
 """
 
-from dataclasses import replace
+import math
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.clickstream.summaries import decode_summaries, flatten_summaries
-from marketloom.schema import CLICK_EVENT_SCHEMA, CLICK_MESSAGE_SCHEMA
+from marketloom.clickstream.summaries import DEFAULT_RULE, BotRule, decode_summaries, flatten_summaries
+from marketloom.operators.running import SLICE_ERROR
+from marketloom.schema import CLICK_EVENT_SCHEMA
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.scratch import scratch_folder
-from marketloom.sources.storage import Location
-from marketloom.sources.topics import ParquetFolder
+from marketloom.sources.topics import FolderTopic, ParquetFolder
 from marketloom.streaming import alerts, ingest, sessions, shopping
+from marketloom.streaming.late_rows import CorrectedTable
+from marketloom.streaming.replay import replay
 from marketloom.streaming.run import StreamRun, Until
-from marketloom.streaming.sinks import read_batch_folders
+from marketloom.streaming.sinks import BATCH, read_batch_folders
 
-BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
+MESSAGES_PER_WINDOW = 250_000
+FILES_PER_CORE = 4
 
-_SCHEMAS = {"click_events": CLICK_EVENT_SCHEMA, "click_messages": CLICK_MESSAGE_SCHEMA}
+_BY_ARRIVAL, _BY_OFFSET = "unix_micros(arrived_at)", "message_offset"
 
 
 def session_summary_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarise each session per 30 seconds of arrival time, and flag bot-like activity."""
-    run, output = _replay(spark, data_dir, "click_messages", output)
-    sessions.summarise_by_arrival(run, f"{output}/summaries", f"{output}/quarantine")
-    return _read_summaries(spark, output)
+    return _replay_summaries(spark, data_dir, output, sessions.summarise_by_arrival)
 
 
-def session_summary_wall_clock(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Summarise each session per 30 seconds of the job's own clock, and flag bot-like activity."""
-    run, output = _replay(spark, data_dir, "click_messages", output)
-    # One file per core at a time, so that a window holds what was read in it and not the whole table.
-    cores = spark.sparkContext.defaultParallelism
-    if len(run.source.read().inputFiles()) > cores:
-        run = replace(run, source=replace(run.source, batch_limit=cores))
-    sessions.summarise_by_wall_clock(run, f"{output}/summaries", f"{output}/quarantine")
-    return _read_summaries(spark, output)
+def session_summary_wall_clock(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: int = MESSAGES_PER_WINDOW,
+    rule: BotRule = DEFAULT_RULE,
+) -> DataFrame:
+    """Summarise each session per 30 seconds of the job's own clock, reading at most ``pace`` messages in each."""
+    topic, output = _topic(spark, data_dir), output or scratch_folder(spark, "stream")
+
+    def read_one_slice(run: StreamRun) -> None:
+        sessions.summarise_by_wall_clock(run, f"{output}/summaries", f"{output}/set_aside", rule)
+        if run.until is Until.CAUGHT_UP:
+            time.sleep(-time.time() % rule.seconds)
+
+    slices = max(1, math.ceil(topic.read().count() * (1 + 2 * SLICE_ERROR) / pace))
+    replay(topic, _BY_OFFSET, output, read_one_slice, slices)
+    return flatten_summaries(decode_summaries(read_batch_folders(spark, f"{output}/summaries")))
 
 
 def session_event_time_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarise each session per 30 seconds of event time, setting aside messages that come too late."""
-    run, output = _replay(spark, data_dir, "click_messages", output)
-    sessions.summarise_by_event_time(run, f"{output}/summaries", f"{output}/set_aside")
-    return _read_summaries(spark, output)
+    return _replay_summaries(spark, data_dir, output, sessions.summarise_by_event_time)
 
 
 def session_status_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of every session's current totals and bot status."""
-    run, output = _replay(spark, data_dir, "click_messages", output)
-    return sessions.track_session_status(run, f"{output}/sessions").read()
+    topic, output = _topic(spark, data_dir), output or scratch_folder(spark, "stream")
+    table = replay(topic, _BY_OFFSET, output, lambda run: sessions.track_session_status(run, f"{output}/sessions"))
+    return table.read().drop(BATCH)
 
 
 def bot_alert_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise one alert per session at the moment it first crosses the bot threshold."""
-    run, output = _replay(spark, data_dir, "click_messages", output)
-    alerts.raise_bot_alerts(run, f"{output}/alerts")
+    topic, output = _topic(spark, data_dir), output or scratch_folder(spark, "stream")
+    replay(topic, _BY_OFFSET, output, lambda run: alerts.raise_bot_alerts(run, f"{output}/alerts"))
     return read_batch_folders(spark, f"{output}/alerts")
 
 
 def session_gap_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Close sessions after 30 minutes of inactivity, instead of cutting them into fixed windows."""
-    run, output = _replay(spark, data_dir, "click_events", output)
-    sessions.close_idle_sessions(run, f"{output}/stretches")
-    return spark.read.parquet(f"{output}/stretches")
+    return _replay_clicks(spark, data_dir, output, sessions.close_idle_sessions, "stretches")
 
 
 def land_clicks_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the click topic in the lake exactly once, and count per day what landed or was quarantined."""
-    run, output = _replay(spark, data_dir, "click_messages", output)
+    topic, output = _topic(spark, data_dir), output or scratch_folder(spark, "stream")
     landed, quarantine = f"{output}/bronze/clicks", f"{output}/quarantine/clicks"
-    ingest.land_clicks(run, landed, quarantine)
+    ingest.land_clicks(StreamRun(topic, f"{output}/checkpoint", Until.DRAINED), landed, quarantine)
     reader = spark.read.schema("message_offset bigint, arrival_date date")
     return ingest.landing_report(reader.parquet(landed), reader.parquet(quarantine))
 
 
 def dedupe_events_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Drop resent clicks from the stream, and list the ones that reach consumers."""
-    run, output = _replay(spark, data_dir, "click_messages", output)
-    ingest.drop_resent_clicks(run, f"{output}/clicks")
+    topic, output = _topic(spark, data_dir), output or scratch_folder(spark, "stream")
+    replay(topic, _BY_OFFSET, output, lambda run: ingest.drop_resent_clicks(run, f"{output}/clicks"))
     kept = read_batch_folders(spark, f"{output}/clicks")
     return kept.select("message_offset", "event_id", "session_id", "event_type", "event_time")
 
 
 def enrich_clicks_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add customer state and English category to each click as it arrives, and mark unknown ids."""
-    run, output = _replay(spark, data_dir, "click_messages", output)
+    topic, output = _topic(spark, data_dir), output or scratch_folder(spark, "stream")
     tables = map(Dataset(spark, data_dir).keyed, ("customers", "products", "category_translation"))
-    ingest.enrich_clicks(run, f"{output}/clicks", *tables)
+    ingest.enrich_clicks(StreamRun(topic, f"{output}/checkpoint", Until.DRAINED), f"{output}/clicks", *tables)
     return spark.read.parquet(f"{output}/clicks").select(
         "message_offset", "session_id", "event_type", "customer_state", "category", "unknown_reference"
     )
@@ -96,28 +105,30 @@ def enrich_clicks_stream(spark: SparkSession, data_dir: str, output: str | None
 
 def cart_checkout_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match each cart add with its checkout, or report it as abandoned after 30 minutes."""
-    run, output = _replay(spark, data_dir, "click_events", output)
-    shopping.match_carts_to_checkouts(run, f"{output}/carts")
-    return read_batch_folders(spark, f"{output}/carts")
+    return _replay_clicks(spark, data_dir, output, shopping.match_carts_to_checkouts, "carts")
 
 
 def trending_products_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the three most viewed products of the past hour, for every quarter of an hour."""
-    run, output = _replay(spark, data_dir, "click_events", output)
-    return shopping.rank_trending_products(run, f"{output}/rankings").read()
+    return _replay_clicks(spark, data_dir, output, shopping.rank_trending_products, "rankings")
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, output: str | None) -> tuple[StreamRun, str]:
-    """A run over a whole table. Its files are in no promised order, so they are taken all at once.
+def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    files = FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    return FolderTopic(spark, Dataset(spark, data_dir).path("click_messages"), batch_limit=files)
 
-    Adaptive execution cannot resize state, so its partitions are set from the table's size.
-    """
-    output = output or scratch_folder(spark, "stream")
-    source = ParquetFolder(spark, Dataset(spark, data_dir).path(table), _SCHEMAS[table])
-    by_size = Location(spark, source.path).size() // BYTES_PER_STATE_PARTITION
-    partitions = max(spark.sparkContext.defaultParallelism, by_size)
-    return StreamRun(source, f"{output}/checkpoint", Until.DRAINED, state_partitions=partitions), output
 
+def _replay_summaries(
+    spark: SparkSession, data_dir: str, output: str | None, job: Callable[[StreamRun, str, str], CorrectedTable]
+) -> DataFrame:
+    topic, output = _topic(spark, data_dir), output or scratch_folder(spark, "stream")
+    table = replay(topic, _BY_ARRIVAL, output, lambda run: job(run, f"{output}/summaries", f"{output}/set_aside"))
+    return flatten_summaries(decode_summaries(table.read()))
 
-def _read_summaries(spark: SparkSession, output: str) -> DataFrame:
-    return flatten_summaries(decode_summaries(spark.read.parquet(f"{output}/summaries")))
+
+def _replay_clicks(
+    spark: SparkSession, data_dir: str, output: str | None, job: Callable[[StreamRun, str], CorrectedTable], name: str
+) -> DataFrame:
+    clicks = ParquetFolder(spark, Dataset(spark, data_dir).path("click_events"), CLICK_EVENT_SCHEMA)
+    output = output or scratch_folder(spark, "stream")
+    return replay(clicks, "unix_micros(event_time)", output, lambda run: job(run, f"{output}/{name}")).read()

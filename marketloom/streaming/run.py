@@ -1,6 +1,6 @@
 """How a streaming job is run: from which source, with which checkpoint, and until when."""
 
-import logging
+import json
 import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -9,13 +9,10 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketloom.errors import RowsLost
 from marketloom.session import configured
 from marketloom.sources.storage import Location
 from marketloom.sources.topics import StreamSource
 
-logger = logging.getLogger(__name__)
-
 POLL_SECONDS = 5
 # Closed windows are emitted by the batch after the one that closed them, which may have no data. A job that
 # emits as data comes can do without: an empty batch would only evict state, as the next full one does too.
@@ -46,7 +43,7 @@ class Until(Enum):
     """Process what has arrived, and keep the windows that are still open for the next run."""
 
     DRAINED = "drained"
-    """Process what has arrived and close every window. The checkpoint can take no more data afterwards."""
+    """Process what has arrived and close every window. Whatever the checkpoint takes afterwards is late."""
 
 
 @dataclass(frozen=True)
@@ -86,11 +83,13 @@ class StreamRun:
             .where(f"{time} < {_END_OF_TIME}")
         )
 
-    def execute(self, outputs: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None) -> None:
-        """Run a job's named outputs side by side until the run ends or one of them fails.
+    def watermark_millis(self, output: str, batch_id: int) -> int:
+        """The watermark of a batch, which Spark notes in the checkpoint before it runs. No later row is turned away."""
+        note = Location(self.spark, f"{self.checkpoint}/{output}/offsets/{batch_id}").read_bytes()
+        return json.loads(note.splitlines()[1])["batchWatermarkMs"]
 
-        Rows that a watermark turned away are logged by a live run, and fail a finite one.
-        """
+    def execute(self, outputs: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None) -> None:
+        """Run a job's named outputs side by side until the run ends or one of them fails."""
         state_store = {name: self.spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
         settings = {**state_store, **EMPTY_BATCHES, **(settings or {})}
         if self.state_partitions:
@@ -109,30 +108,16 @@ class StreamRun:
             with _STARTING, configured(self.spark, settings):
                 for name, writer in outputs.items():
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}"))
-            too_late = _await_all(queries)
+            _await_all(queries)
         finally:
             for query in queries:
                 query.stop()
-        if too_late and not live:
-            raise RowsLost(f"{too_late} groups of rows came later than the job allows and were not counted")
 
     def _end_folder(self) -> Location:
         return Location(self.spark, f"{self.checkpoint}/end_of_input")
 
 
-def _await_all(queries: list[StreamingQuery]) -> int:
-    """Wait for all queries, raising the first failure; return how many late rows their state turned away."""
-    too_late = 0
-    checked_batch = dict.fromkeys(queries, -1)
-    while checked_batch:
-        for query in list(checked_batch):
-            ended = query.awaitTermination(POLL_SECONDS)
-            for progress in query.recentProgress:
-                dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-                if dropped and progress.batchId > checked_batch[query]:
-                    logger.warning("Batch %d dropped %d groups of late rows", progress.batchId, dropped)
-                    too_late += dropped
-                    checked_batch[query] = progress.batchId
-            if ended:
-                del checked_batch[query]
-    return too_late
+def _await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for all queries, raising the first failure."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(POLL_SECONDS)]

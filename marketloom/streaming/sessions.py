@@ -1,46 +1,55 @@
 """Live session summaries, totals and stretches of activity."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from marketloom.clickstream.messages import decode_messages, invalid_messages, valid_clicks
 from marketloom.clickstream.summaries import DEFAULT_RULE, BotRule, encode_summaries, status, summarise_windows
 from marketloom.functions import named
 from marketloom.functions.times import HOUR, MICROS_PER_SECOND, MINUTE
-from marketloom.operators.joins import lookup
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.streaming.run import NO_EMPTY_BATCHES, StreamRun, Until
-from marketloom.streaming.sinks import BATCH, to_console, to_folder
+from marketloom.streaming.late_rows import CorrectedTable, execute_keeping_input
+from marketloom.streaming.run import StreamRun, Until
+from marketloom.streaming.sinks import BATCH, cached, print_lines, read_batch_folders, to_folder, write_batch_folder
+from marketloom.streaming.window_counts import count_windows, open_window_counts
 
-# How far arrival times may run backwards, as when one partition of the topic is read behind another.
+# How long a window stays open for arrival times that run backwards, and for clicks that are stored after later ones.
+# A row that comes later still is not lost; see ``late_rows``.
 ARRIVAL_SKEW_SECONDS = 10
-# How long after later clicks a stored click may still turn up.
 STORAGE_DELAY_SECONDS = 48 * HOUR
 
+_STRETCH = {
+    "started_at": "min(event_time)",
+    "ended_at": "max(event_time)",
+    "event_count": "count(*)",
+    "has_checkout": "bool_or(is_checkout)",
+}
+
 
 def summarise_by_arrival(
     run: StreamRun,
-    folder: str | None = None,
+    folder: str,
     quarantine: str | None = None,
     rule: BotRule = DEFAULT_RULE,
     delay_seconds: int = ARRIVAL_SKEW_SECONDS,
-) -> None:
+    console: bool = False,
+) -> CorrectedTable:
     """Emit one JSON summary per session and window of arrival time, once, when the window closes.
 
-    Summaries go to ``folder``, or to the console without one. Invalid messages go to ``quarantine``;
-    without one, the first of them stops the job.
+    Summaries go to ``folder``, and with ``console`` are printed too. Invalid messages go to ``quarantine``;
+    without one, the first of them stops the job. Returns the table of summaries.
     """
     messages = run.read()
-    clicks = run.with_watermark(valid_clicks(messages, strict=not quarantine), "arrived_at", delay_seconds)
-    summaries = summarise_windows(clicks, "arrived_at", ["message_offset"], rule)
-    run.execute(_outputs(summaries, folder, invalid_messages(messages), quarantine))
+    judged = decode_messages(messages) if quarantine else valid_clicks(messages, strict=True)
+    return _summarise(run, judged, "arrived_at", ["message_offset"], folder, quarantine, rule, delay_seconds, console)
 
 
 def summarise_by_wall_clock(
-    run: StreamRun, folder: str | None = None, quarantine: str | None = None, rule: BotRule = DEFAULT_RULE
+    run: StreamRun, folder: str, quarantine: str | None = None, rule: BotRule = DEFAULT_RULE, console: bool = False
 ) -> None:
-    """Like ``summarise_by_arrival``, but windows follow the job's own clock, so a replay differs.
+    """Like ``summarise_by_arrival``, but windows follow the job's own clock, so nothing is late and a replay differs.
 
     A message's time is that of the batch which reads it. In a live run a heartbeat row in every batch
     closes windows on time even when the topic falls silent, so live and finite runs cannot share a
@@ -54,113 +63,172 @@ def summarise_by_wall_clock(
     stamped = run.with_watermark(clicks.selectExpr("*", "current_timestamp() AS read_at"), "read_at", 0)
     # Heartbeats are dropped by what was aggregated; a filter on the session would run before the watermark.
     summaries = summarise_windows(stamped, "read_at", ["message_offset"], rule).where("event_types[0] IS NOT NULL")
-    run.execute(_outputs(summaries, folder, invalid_messages(messages), quarantine))
+    outputs = {"summaries": encode_summaries(summaries).writeStream.foreachBatch(partial(_emit, folder, console))}
+    if quarantine:
+        outputs["quarantine"] = to_folder(invalid_messages(messages), quarantine)
+    run.execute(outputs)
 
 
 def summarise_by_event_time(
     run: StreamRun,
-    folder: str | None,
+    folder: str,
     set_aside: str,
     rule: BotRule = DEFAULT_RULE,
     tolerance_seconds: int = 10 * MINUTE,
     delay_seconds: int = ARRIVAL_SKEW_SECONDS,
-) -> None:
+    console: bool = False,
+) -> CorrectedTable:
     """Emit one JSON summary per session and window of the events' own time, once, when it closes.
 
     A message counts if its time is within ``tolerance_seconds`` of its arrival. The rest go to
     ``set_aside`` as invalid, ``untimed``, ``late`` or ``future``. That depends on the message alone, not
-    on batch boundaries, and the watermark trails by twice the tolerance so that it drops none that count.
+    on batch boundaries, and the watermark trails by twice the tolerance so that it waits for all that count.
     """
     delay, tolerance = "unix_micros(arrived_at) - unix_micros(event_time)", tolerance_seconds * MICROS_PER_SECOND
     reason = f"""CASE WHEN reason IS NOT NULL THEN reason
                       WHEN event_time IS NULL THEN 'untimed'
                       WHEN {delay} > {tolerance} THEN 'late'
                       WHEN {delay} < -{tolerance} THEN 'future' END"""
-    messages = run.read()
-    judged = decode_messages(messages).withColumn("reason", F.expr(reason))
-    clicks = run.with_watermark(judged.where("reason IS NULL"), "event_time", 2 * tolerance_seconds + delay_seconds)
-    summaries = summarise_windows(clicks, "event_time", ["event_time", "message_offset"], rule)
-    rejected = judged.where("reason IS NOT NULL").select(*messages.columns, "reason")
-    run.execute(_outputs(summaries, folder, rejected, set_aside))
-
-
-def _outputs(
-    summaries: DataFrame, folder: str | None, rejected: DataFrame, quarantine: str | None
-) -> dict[str, DataStreamWriter]:
-    encoded = encode_summaries(summaries)
-    outputs = {"summaries": to_folder(encoded, folder) if folder else to_console(encoded.select("summary"))}
-    if quarantine:
-        outputs["quarantine"] = to_folder(rejected, quarantine)
-    return outputs
+    judged = decode_messages(run.read()).withColumn("reason", F.expr(reason))
+    order, wait = ["moment", "message_offset"], 2 * tolerance_seconds + delay_seconds
+    return _summarise(run, judged, "event_time", order, folder, set_aside, rule, wait, console)
+
+
+def _summarise(
+    run: StreamRun,
+    messages: DataFrame,
+    time: str,
+    order: list[str],
+    folder: str,
+    set_aside: str | None,
+    rule: BotRule,
+    delay_seconds: int,
+    console: bool,
+) -> CorrectedTable:
+    """Summarise ``messages``. With ``set_aside`` they have a ``reason``, and go there unless it is null."""
+    rejection = "IF(reason IS NULL, NULL, struct(message_offset, arrived_at, payload, reason))"
+    rows = messages.selectExpr("*", f"{rejection if set_aside else 'string(NULL)'} AS rejection").selectExpr(
+        "session_id", "message_offset", "event_type", f"IF(rejection IS NULL, {time}, NULL) AS moment", "rejection"
+    )
+
+    def summarise(clicks: DataFrame) -> DataFrame:
+        return encode_summaries(summarise_windows(clicks, "moment", order, rule))
+
+    def deliver(summaries: DataFrame, arrived: DataFrame, batch_id: int) -> None:
+        _emit(folder, console, summaries, batch_id)
+        if set_aside:
+            write_batch_folder(arrived.where("rejection IS NOT NULL").select("rejection.*"), set_aside, batch_id)
+
+    def with_window(clicks: DataFrame) -> DataFrame:
+        return clicks.withColumn("window_start", rule.window("moment").start)
+
+    closed = summarise(run.with_watermark(rows.where("rejection IS NULL"), "moment", delay_seconds))
+    execute_keeping_input(run, closed, rows, "moment", deliver)
+    emitted = partial(read_batch_folders, run.spark, folder)
+    return CorrectedTable(run, emitted, summarise, ["session_id", "window_start"], with_window)
+
+
+def _emit(folder: str, console: bool, summaries: DataFrame, batch_id: int) -> None:
+    write_batch_folder(summaries, folder, batch_id)
+    if console:
+        print_lines(summaries.sparkSession.read.parquet(f"{folder}/{BATCH}={batch_id}").select("summary"))
 
 
-def track_session_status(
-    run: StreamRun, root: str, rule: BotRule = DEFAULT_RULE, delay_seconds: int = HOUR
-) -> KeyedTable:
+def track_session_status(run: StreamRun, root: str, rule: BotRule = DEFAULT_RULE) -> KeyedTable:
     """Keep the table under ``root`` current with every session's totals and bot status, and return it.
 
-    The stream emits the running totals of each window that a batch touched. They are stored as they are,
-    never added to, so replaying a batch counts nothing twice, and the touched sessions are summed anew.
+    Each batch is added to the stored rows of just its own sessions. A row notes the ``batch_id`` that it last took
+    in, so replaying a batch counts nothing twice. There is no watermark, so a message counts however late it is.
     """
-    windows = KeyedTable(run.spark, f"{run.checkpoint}/window_totals", ("session_id", "window_start"))
-    sessions = KeyedTable(run.spark, root, ("session_id",))
-    totals = (
-        valid_clicks(run.read())
-        .withWatermark("arrived_at", f"{delay_seconds} seconds")
-        .groupBy("session_id", rule.window("arrived_at"))
+    sessions, counts = KeyedTable(run.spark, root, ("session_id",)), open_window_counts(run)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            windows = count_windows(counts, batch, batch_id)
+            flagged = windows.where(f"{rule.is_exceeded('events')} AND NOT {rule.is_exceeded('earlier')}")
+            rows = batch.selectExpr(
+                "session_id",
+                "1L AS event_count",
+                "arrived_at AS first_arrival",
+                "arrived_at AS last_arrival",
+                "event_type AS last_event_type",
+                "message_offset",
+                f"{batch_id}L AS {BATCH}",
+            ).unionByName(flagged.selectExpr("session_id", "1L AS flagged_windows"), allowMissingColumns=True)
+            if sessions.exists():
+                rows = rows.unionByName(sessions.read_near(batch), allowMissingColumns=True)
+            sessions.upsert(_new_totals(rows, batch_id))
+
+    clicks = valid_clicks(run.read()).selectExpr(
+        "session_id", "message_offset", "arrived_at", "event_type", f"{rule.window_number('arrived_at')} AS window_no"
+    )
+    run.execute({"status": clicks.writeStream.foreachBatch(add)})
+    return sessions
+
+
+def _new_totals(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Sum messages, newly flagged windows and stored totals, for the sessions that have messages not yet taken in."""
+    return (
+        rows.groupBy("session_id")
         .agg(
             *named(
-                events="count(*)",
-                first_arrival="min(arrived_at)",
-                last_arrival="max(arrived_at)",
-                latest="max(struct(message_offset, event_type))",
+                event_count="sum(event_count)",
+                first_arrival="min(first_arrival)",
+                last_arrival="max(last_arrival)",
+                last_event_type=f"max_by(last_event_type, struct({BATCH}, message_offset))",
+                flagged_windows="coalesce(sum(flagged_windows), 0)",
+                status=status("sum(flagged_windows) > 0"),
+                changed=f"count(message_offset) > 0 AND count_if(message_offset IS NULL AND {BATCH} = {batch_id}) = 0",
             )
         )
+        .where("changed")
+        .selectExpr("* EXCEPT (changed)", f"{batch_id}L AS {BATCH}")
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        windows.upsert(batch.selectExpr("*", "window.start AS window_start", f"{batch_id}L AS {BATCH}").drop("window"))
-        stored = windows.read()
-        touched = stored.where(f"{BATCH} = {batch_id}").select("session_id").distinct()
-        sessions.upsert(
-            lookup(stored, touched, "session_id", "left_semi")
-            .groupBy("session_id")
-            .agg(
-                *named(
-                    event_count="sum(events)",
-                    first_arrival="min(first_arrival)",
-                    last_arrival="max(last_arrival)",
-                    last_event_type="max(latest).event_type",
-                    flagged_windows=f"count_if({rule.is_exceeded('events')})",
-                )
-            )
-            .selectExpr("*", f"{status('flagged_windows > 0')} AS status")
-        )
-
-    run.execute({"status": totals.writeStream.outputMode("update").foreachBatch(upsert)}, NO_EMPTY_BATCHES)
-    return sessions
-
 
 def close_idle_sessions(
     run: StreamRun, folder: str, gap_seconds: int = 30 * MINUTE, delay_seconds: int = STORAGE_DELAY_SECONDS
-) -> None:
+) -> CorrectedTable:
     """From a stream of click records, append each stretch of a session once it has been idle for the gap.
 
-    A pause of exactly the gap continues a stretch, and a late click joins or bridges the stretches that
-    its time belongs to. Stretches are merged before the shuffle, which shrinks a scraper to a few rows.
+    A pause of exactly the gap continues a stretch, and a late click joins or bridges the stretches that its time
+    belongs to: before they are emitted if it is within the delay, and in the returned table in any case. Stretches
+    are merged before the shuffle, which shrinks a scraper to a few rows.
     """
-    stretches = (
-        run.with_watermark(run.read(), "event_time", delay_seconds)
+    clicks = run.read().selectExpr("session_id", "event_time", "event_type = 'checkout' AS is_checkout")
+    closed = (
+        run.with_watermark(clicks, "event_time", delay_seconds)
         .groupBy("session_id", F.session_window("event_time", f"{gap_seconds} seconds"))
+        .agg(*named(**_STRETCH))
+        .drop("session_window")
+    )
+
+    def deliver(stretches: DataFrame, _clicks: DataFrame, batch_id: int) -> None:
+        write_batch_folder(stretches, folder, batch_id)
+
+    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    execute_keeping_input(run, closed, clicks, "event_time", deliver, settings=merge_early)
+    emitted = partial(read_batch_folders, run.spark, folder)
+    return CorrectedTable(run, emitted, partial(_stretches, gap_seconds), ["session_id"])
+
+
+def _stretches(gap_seconds: int, clicks: DataFrame) -> DataFrame:
+    """The stretches of a batch of clicks. Those within one window of the gap's length are merged before the shuffle."""
+    in_order = "OVER (PARTITION BY session_id ORDER BY started_at)"
+    pause = f"unix_micros(started_at) - unix_micros(lag(ended_at) {in_order})"
+    return (
+        clicks.groupBy("session_id", F.window("event_time", f"{gap_seconds} seconds"))
+        .agg(*named(**_STRETCH))
+        .selectExpr("*", f"{pause} > {gap_seconds * MICROS_PER_SECOND} AS after_gap")
+        .selectExpr("*", f"count_if(after_gap) {in_order} AS stretch")
+        .groupBy("session_id", "stretch")
         .agg(
             *named(
-                started_at="min(event_time)",
-                ended_at="max(event_time)",
-                event_count="count(*)",
-                has_checkout="bool_or(event_type = 'checkout')",
+                started_at="min(started_at)",
+                ended_at="max(ended_at)",
+                event_count="sum(event_count)",
+                has_checkout="bool_or(has_checkout)",
             )
         )
-        .drop("session_window")
+        .drop("stretch")
     )
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    run.execute({"stretches": to_folder(stretches, folder)}, merge_early)

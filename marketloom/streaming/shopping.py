@@ -1,5 +1,7 @@
 """Live carts and trends, from a stream of click records that may be stored late and more than once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,62 +10,67 @@ from marketloom.functions.times import MICROS_PER_SECOND, MINUTE
 from marketloom.operators.joins import as_of_join
 from marketloom.operators.ranking import top_per_key
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.sources.lake import Lake
+from marketloom.streaming.late_rows import CorrectedTable, execute_keeping_input
 from marketloom.streaming.run import NO_EMPTY_BATCHES, StreamRun
 from marketloom.streaming.sessions import STORAGE_DELAY_SECONDS
-from marketloom.streaming.sinks import to_batch_folders
+from marketloom.streaming.sinks import read_batch_folders, write_batch_folder
 
-# Repeats of one view are first reduced in this many groups, so that no task has to take them all.
-VIEW_SALTS = 1_024
+_CART = ["session_id", "product_id"]
 
 
 def match_carts_to_checkouts(
     run: StreamRun, folder: str, within_seconds: int = 30 * MINUTE, delay_seconds: int = STORAGE_DELAY_SECONDS
-) -> None:
+) -> CorrectedTable:
     """Append each cart add once, with the earliest checkout of its session and product within reach, if any.
 
     A stream-stream join would pair every add with every checkout of a busy cart. Here the state only
     holds each event back until its window closes. Windows are twice as long as the reach and overlap by
     half, and an add joins the one that starts with it, so they come out with every checkout that could
-    match. An as-of join then settles them.
+    match. An as-of join then settles them. The returned table also has the events that came after the delay.
     """
-    cart = ["session_id", "product_id"]
     events = run.read().where("event_type IN ('add_to_cart', 'checkout') AND product_id IS NOT NULL")
+    events = events.selectExpr(*_CART, "event_id", "event_time", "event_type = 'add_to_cart' AS is_add")
     held = (
         run.with_watermark(events, "event_time", delay_seconds)
         .select(
             F.window("event_time", f"{2 * within_seconds} seconds", f"{within_seconds} seconds"),
-            *cart,
+            *_CART,
             "event_id",
-            *named(micros="unix_micros(event_time)", is_add="event_type = 'add_to_cart'"),
+            "is_add",
+            *named(micros="unix_micros(event_time)"),
         )
         .where(f"NOT is_add OR micros < unix_micros(window.start) + {within_seconds * MICROS_PER_SECOND}")
-        .groupBy("window", *cart, "event_id", "micros", "is_add")
+        .groupBy("window", *_CART, "event_id", "micros", "is_add")
         .count()
-        .selectExpr("window.start AS opened", *cart, "event_id", "timestamp_micros(micros) AS event_time", "is_add")
+        .selectExpr("window.start AS opened", *_CART, "event_id", "timestamp_micros(micros) AS event_time", "is_add")
     )
 
-    def settle(batch: DataFrame, _batch_id: int) -> DataFrame:
-        released = Lake(batch.sparkSession, run.checkpoint).write("released", batch)
-        matched = as_of_join(
-            released.where("is_add"),
-            released.where("NOT is_add"),
-            key=["opened", *cart],
-            row_time="event_time",
-            event_time="event_time",
-            within_seconds=within_seconds,
-            forward=True,
-            name="checkout",
-        )
-        return matched.selectExpr(
-            "event_id",
-            *cart,
-            "event_time AS added_at",
-            "checkout.event_id AS checkout_event_id",
-            "checkout.event_time AS checkout_at",
-        )
+    def deliver(released: DataFrame, _events: DataFrame, batch_id: int) -> None:
+        write_batch_folder(_settle(released, ["opened", *_CART], within_seconds), folder, batch_id)
 
-    run.execute({"carts": to_batch_folders(held, folder, settle)})
+    execute_keeping_input(run, held, events, "event_time", deliver)
+    emitted = partial(read_batch_folders, run.spark, folder)
+    return CorrectedTable(run, emitted, lambda stored: _settle(stored.distinct(), _CART, within_seconds), _CART)
+
+
+def _settle(events: DataFrame, key: list[str], within_seconds: int) -> DataFrame:
+    matched = as_of_join(
+        events.where("is_add"),
+        events.where("NOT is_add"),
+        key=key,
+        row_time="event_time",
+        event_time="event_time",
+        within_seconds=within_seconds,
+        forward=True,
+        name="checkout",
+    )
+    return matched.selectExpr(
+        "event_id",
+        *_CART,
+        "event_time AS added_at",
+        "checkout.event_id AS checkout_event_id",
+        "checkout.event_time AS checkout_at",
+    )
 
 
 def rank_trending_products(
@@ -73,40 +80,43 @@ def rank_trending_products(
     length: str = "1 hour",
     step: str = "15 minutes",
     delay_seconds: int = STORAGE_DELAY_SECONDS,
-) -> KeyedTable:
+) -> CorrectedTable:
     """Keep the products viewed by the most sessions per sliding window in the table under ``root``.
 
-    Rankings are refreshed with every batch and corrected when late views come. Counts only grow, so a
-    window's new leaders are among its stored leaders and the products whose counts just changed.
-    ``length`` must be a multiple of ``step``. Returns the table.
+    Rankings are refreshed with every batch. Counts only grow, so a window's new leaders are among its stored leaders
+    and the products whose counts just changed. The returned table also has the views that came after the delay.
     """
     rankings = KeyedTable(run.spark, root, ("window_start", "trend_rank"))
     views = run.read().where("event_type = 'page_view' AND product_id IS NOT NULL")
-    counts = (
-        views.withWatermark("event_time", f"{delay_seconds} seconds")
-        .select(F.window("event_time", step).alias("step"), "product_id", "session_id")
-        .selectExpr("*", f"spark_partition_id() % {VIEW_SALTS} AS salt")
-        .dropDuplicates()
-        .select(F.window("step", length, step), "product_id", "session_id")
-        .dropDuplicates()
-        .groupBy("window", "product_id")
-        .count()
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "product_id", "count AS session_count")
-    )
+    views = views.select("event_time", "product_id", "session_id")
 
-    def leaders(candidates: DataFrame) -> DataFrame:
-        return top_per_key(candidates, ["window_start"], "session_count DESC, product_id", count, "trend_rank")
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return rows.select(F.window("event_time", length, step), "product_id", "session_id")
 
-    def refresh(batch: DataFrame, _batch_id: int) -> None:
-        ranked = leaders(batch)
+    def session_counts(windowed: DataFrame) -> DataFrame:
+        counts = windowed.dropDuplicates().groupBy("window", "product_id").agg(*named(session_count="count(*)"))
+        return counts.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
+
+    def leaders(counts: DataFrame) -> DataFrame:
+        ranked = top_per_key(counts, ["window_start"], "session_count DESC, product_id", count, "trend_rank")
+        return ranked.select("window_start", "window_end", "trend_rank", "product_id", "session_count")
+
+    def refresh(counts: DataFrame, _views: DataFrame, _batch_id: int) -> None:
+        ranked = leaders(counts)
         if rankings.exists():
-            changed = Lake(run.spark, run.checkpoint).write("changed", ranked)
             ranked = leaders(
-                changed.unionByName(rankings.read().join(changed, "window_start", "left_semi"))
+                ranked.unionByName(rankings.read_near(counts).join(ranked, "window_start", "left_semi"))
                 .groupBy("window_start", "window_end", "product_id")
                 .agg(*named(session_count="max(session_count)"))
             )
-        rankings.upsert(ranked.select("window_start", "window_end", "trend_rank", "product_id", "session_count"))
+        rankings.upsert(ranked)
 
-    run.execute({"rankings": counts.writeStream.outputMode("update").foreachBatch(refresh)}, NO_EMPTY_BATCHES)
-    return rankings
+    changed = session_counts(in_windows(views.withWatermark("event_time", f"{delay_seconds} seconds")))
+    execute_keeping_input(run, changed, views, "event_time", refresh, "update", NO_EMPTY_BATCHES)
+    return CorrectedTable(
+        run,
+        emitted=rankings.read,
+        compute=lambda windowed: leaders(session_counts(windowed)),
+        key=["window_start"],
+        keyed=lambda stored: in_windows(stored).selectExpr("*", "window.start AS window_start"),
+    )

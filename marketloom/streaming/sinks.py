@@ -1,18 +1,28 @@
 """Stream outputs. The two folder sinks hold each row exactly once, however often a batch is replayed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 BATCH = "batch_id"
-# The console shows 20 rows of a batch unless it is told otherwise.
-_ALL_ROWS = 2**31 - 1
 
 
-def to_console(rows: DataFrame) -> DataStreamWriter:
-    """Print every row in full. For watching a job; it gathers each batch in one process."""
-    return rows.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch once for the length of a block, however many jobs use it."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print a frame of one column, for watching a job. Only one partition at a time is fetched."""
+    for (line,) in lines.toLocalIterator():
+        print(line)
 
 
 def to_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataStreamWriter:
@@ -21,18 +31,16 @@ def to_folder(rows: DataFrame, folder: str, *partition_by: str) -> DataStreamWri
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def to_batch_folders(rows: DataFrame, folder: str, finish: Callable[[DataFrame, int], DataFrame]) -> DataStreamWriter:
-    """Append ``finish(batch, batch_id)`` to a Parquet folder, for last steps that only batches can take.
-
-    Each batch has a partition of its own, which a replay overwrites.
-    """
+def write_batch_folder(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch to a partition of its own, which a replay overwrites."""
+    rows.write.parquet(f"{folder}/{BATCH}={batch_id}", "overwrite")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch, batch_id).write.parquet(f"{folder}/{BATCH}={batch_id}", "overwrite")
 
-    return rows.writeStream.foreachBatch(write)
+def to_batch_folders(rows: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """Append ``finish(batch)`` to a Parquet folder, for last steps that only batches can take."""
+    return rows.writeStream.foreachBatch(lambda batch, batch_id: write_batch_folder(finish(batch), folder, batch_id))
 
 
 def read_batch_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything that ``to_batch_folders`` has written."""
+    """Everything that ``write_batch_folder`` has written."""
     return spark.read.parquet(folder).drop(BATCH)

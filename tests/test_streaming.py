@@ -11,7 +11,6 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from marketloom.clickstream.summaries import BotRule, decode_summaries, flatten_summaries
-from marketloom.errors import RowsLost
 from marketloom.plans.order_changes import open_orders_table
 from marketloom.plans.queries import upsert_orders
 from marketloom.schema import CLICK_EVENT_SCHEMA, CLICK_MESSAGE_SCHEMA, ORDER_EXPORT_SCHEMA
@@ -19,7 +18,7 @@ from marketloom.sources.dataset import Dataset
 from marketloom.sources.topics import FolderTopic, ParquetFolder
 from marketloom.streaming import alerts, ingest, queries, sessions, shopping
 from marketloom.streaming.run import StreamRun, Until
-from marketloom.streaming.sinks import read_batch_folders
+from marketloom.streaming.sinks import BATCH, read_batch_folders
 from tests.comparison import ask, assert_matches_sql, rows_of
 from tests.odd_data import START, odd_tables, write_table
 
@@ -98,7 +97,7 @@ def test_arrival_summaries(spark, odd_data, deliver, out, aside):
     deliver("click_messages", lambda run: sessions.summarise_by_arrival(run, out, aside), some_are_out)
     assert_matches_sql(summaries_in(spark, out), queries.session_summary_stream, odd_data)
     invalid = "SELECT * EXCLUDE body FROM judged_messages WHERE reason IS NOT NULL"
-    assert rows_of(spark.read.parquet(aside)) == ask(invalid, odd_data)
+    assert rows_of(read_batch_folders(spark, aside)) == ask(invalid, odd_data)
 
 
 def test_event_time_summaries(spark, odd_data, deliver, out, aside):
@@ -112,7 +111,7 @@ def test_event_time_summaries(spark, odd_data, deliver, out, aside):
 
 def test_session_status(odd_data, deliver, out):
     table = deliver("click_messages", lambda run: sessions.track_session_status(run, out))
-    assert_matches_sql(table.read(), queries.session_status_stream, odd_data)
+    assert_matches_sql(table.read().drop(BATCH), queries.session_status_stream, odd_data)
 
 
 def test_bot_alerts(spark, odd_data, deliver, out):
@@ -134,7 +133,7 @@ def test_idle_sessions(spark, odd_data, deliver, out):
         assert spark.read.parquet(out).count() > 0
 
     deliver("click_events", lambda run: sessions.close_idle_sessions(run, out, delay_seconds=DELAY), some_are_out)
-    assert_matches_sql(spark.read.parquet(out), queries.session_gap_stream, odd_data)
+    assert_matches_sql(read_batch_folders(spark, out), queries.session_gap_stream, odd_data)
 
 
 def test_landing(spark, odd_data, deliver, out, aside):
@@ -192,15 +191,18 @@ def test_a_paced_source_is_read_to_its_end_before_windows_are_drained(spark, tmp
     run = StreamRun(topic, str(tmp_path / "checkpoint"), Until.DRAINED)
     sessions.summarise_by_arrival(run, out)
     assert [row.event_count for row in summaries_in(spark, out).collect()] == [3]
-    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/summaries/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/results/offsets/0").read_text()
 
     write_table(tmp_path / "in" / "after_the_end.parquet", "click_messages", [message(3, 100)])
-    with pytest.raises(RowsLost):
-        sessions.summarise_by_arrival(run, out)
+    whole = decode_summaries(sessions.summarise_by_arrival(run, out).read())
+    assert rows_of(whole.select("event_count")) == [(1,), (3,)]
 
 
-def test_wall_clock_replay_counts_every_valid_message(spark, odd_data):
-    counts = queries.session_summary_wall_clock(spark, odd_data).groupBy("session_id").sum("event_count")
+@pytest.mark.parametrize("pace", [250, queries.MESSAGES_PER_WINDOW])
+def test_wall_clock_replay_counts_every_valid_message_at_its_pace(spark, odd_data, pace):
+    summaries = queries.session_summary_wall_clock(spark, odd_data, pace=pace, rule=BotRule(seconds=4))
+    assert max(count for _, count in summaries.groupBy("window_start").sum("event_count").collect()) <= pace
+    counts = summaries.groupBy("session_id").sum("event_count")
     assert rows_of(counts) == ask("SELECT session_id, count(*) FROM valid_messages GROUP BY ALL", odd_data)
 
 
