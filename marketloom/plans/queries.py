@@ -16,6 +16,7 @@ from marketloom.sources import catalog
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.lake import Lake
 from marketloom.sources.scratch import scratch_folder
+from marketloom.warehouse.refresh import refresh_warehouse
 
 ORDERS_BY_STATUS = """
     SELECT order_status,
@@ -36,7 +37,8 @@ def load_dataset_strict(spark: SparkSession, data_dir: str, output: str | None =
 def load_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every line that the load leaves out, with the reason, so that the source can be corrected."""
     quarantine = Lake(spark, output or scratch_folder(spark, "quarantine"))
-    return load.write_quarantine(load.judge_files(Dataset(spark, data_dir).all_lines()), quarantine)
+    _, faulty = load.sort_out(Dataset(spark, data_dir).all_lines(), quarantine)
+    return load.list_faults(faulty)
 
 
 def bronze_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -106,6 +108,13 @@ def stg_order_reviews(spark: SparkSession, data_dir: str, output: str | None = N
     return _stage_one(spark, data_dir, output, "order_reviews")
 
 
+def warehouse_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stage the loaded rows, rebuild the fact tables from the views, and publish them if all pass their tests."""
+    output = output or scratch_folder(spark, "lake")
+    _stage(spark, data_dir, output, TABLES)
+    return refresh_warehouse(spark, f"{output}/warehouse")
+
+
 def upsert_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the daily exports into the stored orders table, and say what happened to each order."""
     data, output = Dataset(spark, data_dir), output or scratch_folder(spark, "orders")

@@ -16,7 +16,7 @@ from marketloom.sources.scratch import materialize
 
 def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each product's ``category``: its English name, or the original one where there is no translation."""
-    return lookup(products, categories, "product_category_name").selectExpr(
+    return lookup(products, categories, "product_category_name", row_id="product_id").selectExpr(
         "product_id", "coalesce(product_category_name_english, product_category_name) AS category"
     )
 
@@ -33,12 +33,13 @@ def order_facts(
     """One row per order with its buyer, item and payment totals, latest review score and delivery.
 
     The latest review is the one answered last; ties go to the earliest line where reviews carry
-    ``line_no``, and to the greatest review id otherwise.
+    ``line_no``, and to the smallest review id otherwise.
     """
     sold = items.groupBy("order_id").agg(*named(units="count(*)", price="sum(price)", freight="sum(freight_value)"))
-    tie_break = "-line_no" if "line_no" in reviews.columns else "review_id"
+    tie_break = "line_no" if "line_no" in reviews.columns else "review_id"
+    age = "TIMESTAMP_NTZ '1970-01-01 00:00:00' - review_answer_timestamp"
     scores = reviews.groupBy("order_id").agg(
-        *named(review_score=f"max_by(review_score, struct(review_answer_timestamp, {tie_break}))")
+        *named(review_score=f"min_by(review_score, struct(review_answer_timestamp IS NULL, {age}, {tie_break}))")
     )
     by_order = with_paid_total(orders, payments).join(sold, "order_id", "left").join(scores, "order_id", "left")
     return lookup(by_order, customers, "customer_id").selectExpr(
