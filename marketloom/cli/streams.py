@@ -1,8 +1,10 @@
 """Commands that publish clicks and run the streaming jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
-from marketloom.cli.options import Command, open_topic, option
+from marketloom.cli.options import Command, open_topic, option, setting
 from marketloom.clickstream.messages import encode_events
 from marketloom.clickstream.summaries import DEFAULT_RULE, BotRule
 from marketloom.errors import MarketloomError
@@ -11,34 +13,38 @@ from marketloom.plans.order_changes import open_orders_table
 from marketloom.schema import CLICK_EVENT_SCHEMA, ORDER_EXPORT_SCHEMA
 from marketloom.sources.topics import ParquetFolder
 from marketloom.streaming import alerts, ingest, sessions, shopping
+from marketloom.streaming.late_rows import CorrectedTable
 from marketloom.streaming.run import StreamRun, Until
 
 
-def publish(spark: SparkSession, events: str, topic: str) -> None:
+def publish(spark: SparkSession, events: str, topic: str, **kafka) -> None:
     """Publish stored click records to the topic as JSON messages."""
-    open_topic(spark, topic).publish(encode_events(spark.read.parquet(events)))
+    open_topic(spark, topic, **kafka).publish(encode_events(spark.read.parquet(events)))
 
 
 def summarise(
     spark: SparkSession,
     clock: str,
-    output: str | None,
+    output: str,
     quarantine: str | None,
     threshold: int,
     window: int,
     delay: int,
+    console: bool,
+    save: str | None,
     **run,
 ) -> None:
     """Summarise each session per window and flag bot-like activity."""
     stream, rule = _run(spark, **run), BotRule(threshold, window)
-    if clock == "wall":
-        sessions.summarise_by_wall_clock(stream, output, quarantine, rule)
-    elif clock == "arrival":
-        sessions.summarise_by_arrival(stream, output, quarantine, rule, delay_seconds=delay)
-    elif quarantine:
-        sessions.summarise_by_event_time(stream, output, quarantine, rule, delay_seconds=delay)
-    else:
+    if clock == "event" and not quarantine:
         raise MarketloomError("Event time needs --quarantine for the messages that come too late")
+    if clock != "wall":
+        job = sessions.summarise_by_arrival if clock == "arrival" else sessions.summarise_by_event_time
+        _save(job(stream, output, quarantine, rule, delay_seconds=delay, console=console), save)
+    elif save:
+        raise MarketloomError("Nothing is late by the wall clock, so --output is whole and there is nothing to --save")
+    else:
+        sessions.summarise_by_wall_clock(stream, output, quarantine, rule, console)
 
 
 def track_sessions(spark: SparkSession, output: str, threshold: int, window: int, **run) -> None:
@@ -67,19 +73,22 @@ def enrich_clicks(spark: SparkSession, output: str, lake: str, **run) -> None:
     ingest.enrich_clicks(_run(spark, **run), output, *tables)
 
 
-def close_sessions(spark: SparkSession, output: str, **run) -> None:
+def close_sessions(spark: SparkSession, output: str, delay: int, save: str | None, **run) -> None:
     """Close sessions after 30 minutes of inactivity."""
-    sessions.close_idle_sessions(_run(spark, schema=CLICK_EVENT_SCHEMA, **run), output)
+    stream = _run(spark, schema=CLICK_EVENT_SCHEMA, **run)
+    _save(sessions.close_idle_sessions(stream, output, delay_seconds=delay), save)
 
 
-def match_carts(spark: SparkSession, output: str, **run) -> None:
+def match_carts(spark: SparkSession, output: str, delay: int, save: str | None, **run) -> None:
     """Match each cart add with its checkout, or report it as abandoned."""
-    shopping.match_carts_to_checkouts(_run(spark, schema=CLICK_EVENT_SCHEMA, **run), output)
+    stream = _run(spark, schema=CLICK_EVENT_SCHEMA, **run)
+    _save(shopping.match_carts_to_checkouts(stream, output, delay_seconds=delay), save)
 
 
-def rank_trending(spark: SparkSession, output: str, **run) -> None:
+def rank_trending(spark: SparkSession, output: str, delay: int, save: str | None, **run) -> None:
     """Keep the most viewed products of the past hour."""
-    shopping.rank_trending_products(_run(spark, schema=CLICK_EVENT_SCHEMA, **run), output)
+    stream = _run(spark, schema=CLICK_EVENT_SCHEMA, **run)
+    _save(shopping.rank_trending_products(stream, output, delay_seconds=delay), save)
 
 
 def merge_orders(spark: SparkSession, output: str, lake: str, quarantine: str, **run) -> None:
@@ -96,12 +105,21 @@ def _run(
     interval: str,
     batch_limit: int | None,
     schema: str | None = None,
+    kafka_options: Sequence[tuple[str, str]] = (),
 ) -> StreamRun:
     """A run over the topic ``source``, or with a ``schema`` over that folder of Parquet files."""
-    stream = ParquetFolder(spark, source, schema, batch_limit) if schema else open_topic(spark, source, batch_limit)
+    if schema:
+        stream = ParquetFolder(spark, source, schema, batch_limit)
+    else:
+        stream = open_topic(spark, source, batch_limit, kafka_options=kafka_options)
     return StreamRun(stream, checkpoint, Until(until), interval)
 
 
+def _save(table: CorrectedTable, folder: str | None) -> None:
+    if folder:
+        table.read().write.parquet(folder)
+
+
 TOPIC_HELP = "kafka://host:port[/topic], or a folder standing in for it"
 RUN = (
     option("--checkpoint", "folder on shared storage from which the job resumes"),
@@ -109,7 +127,15 @@ RUN = (
     option("--interval", "pause between a live run's batches", default=StreamRun.interval),
     option("--batch-limit", "most files, or Kafka messages, per batch", type=int, default=None),
 )
-FROM_TOPIC = (option("--topic", TOPIC_HELP, dest="source"), *RUN)
+KAFKA = option(
+    "--kafka-option",
+    "a setting of the Kafka connector, such as kafka.group.id=NAME or kafka.security.protocol=SSL; may be repeated",
+    type=setting,
+    action="append",
+    dest="kafka_options",
+    default=[],
+)
+FROM_TOPIC = (option("--topic", TOPIC_HELP, dest="source"), KAFKA, *RUN)
 FROM_EVENTS = (option("--events", "folder where Parquet click records arrive", dest="source"), *RUN)
 FROM_EXPORTS = (option("--exports", "folder where Parquet order exports arrive", dest="source"), *RUN)
 RULE = (
@@ -117,18 +143,29 @@ RULE = (
     option("--window", "window length in seconds", type=int, default=DEFAULT_RULE.seconds),
 )
 OUTPUT = option("--output", "folder for the results")
+DELAY_HELP = "seconds that a window waits for rows that come out of order"
+STORAGE_DELAY = option("--delay", DELAY_HELP, type=int, default=sessions.STORAGE_DELAY_SECONDS)
+SAVE = option("--save", "when the run ends, write all results, corrected for late rows, to this folder", default=None)
 QUARANTINE = option("--quarantine", "folder for the input that is set aside")
 LAKE = option("--lake", "root folder of the lake that holds the order tables")
 
 COMMANDS = (
-    Command(publish, option("--events", "Parquet click records"), option("--topic", TOPIC_HELP)),
+    Command(
+        publish,
+        option("--events", "Parquet click records"),
+        option("--topic", TOPIC_HELP),
+        option("--key-by-session", "keep each session in one Kafka partition", action="store_true", default=False),
+        KAFKA,
+    ),
     Command(
         summarise,
         *FROM_TOPIC,
         *RULE,
         option("--clock", "the time that windows follow", choices=["arrival", "event", "wall"], default="arrival"),
-        option("--delay", "seconds that arrivals may run backwards", type=int, default=sessions.ARRIVAL_SKEW_SECONDS),
-        option("--output", "folder for the summaries; without it they are printed", default=None),
+        option("--delay", DELAY_HELP, type=int, default=sessions.ARRIVAL_SKEW_SECONDS),
+        OUTPUT,
+        SAVE,
+        option("--console", "also print each summary", action="store_true", default=False),
         option("--quarantine", "folder for invalid messages; without it the first stops the job", default=None),
     ),
     Command(track_sessions, *FROM_TOPIC, *RULE, OUTPUT),
@@ -136,8 +173,8 @@ COMMANDS = (
     Command(land_clicks, *FROM_TOPIC, OUTPUT, QUARANTINE),
     Command(dedupe_clicks, *FROM_TOPIC, OUTPUT),
     Command(enrich_clicks, *FROM_TOPIC, OUTPUT, LAKE),
-    Command(close_sessions, *FROM_EVENTS, OUTPUT),
-    Command(match_carts, *FROM_EVENTS, OUTPUT),
-    Command(rank_trending, *FROM_EVENTS, OUTPUT),
+    Command(close_sessions, *FROM_EVENTS, OUTPUT, STORAGE_DELAY, SAVE),
+    Command(match_carts, *FROM_EVENTS, OUTPUT, STORAGE_DELAY, SAVE),
+    Command(rank_trending, *FROM_EVENTS, OUTPUT, STORAGE_DELAY, SAVE),
     Command(merge_orders, *FROM_EXPORTS, OUTPUT, LAKE, QUARANTINE),
 )

@@ -1,31 +1,43 @@
 """Clicks with their personal columns masked."""
 
+import os
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketloom.clickstream.sessions import distinct_events
+from marketloom.errors import MarketloomError
 from marketloom.functions import literal
 from marketloom.operators.joins import lookup
 
 IPV4_PATTERN = r"\A([0-9]{1,3}\.){3}[0-9]{1,3}\z"
+MASK_SECRET_VARIABLE = "MARKETLOOM_MASK_SECRET"
+
+
+def secret_from_environment() -> str:
+    if not (secret := os.environ.get(MASK_SECRET_VARIABLE)):
+        raise MarketloomError(f"Set {MASK_SECRET_VARIABLE}")
+    return secret
 
 
 def mask_personal_data(events: DataFrame, customers: DataFrame, secret: str) -> DataFrame:
     """One row per event with a token in place of the account, a coarse zip area and a /24 network.
 
     The token is the SHA-256 of ``secret`` followed by the person's id, so one person's events stay
-    linkable across accounts and nobody without the secret can recompute it. The secret is part of the
-    query plan; ``spark.sql.redaction.string.regex`` keeps it out of logged plans.
+    linkable across accounts and nobody without the secret can recompute it. The secret travels as a table of
+    one row and not as a literal, so it appears in no printed plan and no event log.
     """
     if not secret:
         raise ValueError("The masking secret must not be empty")
-    persons = customers.selectExpr(
+    hidden = events.sparkSession.createDataFrame(pa.table({"secret": [secret]})).scalar()
+    persons = customers.withColumn("_secret", hidden).selectExpr(
         "customer_id",
-        f"sha2({literal(secret)} || customer_unique_id, 256) AS person_token",
+        "sha2(_secret || customer_unique_id, 256) AS person_token",
         "left(customer_zip_code_prefix, 2) AS zip_area",
         "customer_state",
     )
     network = f"IF(ip_address RLIKE {literal(IPV4_PATTERN)}, substring_index(ip_address, '.', 3) || '.0', NULL)"
     clicks = distinct_events(events, "event_type", "event_time", "customer_id", f"{network} AS ip_network")
-    return lookup(clicks, persons, "customer_id").select(
+    return lookup(clicks, persons, "customer_id", row_id="event_id").select(
         "event_id", "event_type", "event_time", "person_token", "zip_area", "customer_state", "ip_network"
     )

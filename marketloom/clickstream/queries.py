@@ -12,9 +12,6 @@ from marketloom.sources.lake import Lake
 from marketloom.sources.scratch import scratch_folder
 from marketloom.sources.topics import FolderTopic
 
-# For demonstrations only: anyone can recompute the tokens made with it.
-DEMO_SECRET = "demo-secret:"
-
 
 def publish_click_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every stored click as a JSON message to a folder topic, and describe what it then holds."""
@@ -130,9 +127,9 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_personal_data(
-    spark: SparkSession, data_dir: str, output: str | None = None, secret: str = DEMO_SECRET
+    spark: SparkSession, data_dir: str, output: str | None = None, secret: str | None = None
 ) -> DataFrame:
     """Publish ``analytics.masked_clicks``: clicks without personal columns, still linkable per person."""
-    data = Dataset(spark, data_dir)
+    data, secret = Dataset(spark, data_dir), privacy.secret_from_environment() if secret is None else secret
     masked = privacy.mask_personal_data(data.click_events(), data.keyed("customers"), secret)
     return publish_table(masked, "masked_clicks", output or scratch_folder(spark, "warehouse"))

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from marketloom.clickstream import queries
+from marketloom.clickstream import privacy, queries
 from marketloom.clickstream.messages import CLICK_COLUMNS, encode_events, shape_events, valid_clicks
 from marketloom.clickstream.summaries import encode_summaries, summarise_windows
 from marketloom.schema import CLICK_EVENT_SCHEMA
@@ -72,6 +72,21 @@ def test_only_a_sixth_event_in_one_window_is_bot_like(spark):
     ]
 
 
+def test_the_secret_is_in_no_printed_or_logged_plan(spark, odd_data):
+    data = Dataset(spark, odd_data)
+    masked = privacy.mask_personal_data(data.click_events(), data.keyed("customers"), "hush-hush")
+    assert any(row.person_token for row in masked.collect())
+    execution = masked._jdf.queryExecution()
+    # The event log holds the printed plans and this tree of their nodes.
+    planner = getattr(spark._jvm, "org.apache.spark.sql.execution.SparkPlanInfo$")
+    nodes, texts = [getattr(planner, "MODULE$").fromSparkPlan(execution.executedPlan())], [execution.toString()]
+    while nodes:
+        node = nodes.pop()
+        texts += [node.simpleString(), node.metadata().toString()]
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    assert "sha2" in str(texts) and "hush" not in str(texts)
+
+
 def test_tokens_depend_on_the_secret_which_is_never_published(spark, odd_data):
     one, other = (rows_of(queries.mask_personal_data(spark, odd_data, secret=key)) for key in ("it's-one", "other"))
     assert {row[3] for row in one} & {row[3] for row in other} == {None}

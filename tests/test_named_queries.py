@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from marketloom.cli.named_queries import QUERIES
+from marketloom.clickstream.privacy import MASK_SECRET_VARIABLE
 from marketloom.plain_sql import plain_sql
 from marketloom.warehouse.facts import FACT_TABLES
 from tests.comparison import assert_matches_sql
@@ -14,7 +15,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 def uses_the_catalog(name: str) -> bool:
-    return QUERIES[name].__module__ == "marketloom.plans.queries" or name in (*FACT_TABLES, "mask_personal_data")
+    return QUERIES[name].__module__ == "marketloom.plans.queries" or name in FACT_TABLES
 
 
 @pytest.fixture(scope="module")
@@ -46,5 +47,7 @@ def test_query_matches_its_plain_sql(outcomes, request, name, data):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*WITH_SQL, "column_profile"}))
-def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_data, name):
+def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_data, monkeypatch, name):
+    # A secret made up for the test.
+    monkeypatch.setenv(MASK_SECRET_VARIABLE, "not-a-real-secret")
     assert QUERIES[name](spark, empty_data).collect() == []
