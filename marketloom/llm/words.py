@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketloom.llm.arrays import binary_column, bytes_of, join_rows
+from marketloom.llm.arrays import binary_column, bytes_of, join_rows, portions
 
 MEMO_BYTES = 48 * 1024 * 1024
-# Texts are best cut this many bytes at a time: each block costs a pass over the memo, but little memory.
-WORD_BLOCK_BYTES = 6 * 1024 * 1024
+# Texts are cut this many bytes at a time. Smaller blocks take less memory, but each costs a pass over the memo.
+WORD_BLOCK_BYTES = 4 * 1024 * 1024
+# New words are computed this many bytes at a time.
+COMPUTED_BYTES = 384 * 1024
 
 
 class Words(NamedTuple):
@@ -44,26 +46,26 @@ def cut_words(texts: pa.Array) -> Words:
 class WordMemo:
     """Remembers what ``compute`` made of each word, until ``MEMO_BYTES`` are full; it computes the others anew."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], portion: int = COMPUTED_BYTES):
         self._compute = compute
-        self._words = pa.array([], pa.string())
-        self._results = pa.array([], pa.binary())
+        self._portion = portion
+        # Both grow by chunks, so that what is remembered is never copied.
+        self._words = pa.chunked_array([], pa.string())
+        self._results = pa.chunked_array([], pa.binary())
 
     def of_words(self, words: pa.Array) -> pa.Array:
         """The binary result of each of these distinct words."""
         places = pc.index_in(self._words, value_set=words)
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
-        results = [self._results.filter(places.is_valid())]
-        if len(unknown):
-            new_words = words.take(unknown)
-            results.append(self._compute(new_words))
-            if self._words.nbytes + self._results.nbytes < MEMO_BYTES:
-                self._words = pa.concat_arrays([self._words, new_words])
-                self._results = pa.concat_arrays([self._results, results[-1]])
+        remembered, new_words = self._results.filter(places.is_valid()).chunks, words.take(unknown)
+        computed = [self._compute(new_words[part]) for part in portions(bytes_of(new_words)[1], self._portion)]
+        if computed and self._words.nbytes + self._results.nbytes < MEMO_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._results = pa.chunked_array([*self._results.chunks, *computed])
         order = np.empty(len(words), np.int64)
         order[np.concatenate([known, unknown])] = np.arange(len(words))
-        return pa.concat_arrays(results).take(order)
+        return pa.chunked_array(remembered + computed, pa.binary()).combine_chunks().take(order)
 
     def of_texts(self, texts: pa.Array) -> pa.Array:
         """For each text, the results of its words one after another."""
