@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketloom.errors import MarketloomError
 from marketloom.functions import named
-from marketloom.llm.arrays import binary_column, bytes_of, runs_of
+from marketloom.llm.arrays import binary_column, bytes_of
 from marketloom.llm.documents import TEXT
 from marketloom.llm.lattice import Lattice, PieceTrie
 from marketloom.llm.tasks import blocks_of, map_blocks, ship_library, shuffle_partitions
@@ -27,7 +27,8 @@ from marketloom.sources.scratch import materialize
 UNDETERMINED = "und"
 # With the vocabulary, this bounds the model that is collected and broadcast.
 MAX_LANGUAGES = 256
-SMOOTHING = 0.05
+# Each language spreads this share of its probability evenly over all pieces, for names, numbers and loan words.
+SMOOTHING = 0.1
 LATTICE_BYTES = 128 * 1024
 # A block's bytes times the number of languages, which is what the memory for scoring it follows.
 SCORED_BYTES = 32 * 1024 * 1024
@@ -35,41 +36,43 @@ SCORED_BYTES = 32 * 1024 * 1024
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probs`` has a row for each piece of ``trie`` and a column for each of the sorted ``languages``."""
+    """``log_probs`` has a row for each piece of ``trie`` and a column for each of the sorted ``languages``.
+
+    Any further column stands for text in none of them: it is never predicted, but takes its share of the probability.
+    """
 
     trie: PieceTrie
     languages: Sequence[str]
     log_probs: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """Each text's likeliest language and its posterior probability, all languages being equally likely before."""
+        """Each text's likeliest language and its posterior probability, all columns being equally likely before."""
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             readable = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
             texts = texts.take(readable)
             for block in blocks_of(texts, min(WORD_BLOCK_BYTES, SCORED_BYTES // len(self.languages))):
                 totals = self.log_likelihoods(texts[block])
-                best[readable[block]] = totals.argmax(axis=1)
-                scores[readable[block]] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+                odds = np.exp(totals - totals.max(axis=1, keepdims=True))
+                best[readable[block]] = totals[:, : len(self.languages)].argmax(axis=1)
+                scores[readable[block]] = odds[:, : len(self.languages)].max(axis=1) / odds.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row for each of these non-empty texts and a column for each language."""
         words = cut_words(texts)
-        by_word = bytes_of(self._memo.of_words(words.distinct))[0].view(np.float32).reshape(-1, len(self.languages))
+        by_word = bytes_of(self._memo.of_words(words.distinct))[0].view(np.float32).reshape(len(words.distinct), -1)
         starts = words.offsets[:-1]
         return np.column_stack([np.add.reduceat(column[words.index], starts, dtype=float) for column in by_word.T])
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._score_words)
+        return WordMemo(self._score_words, LATTICE_BYTES)
 
     def _score_words(self, words: pa.Array) -> pa.Array:
-        words = pc.utf8_lower(words)
-        lattices = (Lattice(self.trie, words[block]) for block in blocks_of(words, LATTICE_BYTES))
-        scores = np.concatenate([lattice.log_likelihoods(self.log_probs) for lattice in lattices], dtype=np.float32)
-        return binary_column(scores.ravel(), np.arange(len(words) + 1) * len(self.languages))
+        scores = Lattice(self.trie, pc.utf8_lower(words)).log_likelihoods(self.log_probs).astype(np.float32)
+        return binary_column(scores.ravel(), np.arange(len(words) + 1) * scores.shape[1])
 
 
 def fit_languages(
@@ -79,7 +82,8 @@ def fit_languages(
 
     ``sample_size`` bounds the expected number of texts per language that are learned from. They are picked by
     their hash, and copies count once. Rows without a label or a letter are ignored; with no others, the model
-    knows no language. ``pieces`` must include every single byte.
+    knows no language. Equally likely pieces stand for all that was not learned, so that a foreign script or noise
+    scores near 0. ``pieces`` must include every single byte.
     """
     spark, trie = labelled.sparkSession, PieceTrie(pieces)
     rows = labelled.selectExpr("CAST(lang AS string) AS lang", f"{TEXT} AS text")
@@ -88,14 +92,16 @@ def fit_languages(
     if len(sizes) > MAX_LANGUAGES:
         raise MarketloomError(f"The column lang holds more than {MAX_LANGUAGES} languages")
     rates = {language: sample_size / size for language, size in sorted(sizes)}
-    log_probs = np.full((len(pieces), len(rates)), -np.log(len(pieces)), np.float32)
+    uniform = np.full((len(pieces), 1), -np.log(len(pieces)), np.float32)
+    log_probs = uniform.repeat(len(rates), axis=1)
     if rates:
         word_counts = materialize(_count_words(_sample(rows, rates)), "word-counts")
         shared_trie = spark.sparkContext.broadcast(trie)
         for _ in range(iterations):
-            counts = _expected_counts(word_counts, shared_trie, log_probs) + SMOOTHING
-            log_probs = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-    return LanguageModel(trie, list(rates), log_probs)
+            counts = _expected_counts(word_counts, shared_trie, log_probs)
+            shares = np.divide(counts, counts.sum(axis=0), out=np.zeros_like(counts), where=counts > 0)
+            log_probs = np.log((1 - SMOOTHING) * shares + SMOOTHING / len(pieces)).astype(np.float32)
+    return LanguageModel(trie, list(rates), np.hstack([log_probs, uniform]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -136,16 +142,19 @@ def _sample(rows: DataFrame, rates: dict[str, float]) -> DataFrame:
 
 
 def _count_words(sample: DataFrame) -> DataFrame:
+    """The ``uses`` of each word per language. Every text weighs the same, so that a very long one cannot dominate."""
+
     def work(block: pa.RecordBatch) -> tuple:
         words = cut_words(block["text"])
-        languages = np.repeat(block["language"].to_numpy(), np.diff(words.offsets))
-        pairs = np.sort(words.index.astype(np.int64) * MAX_LANGUAGES + languages)
-        starts, counts = runs_of(pairs)
-        index, languages = np.divmod(pairs[starts], MAX_LANGUAGES)
-        return languages, pc.utf8_lower(words.distinct).take(index), counts
+        lengths = np.diff(words.offsets)
+        languages = np.repeat(block["language"].to_numpy(), lengths)
+        pairs, pair_of = np.unique(words.index.astype(np.int64) * MAX_LANGUAGES + languages, return_inverse=True)
+        index, languages = np.divmod(pairs, MAX_LANGUAGES)
+        uses = np.bincount(pair_of, np.repeat(1 / pc.binary_length(block["text"]).to_numpy(), lengths))
+        return languages, pc.utf8_lower(words.distinct).take(index), uses
 
     return (
-        map_blocks(sample, "text", work, "language bigint, word string, uses bigint")
+        map_blocks(sample, "text", work, "language bigint, word string, uses double")
         .repartition(shuffle_partitions(sample.sparkSession), "language", "word")
         .groupBy("language", "word")
         .agg(*named(uses="sum(uses)"))

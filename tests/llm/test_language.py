@@ -60,11 +60,13 @@ def test_odd_rows_get_a_learned_language_or_none(spark):
     examples = [("abab aba", "ab"), ("xyz zyx", "xy"), ("xyz zyx", "xz"), (None, "no"), ("123", "no"), ("abc", None)]
     model = fit_languages(with_clashes(frame(spark, "text string, lang string", examples * 2)), PIECES, iterations=1)
     assert model.languages == ["ab", "xy", "xz"]
-    docs = documents(spark, ODD_ROWS + [(30, "ABAB"), (31, "zyx xyz")])
+    docs = documents(spark, ODD_ROWS + [(30, "ABAB"), (31, "zyx xyz"), (32, "другой язык")])
     found = identify_languages(docs, model).collect()
     letterless = [(doc_id, "und", 0.0) for doc_id, text in ODD_ROWS if not any(map(str.isalpha, text or ""))]
     assert bag(row for row in found if row.lang_pred == "und") == bag(letterless)
-    assert {row.doc_id: (row.lang_pred, round(row.score, 2)) for row in found}[31] == ("xy", 0.5)
+    verdicts = {row.doc_id: (row.lang_pred, round(row.score, 2)) for row in found}
+    assert verdicts[31] == ("xy", 0.5)
+    assert verdicts[32][0] in model.languages and verdicts[32][1] == 0
     kept = keep_identified(docs, model, ["ab"], min_score=0.9)
     assert kept.dtypes == docs.dtypes
     assert bag(kept.select("doc_id")) == bag(row[:1] for row in found if row.lang_pred == "ab" and row.score >= 0.9)

@@ -20,14 +20,15 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     [(question,), *_] = stored(folder, "benchmark", "text")
     first, second = (" ".join(f"{stem}{number}" for number in range(300)) for stem in ("alpha", "omega"))
     added = [(100, first), (101, first.upper()), (102, second), (103, f"{second} end"), (104, f"Quiz: {question}")]
-    docs = with_clashes(frame(spark, DOCUMENTS, [(*row, None) for row in ODD_ROWS] + [(*row, "en") for row in added]))
+    unlabelled = [(105, "omega alpha word", None), (106, "совсем другой язык", None)]
+    docs = with_clashes(frame(spark, DOCUMENTS, [(*row, "en") for row in ODD_ROWS + added] + unlabelled))
     dropped = []
     for name, stage in corpus_pipeline.STAGES:
         kept = materialize(stage(spark, docs, folder), name)
         assert kept.dtypes == docs.dtypes or name == "byte_bpe"
         dropped.append(bag(docs.select("doc_id")) - bag(kept.select("doc_id")))
         docs = kept
-    assert dropped == [bag(zip(ids)) for ids in ([1, 2, 3, None, 2**62], [4, 100], [103], [104], [])]
+    assert dropped == [bag(zip(ids)) for ids in ([1, 2, 3, None, 2**62, 106], [4, 100], [103], [104], [])]
     assert docs.where("n_tokens = 0 OR length(ids) <> 4 * n_tokens").isEmpty()
 
 
