@@ -13,9 +13,10 @@ from marketloom.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are null, have no letter or are unclear.
+    """Learn the languages from the labelled documents, and keep those that are more likely than not in one of them.
 
-    A document needs no label of its own to stay. If none has a label, no language is known and none stays.
+    Null texts, texts without a letter, foreign scripts and noise go. A document needs no label of its own to stay,
+    but if none has a label, no language is known and none stays.
     """
     model = language.fit_languages(docs, byte_bpe.read_ranks(tokenizer_file(LANGUAGE_PIECES)))
     return language.keep_identified(docs, model)
