@@ -6,11 +6,13 @@ so a run that stops halfway is simply run again.
 
 import re
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from marketloom.errors import UnknownSource
-from marketloom.functions import literal
+from marketloom.functions import literal, named
 from marketloom.operators.reports import count_table_rows, settled, union_all
 from marketloom.plans.constraints import (
     DUPLICATE,
@@ -31,9 +33,23 @@ from marketloom.sources.storage import Location
 FILE_PATTERN = r"((raw_)?({names})|.+_({names})_dataset)(\.csv(\.gz|\.bz2)?)?"
 OTHER_NAMES = {CATEGORY_TRANSLATION.name: "product_category_name_translation"}
 
+_LINE_COUNTS = {
+    "rows_in": "count(*)",
+    "rows_duplicate": f"count_if(reason = '{DUPLICATE}')",
+    "rows_rejected": f"count_if(reason <> '{DUPLICATE}')",
+}
+
 Lines = Mapping[str, DataFrame]
 
 
+class SortedLines(NamedTuple):
+    """One table's lines to load, its quarantined lines, and how many came in, were left out or were added."""
+
+    good: DataFrame
+    faulty: DataFrame
+    counts: dict[str, int]
+
+
 def read_order_files(
     spark: SparkSession, folder: str, keep_overfull: bool = False, workspace: str | None = None
 ) -> dict[str, DataFrame]:
@@ -60,49 +76,46 @@ def load(lines: Lines, target: TableStore, quarantine: Lake) -> DataFrame:
     Returns one row per table: ``rows_in``, ``rows_duplicate``, ``rows_rejected``, ``rows_patched`` (added
     to the category lookup) and ``rows_out``, counted in the target.
     """
-    good, faulty = sort_out(lines, quarantine)
-    target.replace_order_tables({name: _table_rows(good[name], name) for name in TABLES})
-    counted = {
-        "rows_in": lines,
-        "rows_duplicate": {name: rows.where(f"reason = '{DUPLICATE}'") for name, rows in faulty.items()},
-        "rows_rejected": {name: rows.where(f"reason <> '{DUPLICATE}'") for name, rows in faulty.items()},
-        "rows_patched": {CATEGORY_TRANSLATION.name: good[CATEGORY_TRANSLATION.name].where("line_no IS NULL")},
-        "rows_out": in_parallel(quarantine.spark, target.read, TABLES),
-    }
-    return settled(count_table_rows(quarantine.spark, counted))
+    tables = sort_out(lines, quarantine)
+    target.replace_order_tables({name: _table_rows(tables[name].good, name) for name in TABLES})
+    audit = pa.Table.from_pylist([{"table_name": name, **table.counts} for name, table in tables.items()])
+    written = count_table_rows(quarantine.spark, {"rows_out": in_parallel(quarantine.spark, target.read, TABLES)})
+    return quarantine.spark.createDataFrame(audit.join(written.toArrow(), "table_name"))
 
 
-def sort_out(lines: Lines, quarantine: Lake) -> tuple[Lines, Lines]:
-    """Write each table's faulty lines to ``quarantine`` with their reason; return the good and the faulty lines.
+def sort_out(lines: Lines, quarantine: Lake) -> dict[str, SortedLines]:
+    """Write each table's faulty lines to ``quarantine`` with their reason, counting all lines on the way.
 
     Parents come first, so that a rejected parent makes orphans of its children. Only the faulty lines are stored: the
     good ones are what is left of ``lines``, with the patch of the category lookup.
     """
-    spark, good, faulty = quarantine.spark, {}, {}
+    spark, tables = quarantine.spark, {}
 
     def loaded_keys(name: str) -> DataFrame:
-        return good[name].select(*TABLES[name].key)
+        return tables[name].good.select(*TABLES[name].key)
 
-    def judge(name: str) -> None:
-        judged = judge_lines(flagged[name], TABLES[name], loaded_keys)
-        faulty[name] = quarantine.write(name, judged.where("reason IS NOT NULL"))
-        good[name] = lines[name].join(faulty[name], "line_no", "left_anti")
+    def judge(name: str) -> SortedLines:
+        audit, patched = Observation(), 0
+        judged = judge_lines(flagged[name], TABLES[name], loaded_keys).observe(audit, *named(**_LINE_COUNTS))
+        faulty = quarantine.write(name, judged.where("reason IS NOT NULL"))
+        good = lines[name].join(faulty, "line_no", "left_anti")
         if name == CATEGORY_TRANSLATION.name:
-            patch = materialize(loadable_category_patch(lines[PRODUCTS.name], good[name]), "patch")
-            good[name] = good[name].unionByName(patch, allowMissingColumns=True)
+            patch = materialize(loadable_category_patch(lines[PRODUCTS.name], good), "patch")
+            good, patched = good.unionByName(patch, allowMissingColumns=True), patch.count()
+        return SortedLines(good, faulty, {**audit.get, "rows_patched": patched})
 
     with temporary_workspace(spark, "duplicates") as workspace:
         flagged = flag_duplicates(lines, workspace)
         for wave in LOAD_WAVES:
-            in_parallel(spark, judge, (table.name for table in wave))
-    return good, faulty
+            tables.update(in_parallel(spark, judge, (table.name for table in wave)))
+    return tables
 
 
-def list_faults(faulty: Lines) -> DataFrame:
+def list_faults(tables: Mapping[str, SortedLines]) -> DataFrame:
     """One row per faulty line of any table: ``table_name``, ``line_no``, ``reason`` and ``column_name``."""
     return union_all(
-        rows.selectExpr(f"{literal(name)} AS table_name", "line_no", "reason", "column_name")
-        for name, rows in faulty.items()
+        table.faulty.selectExpr(f"{literal(name)} AS table_name", "line_no", "reason", "column_name")
+        for name, table in tables.items()
     )
 
 

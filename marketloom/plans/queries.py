@@ -37,8 +37,7 @@ def load_dataset_strict(spark: SparkSession, data_dir: str, output: str | None =
 def load_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every line that the load leaves out, with the reason, so that the source can be corrected."""
     quarantine = Lake(spark, output or scratch_folder(spark, "quarantine"))
-    _, faulty = load.sort_out(Dataset(spark, data_dir).all_lines(), quarantine)
-    return load.list_faults(faulty)
+    return load.list_faults(load.sort_out(Dataset(spark, data_dir).all_lines(), quarantine))
 
 
 def bronze_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ def read_csv_tables(
 
     Only empty fields are null. With ``keep_overfull``, a record with too many fields has its text in ``OVERFULL``.
     """
-    lines = {name: _lines(spark, files) for name, files in paths.items()}
+    lines = in_parallel(spark, lambda name: _lines(spark, paths[name]), paths)
     labelled = union_all(rows.selectExpr("*", f"{literal(name)} AS name") for name, rows in lines.items())
 
     def parse(name: str) -> DataFrame:
