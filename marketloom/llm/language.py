@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # Each language spreads this share of its probability evenly over all pieces, for names, numbers and loan words.
 SMOOTHING = 0.1
+# A longer word is learned from in parts, which a lattice advances side by side. It is always scored whole.
+LEARNED_WORD_CHARS = 500
 LATTICE_BYTES = 128 * 1024
 # A block's bytes times the number of languages, which is what the memory for scoring it follows.
 SCORED_BYTES = 32 * 1024 * 1024
@@ -155,6 +157,7 @@ def _count_words(sample: DataFrame) -> DataFrame:
 
     return (
         map_blocks(sample, "text", work, "language bigint, word string, uses double")
+        .withColumn("word", F.explode(F.regexp_extract_all("word", F.lit(f"(?s).{{1,{LEARNED_WORD_CHARS}}}"), 0)))
         .repartition(shuffle_partitions(sample.sparkSession), "language", "word")
         .groupBy("language", "word")
         .agg(*named(uses="sum(uses)"))
