@@ -13,6 +13,8 @@ from marketloom.streaming.run import StreamRun, Until
 Result = TypeVar("Result")
 
 SLICE_BYTES_PER_CORE = 32 * 1024 * 1024
+# Every state partition has a store to open and commit in every batch, which less input than this does not repay.
+MIN_BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
 
 
 def replay(
@@ -25,9 +27,10 @@ def replay(
     nothing is late, the watermark frees state as the replay advances, and a stopped replay resumes where it was.
     """
     spark, cores = backlog.spark, backlog.spark.sparkContext.defaultParallelism
+    size = Location(spark, backlog.path).size()
     waiting, inbox = Location(spark, f"{folder}/waiting"), Location(spark, f"{folder}/inbox")
     if not inbox.exists():
-        slices = slices or 1 + math.ceil(Location(spark, backlog.path).size() / (cores * SLICE_BYTES_PER_CORE))
+        slices = slices or 1 + math.ceil(size / (cores * SLICE_BYTES_PER_CORE))
         rows = with_even_slices(backlog.read().selectExpr("*", f"{order} AS _order"), "_order", "part", slices)
         rows = rows.selectExpr("* EXCEPT (_order, part)", "format_string('%09d', int(part)) AS part")
         rows.hint("rebalance", "part").write.parquet(waiting.path, "overwrite", partitionBy="part")
@@ -37,7 +40,8 @@ def replay(
         (waiting / name).move_to(inbox / name.replace("=", "-"))
 
     source = replace(backlog, path=inbox.path, batch_limit=None, nested=True)
-    run = StreamRun(source, f"{folder}/checkpoint", Until.CAUGHT_UP, state_partitions=cores)
+    partitions = min(cores, 1 + size // MIN_BYTES_PER_STATE_PARTITION)
+    run = StreamRun(source, f"{folder}/checkpoint", Until.CAUGHT_UP, state_partitions=partitions)
     names = waiting.folder_names()
     for name in names[:-1]:
         deliver(name)
