@@ -1,18 +1,21 @@
 """Finding equal texts by merging sorted runs of their digests up a tree. Only built-in functions are used."""
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from marketloom.functions import named
 from marketloom.llm.documents import TEXT, keep_once
-from marketloom.llm.tasks import shuffle_partitions
 from marketloom.operators.joins import lookup
 from marketloom.sources.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
+KeyOf = Callable[[str], str]
 
 FAN_IN = 8
+# A run is held in segments, one row for each range of digests, of about this many entries at most.
+SEGMENT_ENTRIES = 1_024
 # ``lower`` is much faster than ``translate``, and does the same as long as a text is all ASCII.
 _FOLDED = f"""IF(octet_length({TEXT}) = length({TEXT}), lower({TEXT}),
                  translate({TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))"""
@@ -40,33 +43,77 @@ def drop_copies(docs: DataFrame, fold_case: bool = False, keep: Keep = "smallest
 
 
 def merge_runs(prints: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
-    """Reduce rows of ``doc_id``, ``digest`` and ``proof`` to each text's ``keep_id`` and ``group_size``.
+    """Reduce rows of ``doc_id``, ``digest`` and ``proof`` to each text's ``keep_id`` and ``group_size``."""
+    # Flipping all bits reverses the order of ids without overflow, and undoes itself.
+    flip = {"smallest": "", "largest": "~"}[keep]
+    root = root_run(prints.selectExpr("digest", "proof", f"{flip}doc_id AS rank"), fan_in)
+    entries = root.selectExpr("inline_outer(entries)")
+    return entries.selectExpr("digest", "proof", f"{flip}rank AS keep_id", "group_size")
 
-    Every partition starts as a run. At each level of a binomial tree of radix ``fan_in``, the runs whose numbers
-    differ only in their last digit are merged: sorted by digest, with neighbouring entries collapsed into the
-    one whose id ranks smallest. A short digest is not trusted, so entries collapse only if their proofs agree too.
 
-    A merged run is dealt over all tasks by digest, so no task holds the root. And however common a text is, at
-    most ``fan_in`` entries of it meet at any level above the leaves.
+def root_run(ranked: DataFrame, fan_in: int, segment_entries: int = SEGMENT_ENTRIES) -> DataFrame:
+    """The one sorted run of all ``digest`` and ``proof`` pairs, each with its smallest ``rank`` and ``group_size``.
+
+    Every partition starts as a run. At each level of a binomial tree of radix ``fan_in``, the runs whose numbers
+    differ only in their last digit are exchanged and merged. So however common a text is, at most ``fan_in`` entries
+    of it meet. A run is rows of a ``segment`` and its sorted ``entries``. Segments are cut finer as runs grow, so every
+    level is spread over all tasks and none holds the root.
     """
     if fan_in < 2:
         raise ValueError("A merge takes at least two runs")
-    rank = {"smallest": "doc_id", "largest": "~doc_id"}[keep]
-    runs = max(2, shuffle_partitions(prints.sparkSession))
-    entries = prints.selectExpr(
-        f"spark_partition_id() % {runs} AS run",
-        "digest",
-        "proof",
-        f"struct(doc_id IS NULL AS unnamed, {rank} AS rank, doc_id) AS keeper",
-        "1L AS group_size",
+    sizes = ranked.selectExpr("spark_partition_id() AS run").groupBy("run").agg(*named(size="count(*)"))
+    count, longest, total = (value or 1 for value in sizes.selectExpr("max(run) + 1", "max(size)", "sum(size)").first())
+    runs = _leaf_runs(ranked, count, _segmenting(longest, segment_entries))
+    while count > 1:
+        count, longest = -(-count // fan_in), min(total, longest * fan_in)
+        runs = _merge_level(runs, fan_in, _segmenting(longest, segment_entries))
+    return runs.select("segment", "entries")
+
+
+def _segmenting(run_entries: int, segment_entries: int) -> KeyOf:
+    """SQL for an entry's segment: as many leading bits of its digest as a run of that length needs."""
+    bits = max(1, (run_entries // segment_entries).bit_length())
+    return lambda entry: f"shiftright({entry}.digest, {64 - bits})"
+
+
+def _leaf_runs(ranked: DataFrame, count: int, segment_of: KeyOf) -> DataFrame:
+    """Each partition's sorted run. Its copies collapse before anything is shuffled or gathered."""
+    return (
+        ranked.selectExpr("*", f"spark_partition_id() % {count} AS run")
+        .groupBy("run", "digest", "proof")
+        .agg(*named(entry="struct(digest, proof, min(rank) AS rank, count(*) AS group_size)"))
+        .groupBy("run", *named(segment=segment_of("entry")))
+        .agg(*named(entries="sort_array(collect_list(entry))"))
+    )
+
+
+def _merge_level(runs: DataFrame, fan_in: int, segment_of: KeyOf) -> DataFrame:
+    """Merge each ``fan_in`` runs. A short digest is not trusted: neighbours collapse only if their proofs agree too."""
+    merged = (
+        _with_stretches(runs, segment_of)
+        .selectExpr(f"run div {fan_in} AS run", "explode_outer(stretches) AS piece")
+        .groupBy("run", *named(segment=segment_of("piece[0]")))
+        # Arrays of structs are ordered by a merge sort that finds the sorted pieces and merges them.
+        .agg(*named(entries="sort_array(flatten(collect_list(piece)))"))
+    )
+    collapsed = """struct(same[0].digest AS digest, same[0].proof AS proof, array_min(same.rank) AS rank,
+                          aggregate(same, 0L, (total, entry) -> total + entry.group_size) AS group_size)"""
+    return _with_stretches(merged, lambda entry: f"struct({entry}.digest, {entry}.proof)").selectExpr(
+        "run", "segment", f"transform(stretches, same -> {collapsed}) AS entries"
+    )
+
+
+def _with_stretches(runs: DataFrame, key_of: KeyOf) -> DataFrame:
+    """Cut the ``entries`` of each segment into ``stretches`` of neighbours with the same key.
+
+    No array is empty, yet they must be unnested by the outer generators. For the others Spark adds a test for
+    emptiness into which it inlines these expressions, so that they are computed again for every element.
+    """
+    is_cut = f"IF(place IN (0, size(entries)), true, {key_of('entries[place - 1]')} <> {key_of('entries[place]')})"
+    stretch = "slice(entries, cuts[number - 1] + 1, cuts[number] - cuts[number - 1])"
+    return runs.selectExpr("*", f"filter(sequence(0, size(entries)), place -> {is_cut}) AS cuts").selectExpr(
+        "run", "segment", f"transform(sequence(1, size(cuts) - 1), number -> {stretch}) AS stretches"
     )
-    while runs > 1:
-        # Spark takes the minimum of a struct by sorting, on both sides of the exchange.
-        entries = entries.groupBy("digest", "proof", *named(run=f"run div {fan_in}")).agg(
-            *named(keeper="min(keeper)", group_size="sum(group_size)")
-        )
-        runs = -(-runs // fan_in)
-    return entries.selectExpr("digest", "proof", "keeper.doc_id AS keep_id", "group_size")
 
 
 def _compared(fold_case: bool) -> str:

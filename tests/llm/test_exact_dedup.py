@@ -3,8 +3,7 @@
 import pytest
 
 from marketloom.llm import queries
-from marketloom.llm.exact_dedup import drop_copies, find_copies, merge_runs
-from marketloom.session import configured
+from marketloom.llm.exact_dedup import drop_copies, find_copies, merge_runs, root_run
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_ROWS, bag, documents
 
@@ -27,12 +26,22 @@ def test_groups_of_odd_rows(spark, keep, pick):
 
 def test_every_level_of_the_tree_keeps_colliding_digests_apart(spark):
     prints = spark.range(0, 900, 1, 9).selectExpr("id AS doc_id", "0L AS digest", "id % 3 AS proof")
-    with configured(spark, {"spark.sql.shuffle.partitions": "9"}):
-        merged = merge_runs(prints, "smallest", fan_in=2)
-        plan = merged._jdf.queryExecution().executedPlan().toString()
-        assert bag(merged) == bag((0, proof, proof, 300) for proof in range(3))
-    assert plan.count("Exchange hashpartitioning") == 4
-    assert "HashAggregate" not in plan
+    merged = merge_runs(prints, "smallest", fan_in=2)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert bag(merged) == bag((0, proof, proof, 300) for proof in range(3))
+    for_leaves, levels = 2, 4
+    assert plan.count("Exchange hashpartitioning") == for_leaves + levels
+
+
+@pytest.mark.parametrize(("partitions", "fan_in"), [(1, 8), (10, 3)])
+def test_the_root_is_one_sorted_run_in_small_segments_despite_a_flood_of_copies(spark, partitions, fan_in):
+    numbers = spark.range(0, 9_000, 1, partitions).selectExpr("id AS rank", "IF(id % 3 = 0, 0, id % 3000) AS proof")
+    segments = sorted(root_run(numbers.selectExpr("*", "xxhash64(proof) AS digest"), fan_in, 100).collect())
+    entries = [entry for segment in segments for entry in segment.entries]
+    assert entries == sorted(entries)
+    assert max(len(segment.entries) for segment in segments) <= 100
+    expected = [(0, 0, 3_000), *((proof, proof, 3) for proof in range(3_000) if proof % 3)]
+    assert sorted(entry[1:] for entry in entries) == expected
 
 
 def test_one_whole_row_of_each_group_stays(spark):
