@@ -1,7 +1,6 @@
 """Each distinct text as a set of word shingles, ordered by how many texts of the whole corpus have them.
 
-A row per shingle would shuffle many times the corpus. Instead texts are dealt into blocks by their digest. Each block
-sends each range of hashes one packed message with its counts, and is sent back the totals of just those shingles.
+Texts are dealt into blocks by their digest, and each block learns the totals of its shingles from ``frequencies``.
 """
 
 import math
@@ -16,7 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from marketloom.functions import named
-from marketloom.llm.arrays import GOLDEN, binary_column, bytes_of, offsets_of, ranges, runs_of
+from marketloom.llm.arrays import GOLDEN, bytes_of, offsets_of, ranges, runs_of
+from marketloom.llm.frequencies import COUNTS_SCHEMA, FAN_OUT, Hop, answer, read_levels
 from marketloom.llm.signatures import allowed_misses, signatures_of
 from marketloom.llm.tasks import arrow_schema, ship_library, shuffle_partitions
 
@@ -25,8 +25,6 @@ SET_SCHEMA = """digest binary, first_id bigint, copies bigint, node bigint, size
                 shared array<bigint>, signatures array<bigint>, indexed int"""
 
 _PACKED_SCHEMA = "digest binary, first_id bigint, copies bigint, packed binary"
-_COUNTS_SCHEMA = "block bigint, bucket bigint, keys binary, counts binary"
-_LEVELS_SCHEMA = "block bigint, bucket bigint, levels binary"
 
 
 class Shingled(NamedTuple):
@@ -63,7 +61,7 @@ def shingle(texts: pa.Array, width: int) -> Shingled:
     return Shingled(hashes, pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(texts) + 1) << 32))
 
 
-def ordered_sets(texts: DataFrame, text_bytes: int, width: int, percent: int) -> DataFrame:
+def ordered_sets(texts: DataFrame, text_bytes: int, width: int, percent: int, fan_out: int = FAN_OUT) -> DataFrame:
     """From rows of ``doc_id``, ``digest`` and ``text``, one row of ``SET_SCHEMA`` per distinct text.
 
     ``node`` numbers the text, ``first_id`` is the smallest id of its ``copies``, and ``size`` is that of its set.
@@ -83,9 +81,9 @@ def ordered_sets(texts: DataFrame, text_bytes: int, width: int, percent: int) ->
         .groupBy("block", "digest")
         .agg(*named(first_id="min(first_id)", copies="sum(copies)", packed="any_value(packed)"))
     )
-    counts = blocks.groupBy("block").applyInArrow(lambda block: _send_counts(block, width, count), _COUNTS_SCHEMA)
-    levels = counts.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(_answer_levels, _LEVELS_SCHEMA)
-    both = blocks.groupBy("block").cogroup(levels.groupBy("block"))
+    hop = Hop(count, fan_out)
+    counts = blocks.groupBy("block").applyInArrow(lambda block: _send_counts(block, width, hop), COUNTS_SCHEMA)
+    both = blocks.groupBy("block").cogroup(answer(counts, hop).groupBy("sender"))
     return both.applyInArrow(lambda block, answers: _order_sets(block, answers, width, percent, fields), SET_SCHEMA)
 
 
@@ -107,38 +105,15 @@ def _shingle_block(block: pa.Table, width: int) -> Shingled:
     return shingle(pa.array(list(texts), pa.binary()).view(pa.string()), width)
 
 
-def _send_counts(block: pa.Table, width: int, buckets: int) -> pa.Table:
-    """A hash's high half picks its bucket and its low half is its key. A collision only overstates a count."""
+def _send_counts(block: pa.Table, width: int, hop: Hop) -> pa.Table:
     sets = _shingle_block(block, width)
-    bucket_of = ((sets.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-    starts, lengths = runs_of(bucket_of)
-    counts = np.minimum(np.bincount(sets.members), np.iinfo(np.uint16).max).astype(np.uint16)
-    return pa.table(
-        {
-            "block": np.full(len(starts), block["block"][0].as_py()),
-            "bucket": bucket_of[starts],
-            "keys": binary_column(sets.hashes.astype(np.uint32), offsets_of(lengths)),
-            "counts": binary_column(counts, offsets_of(lengths)),
-        }
-    )
-
-
-def _answer_levels(messages: pa.Table) -> pa.Table:
-    """Add up a bucket's counts, and answer each key with the rounded-up binary logarithm of its total."""
-    keys, offsets = bytes_of(messages["keys"].combine_chunks())
-    counts = bytes_of(messages["counts"].combine_chunks())[0].view(np.uint16)
-    entries = np.sort(keys.view(np.int32).astype(np.int64) << 32 | np.arange(len(counts)))
-    order, (starts, lengths) = entries & 0xFFFFFFFF, runs_of(entries >> 32)
-    totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
-    levels = np.empty(len(counts), np.uint8)
-    levels[order] = np.repeat(np.ceil(np.log2(totals)).astype(np.uint8), lengths)
-    return messages.select(["block", "bucket"]).append_column("levels", binary_column(levels, offsets // 4))
+    return hop.messages(block["block"][0].as_py(), sets.hashes, np.bincount(sets.members))
 
 
 def _order_sets(block: pa.Table, answers: pa.Table, width: int, percent: int, fields: pa.Schema) -> pa.Table:
     block = block.sort_by("digest")
     sets = _shingle_block(block, width)
-    levels = np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)[sets.members]
+    levels = read_levels(answers)[sets.members]
     unique = np.diff(offsets_of(levels == 0)[sets.offsets])
 
     rows = block.drop_columns("packed").to_pylist()

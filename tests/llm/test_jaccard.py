@@ -6,7 +6,9 @@ from itertools import combinations
 import pytest
 
 from marketloom.llm import queries
+from marketloom.llm.documents import id_and_text
 from marketloom.llm.jaccard import drop_near_copies, find_near_copies
+from marketloom.llm.shingles import TEXT_BYTES_PER_BLOCK, ordered_sets
 from marketloom.llm.signatures import signatures_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, stored
 
@@ -80,6 +82,12 @@ def test_components_and_link_counts_equal_comparing_all_pairs(spark, width, perc
     assert bag(found.drop("kept", "text_sha256")) == bag(all_pairs(rows, width, percent))
 
 
+def test_counting_through_relays_orders_the_sets_as_counting_directly_does(spark):
+    texts = id_and_text(documents(spark, ODD_ROWS + families(0))).selectExpr("*", "unhex(sha2(text, 256)) AS digest")
+    direct, *relayed = (bag(ordered_sets(texts, 20 * TEXT_BYTES_PER_BLOCK, 3, 80, fan_out)) for fan_out in (100, 5, 3))
+    assert relayed == [direct, direct]
+
+
 def test_a_flood_of_close_copies_is_linked_without_comparing_its_pairs(spark):
     template = " ".join(f"word{number}" for number in range(40))
     docs = spark.range(30_000).selectExpr("id AS doc_id", f"'{template} ' || id AS text")
