@@ -24,33 +24,54 @@ def conversion_funnel(events: DataFrame, rule: BotRule = DEFAULT_RULE) -> DataFr
     """Per start date and bot flag: sessions that viewed, later added to the cart, and later checked out.
 
     A session completes the funnel exactly if some cart add lies between its first view and its last
-    checkout, so its events never need sorting.
+    checkout, so its events never need sorting. The clicks are read once for the sessions and once for the adds.
     """
-    sessions = events.groupBy("session_id").agg(
-        *named(
-            started_at="min(event_time)",
-            has_viewed="bool_or(event_type = 'page_view')",
-            last_checkout="max(event_time) FILTER (WHERE event_type = 'checkout')",
-        )
+    sessions, group = _funnel_sessions(events, rule), ["session_date", "bot_like"]
+    adds = events.where("event_type = 'add_to_cart'").select("session_id", "event_time")
+    completed = (
+        lookup(adds, sessions.where("carted"), "session_id", "inner")
+        .where("first_view < event_time AND event_time < last_checkout")
+        .select("session_id", *group)
+        .distinct()
+        .selectExpr(*group, "true AS checked_out")
     )
-    views, adds = events.where("event_type = 'page_view'"), events.where("event_type = 'add_to_cart'")
-    first_views = views.groupBy("session_id").agg(*named(viewed_at="min(event_time)"))
-    first_carts = (
-        lookup(adds, first_views, "session_id", "inner")
-        .where("event_time > viewed_at")
-        .groupBy("session_id")
-        .agg(*named(first_cart="min(event_time)"))
+    return (
+        sessions.selectExpr(*group, "first_view", "carted")
+        .unionByName(completed, allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(
+            *named(
+                session_count="count(carted)",
+                viewed="count(first_view)",
+                carted="count_if(carted)",
+                checked_out="count(checked_out)",
+            )
+        )
     )
-    steps = sessions.join(first_carts, "session_id", "left")
+
+
+def _funnel_sessions(events: DataFrame, rule: BotRule) -> DataFrame:
+    """Per session: its date, bot flag, ``first_view``, ``last_checkout``, and whether it ``carted`` after a view."""
     return (
-        with_bot_flag(steps, distinct_events(events, "session_id", "event_time"), rule)
-        .groupBy(*named(session_date=utc_date("started_at")), "bot_like")
+        distinct_events(events, "session_id", "event_time", "event_type")
+        .groupBy("session_id", *named(window_no=rule.window_number("event_time")))
+        .agg(
+            *named(
+                events="count(*)",
+                started_at="min(event_time)",
+                first_view="min(event_time) FILTER (WHERE event_type = 'page_view')",
+                last_add="max(event_time) FILTER (WHERE event_type = 'add_to_cart')",
+                last_checkout="max(event_time) FILTER (WHERE event_type = 'checkout')",
+            )
+        )
+        .groupBy("session_id")
         .agg(
             *named(
-                session_count="count(*)",
-                viewed="count_if(has_viewed)",
-                carted="count(first_cart)",
-                checked_out="count_if(last_checkout > first_cart)",
+                session_date=utc_date("min(started_at)"),
+                bot_like=rule.is_exceeded("max(events)"),
+                first_view="min(first_view)",
+                last_checkout="max(last_checkout)",
+                carted="coalesce(max(last_add) > min(first_view), false)",
             )
         )
     )

@@ -59,7 +59,13 @@ def test_every_ranking_is_limited_before_its_shuffle(spark, odd_data, query):
 
 
 @pytest.mark.parametrize(
-    "query", [clickstream.customer_visits, clickstream.bot_traffic_sources, clickstream.product_engagement]
+    "query",
+    [
+        clickstream.customer_visits,
+        clickstream.bot_traffic_sources,
+        clickstream.product_engagement,
+        clickstream.conversion_funnel,
+    ],
 )
 def test_clicks_that_are_used_twice_are_shuffled_once(spark, odd_data, query):
     result = query(spark, odd_data)
