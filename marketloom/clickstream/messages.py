@@ -1,5 +1,7 @@
 """The JSON form of a click on the topic: writing it, reading it, and telling why one cannot be read."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,11 @@ OPTIONAL_KEYS = {
 CLICK_COLUMNS = tuple("event_time" if key == "timestamp" else key for key in MESSAGE_KEYS)
 CLOCK_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 INSTANT_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
+# The keys without which a message is invalid.
+REQUIRED_KEYS = ("session_id", "event_type")
 
 # Reading quantity as a variant keeps a word in its place from condemning the whole message.
-_WIRE_SCHEMA = ", ".join(
-    [*(f"{key} {'variant' if key == 'quantity' else 'string'}" for key in MESSAGE_KEYS), "_malformed string"]
-)
+_WIRE_TYPES = dict.fromkeys(MESSAGE_KEYS, "string") | {"quantity": "variant"}
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_malformed",
     "allowSingleQuotes": "false",
@@ -55,25 +57,31 @@ def encode_events(events: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keys: Collection[str] = MESSAGE_KEYS, strict: bool = False) -> DataFrame:
     """Add the click's fields, and ``reason``, which is null for a valid message, to rows with a ``payload``.
 
-    A message is valid if it is a JSON object with a session and an event type. An unreadable time or
-    quantity costs only that field; ``timestamp`` keeps the time's text. Works on batches and streams.
+    A message is valid if it is a JSON object with a session and an event type; with ``strict`` any other fails the
+    job. Besides those two, only ``keys`` are decoded. An unreadable time or quantity costs only that field;
+    ``timestamp`` keeps the time's text and gives ``event_time``. Works on batches and streams.
     """
+    keys = [key for key in MESSAGE_KEYS if key in (*keys, *REQUIRED_KEYS)]
+    schema = ", ".join([*(f"{key} {_WIRE_TYPES[key]}" for key in keys), "_malformed string"])
     # Exploding a one-element array keeps later filters from being pushed down as further parses.
-    parsed = messages.select("*", F.explode(F.array(F.from_json("payload", _WIRE_SCHEMA, _STRICT_JSON))).alias("_json"))
-    is_integer = "schema_of_variant(_json.quantity) = 'BIGINT'"
-    is_instant = f"_json.timestamp RLIKE {literal(INSTANT_PATTERN)}"
-    fields = {key: f"_json.{key}" for key in MESSAGE_KEYS} | {
-        "quantity": f"IF({is_integer}, try_variant_get(_json.quantity, '$', 'int'), NULL)",
-        "event_time": f"IF({is_instant}, try_cast(_json.timestamp AS timestamp_ltz), NULL)",
-        "reason": """CASE WHEN payload IS NULL OR payload = '' THEN 'empty'
-                          WHEN _json IS NULL OR _json._malformed IS NOT NULL THEN 'not_object'
-                          WHEN _json.session_id IS NULL THEN 'no_session_id'
-                          WHEN _json.event_type IS NULL THEN 'no_event_type' END""",
-    }
-    return parsed.select(*messages.columns, *named(**fields))
+    parsed = messages.select("*", F.explode(F.array(F.from_json("payload", schema, _STRICT_JSON))).alias("_json"))
+    fields = {key: f"_json.{key}" for key in keys}
+    if "quantity" in keys:
+        is_integer = "schema_of_variant(_json.quantity) = 'BIGINT'"
+        fields["quantity"] = f"IF({is_integer}, try_variant_get(_json.quantity, '$', 'int'), NULL)"
+    if "timestamp" in keys:
+        is_instant = f"_json.timestamp RLIKE {literal(INSTANT_PATTERN)}"
+        fields["event_time"] = f"IF({is_instant}, try_cast(_json.timestamp AS timestamp_ltz), NULL)"
+    reason = """CASE WHEN payload IS NULL OR payload = '' THEN 'empty'
+                     WHEN _json IS NULL OR _json._malformed IS NOT NULL THEN 'not_object'
+                     WHEN _json.session_id IS NULL THEN 'no_session_id'
+                     WHEN _json.event_type IS NULL THEN 'no_event_type' END"""
+    decoded = parsed.select(*messages.columns, *named(**fields, reason=reason))
+    failure = "raise_error(format_string('Invalid click message at offset %d: %s', message_offset, reason))"
+    return decoded.where(f"IF(reason IS NULL, true, {failure})") if strict else decoded
 
 
 def valid_clicks(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -81,14 +89,13 @@ def valid_clicks(messages: DataFrame, strict: bool = False) -> DataFrame:
 
     The others are left out, or with ``strict`` fail the job.
     """
-    failure = "raise_error(format_string('Invalid click message at offset %d: %s', message_offset, reason))"
-    keep = f"IF(reason IS NULL, true, {failure})" if strict else "reason IS NULL"
-    return decode_messages(messages).where(keep).selectExpr("message_offset", "arrived_at", *CLICK_COLUMNS)
+    valid = decode_messages(messages, strict=True) if strict else decode_messages(messages).where("reason IS NULL")
+    return valid.selectExpr("message_offset", "arrived_at", *CLICK_COLUMNS)
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """The messages that ``valid_clicks`` leaves out, unchanged, with the first reason that applies."""
-    return decode_messages(messages).where("reason IS NOT NULL").selectExpr(*messages.columns, "reason")
+    return decode_messages(messages, REQUIRED_KEYS).where("reason IS NOT NULL").selectExpr(*messages.columns, "reason")
 
 
 def describe_messages(messages: DataFrame) -> DataFrame:

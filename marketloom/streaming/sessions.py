@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.clickstream.messages import decode_messages, invalid_messages, valid_clicks
+from marketloom.clickstream.messages import REQUIRED_KEYS, decode_messages, invalid_messages, valid_clicks
 from marketloom.clickstream.summaries import DEFAULT_RULE, BotRule, encode_summaries, status, summarise_windows
 from marketloom.functions import named
 from marketloom.functions.times import HOUR, MICROS_PER_SECOND, MINUTE
@@ -41,8 +41,7 @@ def summarise_by_arrival(
     Summaries go to ``folder``, and with ``console`` are printed too. Invalid messages go to ``quarantine``;
     without one, the first of them stops the job. Returns the table of summaries.
     """
-    messages = run.read()
-    judged = decode_messages(messages) if quarantine else valid_clicks(messages, strict=True)
+    judged = decode_messages(run.read(), REQUIRED_KEYS, strict=not quarantine)
     return _summarise(run, judged, "arrived_at", ["message_offset"], folder, quarantine, rule, delay_seconds, console)
 
 
@@ -89,7 +88,7 @@ def summarise_by_event_time(
                       WHEN event_time IS NULL THEN 'untimed'
                       WHEN {delay} > {tolerance} THEN 'late'
                       WHEN {delay} < -{tolerance} THEN 'future' END"""
-    judged = decode_messages(run.read()).withColumn("reason", F.expr(reason))
+    judged = decode_messages(run.read(), ["timestamp"]).withColumn("reason", F.expr(reason))
     order, wait = ["moment", "message_offset"], 2 * tolerance_seconds + delay_seconds
     return _summarise(run, judged, "event_time", order, folder, set_aside, rule, wait, console)
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from marketloom.clickstream import privacy, queries
-from marketloom.clickstream.messages import CLICK_COLUMNS, encode_events, shape_events, valid_clicks
+from marketloom.clickstream.messages import CLICK_COLUMNS, decode_messages, encode_events, shape_events, valid_clicks
 from marketloom.clickstream.summaries import encode_summaries, summarise_windows
 from marketloom.schema import CLICK_EVENT_SCHEMA
 from marketloom.sources.dataset import Dataset
@@ -38,6 +38,15 @@ def test_published_clicks_come_back_unchanged_with_fresh_offsets(spark, odd_data
     assert received.select("message_offset").distinct().count() == 2 * events.count()
 
 
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+def test_decoding_fewer_keys_changes_no_field_and_no_verdict(spark, request, data):
+    messages = FolderTopic(spark, Dataset(spark, request.getfixturevalue(data)).path("click_messages")).read()
+    for keys in ([], ["timestamp"]):
+        narrow = decode_messages(messages, keys)
+        assert "user_agent" not in narrow.columns
+        assert rows_of(narrow) == rows_of(decode_messages(messages).select(*narrow.columns))
+
+
 def test_kafka_is_read_from_the_start_with_offsets_unique_across_partitions(spark):
     topic = KafkaTopic(spark, "broker.example:9092", batch_limit=500)
     assert topic.read_options() == {
