@@ -8,7 +8,7 @@ from marketloom.functions import identifier, literal
 from marketloom.operators.reports import union_all
 from marketloom.schema import TABLES
 from marketloom.session import in_parallel
-from marketloom.sources.lake import Lake, append_files
+from marketloom.sources.lake import Lake, TableStore, append_files
 from marketloom.sources.storage import Location
 
 
@@ -48,7 +48,7 @@ def extract_new_rows(source: DataFrame, bronze: Lake, name: str, position: str,
     heading for, appends, and then saves that position. If the last run noted one but never saved it,
     some of its rows may have landed, and this run leaves those out.
     """
-    marks = Location(bronze.spark, f"{bronze.root}/_positions/{name}")
+    marks = _marks(bronze, name)
     saved, started = _last_mark(marks, "saved"), _last_mark(marks, "started")
     is_new = "true" if saved is None else f"{position} > {saved}"
     new_rows, goal = source.where(is_new).selectExpr("count(*)", f"max({position})").first()
@@ -65,5 +65,15 @@ def extract_new_rows(source: DataFrame, bronze: Lake, name: str, position: str,
     return new_rows
 
 
+def unextracted_rows(source: TableStore, bronze: Lake, name: str, position: str) -> DataFrame:
+    """The part of a source table that ``extract_new_rows`` has yet to copy."""
+    saved = _last_mark(_marks(bronze, name), "saved")
+    return source.read(name) if saved is None else source.read_beyond(name, position, saved)
+
+
+def _marks(bronze: Lake, name: str) -> Location:
+    return Location(bronze.spark, f"{bronze.root}/_positions/{name}")
+
+
 def _last_mark(marks: Location, state: str) -> int | None:
     return max((int(mark.split(".")[0]) for mark in marks.names() if mark.endswith(f".{state}")), default=None)

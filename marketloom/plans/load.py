@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from marketloom.errors import UnknownSource
 from marketloom.functions import literal, named
-from marketloom.operators.reports import count_table_rows, settled, union_all
+from marketloom.operators.reports import settled, union_all
 from marketloom.plans.constraints import (
     DUPLICATE,
     category_patch,
@@ -78,9 +78,9 @@ def load(lines: Lines, target: TableStore, quarantine: Lake) -> DataFrame:
     """
     tables = sort_out(lines, quarantine)
     target.replace_order_tables({name: _table_rows(tables[name].good, name) for name in TABLES})
-    audit = pa.Table.from_pylist([{"table_name": name, **table.counts} for name, table in tables.items()])
-    written = count_table_rows(quarantine.spark, {"rows_out": in_parallel(quarantine.spark, target.read, TABLES)})
-    return quarantine.spark.createDataFrame(audit.join(written.toArrow(), "table_name"))
+    written = target.count_rows(TABLES)
+    audit = [{"table_name": name, **table.counts, "rows_out": written[name]} for name, table in tables.items()]
+    return quarantine.spark.createDataFrame(pa.Table.from_pylist(audit))
 
 
 def sort_out(lines: Lines, quarantine: Lake) -> dict[str, SortedLines]:

@@ -1,14 +1,17 @@
 """A layer of the lake: one Parquet folder per table under a common root."""
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketloom.errors import MarketloomError
-from marketloom.schema import LOAD_WAVES
+from marketloom.functions import identifier
+from marketloom.operators.reports import count_table_rows
+from marketloom.schema import TABLES
 from marketloom.session import in_parallel
 from marketloom.sources.storage import Location
 
@@ -32,8 +35,14 @@ class TableStore(Protocol):
     def read(self, name: str) -> DataFrame:
         """A whole table."""
 
+    def read_beyond(self, name: str, position: str, after: int) -> DataFrame:
+        """The rows whose whole number ``position`` is above ``after``, without work on the others."""
+
+    def count_rows(self, names: Iterable[str]) -> dict[str, int]:
+        """How many rows each of these tables has, without fetching any."""
+
     def replace_order_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the contents of all order tables, parents first."""
+        """Replace the contents of all order tables."""
 
 
 @dataclass(frozen=True)
@@ -54,12 +63,18 @@ class Lake:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_beyond(self, name: str, position: str, after: int) -> DataFrame:
+        return self.read(name).where(f"{identifier(position)} > {after:d}")
+
+    def count_rows(self, names: Iterable[str]) -> dict[str, int]:
+        tables = {name: self.spark.read.schema(StructType()).parquet(self.path(name)) for name in names}
+        return dict(count_table_rows(self.spark, {"row_count": tables}).collect())
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table, replacing earlier contents, and return a scan of its folder."""
         rows.write.parquet(self.path(name), "overwrite")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_order_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace all order tables, parents first."""
-        for wave in LOAD_WAVES:
-            in_parallel(self.spark, lambda name: self.write(name, tables[name]), (table.name for table in wave))
+        """Replace all order tables side by side; a folder checks no foreign key, so none waits for its parents."""
+        in_parallel(self.spark, lambda name: self.write(name, tables[name]), TABLES)
