@@ -4,6 +4,8 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
+from marketloom.llm.html_styles import hidden_selectors, selectors_of
+
 # Element names by their role in the HTML standard's parsing and rendering rules.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("ul ol menu dir".split())
@@ -19,13 +21,19 @@ PREFORMATTED = frozenset("pre textarea xmp".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 UNRENDERED = RAW_TEXT - PREFORMATTED | frozenset("audio canvas datalist rp template video".split())
+# The roots of embedded XML, where a tag can close itself, and the elements there that are not drawn.
+FOREIGN = frozenset("math svg".split())
+UNDRAWN = frozenset("annotation annotation-xml defs desc metadata symbol".split())
 
 # As in browsers, elements beyond this depth become siblings. No text is lost by that.
 MAX_DEPTH = 128
+# Inline tags are often never closed. They open nothing beyond this depth, which leaves room for the layout.
+MAX_INLINE_DEPTH = 96
 
 _LAID_OUT = BLOCKS | TABLE_PARTS | OPTIONS | PREFORMATTED | {"br"}
 _SCOPE = CELLS | {"table", "caption", "template"}
 _TABLE_SCOPE = frozenset({"table", "template"})
+_VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, _SCOPE | LISTS),
@@ -53,17 +61,21 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 @dataclass(slots=True)
 class Element:
-    """``visible`` is the inherited CSS visibility, which a descendant may switch on again."""
+    """``visible`` is the inherited CSS visibility, which a descendant may switch on again.
+
+    A ``plain`` element affects neither layout nor visibility, so the blocks inside it outlast its end tag.
+    """
 
     tag: str
     attributes: dict[str, str]
     visible: bool = True
     children: list["Element | str"] = field(default_factory=list)
+    plain: bool = False
 
 
 def parse(html: str) -> Element:
     """The shown elements that affect layout, with the visible text between them. No input is an error."""
-    builder, position = _TreeBuilder(), 0
+    builder, position = _TreeBuilder(hidden_selectors(html)), 0
     while markup := _MARKUP.search(html, position):
         builder.text(html[position : markup.start()])
         position = markup.end()
@@ -73,7 +85,9 @@ def parse(html: str) -> Element:
             builder.end(tag)
         elif tag:
             builder.start(tag, _attributes(attributes))
-            if tag in RAW_TEXT:
+            if attributes.endswith("/") and builder.in_foreign_content():
+                builder.end_empty(tag)
+            elif tag in RAW_TEXT:
                 position = _RAW_TEXT_END[tag].search(html, position).start()
                 builder.text(html[markup.end() : position])
     builder.text(html[position:])
@@ -88,8 +102,11 @@ def _attributes(source: str) -> dict[str, str]:
 class _TreeBuilder:
     """``html``, ``head`` and ``body`` are always implied: what belongs in a head is hidden wherever it stands."""
 
-    def __init__(self):
-        self.open = [Element("body", {})]
+    def __init__(self, hidden: frozenset[str]):
+        self.open, self._hidden = [Element("body", {})], hidden
+
+    def in_foreign_content(self) -> bool:
+        return bool(self._find(FOREIGN, _LAID_OUT))
 
     def text(self, source: str) -> None:
         if "&" in source:
@@ -111,25 +128,45 @@ class _TreeBuilder:
             self.start("tr", {})
 
         style = dict(_STYLE.findall(attributes.get("style", "").lower()))
-        hidden = tag in UNRENDERED or "hidden" in attributes or tag == "dialog" and "open" not in attributes
-        shown = not hidden and style.get("display") != "none"
-        # Any other element needs a node only so that its end tag is not taken for that of an outer namesake.
-        if tag in _LAID_OUT or not shown or "visibility" in style or self._find({tag}, ()):
-            del self.open[MAX_DEPTH:]
-            parent, visibility = self.open[-1], {"visible": True, "hidden": False, "collapse": False}
-            element = Element(tag, attributes, visibility.get(style.get("visibility"), parent.visible))
-            if shown:
-                parent.children.append(element)
-            if tag not in VOID:
-                self.open.append(element)
+        shown = style["display"] != "none" if "display" in style else not self._hidden_by_sheet(attributes)
+        shown = shown and not self._hidden_by_default(tag, attributes)
+        if tag in _LAID_OUT or not shown or "visibility" in style:
+            self._add_node(tag, attributes, shown, style.get("visibility"))
+        elif tag not in VOID and len(self.open) < MAX_INLINE_DEPTH:
+            # It writes straight into its parent, and is open only so that its end tag closes the right elements.
+            self.open.append(Element(tag, attributes, self.open[-1].visible, self.open[-1].children, plain=True))
 
     def end(self, tag: str) -> None:
         scope = _TABLE_SCOPE if tag == "table" or tag in TABLE_PARTS else _SCOPE | LISTS if tag == "li" else _SCOPE
         if depth := self._find(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else scope):
-            del self.open[depth:]
+            if self.open[depth].plain and self._find(_LAID_OUT, {tag}):
+                del self.open[depth]
+            else:
+                del self.open[depth:]
         elif tag in ("p", "br"):
             self.open[-1].children.append(Element(tag, {}))
 
+    def end_empty(self, tag: str) -> None:
+        if len(self.open) > 1 and self.open[-1].tag == tag:
+            self.open.pop()
+
+    def _hidden_by_default(self, tag: str, attributes: dict[str, str]) -> bool:
+        closed_dialog = tag == "dialog" and "open" not in attributes
+        undrawn = tag in UNDRAWN and self.in_foreign_content()
+        return tag in UNRENDERED or "hidden" in attributes or closed_dialog or undrawn
+
+    def _hidden_by_sheet(self, attributes: dict[str, str]) -> bool:
+        return bool(self._hidden) and not self._hidden.isdisjoint(selectors_of(attributes))
+
+    def _add_node(self, tag: str, attributes: dict[str, str], shown: bool, visibility: str | None) -> None:
+        del self.open[MAX_DEPTH:]
+        parent = self.open[-1]
+        element = Element(tag, attributes, _VISIBILITY.get(visibility, parent.visible))
+        if shown:
+            parent.children.append(element)
+        if tag not in VOID:
+            self.open.append(element)
+
     def _close_all(self, tags, scope) -> None:
         while depth := self._find(tags, scope):
             del self.open[depth:]

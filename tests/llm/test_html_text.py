@@ -28,6 +28,13 @@ CASES = {
     ),
     "<table><tr><td><table><tr><td>a<td>b</table><td>c<tr><td>d<td>e</table>": "a | b | c\nd     | e",
     "before<a href='never closed>after": "before",
+    "<a><span hidden>a</a>b": "b",
+    "<svg><title/><path style='display:none'/><desc>a</desc><text>b</text></svg> c <desc>d</desc>": "b c d",
+    "<math><mi>x</mi><annotation>tex</annotation></math><svg hidden/>y<span hidden/>z": "xy",
+    "<p class='x off'>a<p id=ad>b<p class=off style='display:block'>c<style>/*{*/.off, #ad {display: none}": "c",
+    "<style>.m{display:none} .on .m{display:block} @media print{.n{display:none}}</style><i class='m n'>a": "a",
+    "<noscript><style>.a{display:none}</style></noscript><style media=print>.a{display:none}</style><i class=a>b": "b",
+    "<font>" * 200 + "<table><tr><td>a<td>b</table>": "a | b",
 }
 
 
@@ -36,7 +43,7 @@ def test_layout(html):
     assert render(html) == CASES[html]
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<p>", "</span>"])
+@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<p>", "</span>", "<svg><g/>"])
 def test_endless_nesting_loses_no_text(opening):
     assert render(f"{opening}x" * 1_500).count("x") == 1_500
 
