@@ -18,7 +18,9 @@ from marketloom.llm.arrays import offsets_of, portions, ranges, runs_of
 MAX_Q = 12
 # Longer q-grams hit less often by chance, but fewer survive the edits. This share must survive.
 MIN_SURVIVING = 1 / 8
-HASH_BITS = 22
+# The table of q-grams has this many slots for each, as long as its size allows.
+SLOTS_PER_GRAM = 32
+MAX_HASH_BITS = 23
 HITS_AT_ONCE = 1_000_000
 BANDS_AT_ONCE = 20_000
 
@@ -75,37 +77,43 @@ def _normalise(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray,
     return codes, starts, ends - starts
 
 
-def _hash_grams(codes: np.ndarray, q: int) -> np.ndarray:
+def _hash_grams(codes: np.ndarray, q: int, bits: int) -> np.ndarray:
     """A short hash of the q-gram at each place. A collision adds a hit, so it can cost time but no match."""
     hashes = np.zeros(max(0, len(codes) - q + 1), np.uint32)
     for shift in range(q):
         hashes += codes[shift : shift + len(hashes)]
         hashes *= _MULTIPLIER
-    return hashes >> (32 - HASH_BITS)
+    return hashes >> (32 - bits)
 
 
 class PassageIndex:
-    """The passages of some items, and for each q-gram the places in passages where it stands."""
+    """The passages of some items, and for each q-gram the places in the items where it stands.
+
+    Passages overlap, so they are only ranges of the items' text, and a place is indexed once for all that cover it.
+    """
 
     def __init__(self, items: Sequence[str], rule: MatchRule):
         codes, item_starts, item_lengths = _normalise(items, rule.passage_chars)
         cuts = [(item, start) for item, length in enumerate(item_lengths) for start in rule.passage_starts(length)]
         self.item_of, starts = np.array(cuts, np.int64).reshape(-1, 2).T
-        starts = starts + item_starts[self.item_of]
-        self._codes = codes[starts[:, None] + np.arange(rule.passage_chars)]
+        self._rule, self._codes = rule, codes.astype(np.min_scalar_type(codes.max()))
+        self._starts = starts + item_starts[self.item_of]
         self._lengths = np.minimum(item_lengths[self.item_of], rule.passage_chars)
+        self._ends = self._starts + self._lengths
+        # Items lie a passage's length apart, so each stretch of that length meets one. This is a passage of that item.
+        stretch_ends = np.arange(0, len(codes), rule.passage_chars) + rule.passage_chars
+        self._passage_near = np.searchsorted(self._starts, stretch_ends) - 1
         self._budgets = self._lengths * rule.error_percent // 100
         # Bands start every ``step`` diagonals and are twice as wide, so any k + 1 neighbours share one.
         self._step = int(self._budgets.max(initial=1))
 
         self._q = next(q for q in range(MAX_Q, 0, -1) if (self._needed(q) >= MIN_SURVIVING * self._lengths).all())
         self._thresholds = self._needed(self._q)
-        grams = self._lengths - self._q + 1
-        hashes = _hash_grams(codes, self._q)[ranges(starts, grams)]
-        order = np.argsort(hashes)
-        self._passages = np.repeat(np.arange(len(starts)), grams)[order].astype(np.int32)
-        self._places = ranges(np.zeros_like(starts), grams)[order].astype(np.int32)
-        self._first_entry = offsets_of(np.bincount(hashes, minlength=2**HASH_BITS)).astype(np.int32)
+        places = ranges(item_starts, np.where(item_lengths >= rule.min_chars, item_lengths - self._q + 1, 0))
+        self._bits = min(MAX_HASH_BITS, (SLOTS_PER_GRAM * len(places) + 1).bit_length())
+        hashes = _hash_grams(codes, self._q, self._bits)[places]
+        self._places = places[np.argsort(hashes)].astype(np.int32)
+        self._first_entry = offsets_of(np.bincount(hashes, minlength=2**self._bits)).astype(np.int32)
         self._occurs = np.diff(self._first_entry) > 0
 
     def search(self, texts: Sequence[str]) -> np.ndarray:
@@ -126,17 +134,11 @@ class PassageIndex:
 
     def _promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passage and the first diagonal of every band with enough hits, a bounded number at a time."""
-        hashes = _hash_grams(codes, self._q)
-        places = np.flatnonzero(self._occurs.take(hashes))
-        firsts = self._first_entry[hashes[places]]
-        counts = self._first_entry[hashes[places] + 1] - firsts
-        reach = self._codes.shape[1] + 2 * self._step
-        for portion in portions(offsets_of(counts), HITS_AT_ONCE):
-            # Portions overlap by the length of a band, so that each band lies whole in one of them.
-            span = slice(portion.start, np.searchsorted(places, places[portion.stop - 1] + reach))
-            entries = ranges(firsts[span], counts[span])
-            diagonals = np.repeat(places[span], counts[span]) - self._places[entries]
-            bands = self._passages[entries].astype(np.int64) << 32 | (diagonals + reach) // self._step
+        reach = self._rule.passage_chars + 2 * self._step
+        for places, diagonals in self._hits(codes, reach):
+            crowded = self._crowded(places, diagonals)
+            passages, diagonals = self._in_passages(places[crowded], diagonals[crowded])
+            bands = passages << 32 | (diagonals + reach) // self._step
             bands = np.sort(np.concatenate([bands, bands - 1]))
             starts, hits = runs_of(bands)
             bands = bands[starts][hits >= self._thresholds[bands[starts] >> 32]]
@@ -144,9 +146,43 @@ class PassageIndex:
                 passages, numbers = np.divmod(bands[start : start + BANDS_AT_ONCE], 2**32)
                 yield passages, numbers * self._step - reach
 
+    def _hits(self, codes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The place in the items and the diagonal of each shared q-gram, in portions that overlap by ``reach``.
+
+        That is the length of a band, so each band lies whole in one portion.
+        """
+        hashes = _hash_grams(codes, self._q, self._bits)
+        in_text = np.flatnonzero(self._occurs.take(hashes))
+        firsts = self._first_entry[hashes[in_text]]
+        counts = self._first_entry[hashes[in_text] + 1] - firsts
+        passages_per_hit = self._rule.passage_chars // self._rule.stride + 1
+        for portion in portions(offsets_of(counts), HITS_AT_ONCE // passages_per_hit):
+            span = slice(portion.start, np.searchsorted(in_text, in_text[portion.stop - 1] + reach))
+            places = self._places.take(ranges(firsts[span], counts[span]))
+            yield places, np.repeat(in_text[span], counts[span]) - places
+
+    def _crowded(self, places: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The hits that lie in a band with enough others of their item, which most chance hits do not.
+
+        Bands are counted in a small hashed table, without sorting. A collision overstates a count and loses no match.
+        """
+        near, size = self._passage_near.take(places // self._rule.passage_chars), 1 << len(places).bit_length()
+        slots = (self.item_of[near] * _MULTIPLIER + diagonals // self._step) & (size - 1)
+        counts = np.bincount(slots, minlength=size)
+        in_band = counts + np.maximum(np.roll(counts, 1), np.roll(counts, -1))
+        return np.flatnonzero(in_band.take(slots) >= self._thresholds.take(near))
+
+    def _in_passages(self, places: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hit once for every passage that covers it, with the place in the texts where that would start."""
+        firsts = np.searchsorted(self._ends, places + self._q)
+        counts = np.maximum(np.searchsorted(self._starts, places, "right") - firsts, 0)
+        passages = ranges(firsts, counts)
+        return passages, np.repeat(diagonals, counts) + self._starts[passages]
+
     def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits that turn each passage into a stretch of text within its band, and where that ends."""
-        width, wanted, lengths = 2 * self._step, self._codes[passages].T, self._lengths[passages]
+        width, lengths = 2 * self._step, self._lengths[passages]
+        wanted = self._codes.take(np.arange(self._rule.passage_chars)[:, None] + self._starts[passages])
         text = codes.take(np.arange(len(wanted) + width)[:, None] + diagonals, mode="clip")
         insertions = np.arange(width, dtype=np.int32)[:, None]
         costs = np.zeros((width, len(passages)), np.int32)

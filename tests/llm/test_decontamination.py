@@ -1,5 +1,6 @@
 """Benchmark leaks against unfiltered edit distances. The items and their corrupted copies are made up."""
 
+import pickle
 import random
 import re
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from marketloom.llm import qgram_search, queries
-from marketloom.llm.decontamination import drop_leaks, find_leaks
+from marketloom.llm.decontamination import INDEX_CHARS, drop_leaks, find_leaks
 from marketloom.llm.qgram_search import MatchRule, PassageIndex
 from tests.frames import frame
 from tests.llm.corpus import ODD_ROWS, bag, documents, scrambles, stored, with_clashes
@@ -55,6 +56,25 @@ def test_the_filter_loses_no_match(monkeypatch, error_percent, hits_at_once):
     assert PassageIndex(items, rule).search(texts).tolist() == expected
 
 
+@pytest.mark.parametrize("stride", [1, 20, 100])
+def test_counting_by_item_first_loses_no_match_among_many_chance_hits(monkeypatch, stride):
+    draw, words = random.Random(stride), [f"{word} " for word in scrambles(60, "abcdé漢", 7)]
+    items = scrambles(300, words, 60, seed=2)
+    texts = [filler + corrupted(draw.choice(items), draw) for filler in scrambles(150, words, 100, seed=3)]
+    index = PassageIndex(items, MatchRule(stride=stride))
+    found = index.search(texts).tolist()
+    monkeypatch.setattr(index, "_crowded", lambda places, diagonals: np.arange(len(places)))
+    assert found and found == index.search(texts).tolist()
+
+
+def test_a_full_index_is_small_enough_to_broadcast():
+    letters = np.random.default_rng(1).integers(ord("a"), ord("z"), (INDEX_CHARS // 2_080, 2_000), np.uint8)
+    items = [row.tobytes().decode() for row in letters] + ["𠀀" * 40]
+    index = PassageIndex(items, MatchRule())
+    assert len(pickle.dumps(index)) < 125_000_000
+    assert set(index.item_of[index.search([items[-2][700:900], "unrelated " * 50])[:, 1]]) == {len(items) - 2}
+
+
 @pytest.mark.parametrize("index_chars", [10**6, 200])
 def test_odd_rows_and_items_in_one_block_or_several(spark, index_chars):
     items = [(1, QUESTION), (1, QUESTION), (None, RIDDLE), (3, None), (4, ""), (5, "a text without an id")]
