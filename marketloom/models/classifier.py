@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.sources.scratch import temporary_workspace
+
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
 
@@ -29,5 +31,16 @@ def learn_and_score(
     if positives in (0, count):
         return rows.withColumn(name, F.lit((positives + 1) / (count + 2)))
     learner = LogisticRegression(regParam=penalty, standardization=scale, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    scored = learner.fit(examples).transform(rows)
+    scored = _without_summary(rows.sparkSession, learner.fit(examples)).transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as it is saved, which tasks can always be sent.
+
+    A fresh model holds the session through its training summary, and Spark 4.1 cannot serialise a session in which
+    any earlier job has observed metrics.
+    """
+    with temporary_workspace(spark, "model") as workspace:
+        model.write().session(spark).save(f"{workspace}/model")
+        return LogisticRegressionModel.read().session(spark).load(f"{workspace}/model")

@@ -8,6 +8,8 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from marketloom.models import queries
 from marketloom.models.demand import demand_forecast
@@ -40,6 +42,12 @@ def assert_scores(rows: list[tuple], expected: list[tuple], least_area: float) -
         assert area_under_curve(*zip(*(row[-2:] for row in rows if row[-2] is not None))) >= least_area
 
 
+@pytest.mark.parametrize("model", [queries.churn_scores, queries.customer_segments])
+def test_a_model_scores_after_another_job_has_observed_metrics(spark, small_data, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert model(spark, small_data).collect()
+
+
 def test_churn(spark, data_dir):
     buyers = f"""
         SELECT customer_unique_id, count(*) FILTER (bought < '2024-07-01') AS prior,
