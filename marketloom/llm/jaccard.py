@@ -3,10 +3,12 @@
 1. Copies are collapsed, and each distinct text gets its ordered set and prefix signatures (``shingles``).
 2. Each set follows the most typical set that it shares a signature with, its leader. The followers that lie within
    half the allowed distance of the leader form its core: by the triangle inequality they are all linked.
-3. A leader's core and its other followers are two wards, each cut into cells of bounded size. A set is sent to the
-   cells of every ward that it shares a signature with, and each pair of cells is verified as one tile.
+3. Leaders follow others in turn, up to a head. The head's core and every large core are wards of their own, and all
+   other sets under that head are one ward. So a group of loose copies has few wards, however many leaders it has.
+4. Each ward is cut into cells of bounded size. A set is sent to the cells of every ward that it shares a signature
+   with, and each pair of cells is verified as one tile.
 
-So a flood of close copies costs linear work. Only loosely similar sets are compared pair by pair, spread over tiles.
+So a flood of close copies costs linear work. Only loosely similar sets are compared pair by pair, in full tiles.
 """
 
 import numpy as np
@@ -24,6 +26,11 @@ from marketloom.sources.scratch import materialize
 CELL_WEIGHT = 500_000
 MIN_SET_WEIGHT = 500
 MATRIX_ENTRIES = 4_000_000
+# These two decide only where a pair is verified, never whether. A head is at most this many steps above a leader, so
+# that a long chain of drifting texts does not become one ward.
+STEPS_TO_HEAD = 4
+# Sending a whole group to a smaller core costs more than comparing that core's pairs.
+LARGE_CORE = 200
 
 
 def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, cell_weight: int = CELL_WEIGHT) -> DataFrame:
@@ -43,8 +50,8 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, cell_we
     members = materialize(texts.selectExpr("doc_id", "digest", "octet_length(text) AS bytes"), "members")
     text_bytes = members.selectExpr("coalesce(sum(bytes + length(digest)), 0)").first()[0]
     sets = materialize(ordered_sets(texts, text_bytes, width, percent), "sets")
-    warded = materialize(_form_wards(sets, percent), "wards")
-    classes = _classes(materialize(_links(warded, percent, cell_weight), "links"), warded)
+    followers = materialize(_follow_leaders(sets, percent), "followers")
+    classes = _classes(materialize(_links(followers, percent, cell_weight), "links"), followers)
 
     judged = sets.select("digest", "node", "size", "copies", "first_id").join(classes, "node", "left")
     component = "CASE WHEN size = 0 THEN doc_id WHEN keeper IS NULL THEN first_id ELSE keeper.first_id END"
@@ -63,8 +70,8 @@ def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     return keep_once(docs, find_near_copies(docs, width, percent).where("kept"), f"sha2({TEXT}, 256)")
 
 
-def _form_wards(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share signatures, with those as ``postings``, their ``ward``, and whether it is a ``core``."""
+def _follow_leaders(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that share signatures, with those as ``postings``, their ``leader``, and whether it is ``close``."""
     postings = sets.selectExpr("node", "rarity", "indexed", "posexplode(signatures) AS (place, signature)")
     postings = postings.selectExpr("signature", "node", "rarity", "place < indexed AS indexed")
     buckets = (
@@ -82,18 +89,33 @@ def _form_wards(sets: DataFrame, percent: int) -> DataFrame:
     distance = "size + array_size(centre) - 2 * array_size(array_intersect(shared, centre))"
     return (
         lookup(linkable.join(followers, "node"), centres, "leader", "inner")
-        .selectExpr("*", f"{100 + percent} * ({distance}) <= {100 - percent} * size AS core")
-        .selectExpr("*", "2 * leader + int(core) AS ward", f"greatest(array_size(shared), {MIN_SET_WEIGHT}) AS weight")
+        .selectExpr("*", f"{100 + percent} * ({distance}) <= {100 - percent} * size AS close")
+        .selectExpr("*", f"greatest(array_size(shared), {MIN_SET_WEIGHT}) AS weight")
         .drop("centre")
     )
 
 
-def _links(warded: DataFrame, percent: int, cell_weight: int) -> DataFrame:
-    """Rows of a ``node``, a ``root`` that it is connected to, and a part of its count of linked ``partners``."""
-    wards = warded.groupBy("ward").agg(
-        *named(cells=f"least(count(*), ceil(sum(weight) / {cell_weight}))", hub="min(node)", ward_copies="sum(copies)")
+def _form_wards(followers: DataFrame, cell_weight: int) -> DataFrame:
+    """For the ``close`` and the other followers of each ``leader``: their ``ward`` and its number of ``cells``.
+
+    If that ward is a ``core``, ``hub`` is one of its sets and ``ward_copies`` counts its rows.
+    """
+    parties = followers.groupBy("leader", "close").agg(
+        *named(head="leader", sets="count(*)", weight="sum(weight)", hub="min(node)", ward_copies="sum(copies)")
     )
-    placed = lookup(warded, wards, "ward", "inner").selectExpr("*", "pmod(xxhash64(node), cells) AS cell")
+    for _ in range(STEPS_TO_HEAD):
+        parties = lookup(parties, followers.selectExpr("node AS head", "leader AS above"), "head", "inner")
+        parties = parties.drop("head").withColumnRenamed("above", "head")
+    parties = parties.selectExpr("*", f"close AND (leader = head OR sets >= {LARGE_CORE}) AS core")
+    parties = materialize(parties.selectExpr("*", "IF(core, 2 * leader + 1, 2 * head) AS ward"), "wards")
+    wards = parties.groupBy("ward").agg(*named(cells=f"least(sum(sets), ceil(sum(weight) / {cell_weight}))"))
+    return lookup(parties, wards, "ward", "inner").drop("head", "sets", "weight")
+
+
+def _links(followers: DataFrame, percent: int, cell_weight: int) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected to, and a part of its count of linked ``partners``."""
+    placed = lookup(followers, _form_wards(followers, cell_weight), ["leader", "close"], "inner")
+    placed = placed.selectExpr("*", "pmod(xxhash64(node), cells) AS cell")
     postings = placed.selectExpr("node", "ward", "core", "cell", "cells", "inline(postings)")
     hosts = postings.groupBy("signature", *named(host="ward")).agg(
         *named(host_cells="max(cells)", host_indexed="bool_or(indexed)", holders="count(*)")
@@ -104,7 +126,7 @@ def _links(warded: DataFrame, percent: int, cell_weight: int) -> DataFrame:
         .where("(indexed OR host_indexed) AND (host <> ward OR NOT core AND holders > 1)")
         .select("node", "ward", "cell", "host", "host_cells")
         .distinct()
-        .join(warded.select("node", "copies", "size", "shared"), "node")
+        .join(followers.select("node", "copies", "size", "shared"), "node")
         .selectExpr("*", "explode(sequence(0, host_cells - 1)) AS host_cell")
         .selectExpr("node", "copies", "size", "shared", f"sort_array(array({own}, {other})) AS tile", f"{own} AS home")
         .selectExpr("* EXCEPT (home)", "home = tile[0] AS is_row", "home = tile[1] AS is_column")
@@ -116,12 +138,12 @@ def _links(warded: DataFrame, percent: int, cell_weight: int) -> DataFrame:
     return verified.unionByName(cores)
 
 
-def _classes(links: DataFrame, warded: DataFrame) -> DataFrame:
+def _classes(links: DataFrame, followers: DataFrame) -> DataFrame:
     """For each linked ``node``, its number of ``partners`` and the ``keeper`` of its component."""
     labelled = (
         connected_components(links.selectExpr("node AS a", "root AS b"))
         .join(links.groupBy("node").agg(*named(partners="sum(partners)")), "node")
-        .join(warded.select("node", "first_id", "digest"), "node")
+        .join(followers.select("node", "first_id", "digest"), "node")
     )
     labelled = materialize(labelled, "components")
     keepers = labelled.groupBy("component").agg(*named(keeper="min(struct(first_id IS NULL, first_id, digest))"))

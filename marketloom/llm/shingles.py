@@ -18,13 +18,16 @@ from marketloom.functions import named
 from marketloom.llm.arrays import GOLDEN, bytes_of, offsets_of, ranges, runs_of
 from marketloom.llm.frequencies import COUNTS_SCHEMA, FAN_OUT, Hop, answer, read_levels
 from marketloom.llm.signatures import allowed_misses, signatures_of
-from marketloom.llm.tasks import arrow_schema, ship_library, shuffle_partitions
+from marketloom.llm.tasks import arrow_schema, blocks_of, ship_library, shuffle_partitions
 
 TEXT_BYTES_PER_BLOCK = 4 * 1024 * 1024
+# A block is hashed this many bytes at a time, so that the working arrays stay in the processor's cache.
+HASHED_BYTES = 128 * 1024
 SET_SCHEMA = """digest binary, first_id bigint, copies bigint, node bigint, size bigint, rarity double,
                 shared array<bigint>, signatures array<bigint>, indexed int"""
 
 _PACKED_SCHEMA = "digest binary, first_id bigint, copies bigint, packed binary"
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 class Shingled(NamedTuple):
@@ -37,28 +40,79 @@ class Shingled(NamedTuple):
 
 def shingle(texts: pa.Array, width: int) -> Shingled:
     """The 64-bit hashes of each text's runs of ``width`` words, or of all its words if it has fewer."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = np.diff(bytes_of(split.values)[1]) > 0
-    words = split.values.dictionary_encode()
-    distinct = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    pieces = [_hash_runs(texts[piece], width) for piece in blocks_of(texts, HASHED_BYTES)]
+    hashes, counts = map(np.concatenate, zip(*pieces))
+    hashes, order = _sort(hashes)
+    starts, lengths = runs_of(hashes)
+    members = np.repeat(np.arange(len(starts)), lengths)
+    pairs = np.sort(np.repeat(np.arange(len(texts)) << 32, counts).take(order) | members)
+    pairs = pairs[runs_of(pairs)[0]]
+    return Shingled(hashes[starts], pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(texts) + 1) << 32))
+
 
+def _hash_runs(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles in text order, repeats included, and how many each text has."""
+    word_hashes, lengths = _hash_words(texts)
     # Each text is followed by zeros, which fill up the one shingle of a short text.
-    lengths = np.diff(offsets_of(is_word)[split.offsets.to_numpy()])
     starts = offsets_of(lengths + width)
     stream = np.zeros(starts[-1] + width, np.uint64)
-    stream[ranges(starts[:-1], lengths)] = word_hashes.take(words.indices.to_numpy()[is_word])
+    stream[ranges(starts[:-1], lengths)] = word_hashes
     hashes = np.zeros(starts[-1], np.uint64)
     for shift in range(width):
         hashes += stream[shift : shift + len(hashes)]
         hashes *= GOLDEN
         hashes ^= hashes >> np.uint64(32)
     counts = np.maximum(lengths - width + 1, lengths > 0)
+    return hashes.take(ranges(starts[:-1], counts)), counts
 
-    hashes, members = np.unique(hashes.take(ranges(starts[:-1], counts)), return_inverse=True)
-    pairs = np.sort(np.repeat(np.arange(len(texts)) << 32, counts) | members)
-    pairs = pairs[runs_of(pairs)[0]]
-    return Shingled(hashes, pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(texts) + 1) << 32))
+
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every lower-cased word, and how many words each text has.
+
+    A short word is read as two integers, so that no Python object is made for it.
+    """
+    data, bounds = bytes_of(pc.ascii_lower(texts))
+    solid = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    edges = np.ones(len(data) + 1, bool)
+    np.not_equal(solid[1:], solid[:-1], out=edges[1:-1])
+    edges[bounds] = True
+    starts = np.flatnonzero(edges[:-1] & solid)
+    sizes = np.flatnonzero(edges[1:] & solid) + 1 - starts
+
+    padded = data.tobytes() + bytes(16)
+    eight_bytes = np.ndarray(len(data) + 8, "<u8", padded, strides=(1,))
+    hashes = _scramble(sizes.astype(np.uint64))
+    for skipped in (0, 8):
+        hashes ^= eight_bytes[starts + skipped] & _LOW_BYTES.take(sizes - skipped, mode="clip")
+        hashes = _scramble(hashes)
+    long = np.flatnonzero(sizes > 16)
+    words = (padded[start : start + size] for start, size in zip(starts[long].tolist(), sizes[long].tolist()))
+    hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(long))
+    return hashes, np.diff(np.searchsorted(starts, bounds))
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """SplitMix64's one-to-one mixing of all bits, in place."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values
+
+
+def _sort(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes and where each stood.
+
+    Sorting values is much faster than ``argsort``, so the places ride in the low bits. The few hashes that this leaves
+    out of order are put right by a sort that is linear on nearly sorted input.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] >= hashes[:-1]).all():
+        return hashes, order
+    exact = np.argsort(hashes, kind="stable")
+    return hashes[exact], order[exact]
 
 
 def ordered_sets(texts: DataFrame, text_bytes: int, width: int, percent: int, fan_out: int = FAN_OUT) -> DataFrame:

@@ -3,12 +3,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketloom.llm import queries
+from marketloom.llm import jaccard, queries
 from marketloom.llm.documents import id_and_text
 from marketloom.llm.jaccard import drop_near_copies, find_near_copies
-from marketloom.llm.shingles import TEXT_BYTES_PER_BLOCK, ordered_sets
+from marketloom.llm.shingles import TEXT_BYTES_PER_BLOCK, _sort, ordered_sets, shingle
 from marketloom.llm.signatures import signatures_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, stored
 
@@ -47,6 +49,29 @@ def families(seed):
     return list(zip(draw.sample(range(100, 10_000), len(texts)), texts))
 
 
+@pytest.mark.parametrize("width", [1, 3])
+def test_shingles_have_equal_hashes_exactly_if_their_words_are_equal(width):
+    draw = random.Random(width)
+    words = ["a" * length + end for length in range(19) for end in ("", "b", "B", "\0", "\x08", "\x0e", "é", "\xa0")]
+    texts = [draw.choice(" \t\n\v\f\r").join(draw.choices(words, k=draw.randrange(9))) for _ in range(8_000)]
+    holders, found = {}, {}
+    sets = shingle(pa.array(texts), width)
+    for number, text in enumerate(texts):
+        own = text.encode().lower().split()
+        for start in range(max(len(own) - width + 1, bool(own))):
+            holders.setdefault(tuple(own[start : start + width]), set()).add(number)
+        for member in sets.members[sets.offsets[number] : sets.offsets[number + 1]]:
+            found.setdefault(member, []).append(number)
+    assert sorted(found.values()) == sorted(map(sorted, holders.values()))
+    assert (sets.hashes[1:] > sets.hashes[:-1]).all()
+    assert shingle(pa.array(["", ""]), width).offsets.tolist() == [0, 0, 0]
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted():
+    hashes, order = _sort(np.array([3, 2**63, 1, 3, 0], np.uint64))
+    assert (hashes.tolist(), order.tolist()) == ([0, 1, 3, 3, 2**63], [4, 2, 0, 3, 1])
+
+
 @pytest.mark.parametrize("percent", [30, 80, 90, 100])
 def test_similar_sets_share_a_signature_that_the_smaller_indexes(percent):
     draw = random.Random(percent)
@@ -94,6 +119,24 @@ def test_a_flood_of_close_copies_is_linked_without_comparing_its_pairs(spark):
     assert bag(find_near_copies(docs).groupBy("component_id", "n_links").count()) == bag([(0, 29_999, 30_000)])
 
 
+def test_a_group_of_loose_copies_is_verified_in_few_tiles(spark, monkeypatch):
+    draw, template = random.Random(0), [f"word{number}" for number in range(100)]
+    rows = []
+    for doc_id in range(900):
+        edits = {draw.randrange(100): draw.choice(["the", "of", "and"]) for _ in range(draw.randint(0, 5))}
+        rows.append((doc_id, " ".join(edits.get(place, word) for place, word in enumerate(template))))
+    sent, verify = spark.sparkContext.accumulator(0), jaccard._verify_tile
+
+    def count_and_verify(tile, percent):
+        sent.add(len(tile))
+        return verify(tile, percent)
+
+    monkeypatch.setattr(jaccard, "_verify_tile", count_and_verify)
+    found = find_near_copies(documents(spark, rows))
+    assert bag(found.drop("kept", "text_sha256")) == bag(all_pairs(rows, 5, 80))
+    assert 0 < sent.value < 3 * len(rows)
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     docs = documents(spark, ODD_ROWS + [(9, ODD_ROWS[-1][1] + " end"), (10, ODD_ROWS[3][1].upper())])
     kept = drop_near_copies(docs)
