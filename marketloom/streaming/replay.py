@@ -5,6 +5,8 @@ from collections.abc import Callable
 from dataclasses import replace
 from typing import TypeVar
 
+from pyspark.sql import DataFrame, SparkSession
+
 from marketloom.operators.running import with_even_slices
 from marketloom.sources.storage import Location
 from marketloom.sources.topics import ParquetFolder
@@ -18,13 +20,21 @@ MIN_BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
 
 
 def replay(
-    backlog: ParquetFolder, order: str, folder: str, job: Callable[[StreamRun], Result], slices: int | None = None
+    backlog: ParquetFolder,
+    order: str,
+    folder: str,
+    job: Callable[[StreamRun], Result],
+    slices: int | None = None,
+    weigh: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Result:
     """Run ``job`` over ``backlog`` by the rising number ``order``, to its end, and return what the job returns.
 
     The files of a stored table are in no promised order, so its rows are first dealt into equally full ``slices``
     under ``folder``: by default, enough to keep a batch within ``SLICE_BYTES_PER_CORE``. Each slice is one batch, so
     nothing is late, the watermark frees state as the replay advances, and a stopped replay resumes where it was.
+
+    ``weigh`` lets consecutive slices share a batch. From the rows and their slice's number ``part``, it makes one row
+    per ``part`` with the share of a batch that it takes up. Such a batch also stays within ``SLICE_BYTES_PER_CORE``.
     """
     spark, cores = backlog.spark, backlog.spark.sparkContext.defaultParallelism
     size = Location(spark, backlog.path).size()
@@ -36,19 +46,39 @@ def replay(
         rows.hint("rebalance", "part").write.parquet(waiting.path, "overwrite", partitionBy="part")
         inbox.make_folder()
 
-    def deliver(name: str) -> None:
-        (waiting / name).move_to(inbox / name.replace("=", "-"))
+    def deliver(names: list[str]) -> None:
+        for name in names:
+            (waiting / name).move_to(inbox / name.replace("=", "-"))
 
     source = replace(backlog, path=inbox.path, batch_limit=None, nested=True)
     partitions = min(cores, 1 + size // MIN_BYTES_PER_STATE_PARTITION)
     run = StreamRun(source, f"{folder}/checkpoint", Until.CAUGHT_UP, state_partitions=partitions)
-    names = waiting.folder_names()
-    for name in names[:-1]:
-        deliver(name)
+    batches = _batches(spark, waiting, cores * SLICE_BYTES_PER_CORE, weigh)
+    for names in batches[:-1]:
+        deliver(names)
         job(run)
-    if names:
-        deliver(names[-1])
+    if batches:
+        deliver(batches[-1])
     elif not inbox.names():
         # An empty table is one empty batch, so that the job's outputs exist.
         backlog.read().write.parquet(f"{inbox.path}/empty")
     return job(replace(run, until=Until.DRAINED))
+
+
+def _batches(
+    spark: SparkSession, waiting: Location, batch_bytes: int, weigh: Callable[[DataFrame], DataFrame] | None
+) -> list[list[str]]:
+    """The names of the waiting slices, in order and grouped by the batch that reads them."""
+    names = waiting.folder_names()
+    if not weigh or len(names) < 2:
+        return [[name] for name in names]
+    shares = dict(weigh(spark.read.parquet(waiting.path)).collect())
+    batches, room = [], 0
+    for name in names:
+        share = max(shares.get(int(name.removeprefix("part=")), 0), (waiting / name).size() / batch_bytes)
+        if share > room:
+            batches.append([])
+            room = 1
+        batches[-1].append(name)
+        room -= share
+    return batches

@@ -88,6 +88,12 @@ class StreamRun:
         note = Location(self.spark, f"{self.checkpoint}/{output}/offsets/{batch_id}").read_bytes()
         return json.loads(note.splitlines()[1])["batchWatermarkMs"]
 
+    def last_watermark_millis(self, output: str) -> int:
+        """The watermark of the latest batch, or 0 if there has been none."""
+        notes = Location(self.spark, f"{self.checkpoint}/{output}/offsets").names()
+        batches = [int(name) for name in notes if name.isdigit()]
+        return self.watermark_millis(output, max(batches)) if batches else 0
+
     def execute(self, outputs: Mapping[str, DataStreamWriter], settings: Mapping[str, str] | None = None) -> None:
         """Run a job's named outputs side by side until the run ends or one of them fails."""
         state_store = {name: self.spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}

@@ -1,6 +1,7 @@
 """Live session summaries, totals and stretches of activity."""
 
 from functools import partial
+from time import sleep, time_ns
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,10 @@ def summarise_by_wall_clock(
     checkpoint. To work off a backlog, give the source a batch limit, or all of it lands in one window.
     """
     messages = run.read()
-    clicks = valid_clicks(messages, strict=not quarantine)
+    clicks = decode_messages(messages, REQUIRED_KEYS, strict=not quarantine)
+    if quarantine:
+        clicks = clicks.where("reason IS NULL")
+    clicks = clicks.select("message_offset", *REQUIRED_KEYS)
     if run.until is Until.STOPPED:
         heartbeat = run.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
         clicks = clicks.unionByName(heartbeat.select(), allowMissingColumns=True)
@@ -68,6 +72,12 @@ def summarise_by_wall_clock(
     run.execute(outputs)
 
 
+def await_next_window(run: StreamRun, rule: BotRule = DEFAULT_RULE) -> None:
+    """Return once the window in which ``summarise_by_wall_clock`` last read a click is over, as it may be already."""
+    window = run.last_watermark_millis("summaries") // (1_000 * rule.seconds)
+    sleep(max(0, (window + 1) * rule.seconds - time_ns() / 1e9))
+
+
 def summarise_by_event_time(
     run: StreamRun,
     folder: str,

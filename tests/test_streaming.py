@@ -206,6 +206,22 @@ def test_wall_clock_replay_counts_every_valid_message_at_its_pace(spark, odd_dat
     assert rows_of(counts) == ask("SELECT session_id, count(*) FROM valid_messages GROUP BY ALL", odd_data)
 
 
+@pytest.mark.parametrize(("session_count", "windows"), [(300, [1]), (2, [2, 3])])
+def test_wall_clock_replay_waits_only_for_a_session_that_would_overfill_its_window(
+    spark, tmp_path, session_count, windows
+):
+    payload = f"to_json(named_struct('session_id', string(id % {session_count}), 'event_type', string(id)))"
+    messages = spark.range(300).selectExpr("id AS message_offset", "now() AS arrived_at", f"{payload} AS payload")
+    messages.write.parquet(str(tmp_path / "click_messages.parquet"))
+    summaries = queries.session_summary_wall_clock(spark, str(tmp_path), rule=BotRule(seconds=4), session_pace=100)
+    rows = summaries.orderBy("window_start").collect()
+    assert len({row.window_start for row in rows}) in windows
+    assert max(row.event_count for row in rows) <= 100
+    for session in range(session_count):
+        listed = ",".join(row.event_types for row in rows if row.session_id == str(session))
+        assert listed == ",".join(map(str, range(session, 300, session_count)))
+
+
 def test_wall_clock_windows_close_while_the_topic_is_silent(spark, tmp_path, out):
     write_table(tmp_path / "in" / "0.parquet", "click_messages", [message(number, 100 * number) for number in range(6)])
     run = StreamRun(FolderTopic(spark, str(tmp_path / "in")), str(tmp_path / "checkpoint"), interval="1 second")
