@@ -4,6 +4,9 @@ Products that accounts come across one after another are grouped into shelves, a
 the most popular products it has not seen on the shelves it frequents. Within a shelf everyone ranks the
 products alike, so an account's exact best ten are found near the top of its shelves and of the whole
 shop. Accounts are never compared with all products, and the work grows only with the interactions.
+
+Links and candidates are several times as many as the interactions and are shuffled repeatedly, so accounts, products
+and shelves go by numbers until the end. Products are numbered in the order of their ids, which decides all ties.
 """
 
 from datetime import date
@@ -19,27 +22,48 @@ from marketloom.sources.scratch import materialize
 
 INTERACTIONS = ("page_view", "add_to_cart", "checkout")
 PLACES_PER_BLOCK = 1_000
+PRODUCTS_PER_SLICE = 50_000
 SHELVING_PASSES = 3
 # As if every account had also picked this many products from the whole shop.
 SHOP_WEIGHT = 5
 # Added to each shelf's popularity, so that a tiny shelf cannot push its few products too hard.
 SHELF_PRIOR = 200
-_WHOLE_SHOP = "shop"
+# Any other shelf has the number of a product.
+_WHOLE_SHOP = -1
 
 
 def product_recommendations(events: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """Rank ``count`` products new to each account, learning from interactions before ``cutoff`` (UTC)."""
-    seen = materialize(
+    interactions = (
         events.where(f"event_type IN {INTERACTIONS} AND event_time < TIMESTAMP '{cutoff} 00:00:00Z'")
         .dropna(subset=["customer_id", "product_id"])
-        .groupBy("customer_id", "product_id")
+        .select("customer_id", "product_id", "event_time")
+    )
+    accounts = _numbered(interactions, "customer_id", "account")
+    products = _numbered(interactions, "product_id", "product")
+    seen = materialize(
+        lookup(lookup(interactions, accounts, "customer_id", "inner"), products, "product_id", "inner")
+        .groupBy(*named(customer_id="account", product_id="product"))
         .agg(*named(first_seen="min(event_time)")),
         "seen",
     )
+    ranked = _recommend(seen, count).withColumnsRenamed({"customer_id": "account", "product_id": "product"})
+    ranked = lookup(ranked, products, "product", "inner").join(accounts, "account")
+    return ranked.select("customer_id", "item_rank", "product_id", "score")
+
+
+def _numbered(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The distinct values of ``column``, each with a non-negative number ``name`` that sorts as they do."""
+    values = rows.select(column).distinct().orderBy(column)
+    return materialize(values.selectExpr(column, f"monotonically_increasing_id() AS {name}"), f"{name}-numbers")
+
+
+def _recommend(seen: DataFrame, count: int) -> DataFrame:
+    """Each account's best new products, with ``score`` and ``item_rank``. Both ids are numbers here."""
     products = _shelve(seen)
     tastes = (
         lookup(seen, products, "product_id")
-        .selectExpr("customer_id", f"explode(array(shelf, '{_WHOLE_SHOP}')) AS shelf")
+        .selectExpr("customer_id", f"explode(array(shelf, {_WHOLE_SHOP})) AS shelf")
         .groupBy("customer_id", "shelf")
         .agg(*named(picks="count(*)"))
     )
@@ -47,14 +71,13 @@ def product_recommendations(events: DataFrame, cutoff: date, count: int = 10) ->
     candidates = lookup(places, _rank_shelves(products), ["shelf", "place"], "inner").withColumn(
         "shop_accounts", products.selectExpr("sum(accounts)").scalar()
     )
-    affinity = f"IF(shelf = '{_WHOLE_SHOP}', 0, picks / (shelf_accounts + {SHELF_PRIOR}))"
+    affinity = f"IF(shelf = {_WHOLE_SHOP}, 0, picks / (shelf_accounts + {SHELF_PRIOR}))"
     scores = (
         candidates.groupBy("customer_id", "product_id")
         .agg(*named(score=f"max(accounts * ({affinity} + {SHOP_WEIGHT} / shop_accounts))"))
         .join(seen, ["customer_id", "product_id"], "left_anti")
     )
-    ranked = top_per_key(scores, ["customer_id"], "score DESC, product_id", count, "item_rank")
-    return ranked.select("customer_id", "item_rank", "product_id", "score")
+    return top_per_key(scores, ["customer_id"], "score DESC, product_id", count, "item_rank")
 
 
 def shelf_places(tastes: DataFrame, count: int) -> DataFrame:
@@ -108,7 +131,7 @@ def _shelve(seen: DataFrame) -> DataFrame:
     shelves = (
         lookup(votes, degrees.selectExpr("product_id AS neighbour", "degree AS reach"), "neighbour")
         .groupBy("product_id", "degree")
-        .agg(*named(shelf="'shelf of ' || max(struct(weight, reach, neighbour)).neighbour"))
+        .agg(*named(shelf="max(struct(weight, reach, neighbour)).neighbour"))
     )
     for _ in range(SHELVING_PASSES - 1):
         shelves = materialize(shelves, "shelves")
@@ -125,7 +148,7 @@ def _shelve(seen: DataFrame) -> DataFrame:
     popularity = seen.groupBy("product_id").agg(*named(accounts="count(*)"))
     return materialize(
         popularity.join(shelves, "product_id", "left").selectExpr(
-            "product_id", "accounts", "coalesce(shelf, 'only ' || product_id) AS shelf"
+            "product_id", "accounts", "coalesce(shelf, product_id) AS shelf"
         ),
         "products",
     )
@@ -133,14 +156,14 @@ def _shelve(seen: DataFrame) -> DataFrame:
 
 def _rank_shelves(products: DataFrame) -> DataFrame:
     """Each product's ``place``, from 0 by popularity and then id, on its shelf and in the whole shop."""
-    entries = products.selectExpr("product_id", "accounts", f"explode(array(shelf, '{_WHOLE_SHOP}')) AS shelf")
+    entries = products.selectExpr("product_id", "accounts", f"explode(array(shelf, {_WHOLE_SHOP})) AS shelf")
     placed = fold_earlier(
         entries,
         "sum",
         "1",
         key=["shelf"],
         order="accounts DESC, product_id",
-        slice_by="struct(-accounts AS rarity, left(product_id, 2) AS prefix)",
+        slice_by=f"struct(-accounts AS rarity, product_id div {PRODUCTS_PER_SLICE} AS stretch)",
         name="place",
     )
     return lookup(placed, products.groupBy("shelf").agg(*named(shelf_accounts="sum(accounts)")), "shelf")

@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from marketloom.clickstream import queries as clickstream
+from marketloom.models import recommendations
 from marketloom.models.recommendations import shelf_places
 from marketloom.operators.joins import lookup
 from marketloom.operators.ranking import first_per_key
@@ -49,6 +51,31 @@ def test_null_keys_and_a_scrapers_places_are_spread_without_adaptive_help(spark)
         assert set(places.selectExpr("count(*)", "count(DISTINCT place)", "max(place) + 1").first()) == {400_010}
 
 
+def test_recommendations_shuffle_numbers_for_links_and_candidates_yet_break_ties_by_id(spark, monkeypatch):
+    with_text = []
+
+    def note_and_look_up(rows, *others):
+        if "string" in dict(rows.dtypes).values():
+            with_text.append(rows.columns)
+        return lookup(rows, *others)
+
+    monkeypatch.setattr(recommendations, "lookup", note_and_look_up)
+    views = spark.range(30).selectExpr(
+        "'c' || id AS customer_id",
+        "'p' || id AS product_id",
+        "'page_view' AS event_type",
+        "timestamp_seconds(id) AS event_time",
+    )
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        offers = recommendations.product_recommendations(views, date(2024, 1, 1)).drop("score").collect()
+    assert sorted(offers) == sorted(
+        (f"c{own}", rank, product)
+        for own in range(30)
+        for rank, product in enumerate(sorted(f"p{other}" for other in range(30) if other != own)[:10], 1)
+    )
+    assert all("event_time" in columns for columns in with_text)
+
+
 @pytest.mark.parametrize(
     "query",
     [warehouse.top_products_by_category, warehouse.seller_scorecard, clickstream.product_engagement],
