Go over each batch of trending_products_stream only twice

Symptom: trending_products_stream went over every cached batch after the first up to six times, and ranked its counts twice.
Evidence: On 910,800 clicks in two batches, the cached batches were scanned 9 times: to store the views, list the windows, rank, rank again for a semi join, and look for late rows.
Fix: A batch is read once to store its views, counting the late ones on the way, and once to rank it. Its leaders, three rows per window, then pick the stored rankings and merge with them. The other windowed streams also lose the pass for late rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1166 -> 1084 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 2.90 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 10883 -> 10360 s, shuffle 16.15 -> 16.15 GB, spill 0.00 -> 0.00 GB, read 47.44 -> 17.37 GB, longest task 96 -> 89 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1164 -> 1034 s, shuffle 2.69 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 2.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -9,8 +9,9 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from marketloom.functions import named
 from marketloom.operators.joins import lookup
 from marketloom.sources.storage import Location
 from marketloom.streaming.run import StreamRun
@@ -39,12 +40,13 @@ def execute_keeping_input(
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             emitted, arrived = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("result", "input"))
-            write_batch_folder(arrived, f"{run.checkpoint}/input", batch_id)
+            is_late, stored = f"unix_millis({time}) <= {run.watermark_millis(_QUERY, batch_id)}", Observation()
+            counted = arrived.observe(stored, *named(late_rows=f"count_if({is_late})"))
+            write_batch_folder(counted, f"{run.checkpoint}/input", batch_id)
             deliver(emitted, arrived, batch_id)
-            late = arrived.where(f"unix_millis({time}) <= {run.watermark_millis(_QUERY, batch_id)}")
-            if not late.isEmpty():
+            if stored.get["late_rows"]:
                 logger.warning("Batch %d has rows behind the watermark, which only the corrected table shows", batch_id)
-                write_batch_folder(late, f"{run.checkpoint}/late", batch_id)
+                write_batch_folder(arrived.where(is_late), f"{run.checkpoint}/late", batch_id)
 
     both = results.selectExpr("struct(*) AS result").unionByName(rows.selectExpr("struct(*) AS input"), True)
     run.execute({_QUERY: both.writeStream.outputMode(output_mode).foreachBatch(write)}, settings)

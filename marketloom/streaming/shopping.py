@@ -13,7 +13,7 @@ from marketloom.sources.keyed_table import KeyedTable
 from marketloom.streaming.late_rows import CorrectedTable, execute_keeping_input
 from marketloom.streaming.run import NO_EMPTY_BATCHES, StreamRun
 from marketloom.streaming.sessions import STORAGE_DELAY_SECONDS
-from marketloom.streaming.sinks import read_batch_folders, write_batch_folder
+from marketloom.streaming.sinks import cached, read_batch_folders, write_batch_folder
 
 _CART = ["session_id", "product_id"]
 
@@ -103,13 +103,18 @@ def rank_trending_products(
 
     def refresh(counts: DataFrame, _views: DataFrame, _batch_id: int) -> None:
         ranked = leaders(counts)
-        if rankings.exists():
-            ranked = leaders(
-                ranked.unionByName(rankings.read_near(counts).join(ranked, "window_start", "left_semi"))
+        if not rankings.exists():
+            rankings.upsert(ranked)
+            return
+        # The batch's leaders are a few rows per window and name all its windows, so its counts are read only once.
+        with cached(ranked):
+            contenders = (
+                ranked.unionByName(rankings.read_near(ranked))
+                .repartition("window_start")
                 .groupBy("window_start", "window_end", "product_id")
                 .agg(*named(session_count="max(session_count)"))
             )
-        rankings.upsert(ranked)
+            rankings.upsert(leaders(contenders))
 
     changed = session_counts(in_windows(views.withWatermark("event_time", f"{delay_seconds} seconds")))
     execute_keeping_input(run, changed, views, "event_time", refresh, "update", NO_EMPTY_BATCHES)

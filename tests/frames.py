@@ -1,6 +1,7 @@
-"""Small DataFrames from literal rows."""
+"""Small DataFrames from literal rows, and frames that tell how much they were read."""
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -11,3 +12,14 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
     return spark.createDataFrame(table, fields)
+
+
+def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``tally`` whenever it is read."""
+
+    def count(batches):
+        for batch in batches:
+            tally.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
