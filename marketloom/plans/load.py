@@ -5,7 +5,8 @@ so a run that stops halfway is simply run again.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +22,7 @@ from marketloom.plans.constraints import (
     judge_lines,
     loadable_category_patch,
 )
-from marketloom.schema import CATEGORY_TRANSLATION, LOAD_WAVES, ORDER_REVIEWS, PRODUCTS, TABLES
+from marketloom.schema import CATEGORY_TRANSLATION, LOAD_WAVES, ORDER_REVIEWS, PRODUCTS, TABLES, Table
 from marketloom.session import in_parallel
 from marketloom.sources.csv_files import read_csv_tables
 from marketloom.sources.lake import Lake, TableStore
@@ -90,27 +91,46 @@ def sort_out(lines: Lines, quarantine: Lake) -> dict[str, SortedLines]:
     good ones are what is left of ``lines``, with the patch of the category lookup.
     """
     spark, tables = quarantine.spark, {}
+    audits = {name: Observation() for name in TABLES}
 
     def loaded_keys(name: str) -> DataFrame:
         return tables[name].good.select(*TABLES[name].key)
 
-    def judge(name: str) -> SortedLines:
-        audit, patched = Observation(), 0
-        judged = judge_lines(flagged[name], TABLES[name], loaded_keys).observe(audit, *named(**_LINE_COUNTS))
-        faulty = quarantine.write(name, judged.where("reason IS NOT NULL"))
+    def judge(name: str) -> DataFrame:
+        judged = judge_lines(flagged[name], TABLES[name], loaded_keys).observe(audits[name], *named(**_LINE_COUNTS))
+        return judged.where("reason IS NOT NULL")
+
+    def set_aside(name: str) -> SortedLines:
+        faulty, patched = quarantine.write(name, faults[name]), 0
         good = lines[name].join(faulty, "line_no", "left_anti")
         if name == CATEGORY_TRANSLATION.name:
             patch = materialize(loadable_category_patch(lines[PRODUCTS.name], good), "patch")
             good, patched = good.unionByName(patch, allowMissingColumns=True), patch.count()
-        return SortedLines(good, faulty, {**audit.get, "rows_patched": patched})
+        return SortedLines(good, faulty, {**audits[name].get, "rows_patched": patched})
 
     with temporary_workspace(spark, "duplicates") as workspace:
         flagged = flag_duplicates(lines, workspace)
         for wave in LOAD_WAVES:
-            tables.update(in_parallel(spark, judge, (table.name for table in wave)))
+            faults = in_parallel(spark, judge, (table.name for table in wave))
+            if _share_a_parent(wave):
+                faults = _compute_together(faults, workspace)
+            tables.update(in_parallel(spark, set_aside, faults))
     return tables
 
 
+def _share_a_parent(wave: Sequence[Table]) -> bool:
+    parents = [field.parent for table in wave for field in table.foreign_keys]
+    return len(set(parents)) < len(parents)
+
+
+def _compute_together(faults: Lines, workspace: str) -> dict[str, DataFrame]:
+    """Find several tables' faulty lines in one plan, where Spark reads and shuffles a common parent's keys once."""
+    labelled = (rows.selectExpr(f"{literal(name)} AS _table", "*") for name, rows in faults.items())
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
+    stored = materialize(stacked, "faults", workspace)
+    return {name: stored.where(f"_table = {literal(name)}").select(*rows.columns) for name, rows in faults.items()}
+
+
 def list_faults(tables: Mapping[str, SortedLines]) -> DataFrame:
     """One row per faulty line of any table: ``table_name``, ``line_no``, ``reason`` and ``column_name``."""
     return union_all(

@@ -3,13 +3,15 @@
 import pytest
 
 from marketloom.errors import ChecksFailed, UnknownSource
-from marketloom.plans.load import load, load_files, load_strict, read_order_files
+from marketloom.plans.load import list_faults, load, load_files, load_strict, read_order_files, sort_out
 from marketloom.quality.gates import write_if_valid
 from marketloom.schema import TABLES
+from marketloom.session import configured
 from marketloom.sources import scratch
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.lake import Lake
 from tests.comparison import ask, rows_of
+from tests.frames import tallied
 from tests.odd_data import clean_tables, odd_tables, write_order_files, write_tables
 
 
@@ -54,6 +56,43 @@ def test_ragged_records_do_not_stop_a_load_and_no_parsed_copy_outlives_it(spark,
     assert [folder.name.split("-")[0] for folder in (tmp_path / "scratch").iterdir()] == ["patch"]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_three_children_of_orders_share_one_read_of_its_keys(spark, target, tmp_path, broadcast_limit):
+    lines = clean_lines_with(spark, tmp_path / "data")
+    reads = {name: spark.sparkContext.accumulator(0) for name in ("orders", "customers")}
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        sort_out(lines | {name: tallied(lines[name], tally) for name, tally in reads.items()}, target)
+    assert reads["orders"].value == reads["customers"].value == 3
+
+
+def test_the_children_of_orders_each_keep_their_own_faults_and_columns(spark, target, tmp_path):
+    # Faulty lines made up for the test.
+    lines = clean_lines_with(
+        spark,
+        tmp_path / "data",
+        orders={"order_id": "rejected", "customer_id": "unknown"},
+        order_items={"order_id": None},
+        order_payments={"order_id": "rejected"},
+        order_reviews={"order_id": "rejected", "review_comment_message": None},
+    )
+    tables = sort_out(lines, target)
+    assert rows_of(list_faults(tables)) == [
+        ("order_items", 2, "null_required", "order_id"),
+        ("order_payments", 2, "orphan", "order_id"),
+        ("order_reviews", 2, "duplicate_key", None),
+        ("orders", 2, "orphan", "customer_id"),
+    ]
+    for name in ("order_items", "order_payments", "order_reviews"):
+        assert target.read(name).columns == [*lines[name].columns, "reason", "column_name"]
+        assert (tables[name].counts["rows_in"], tables[name].good.count()) == (2, 1)
+
+
+def test_an_empty_child_of_orders_is_counted_beside_the_others(spark, target, tmp_path):
+    data = write_tables(tmp_path / "data", **{**clean_tables(), "raw_order_payments": [], "raw_orders": []})
+    report = load(Dataset(spark, data).all_lines(), target, Lake(spark, str(tmp_path / "quarantine")))
+    assert rows_of(report) == ask("FROM load_counts", data)
+
+
 def test_files_are_found_under_their_export_names(spark, tmp_path):
     write_order_files(tmp_path, clean_tables())
     (tmp_path / "orders.csv").rename(tmp_path / "shop_orders_dataset.csv")
