@@ -32,16 +32,18 @@ def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> Data
 
 
 def count_table_rows(spark: SparkSession, measures: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    """One row per table, with the row count of its frame under each measure, or 0; all counted in one shuffle."""
-    tables = sorted({table for frames in measures.values() for table in frames})
-    listed = spark.sql(f"SELECT explode(array({', '.join(map(literal, tables))})) AS table_name, '' AS measure")
-    labelled = (
-        rows.selectExpr(f"{literal(table)} AS table_name", f"{literal(measure)} AS measure")
+    """One row per table, with the row count of its frame under each measure, or 0.
+
+    Each frame gets a plain ``count(*)`` of its own, which a source may answer from its metadata.
+    """
+    no_tables = spark.sql("SELECT '' AS table_name, '' AS measure, 0L AS row_count LIMIT 0")
+    counted = (
+        rows.selectExpr(f"{literal(table)} AS table_name", f"{literal(measure)} AS measure", "count(*) AS row_count")
         for measure, frames in measures.items()
         for table, rows in frames.items()
     )
-    counts = named(**{measure: f"count_if(measure = {literal(measure)})" for measure in measures})
-    return union_all([listed, *labelled]).groupBy("table_name").agg(*counts)
+    counts = {measure: f"coalesce(sum(IF(measure = {literal(measure)}, row_count, 0)), 0)" for measure in measures}
+    return union_all([no_tables, *counted]).groupBy("table_name").agg(*named(**counts))
 
 
 def settled(report: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.functions import named
-from marketloom.operators.reports import count_table_rows, settled
+from marketloom.functions import literal, named
+from marketloom.operators.reports import settled
 from marketloom.plans.extract import bronze_layer, extract_tables
 from marketloom.plans.load import load_files
 from marketloom.plans.staging import publish_staging_views
@@ -25,12 +25,12 @@ def refresh(spark: SparkSession, files: str, source: TableStore, lake_root: str)
     register_lake(bronze)
     views = publish_staging_views(spark)
     tested = (
-        run_tests(views)
+        run_tests(views, count_rows=True)
         .groupBy(*named(table_name="regexp_replace(model, '^stg_', '')"))
-        .agg(*named(tests_run="count(*)", tests_failed="count_if(failures > 0)"))
+        .agg(*named(staged_rows="max(model_rows)", tests_run="count(*)", tests_failed="count_if(failures > 0)"))
     )
-    return settled(
-        loaded.selectExpr("table_name", "rows_in AS file_rows", "rows_out AS source_rows")
-        .join(count_table_rows(spark, {"lake_rows": extracted, "staged_rows": views}), "table_name")
-        .join(tested, "table_name")
+    in_lake = ", ".join(f"{literal(name)}, {rows}L" for name, rows in bronze.count_rows(extracted).items())
+    stored = loaded.selectExpr(
+        "table_name", "rows_in AS file_rows", "rows_out AS source_rows", f"map({in_lake})[table_name] AS lake_rows"
     )
+    return settled(stored.join(tested, "table_name"))

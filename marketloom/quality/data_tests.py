@@ -60,11 +60,12 @@ STAGING_TESTS = (
 Tables = Mapping[str, DataFrame]
 
 
-def run_tests(tables: Tables, tests: Sequence[DataTest] = STAGING_TESTS) -> DataFrame:
+def run_tests(tables: Tables, tests: Sequence[DataTest] = STAGING_TESTS, count_rows: bool = False) -> DataFrame:
     """Run all tests in one pass; one row per test with its ``failures`` and ``status``, pass or fail.
 
     Failures are repeated non-null values for ``unique``, null rows for ``not_null``, and rows whose
-    non-null value the parent lacks for ``relationships``.
+    non-null value the parent lacks for ``relationships``. With ``count_rows``, the same pass also gives
+    ``model_rows``, the number of rows in each test's table.
     """
     census = KeyCensus(tables, related_columns([(test.key, test.parent_key) for test in tests]))
     count_failures = {
@@ -78,6 +79,7 @@ def run_tests(tables: Tables, tests: Sequence[DataTest] = STAGING_TESTS) -> Data
             "column_name": literal(test.column),
             "test": literal(test.kind),
             "failures": count_failures[test.kind](test),
+            **({"model_rows": census.all_rows(test.key)} if count_rows else {}),
         }
         for test in tests
     ]

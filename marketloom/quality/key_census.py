@@ -33,6 +33,9 @@ class KeyCensus:
         slots = {f"rows_{slot}": f"count_if(slot = {slot})" for slot in range(max(map(len, groups)))}
         self.counts = stacked.groupBy("grp", "value").agg(*named(**slots))
 
+    def all_rows(self, key: KeyColumn) -> str:
+        return self._rows(key, "true")
+
     def null_rows(self, key: KeyColumn) -> str:
         return self._rows(key, "value IS NULL")
 

@@ -12,9 +12,15 @@ from marketloom.errors import MarketloomError
 from marketloom.functions import identifier
 from marketloom.operators.reports import count_table_rows
 from marketloom.schema import TABLES
-from marketloom.session import in_parallel
+from marketloom.session import configured, in_parallel
 from marketloom.sources.storage import Location
 
+# Only Spark's V2 Parquet source can answer a count from the files' footers, so Parquet is left off the V1 list.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def append_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Add ``rows`` to a Parquet folder.
@@ -67,8 +73,9 @@ class Lake:
         return self.read(name).where(f"{identifier(position)} > {after:d}")
 
     def count_rows(self, names: Iterable[str]) -> dict[str, int]:
-        tables = {name: self.spark.read.schema(StructType()).parquet(self.path(name)) for name in names}
-        return dict(count_table_rows(self.spark, {"row_count": tables}).collect())
+        with configured(self.spark, _COUNT_FROM_FOOTERS):
+            tables = {name: self.spark.read.schema(StructType()).parquet(self.path(name)) for name in names}
+            return dict(count_table_rows(self.spark, {"row_count": tables}).collect())
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table, replacing earlier contents, and return a scan of its folder."""
